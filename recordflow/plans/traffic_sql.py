@@ -89,5 +89,5 @@ k AS (
 c AS (
   SELECT row_key, 'cf' AS family, 'date' AS qualifier, raw_ts AS value, ts AS version FROM k
   UNION ALL SELECT row_key, 'cf', 'phonenum', msisdn, ts FROM k)
-SELECT row_key, family, qualifier, arg_max(value, (version, value::BLOB)) AS value, max(version) AS version
+SELECT row_key, family, qualifier, arg_max(value, (version, value)) AS value, max(version) AS version
 FROM c GROUP BY row_key, family, qualifier"""
