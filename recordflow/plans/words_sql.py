@@ -72,3 +72,10 @@ JOIN (
          sum(n) OVER (ORDER BY i ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before
   FROM files) f USING (file_path)
 WHERE l.rn <= least(f.n, greatest(0, (f.i + 1) * f.s - least(coalesce(f.before, 0), f.i * f.s)))"""
+
+LOWER_WORD_COUNTS_SQL = """SELECT word, count(*)::BIGINT AS count FROM (
+  SELECT unnest(regexp_extract_all(lower(line), '[^ \\t\\n\\r\\f]+')) AS word FROM word_lines) GROUP BY word"""
+
+LOWER_TOKENS_SQL = """SELECT file_path, byte_offset, (i - 1)::INTEGER AS token_index, t[i] AS token FROM (
+  SELECT file_path, byte_offset, regexp_extract_all(lower(line), '[^ \\t\\n\\r\\f]+') AS t FROM word_lines),
+  LATERAL generate_series(1, len(t)) g(i) WHERE len(t) > 0"""
