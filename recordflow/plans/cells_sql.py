@@ -1,12 +1,10 @@
 """Reference SQL (DuckDB dialect) for the cell jobs, used by the tests."""
 
-MERGED_CELLS_SQL = """WITH best AS (
-  SELECT row_key, family, qualifier, max(version) AS version FROM cell_puts WHERE op = 'put'
-  GROUP BY row_key, family, qualifier),
-win AS (
-  SELECT p.row_key, p.family, p.qualifier, max(p.value) AS value, b.version
-  FROM cell_puts p JOIN best b USING (row_key, family, qualifier)
-  WHERE p.op = 'put' AND p.version = b.version GROUP BY p.row_key, p.family, p.qualifier, b.version),
+MERGED_CELLS_SQL = """WITH win AS (
+  SELECT row_key, family, qualifier, value, version FROM (
+    SELECT *, row_number() OVER (PARTITION BY row_key, family, qualifier
+                                 ORDER BY version DESC, value DESC NULLS LAST) AS r
+    FROM cell_puts WHERE op = 'put') WHERE r = 1),
 dels AS (SELECT row_key, max(version) AS dv FROM cell_puts WHERE op = 'delete' GROUP BY row_key)
 SELECT w.row_key, w.family, w.qualifier, w.value, w.version FROM win w LEFT JOIN dels d USING (row_key)
 WHERE d.dv IS NULL OR w.version > d.dv"""

@@ -86,11 +86,15 @@ def write_routed(df: DataFrame, path: str, route: Column, line: Column) -> None:
     """Write ``line`` into one output folder per distinct ``route``.
 
     Rows are first gathered by route so each route is written by one task,
-    giving one file per route instead of one per route and task.
+    giving one file per route instead of one per route and task.  The
+    gathering uses the session's shuffle partition count explicitly, so
+    adaptive execution cannot fold a small but many-route output into one
+    writer task.
     """
     out = (df.select(route_label(route).alias("route"), line.cast("string").alias("value"))
            .filter(F.col("value").isNotNull()))
-    (out.repartition("route").write.mode("errorifexists").option("lineSep", _SEP)
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    (out.repartition(n, "route").write.mode("errorifexists").option("lineSep", _SEP)
      .partitionBy("route").text(path))
 
 
