@@ -17,18 +17,32 @@ WHITESPACE_TOKEN = r"[^ \t\n\r\f]+"
 # Java's \s: space, tab, line feed, vertical tab, form feed, carriage return.
 SINGLE_WHITESPACE = "[ \\t\\n\\x0B\\f\\r]"
 
+# Separator patterns that are a set of single characters, with those characters.
+_CHAR_CLASSES = {SINGLE_WHITESPACE: " \t\n\x0b\f\r", "\\t": "\t", ",": ","}
+
 
 def _empty_array() -> Column:
     return F.array().cast("array<string>")
 
 
-def java_split(col: Column, sep_regex: str) -> Column:
+def java_split(col: Column, sep_regex: str, sep_chars: str | None = None) -> Column:
     """Split ``col`` at every match of ``sep_regex`` like Java's ``split`` with limit 0.
 
     Leading and inner empty fields stay, trailing empty fields are dropped, an
     empty string gives ``[""]`` and a string made only of separators gives ``[]``.
+    ``sep_chars`` lists the characters the separator consists of (each match
+    is one of them); it lets the trailing separators be trimmed without a
+    regular expression.  It defaults to ``sep_regex`` when that is one plain
+    character.
     """
-    stripped = F.regexp_replace(col, f"(?:{sep_regex})+\\z", "")
+    if sep_chars is None and len(sep_regex) == 1:
+        sep_chars = sep_regex
+    if sep_chars is None and sep_regex in _CHAR_CLASSES:
+        sep_chars = _CHAR_CLASSES[sep_regex]
+    if sep_chars is not None:
+        stripped = F.rtrim(col, F.lit(sep_chars))
+    else:
+        stripped = F.regexp_replace(col, f"(?:{sep_regex})+\\z", "")
     return (F.when(col == "", F.array(F.lit("")))
             .when(stripped == "", _empty_array())
             .otherwise(F.split(stripped, sep_regex, -1)))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.functions.text import parse_double_literal, parse_long_strict
+from recordflow.operators.parse import with_derived
 
 # The aggregation types a tag may name, in their canonical spelling.
 KINDS = ["LongValueSum", "LongValueMin", "LongValueMax", "DoubleValueSum",
@@ -56,10 +57,11 @@ def typed_entries(df: DataFrame, kind_col: str = "kind", value_col: str = "value
     """
     kind, value = F.col(kind_col), F.col(value_col)
     text, count = histogram_parts(value)
-    out = (df.withColumn("long_in", F.when(kind.isin(LONG_KINDS), parse_long_strict(value)))
-             .withColumn("double_in", F.when(kind == "DoubleValueSum", parse_double_literal(value)))
-             .withColumn("hist_text", F.when(kind == "ValueHistogram", text))
-             .withColumn("hist_count", F.when(kind == "ValueHistogram", count)))
+    out = with_derived(df,
+                       long_in=F.when(kind.isin(LONG_KINDS), parse_long_strict(value)),
+                       double_in=F.when(kind == "DoubleValueSum", parse_double_literal(value)),
+                       hist_text=F.when(kind == "ValueHistogram", text),
+                       hist_count=F.when(kind == "ValueHistogram", count))
     bad = ((kind.isin(LONG_KINDS) & F.col("long_in").isNull())
            | ((kind == "DoubleValueSum") & F.col("double_in").isNull())
            | ((kind == "ValueHistogram") & F.col("hist_count").isNull()))
@@ -72,7 +74,12 @@ def tagged_entries(df: DataFrame, tag_col: str = "tag", value_col: str = "value"
 
     Tags without a colon get reason ``no_colon``; unknown types ``unknown_type``.
     """
-    split = split_tag(df, tag_col).withColumn("kind", canonical_kind(F.col("type_name")))
+    tag = F.col(tag_col)
+    has_colon = F.instr(tag, ":") > 0
+    type_name = F.when(has_colon, F.substring_index(tag, ":", 1))
+    split = with_derived(df, type_name=type_name,
+                         id=F.when(has_colon, F.substr(tag, F.instr(tag, ":") + 1)),
+                         kind=canonical_kind(type_name))
     typed = typed_entries(split.withColumnRenamed(value_col, "value") if value_col != "value"
                           else split)
     reason = F.when(F.col("id").isNull(), F.lit("no_colon")).otherwise(F.col("reason"))

@@ -55,7 +55,7 @@ def select_fields(line: Column, spec: str, sep: str = "\t") -> tuple[Column, Col
     empty, as the map side does.  The separator is a literal.
     """
     key_spec, _, value_spec = spec.partition(":")
-    parts = java_split(line, quote_literal(sep))
+    parts = java_split(line, quote_literal(sep), sep if len(sep) == 1 else None)
     key_fields, key_open = _parse_field_list(key_spec)
     val_fields, val_open = _parse_field_list(value_spec)
     key = _select(parts, key_fields, key_open, sep)

@@ -24,18 +24,33 @@ def parse_delimited(df: DataFrame, text_fields: Mapping[str, int], long_fields:
     ``min_fields`` fields remain, otherwise ``bad_number`` when a long field is
     not a plain signed 64-bit decimal integer.  A missing text field is null.
     """
-    fields = java_split(F.col(col), quote_literal(sep))
-    out = df.withColumn("_f", fields)
-    for name, idx in text_fields.items():
-        out = out.withColumn(name, F.get(F.col("_f"), idx))
+    fields = java_split(F.col(col), quote_literal(sep), sep if len(sep) == 1 else None)
+    # All parsed values come out of one struct emitted by a one-row ``inline``:
+    # a later filter on them cannot be pushed below it and re-split the line
+    # once per field, and the split itself is shared within the struct.
+    parts = df.select("*", fields.alias("_f"))
+    values = [F.get(F.col("_f"), idx).alias(name) for name, idx in text_fields.items()]
+    longs = {name: parse_long_strict(F.get(F.col("_f"), idx)) for name, idx in long_fields.items()}
     bad_number = F.lit(False)
-    for name, idx in long_fields.items():
-        out = out.withColumn(name, parse_long_strict(F.get(F.col("_f"), idx)))
-        bad_number = bad_number | F.col(name).isNull()
+    for expr in longs.values():
+        bad_number = bad_number | expr.isNull()
     n = F.size(F.col("_f"))
     reason = (F.when(n < F.lit(min_fields), F.lit("too_few_fields"))
               .when(bad_number, F.lit("bad_number")))
-    return out.withColumn("n_fields", n).withColumn("reason", reason).drop("_f")
+    parsed = F.struct(*values, *[e.alias(k) for k, e in longs.items()],
+                      n.alias("n_fields"), reason.alias("reason"))
+    return parts.select(*df.columns, F.inline(F.array(parsed)))
+
+
+def with_derived(df: DataFrame, **columns) -> DataFrame:
+    """Add computed columns that later filters cannot re-evaluate below this point.
+
+    The columns are emitted by a one-row ``inline``, so a filter on them stays
+    above it instead of being pushed down with each column's expression
+    copied into the condition.
+    """
+    struct = F.struct(*[c.alias(name) for name, c in columns.items()])
+    return df.select("*", F.inline(F.array(struct)))
 
 
 def quarantine(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -24,7 +24,7 @@ from recordflow.operators.ordering import (
     text_hash_partition,
     with_ordinal,
 )
-from recordflow.operators.parse import parse_delimited, quarantine
+from recordflow.operators.parse import parse_delimited, quarantine, with_derived
 from recordflow.operators.sketches import counting_filter_estimates
 from recordflow.session import new_run_dir
 from recordflow.sinks.text import (
@@ -221,8 +221,8 @@ def traffic_interval_sample(spark: SparkSession, root: str, freq: str = "0.001")
 
 
 def _key_field(log: DataFrame) -> DataFrame:
-    f = java_split(F.col("line"), "\t")
-    return log.withColumn("_n", F.size(f)).withColumn("_key", F.get(f, 1))
+    f = log.select("*", java_split(F.col("line"), "\t").alias("_f"))
+    return with_derived(f, _n=F.size("_f"), _key=F.get(F.col("_f"), 1)).drop("_f")
 
 
 def traffic_md5_sample(spark: SparkSession, root: str, freq: int = 10) -> DataFrame:
