@@ -166,7 +166,8 @@ def bucketed_join(left: DataFrame, right: DataFrame, key: str, buckets: int, pat
     """Store both sides bucketed and sorted by ``key``, then join them without an exchange.
 
     The tables are external (stored under ``path``) and registered under
-    unique names in the session catalog.
+    unique names in the session catalog.  Both sides must use the same bucket
+    count; the join then reads bucket i of each side in the same task.
     """
     spark = left.sparkSession
     tag = uuid.uuid4().hex[:10]
@@ -176,4 +177,6 @@ def bucketed_join(left: DataFrame, right: DataFrame, key: str, buckets: int, pat
         (df.write.bucketBy(buckets, key).sortBy(key).option("path", f"{path}/{side}")
          .mode("errorifexists").format("parquet").saveAsTable(name))
         names.append(name)
-    return spark.table(names[0]).join(spark.table(names[1]), key, how)
+    # A merge hint keeps the bucket-by-bucket sort-merge join even when one
+    # side is small enough that the planner would otherwise broadcast it.
+    return spark.table(names[0]).hint("merge").join(spark.table(names[1]), key, how)

@@ -3,7 +3,8 @@
 Each job reads new rows of its source folder as a stream, runs until every
 available row is processed (``availableNow``), and can be started again on
 the same output folder to resume where it stopped.  ``max_files_per_trigger``
-spreads the input over several micro-batches.
+spreads the input over several micro-batches.  A source folder is read
+recursively, so producers may drop new files in sub-folders.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ TOTALS_SCHEMA = "msisdn string, " + ", ".join(f"{c} long" for c in COUNTERS)
 
 
 def _stream(spark: SparkSession, path: str, schema: str, max_files: int | None) -> DataFrame:
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(path)
