@@ -21,6 +21,7 @@ from recordflow.operators import cells as cellops
 from recordflow.operators.aggregates import record_counts, report_entries
 from recordflow.operators.ordering import (
     byte_range_partition,
+    secondary_sort,
     text_hash_partition,
     with_ordinal,
 )
@@ -170,12 +171,10 @@ def traffic_hash_shards(spark: SparkSession, root: str, out: str | None = None,
     (ids.repartitionById(shards, F.col("partition_id")).sortWithinPartitions("msisdn")
      .select(F.col("msisdn").alias("value"))
      .write.mode("errorifexists").option("lineSep", "\n").text(out))
-    from pyspark.sql import Window
-
     back = read_part_lines(spark, out).withColumnRenamed("line", "msisdn")
-    # One window partition per shard: shards are balanced by the hash.
-    w = Window.partitionBy("partition_id").orderBy("msisdn")
-    return back.select("msisdn", "partition_id", F.row_number().over(w).cast("bigint").alias("position"))
+    # Positions inside each shard come from a global ordinal, so no shard is
+    # numbered by a single task.
+    return secondary_sort(back, "partition_id", ["msisdn"]).select("msisdn", "partition_id", "position")
 
 
 def traffic_byte_range_shards(spark: SparkSession, root: str, partitions: int = 10) -> DataFrame:

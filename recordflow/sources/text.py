@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.functions.text import split_first
@@ -61,19 +61,15 @@ def with_line_tasks(df: DataFrame, file_col: str, offset_col: str, n: int = 1) -
     """
     if n < 1:
         raise ValueError("n must be at least 1")
-    from recordflow.operators.ordering import with_ordinal
+    from recordflow.operators.ordering import with_ordinal, with_running_sum
 
     numbered = with_ordinal(df, [F.col(file_col), F.col(offset_col)], "_line_no")
-    starts = numbered.groupBy(file_col).agg(F.min("_line_no").alias("_first"),
-                                            F.count(F.lit(1)).alias("_lines"))
-    per_file = starts.withColumn("_tasks", F.ceil(F.col("_lines") / F.lit(n)))
-    w = Window.orderBy(file_col).rowsBetween(Window.unboundedPreceding, -1)
-    # One row per file: a small table, so a single ordered window is cheap.
-    per_file = per_file.withColumn("_task_base", F.coalesce(F.sum("_tasks").over(w), F.lit(0)))
+    per_file = (numbered.groupBy(file_col)
+                .agg(F.min("_line_no").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+                .withColumn("_tasks", F.ceil(F.col("_lines") / F.lit(n)).cast("bigint")))
+    per_file = with_running_sum(per_file, [file_col], "_tasks", "_task_base")
     total = per_file.agg(F.sum("_tasks")).first()[0] or 0
-    tasks = (numbered.join(F.broadcast(per_file.select(file_col, "_first", "_task_base"))
-                           if _small(per_file) else per_file.select(file_col, "_first", "_task_base"),
-                           file_col)
+    tasks = (numbered.join(per_file.select(file_col, "_first", "_task_base"), file_col)
              .withColumn("task_id", (F.col("_task_base")
                                      + F.floor((F.col("_line_no") - F.col("_first")) / F.lit(n)))
                          .cast("bigint"))
@@ -81,10 +77,6 @@ def with_line_tasks(df: DataFrame, file_col: str, offset_col: str, n: int = 1) -
     return tasks.repartitionById(max(int(total), 1), F.col("task_id").cast("int"))
 
 
-def _small(df: DataFrame, max_rows: int = 1_000_000) -> bool:
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
 def lines_of(df: DataFrame, col: Column | str) -> DataFrame:
     """Project a single string column named ``line``."""
     c = F.col(col) if isinstance(col, str) else col
