@@ -65,6 +65,16 @@ def select_fields(line: Column, spec: str, sep: str = "\t") -> tuple[Column, Col
     return key, F.coalesce(value, F.lit(""))
 
 
+def project(df, key: str, value: str):
+    """Keep only the key and value columns (the identity map)."""
+    return df.select(F.col(key).alias("key"), F.col(value).alias("value"))
+
+
+def swap(df, key: str, value: str):
+    """Exchange key and value (the inverse map)."""
+    return df.select(F.col(value).alias("key"), F.col(key).alias("value"))
+
+
 @dataclass
 class SortKey:
     start_field: int

@@ -52,6 +52,53 @@ def threaded_map(df: DataFrame, fn: Callable[[dict], dict], schema: str,
     return df.mapInPandas(run, schema)
 
 
+def flat_map(df: DataFrame, fn: Callable[[dict], Iterator[dict]], schema: str,
+             setup: Callable[[], object] | None = None,
+             cleanup: Callable[[object], None] | None = None) -> DataFrame:
+    """Zero or more output rows per input row, with per-task setup and cleanup.
+
+    ``setup()`` runs once per task before the first row and its result is
+    passed to ``fn(row, state)`` when given (else ``fn(row)``); ``cleanup(state)``
+    runs after the last row.  Rows travel in Arrow batches.
+    """
+    ship_package(df.sparkSession)
+    out_cols = [f.split()[0] for f in schema.split(",")]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        state = setup() if setup else None
+        try:
+            for pdf in batches:
+                out = []
+                for row in pdf.to_dict("records"):
+                    out.extend(fn(row, state) if setup else fn(row))
+                yield pd.DataFrame(out, columns=out_cols)
+        finally:
+            if cleanup:
+                cleanup(state)
+
+    return df.mapInPandas(run, schema)
+
+
+def reduce_groups(df: DataFrame, key: list[str] | str, fn: Callable[[object, pd.DataFrame], pd.DataFrame],
+                  schema: str, order_by: list[str] | None = None) -> DataFrame:
+    """Zero or more rows per group from the group's rows in ``order_by`` order.
+
+    ``fn(key, rows)`` receives the group key and a pandas frame of its rows.
+    A group is held in memory by one task, so use this for bounded groups; for
+    unbounded ones, prefer the built-in aggregations.
+    """
+    ship_package(df.sparkSession)
+    keys = [key] if isinstance(key, str) else list(key)
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        if order_by:
+            pdf = pdf.sort_values(order_by, kind="mergesort")
+        k = tuple(pdf[c].iloc[0] for c in keys) if len(pdf) else None
+        return fn(k, pdf.reset_index(drop=True))
+
+    return df.groupBy(*keys).applyInPandas(run, schema)
+
+
 def pipe_rows(df: DataFrame, command: str, col: str = "line") -> DataFrame:
     """Feed ``col`` as text lines to an external program and read its output lines.
 
@@ -64,12 +111,13 @@ def pipe_rows(df: DataFrame, command: str, col: str = "line") -> DataFrame:
     return piped.map(lambda s: (s,)).toDF("line string")
 
 
-def combine_by_key(df: DataFrame, key: str, value: str, partial: Callable[[pd.Series], object],
-                   merge: Callable[[pd.Series], object], out_type: str) -> DataFrame:
+def combine_by_key(df: DataFrame, key: str, value: str, partial: Callable[[pd.Series], object] | str,
+                   merge: Callable[[pd.Series], object] | str, out_type: str) -> DataFrame:
     """A user aggregate with a partial step run on each task before the shuffle.
 
     ``partial`` reduces the values of one key inside a task; ``merge`` reduces
-    the partial results of a key after the shuffle.  Both see pandas Series.
+    the partial results of a key after the shuffle.  Both see pandas Series
+    and may also be pandas aggregation names such as ``"sum"``.
     """
     ship_package(df.sparkSession)
 
@@ -81,7 +129,7 @@ def combine_by_key(df: DataFrame, key: str, value: str, partial: Callable[[pd.Se
     partial_df = df.select(key, value).mapInPandas(pre, f"{key} {_type_of(df, key)}, {value} {out_type}")
 
     def fin(pdf: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({key: [pdf[key].iloc[0]], value: [merge(pdf[value])]})
+        return pd.DataFrame({key: [pdf[key].iloc[0]], value: [pdf[value].agg(merge)]})
 
     return partial_df.groupBy(key).applyInPandas(fin, f"{key} {_type_of(df, key)}, {value} {out_type}")
 

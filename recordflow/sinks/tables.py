@@ -50,3 +50,33 @@ def range_scan(spark: SparkSession, path: str, key: str, start=None, stop=None)
     if not files:
         return spark.read.parquet(path).limit(0)
     return spark.read.parquet(*files).filter(cond)
+
+
+def lookup_sorted(spark: SparkSession, path: str, key: str, probes: DataFrame,
+                  max_files: int = 100_000) -> DataFrame:
+    """Stored rows whose key equals a probe key, reading only files whose range can hold one.
+
+    Probe keys are matched against the per-file key ranges (one row per file,
+    at most ``max_files``, so the index is broadcast), and only the candidate
+    files are scanned and semi-joined with the probes.
+    """
+    index = read_key_index(spark, path).filter(F.col("keyed_rows") > 0)
+    if index.limit(max_files + 1).count() > max_files:
+        candidates = [path]
+    else:
+        keys = probes.select(F.col(key).alias("_k")).filter(F.col("_k").isNotNull()).distinct()
+        hits = keys.join(F.broadcast(index), (F.col("_k") >= F.col("min_key"))
+                         & (F.col("_k") <= F.col("max_key")))
+        candidates = [r["file_path"] for r in hits.select("file_path").distinct().collect()]
+    if not candidates:
+        return spark.read.parquet(path).limit(0)
+    stored = spark.read.parquet(*candidates)
+    return stored.join(probes.select(key).filter(F.col(key).isNotNull()).distinct(), key, "left_semi")
+
+
+def compact(df: DataFrame, path: str, files: int, sort_by: list[str] | None = None,
+            fmt: str = "parquet") -> None:
+    """Rewrite ``df`` into at most ``files`` files, optionally globally sorted by ``sort_by``."""
+    out = (df.repartitionByRange(files, *sort_by).sortWithinPartitions(*sort_by) if sort_by
+           else df.repartition(files))
+    out.write.mode("errorifexists").format(fmt).save(path)
