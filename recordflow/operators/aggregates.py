@@ -179,3 +179,29 @@ def record_counts(df: DataFrame, file_col: str, total_id: str = "record_count")
                                      F.grouping(file_col).alias("_g"))
             .select(F.when(F.col("_g") == 1, F.lit(total_id)).otherwise(F.col(file_col)).alias("id"),
                     "record_count"))
+
+
+def canonicalize(df: DataFrame, content: str, rank: list[str]) -> DataFrame:
+    """Tag every row with the best-ranked row among those with identical ``content``.
+
+    Adds ``canonical`` (a struct of the ``rank`` columns of the copy that
+    sorts first) and ``copies``.  The per-content minimum is combined per task
+    before the shuffle, and joined back by content, so a content repeated
+    very many times is never gathered in one group.
+    """
+    best = df.groupBy(content).agg(F.min(F.struct(*rank)).alias("canonical"),
+                                   F.count(F.lit(1)).alias("copies"))
+    return df.join(best, content)
+
+
+def aggregate_with(df: DataFrame, descriptors: list[tuple[Column, Column, Column]]) -> DataFrame:
+    """Run declared aggregations in one pass and return text reports per (kind, id).
+
+    Each descriptor gives (kind, id, value) expressions evaluated on every
+    row; the entries of all descriptors feed one tagged aggregation.
+    """
+    entries = df.select(F.inline(F.array(*[
+        F.struct(k.alias("kind"), i.alias("id"), v.cast("string").alias("value"))
+        for k, i, v in descriptors])))
+    typed = typed_entries(entries)
+    return report_entries(typed.filter(F.col("reason").isNull()))

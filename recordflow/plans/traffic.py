@@ -15,15 +15,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.functions.hashing import md5_prefix_long, uniform01
 from recordflow.functions.text import java_split
 from recordflow.operators import cells as cellops
-from recordflow.operators.aggregates import record_counts, report_entries
+from recordflow.operators import sampling
+from recordflow.operators.aggregates import aggregate_with, record_counts
 from recordflow.operators.ordering import (
     byte_range_partition,
     secondary_sort,
     text_hash_partition,
-    with_ordinal,
 )
 from recordflow.operators.parse import parse_delimited, quarantine, with_derived
 from recordflow.operators.sketches import counting_filter_estimates
@@ -186,37 +185,25 @@ def traffic_byte_range_shards(spark: SparkSession, root: str, partitions: int =
 def traffic_descriptor_aggregates(spark: SparkSession, root: str) -> DataFrame:
     """Several declared aggregations over valid lines in one pass."""
     valid, _ = quarantine(parse_traffic(read_table(spark, root, "traffic_log")))
-    entries = valid.select(F.inline(F.array(
-        F.struct(F.lit("LongValueSum").alias("kind"),
-                 F.concat(F.lit("up_payload:"), F.coalesce("category", F.lit(""))).alias("id"),
-                 F.col("up_payload").cast("string").alias("value")),
-        F.struct(F.lit("UniqValueCount").alias("kind"), F.lit("hosts").alias("id"),
-                 F.col("host").alias("value")),
-        F.struct(F.lit("ValueHistogram").alias("kind"), F.lit("status").alias("id"),
-                 F.coalesce("status", F.lit("")).alias("value")),
-        F.struct(F.lit("LongValueMax").alias("kind"), F.lit("max_down_payload").alias("id"),
-                 F.col("down_payload").cast("string").alias("value")))))
-    from recordflow.operators.aggregates import typed_entries
-
-    typed = typed_entries(entries)
-    return report_entries(typed.filter(F.col("reason").isNull()))
+    return aggregate_with(valid, [
+        (F.lit("LongValueSum"), F.concat(F.lit("up_payload:"), F.coalesce("category", F.lit(""))),
+         F.col("up_payload")),
+        (F.lit("UniqValueCount"), F.lit("hosts"), F.col("host")),
+        (F.lit("ValueHistogram"), F.lit("status"), F.coalesce("status", F.lit(""))),
+        (F.lit("LongValueMax"), F.lit("max_down_payload"), F.col("down_payload")),
+    ])
 
 
 def traffic_every_nth(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """Records 0, n, 2n, ... in (log_file, byte_offset) order."""
     log = read_table(spark, root, "traffic_log")
-    numbered = with_ordinal(log, ["log_file", "byte_offset"], "_ord")
-    return numbered.filter(F.col("_ord") % n == 0).select(*LOG_COLUMNS)
+    return sampling.every_nth(log, n, ["log_file", "byte_offset"]).select(*LOG_COLUMNS)
 
 
 def traffic_interval_sample(spark: SparkSession, root: str, freq: str = "0.001") -> DataFrame:
     """Interval sample: keep row i (1-based) when ceil(i*f) > ceil((i-1)*f), f exact."""
     log = read_table(spark, root, "traffic_log")
-    numbered = with_ordinal(log, ["log_file", "byte_offset"], "_i", start=1)
-    f = F.lit(freq).cast("decimal(38,18)")
-    i = F.col("_i").cast("decimal(38,0)")
-    keep = F.ceil(i * f) > F.ceil((i - 1) * f)
-    return numbered.filter(keep).select(*LOG_COLUMNS)
+    return sampling.interval_sample(log, freq, ["log_file", "byte_offset"]).select(*LOG_COLUMNS)
 
 
 def _key_field(log: DataFrame) -> DataFrame:
@@ -226,16 +213,14 @@ def _key_field(log: DataFrame) -> DataFrame:
 
 def traffic_md5_sample(spark: SparkSession, root: str, freq: int = 10) -> DataFrame:
     """Records whose subscriber id's MD5 prefix is divisible by ``freq``."""
-    keyed = _key_field(read_table(spark, root, "traffic_log"))
-    keep = (F.col("_n") >= 2) & (md5_prefix_long(F.col("_key")) % F.lit(freq) == 0)
-    return keyed.filter(keep).select(*LOG_COLUMNS)
+    keyed = _key_field(read_table(spark, root, "traffic_log")).filter(F.col("_n") >= 2)
+    return sampling.hash_sample(keyed, F.col("_key"), freq).select(*LOG_COLUMNS)
 
 
 def traffic_regex_filter(spark: SparkSession, root: str, pattern: str = "1[0-9]{10}") -> DataFrame:
     """Records whose whole subscriber id matches ``pattern``."""
-    keyed = _key_field(read_table(spark, root, "traffic_log"))
-    keep = (F.col("_n") >= 2) & F.col("_key").rlike(f"^(?:{pattern})\\z")
-    return keyed.filter(keep).select(*LOG_COLUMNS)
+    keyed = _key_field(read_table(spark, root, "traffic_log")).filter(F.col("_n") >= 2)
+    return sampling.filter_keys(keyed, F.col("_key"), pattern).select(*LOG_COLUMNS)
 
 
 def traffic_random_sample(spark: SparkSession, root: str, p: float = 0.01, cap: int = 10000,
@@ -247,10 +232,8 @@ def traffic_random_sample(spark: SparkSession, root: str, p: float = 0.01, cap:
     rows with the smallest second draw are kept: a uniformly random subset.
     """
     log = read_table(spark, root, "traffic_log")
-    u1 = uniform01(seed, F.col("log_file"), F.col("byte_offset"))
-    u2 = uniform01(seed + 1, F.col("log_file"), F.col("byte_offset"))
-    kept = log.filter(u1 < F.lit(p)).withColumn("_u", u2)
-    return kept.orderBy("_u").limit(cap).select(*LOG_COLUMNS)
+    identity = [F.col("log_file"), F.col("byte_offset")]
+    return sampling.random_sample(log, p, cap, seed, identity).select(*LOG_COLUMNS)
 
 
 def traffic_approx_frequency(spark: SparkSession, root: str) -> DataFrame:

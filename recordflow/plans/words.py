@@ -22,7 +22,9 @@ from recordflow.functions.text import (
     split_first,
     tokens,
 )
+from recordflow.operators import sampling
 from recordflow.operators.ordering import partition_by_rule, with_ordinal
+from recordflow.operators.aggregates import canonicalize
 from recordflow.operators.udx import chain, pipe_rows, threaded_map
 from recordflow.session import new_run_dir, ship_package
 from recordflow.sinks import binary
@@ -220,44 +222,17 @@ def tokenize_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def duplicate_line_canonical(spark: SparkSession, root: str) -> DataFrame:
     """Every line tagged with the first (path, offset) of its identical copies."""
-    lines = _lines(spark, root)
-    canon = lines.groupBy("line").agg(
-        F.min(F.struct("file_path", "byte_offset")).alias("_c"),
-        F.count(F.lit(1)).alias("copies"))
-    return lines.join(canon, "line").select(
-        "file_path", "byte_offset", F.col("_c.file_path").alias("canonical_path"),
-        F.col("_c.byte_offset").alias("canonical_offset"), "copies")
-
-
-def split_sample_quotas(sizes: list[tuple[str, int]], samples: int) -> list[tuple[str, int]]:
-    """Records kept from each sampled split, in split order, by the split sampler's rule."""
-    if not sizes:
-        return []
-    per_split = samples // len(sizes)
-    kept, out = 0, []
-    for i, (name, size) in enumerate(sizes):
-        take = max(0, min(size, (i + 1) * per_split - kept))
-        out.append((name, take))
-        kept += take
-    return out
+    tagged = canonicalize(_lines(spark, root), "line", ["file_path", "byte_offset"])
+    return tagged.select("file_path", "byte_offset",
+                         F.col("canonical.file_path").alias("canonical_path"),
+                         F.col("canonical.byte_offset").alias("canonical_offset"), "copies")
 
 
 def head_sample_lines(spark: SparkSession, root: str, samples: int = 1000,
                       max_splits: int = 10) -> DataFrame:
     """Leading records of the first splits (files) until a running quota is met."""
-    lines = _lines(spark, root)
-    first_files = (lines.groupBy("file_path").agg(F.count(F.lit(1)).alias("n"))
-                   .orderBy("file_path").limit(max_splits).collect())
-    quotas = split_sample_quotas([(r["file_path"], r["n"]) for r in first_files], samples)
-    if not quotas:
-        return lines.limit(0).select(*LINE_COLUMNS)
-    quota_df = spark.createDataFrame(quotas, "file_path string, quota long")
-    top = max(q for _, q in quotas)
-    w = Window.partitionBy("file_path").orderBy("byte_offset")
-    ranked = (lines.join(F.broadcast(quota_df), "file_path")
-              .withColumn("_rn", F.row_number().over(w))
-              .filter(F.col("_rn") <= F.lit(top)))
-    return ranked.filter(F.col("_rn") <= F.col("quota")).select(*LINE_COLUMNS)
+    return sampling.head_sample(_lines(spark, root), "file_path", "byte_offset", samples,
+                                max_splits).select(*LINE_COLUMNS)
 
 
 def route_by_source_file(spark: SparkSession, root: str, out: str | None = None,

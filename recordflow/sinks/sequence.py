@@ -65,3 +65,12 @@ def read_typed(spark: SparkSession, path: str, key_class: str = LONG,
                value_class: str = TEXT, schema: str = "key long, value string") -> DataFrame:
     """Read a sequence file with its declared classes into typed columns."""
     return spark.sparkContext.sequenceFile(path, key_class, value_class).toDF(schema)
+
+
+RAW_INPUT = "org.apache.hadoop.mapreduce.lib.input.SequenceFileAsBinaryInputFormat"
+
+
+def read_raw(spark: SparkSession, path: str) -> DataFrame:
+    """Read any sequence file with keys and values as their undecoded serialized bytes."""
+    rdd = spark.sparkContext.newAPIHadoopFile(path, RAW_INPUT, BYTES, BYTES)
+    return rdd.map(lambda kv: (bytes(kv[0]), bytes(kv[1]))).toDF("key binary, value binary")
