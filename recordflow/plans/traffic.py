@@ -28,12 +28,11 @@ from recordflow.operators.parse import parse_delimited, quarantine, with_derived
 from recordflow.operators.sketches import counting_filter_estimates
 from recordflow.session import new_run_dir
 from recordflow.sinks.text import (
-    key_value_line,
     read_named,
     read_part_lines,
     read_text_lines,
     write_lines,
-    write_named,
+    write_outputs,
 )
 from recordflow.sources.tables import read_table
 
@@ -54,18 +53,6 @@ def subscriber_totals(valid: DataFrame) -> DataFrame:
     return valid.groupBy("msisdn").agg(*[F.sum(c).alias(c) for c in COUNTERS])
 
 
-def totals_line(totals: DataFrame) -> DataFrame:
-    """``msisdn`` and the four sums, tab-separated."""
-    return totals.select(F.concat_ws("\t", "msisdn", *[F.col(c).cast("string") for c in COUNTERS])
-                         .alias("line"))
-
-
-def reject_line(rejects: DataFrame) -> DataFrame:
-    """``log_file, byte_offset, reason, line`` tab-separated; the line comes last."""
-    return rejects.select(F.concat_ws("\t", "log_file", F.col("byte_offset").cast("string"),
-                                      "reason", "line").alias("line"))
-
-
 def parse_totals_lines(lines: DataFrame) -> DataFrame:
     """Read back totals text lines into typed columns."""
     parts = F.split(F.col("line"), "\t", -1)
@@ -83,12 +70,36 @@ def parse_reject_lines(lines: DataFrame) -> DataFrame:
                         parts.getItem(2).alias("reason"))
 
 
+def totals_and_rejects(parsed: DataFrame) -> DataFrame:
+    """The lines of both outputs, ``totals`` and ``rejects``, from one scan and one shuffle.
+
+    Valid lines are grouped by subscriber; every rejected line is its own group
+    (keyed by file and offset), so both outputs come out of the same
+    aggregation and the input is read once.  Identical copies of a rejected
+    line are all kept.
+    """
+    ok = F.col("reason").isNull()
+    keyed = parsed.select(
+        F.when(ok, F.lit("totals")).otherwise(F.lit("rejects")).alias("output"),
+        F.when(ok, F.col("msisdn")).alias("_msisdn"),
+        F.when(~ok, F.col("log_file")).alias("_file"),
+        F.when(~ok, F.col("byte_offset")).alias("_offset"),
+        *[F.when(ok, F.col(c)).alias(c) for c in COUNTERS],
+        F.when(~ok, F.concat_ws("\t", "log_file", F.col("byte_offset").cast("string"),
+                                "reason", "line")).alias("_reject"))
+    groups = keyed.groupBy("output", "_msisdn", "_file", "_offset").agg(
+        *[F.sum(c).alias(c) for c in COUNTERS], F.max("_reject").alias("_reject"),
+        F.count(F.lit(1)).alias("_n"))
+    total = F.concat_ws("\t", "_msisdn", *[F.col(c).cast("string") for c in COUNTERS])
+    line = F.when(F.col("output") == "totals", F.array(total)).otherwise(
+        F.array_repeat(F.col("_reject"), F.col("_n").cast("int")))
+    return groups.select("output", F.explode(line).alias("line"))
+
+
 def run_totals_job(spark: SparkSession, root: str, out: str) -> dict[str, int]:
     """One pass: write ``totals`` and ``rejects`` as named text outputs under ``out``."""
     parsed = parse_traffic(read_table(spark, root, "traffic_log"))
-    valid, rejects = quarantine(parsed)
-    return write_named({"totals": totals_line(subscriber_totals(valid)),
-                        "rejects": reject_line(rejects)}, out)
+    return write_outputs(totals_and_rejects(parsed), out, ["totals", "rejects"])
 
 
 def traffic_totals(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -303,7 +314,3 @@ def skip_long_lines(spark: SparkSession, root: str, max_len: int = 1024) -> Data
     from recordflow.sources.text import skip_long_lines as skip
 
     return skip(read_table(spark, root, "traffic_log"), max_len).select(*LOG_COLUMNS)
-
-
-__all__ = [n for n in dir() if n.startswith("traffic_")] + [
-    "host_download_totals", "compressed_text_roundtrip", "skip_long_lines", "key_value_line"]

@@ -52,17 +52,26 @@ def write_named(outputs: dict[str, DataFrame], path: str, col: str = "line") ->
     and not ``part``.  The inputs are unioned, so one pass over the shared
     input feeds all outputs.
     """
-    for name in outputs:
+    parts = [df.select(F.lit(name).alias("output"), F.col(col).cast("string").alias("line"))
+             for name, df in outputs.items()]
+    return write_outputs(reduce(DataFrame.unionByName, parts), path, list(outputs))
+
+
+def write_outputs(lines: DataFrame, path: str, names: list[str]) -> dict[str, int]:
+    """Write a frame of (``output``, ``line``) rows as named text outputs; return counts.
+
+    Use this when one plan already produces the lines of every output, so the
+    input is read once for all of them.
+    """
+    for name in names:
         if not name.isalnum() or name == "part":
             raise ValueError(f"bad output name: {name!r}")
-    parts = [df.select(F.col(col).cast("string").alias("value"), F.lit(name).alias("output"))
-             for name, df in outputs.items()]
-    union = reduce(DataFrame.unionByName, parts).filter(F.col("value").isNotNull())
+    out = lines.select("output", F.col("line").alias("value")).filter(F.col("value").isNotNull())
     obs = Observation("named_outputs")
-    union = union.observe(obs, *[F.count_if(F.col("output") == F.lit(n)).alias(n) for n in outputs])
-    union.write.mode("errorifexists").option("lineSep", _SEP).partitionBy("output").text(path)
+    out = out.observe(obs, *[F.count_if(F.col("output") == F.lit(n)).alias(n) for n in names])
+    out.write.mode("errorifexists").option("lineSep", _SEP).partitionBy("output").text(path)
     got = obs.get
-    return {n: int(got.get(n, 0) or 0) for n in outputs}
+    return {n: int(got.get(n, 0) or 0) for n in names}
 
 
 def read_named(spark: SparkSession, path: str, name: str) -> DataFrame:

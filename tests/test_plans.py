@@ -44,3 +44,11 @@ def test_ordinals_use_no_single_partition_window_over_rows(spark, small):
     # The only window runs over one row per range partition (the offsets).
     assert "RangePartitioning" not in plan or "Window" in plan
     assert "Python" not in plan
+
+
+def test_named_outputs_read_the_log_once(spark, small):
+    from recordflow.sources.tables import read_table
+
+    lines = traffic.totals_and_rejects(traffic.parse_traffic(read_table(spark, small, "traffic_log")))
+    plan = plan_of(lines)
+    assert plan.count("FileScan") == 1 and plan.count("Exchange") == 1
