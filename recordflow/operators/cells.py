@@ -24,6 +24,11 @@ def _trim_blanks(col):
     return F.regexp_replace(col, r"^[\x00-\x20]+|[\x00-\x20]+\z", "")
 
 
+def trimmed_long(col):
+    """A 64-bit integer from text after trimming blanks; null when it is not one."""
+    return parse_long_strict(_trim_blanks(col))
+
+
 def log_line_cells(log: DataFrame, line_col: str = "line") -> DataFrame:
     """Cells from traffic log lines, keyed by subscriber and report second (UTC).
 

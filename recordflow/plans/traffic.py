@@ -314,3 +314,39 @@ def skip_long_lines(spark: SparkSession, root: str, max_len: int = 1024) -> Data
     from recordflow.sources.text import skip_long_lines as skip
 
     return skip(read_table(spark, root, "traffic_log"), max_len).select(*LOG_COLUMNS)
+
+
+# Hourly collector files are named .../<yyyy-MM-dd>/<name>-<HH>-<rest>; the
+# date folder and the hour field give the hour the file covers.
+FILE_HOUR_PATTERN = r"/(\d{4}-\d{2}-\d{2})/[^/]*?-(\d{2})-[^/]*$"
+
+
+def traffic_late_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Late-delivery report per log file.
+
+    For each file: its hour (from the path; null when the path does not follow
+    the hourly naming), all lines, lines with a readable report time (field 0,
+    a 64-bit integer after trimming blanks), lines reported before the file's
+    hour began, and the largest such delay in milliseconds.
+    """
+    log = read_table(spark, root, "traffic_log")
+    f = log.select("log_file", java_split(F.col("line"), "\t").alias("_f"))
+    ts = cellops.trimmed_long(F.get(F.col("_f"), 0))
+    day = F.regexp_extract(F.col("log_file"), FILE_HOUR_PATTERN, 1)
+    hour = F.regexp_extract(F.col("log_file"), FILE_HOUR_PATTERN, 2)
+    start_ms = F.when(day != "", F.unix_date(F.to_date(day, "yyyy-MM-dd")).cast("bigint") * 86400000
+                      + hour.cast("bigint") * 3600000)
+    hour_text = F.when(day != "", F.concat(day, F.lit(" "), hour, F.lit(":00:00")))
+    rows = with_derived(f, _ts=ts, _start=start_ms, _hour=F.to_timestamp_ntz(hour_text))
+    delay = F.when(F.col("_ts") < F.col("_start"), F.col("_start") - F.col("_ts"))
+    per_file = rows.groupBy("log_file").agg(
+        F.first("_start").alias("_start"),
+        F.first("_hour").alias("file_hour"),
+        F.count(F.lit(1)).alias("lines"),
+        F.count("_ts").alias("timed_lines"),
+        F.count(delay).alias("late_lines"),
+        F.max(delay).alias("max_late_ms"))
+    return per_file.select(
+        "log_file", "file_hour", "lines", "timed_lines",
+        F.when(F.col("_start").isNotNull(), F.col("late_lines")).alias("late_lines"),
+        "max_late_ms")

@@ -187,3 +187,31 @@ def test_input_selection_fails_without_match(spark, small):
 
     with pytest.raises(FileNotFoundError):
         filesystem.input_file_selection(spark, small, pattern="/nowhere/*")
+
+
+def test_late_lines_report(spark, small):
+    import datetime
+
+    got = {r.log_file: r for r in traffic.traffic_late_lines(spark, small).collect()}
+    want = defaultdict(lambda: [0, 0, 0, None])
+    starts = {}
+    for log_file, _o, line in table(small, "traffic_log"):
+        m = re.search(r"/(\d{4}-\d{2}-\d{2})/[^/]*?-(\d{2})-[^/]*$", log_file)
+        start = None
+        if m:
+            day = datetime.datetime.strptime(m.group(1), "%Y-%m-%d").replace(tzinfo=datetime.timezone.utc)
+            start = int(day.timestamp()) * 1000 + int(m.group(2)) * 3600000
+        starts[log_file] = start
+        w = want[log_file]
+        w[0] += 1
+        raw = java_split(line)[0].strip("".join(chr(c) for c in range(33))) if line else ""
+        if strict_long(raw):
+            w[1] += 1
+            if start is not None and int(raw) < start:
+                w[2] += 1
+                w[3] = max(w[3] or 0, start - int(raw))
+    assert set(got) == set(want)
+    for f, (lines, timed, late, max_late) in want.items():
+        r = got[f]
+        assert (r.lines, r.timed_lines, r.late_lines, r.max_late_ms) == (lines, timed, late, max_late)
+        assert r.file_hour == datetime.datetime.fromtimestamp(starts[f] / 1000, datetime.UTC).replace(tzinfo=None)
