@@ -7,6 +7,8 @@ group when rows are grouped by key.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from recordflow.sinks.text import key_value_line, read_text_lines, write_lines
 from recordflow.sources.tables import read_table
 
 COLUMNS = ["source_id", "rec_key", "rec_value"]
+log = logging.getLogger("recordflow.keyed")
 
 
 def _records(spark: SparkSession, root: str) -> DataFrame:
@@ -57,7 +60,7 @@ def sequence_roundtrip(spark: SparkSession, root: str, out: str | None = None) -
     recs = _records(spark, root)
     storable = recs.filter(F.col("rec_key").isNotNull() & F.col("rec_value").isNotNull())
     set_aside = recs.filter(F.col("rec_key").isNull() | F.col("rec_value").isNull()).count()
-    spark.sparkContext.setJobDescription(f"sequence rows set aside: {set_aside}")
+    log.info("sequence file: %d rows with a null key or value set aside", set_aside)
     sequence.write_long_text(storable, out, "rec_key", "rec_value")
     return sequence.read_as_text(spark, out)
 

@@ -36,6 +36,7 @@ def parse_pairs(lines: DataFrame) -> DataFrame:
 def _valid_pairs(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     valid, rejects = quarantine(parse_pairs(read_table(spark, root, "pair_lines")))
     if out is not None:
+        # Set-aside lines go to their own output beside the job's result.
         write_lines(rejects.select(F.concat_ws("\t", "file_path", F.col("byte_offset").cast("string"),
                                                "reason", "line").alias("line")), f"{out}/rejects")
     return valid

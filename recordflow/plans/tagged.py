@@ -2,26 +2,31 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.operators import aggregates as agg
 from recordflow.sources.tables import read_table
 
+log = logging.getLogger("recordflow.tagged")
+
 
 def _entries(spark: SparkSession, root: str) -> DataFrame:
     return agg.tagged_entries(read_table(spark, root, "tagged_values"))
 
 
 def aggregate_tagged(spark: SparkSession, root: str) -> DataFrame:
-    """All tagged aggregations in one job; unusable pairs are set aside and counted."""
-    from pyspark.sql import Observation
-
-    obs = Observation("tagged_set_aside")
-    entries = _entries(spark, root).observe(
-        obs, F.count_if(F.col("reason") == "no_colon").alias("no_colon"),
-        F.count_if(F.col("reason") == "unknown_type").alias("unknown_type"),
-        F.count_if(F.col("reason") == "bad_value").alias("bad_value"))
+    """All tagged aggregations in one job; unusable pairs are set aside and counted.
+
+    The counts of set-aside pairs per reason (no colon, unknown type, bad
+    value) are logged; there are at most three rows to bring back.
+    """
+    entries = _entries(spark, root)
+    set_aside = {r["reason"]: r["count"] for r in
+                 entries.filter(F.col("reason").isNotNull()).groupBy("reason").count().collect()}
+    log.info("tagged pairs set aside: %s", set_aside)
     return agg.aggregate_entries(entries.filter(F.col("reason").isNull()))
 
 

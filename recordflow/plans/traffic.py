@@ -12,6 +12,8 @@ any other key.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +38,8 @@ from recordflow.sinks.text import (
 )
 from recordflow.sources.tables import read_table
 
+log = logging.getLogger("recordflow.traffic")
+
 TEXT_FIELDS = {"report_time": 0, "msisdn": 1, "access_point": 2, "client_ip": 3,
                "host": 4, "category": 5, "status": 10}
 COUNTERS = ["up_packets", "down_packets", "up_payload", "down_payload"]
@@ -113,7 +117,7 @@ def traffic_bad_lines(spark: SparkSession, root: str, out: str | None = None) ->
     """Lines the totals job cannot parse, with reason, file and offset."""
     out = out or new_run_dir(spark, "traffic_bad_lines")
     counts = run_totals_job(spark, root, out)
-    spark.sparkContext.setJobDescription(f"quarantined lines: {counts['rejects']}")
+    log.info("quarantined traffic lines: %d (written to %s/output=rejects)", counts["rejects"], out)
     return parse_reject_lines(read_named(spark, out, "rejects"))
 
 
@@ -269,12 +273,14 @@ def traffic_record_counts(spark: SparkSession, root: str) -> DataFrame:
     return record_counts(read_table(spark, root, "traffic_log"), "log_file")
 
 
-def traffic_import_cells(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def traffic_import_cells(spark: SparkSession, root: str, out: str | None = None,
+                         stored: str | None = None) -> DataFrame:
     """Load log lines into a cell table keyed by ``msisdn:yyyyMMddHHmmss`` (UTC).
 
     Lines with a bad timestamp are counted as format errors; lines with fewer
     than two fields are set aside.  Where lines share a row key the newest
-    timestamp wins for both cells.
+    timestamp wins for both cells.  With ``stored`` (an existing cell table)
+    the new cells replace older versions in it and the merged table is written.
     """
     from pyspark.sql import Observation
 
@@ -285,9 +291,13 @@ def traffic_import_cells(spark: SparkSession, root: str, out: str | None = None)
                           .cast("bigint").alias("format_errors"),
                           (F.count_if(F.col("reason") == "too_few_fields") / 2)
                           .cast("bigint").alias("set_aside"))
-    good = cells.filter(F.col("reason").isNull())
+    good = cells.filter(F.col("reason").isNull()).select(*cellops.CELL_COLUMNS)
+    if stored:
+        good = good.unionByName(spark.read.parquet(stored).select(*cellops.CELL_COLUMNS))
     cellops.write_cell_table(cellops.latest_cells(good), out)
-    spark.sparkContext.setJobDescription(f"format errors: {obs.get.get('format_errors')}")
+    counts = obs.get
+    log.info("cell import: %d format errors, %d short lines set aside",
+             counts.get("format_errors", 0), counts.get("set_aside", 0))
     return spark.read.parquet(out).select(*cellops.CELL_COLUMNS)
 
 
