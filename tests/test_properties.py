@@ -76,6 +76,10 @@ def test_field_selection_matches_model(spark, lines, spec):
     assert got == [model_select(x, spec, "\t") for x in lines]
 
 
+def nulls_first(t):
+    return tuple((x is not None, x) for x in t)
+
+
 KEYS = st.one_of(st.none(), st.integers(min_value=-3, max_value=6))
 
 
@@ -88,8 +92,7 @@ def test_ordinals_are_dense_and_ordered(spark, rows, parts):
                        n=parts).collect()
     assert sorted(r.o for r in got) == list(range(len(rows)))
     ordered = [(r.k, r.v) for r in sorted(got, key=lambda r: r.o)]
-    key = lambda t: tuple((x is not None, x) for x in t)
-    assert ordered == sorted(ordered, key=key)
+    assert ordered == sorted(ordered, key=nulls_first)
 
 
 @SETTINGS
