@@ -108,35 +108,36 @@ def split_points(sample: DataFrame, key: str, partitions: int) -> list:
 
     The sample is sorted (``key`` ascending); boundary i is the value at index
     ``round(i*m/p)``, moved past the previous boundary's index while the two
-    values are equal.  Only the handful of values at candidate indexes are
-    brought to the driver.
+    values are equal.  The sorted sample is never materialized: values are
+    counted per distinct key, a running count gives each value's index range,
+    and only the values at the candidate indexes reach the driver.
     """
-    numbered = with_ordinal(sample.select(key), [key], "_ord")
-    m = numbered.count()
+    counts = sample.groupBy(key).agg(F.count(F.lit(1)).alias("_c"))
+    ranges = with_running_sum(counts, [key], "_c", "_before")
+    m = ranges.agg(F.sum("_c")).first()[0] or 0
     if m == 0:
         return []
     cands = split_point_indexes(m, partitions)
-    wanted = sorted({k for k in cands} | {min(k + 1, m - 1) for k in cands})
-    values = {r["_ord"]: r[key] for r in
-              numbered.filter(F.col("_ord").isin(wanted)).select("_ord", key).collect()}
+    cache: dict[int, object] = {}
+
+    def value_at(k: int):
+        if k not in cache:
+            row = ranges.filter((F.col("_before") <= k) & (F.col("_before") + F.col("_c") > k)) \
+                .select(key).first()
+            cache[k] = row[0] if row else None
+        return cache[k]
+
     out, last = [], -1
     for k in cands:
         k = min(k, m - 1)
-        if last >= k and _value_at(numbered, key, values, last) == _value_at(numbered, key, values, k):
+        if last >= k and value_at(last) == value_at(k):
             # All samples from k to last are equal, so the scan ends just past last.
             k = last + 1
-        out.append(_value_at(numbered, key, values, k))
+        out.append(value_at(min(k, m - 1)))
         last = k
     return out
 
 
-def _value_at(numbered: DataFrame, key: str, cache: dict, k: int):
-    if k not in cache:
-        row = numbered.filter(F.col("_ord") == k).select(key).first()
-        cache[k] = row[0] if row else None
-    return cache[k]
-
-
 def range_partition_id(key: Column, boundaries: Sequence) -> Column:
     """Number of boundaries ``<= key``: the total-order partition of ``key``."""
     if not boundaries:

@@ -45,12 +45,25 @@ def random_sample(df: DataFrame, p: float, cap: int | None, seed: int,
     """Bernoulli sample at probability ``p``, reduced to a uniform ``cap`` rows when larger.
 
     ``identity`` columns must identify a row (for example file and offset).
-    The cap keeps the rows with the smallest second draw: a distributed top-k.
+    Above the cap, the rows with the ``cap`` smallest second draws are kept.
+    The second draw is uniform, so a threshold near ``cap / kept`` first cuts
+    the candidates to about ``cap`` rows (widened until it holds at least
+    ``cap``); only those are ordered, so no task ever gathers more than a few
+    times ``cap`` rows.
     """
     kept = df.filter(uniform01(seed, *identity) < F.lit(p))
     if cap is None:
         return kept
-    return kept.withColumn("_u", uniform01(seed + 1, *identity)).orderBy("_u").limit(cap).drop("_u")
+    n = kept.count()
+    if n <= cap:
+        return kept
+    u2 = uniform01(seed + 1, *identity)
+    t = min(1.0, 1.1 * cap / n + 5.0 / n ** 0.5)
+    while True:
+        cand = kept.filter(u2 < F.lit(t))
+        if t >= 1.0 or cand.count() >= cap:
+            return cand.withColumn("_u", u2).orderBy("_u").limit(cap).drop("_u")
+        t = min(1.0, t * 2)
 
 
 def split_sample_quotas(sizes: list[tuple[str, int]], samples: int) -> list[tuple[str, int]]:
@@ -74,8 +87,9 @@ def head_sample(df: DataFrame, split: str, order: str, samples: int, max_splits:
     with a ranking window whose limit Spark applies before the shuffle.
     """
     spark = df.sparkSession
-    first = (df.groupBy(split).agg(F.count(F.lit(1)).alias("_n"))
-             .orderBy(split).limit(max_splits).collect())
+    names = [r[0] for r in df.select(split).distinct().orderBy(split).limit(max_splits).collect()]
+    first = (df.filter(F.col(split).isin(names)).groupBy(split)
+             .agg(F.count(F.lit(1)).alias("_n")).orderBy(split).collect())
     quotas = split_sample_quotas([(r[split], r["_n"]) for r in first], samples)
     if not quotas:
         return df.limit(0)
