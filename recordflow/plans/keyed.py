@@ -141,3 +141,17 @@ def bloom_semi_join(spark: SparkSession, root: str, fpp: float = 0.005) -> DataF
     """Source 0 records whose key occurs in source 1, Bloom-filtered before the exact check."""
     return joins.bloom_semi_join(_source(spark, root, 0), _source(spark, root, 1).select("rec_key"),
                                  "rec_key", fpp).select("rec_key", "rec_value")
+
+
+def keyed_lookup_sorted(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Source 3 records whose key is probed by source 0, read from a key-ordered stored copy.
+
+    Source 3 is stored ordered by key with per-file key ranges; the distinct
+    probe keys are matched against those ranges, so only files that can hold
+    a probed key are opened.
+    """
+    out = out or new_run_dir(spark, "keyed_lookup_sorted")
+    table = _records(spark, root).filter(F.col("source_id") == 3).select(*COLUMNS)
+    tables.write_sorted_table(table, out, "rec_key")
+    probes = _source(spark, root, 0).select("rec_key")
+    return tables.lookup_sorted(spark, out, "rec_key", probes).select(*COLUMNS)

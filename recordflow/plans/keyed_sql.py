@@ -63,3 +63,6 @@ FROM {_S.format(i=0)} s0"""
 
 SEMI_JOIN_SQL = f"""SELECT rec_key, rec_value FROM {_S.format(i=0)}
 WHERE rec_key IN (SELECT rec_key FROM {_S.format(i=1)} WHERE rec_key IS NOT NULL)"""
+
+PROBED_RECORDS_SQL = """SELECT source_id, rec_key, rec_value FROM keyed_records
+WHERE source_id = 3 AND rec_key IN (SELECT rec_key FROM keyed_records WHERE source_id = 0 AND rec_key IS NOT NULL)"""
