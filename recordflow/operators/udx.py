@@ -99,6 +99,40 @@ def reduce_groups(df: DataFrame, key: list[str] | str, fn: Callable[[object, pd.
     return df.groupBy(*keys).applyInPandas(run, schema)
 
 
+def fold_groups(df: DataFrame, key: str, order_by: list[str], init: Callable[[object], object],
+                step: Callable[[object, dict], object], finish: Callable[[object, object], dict],
+                schema: str) -> DataFrame:
+    """Reduce each group by folding over its rows in order, one row at a time.
+
+    Rows are hash-partitioned by ``key`` and sorted by ``key`` then
+    ``order_by`` inside each partition; the fold carries its state across
+    Arrow batches, so a group larger than memory is streamed instead of being
+    held whole.  ``init(key)`` starts a group, ``step(state, row)`` returns the
+    new state and ``finish(key, state)`` returns the group's output row.
+    """
+    ship_package(df.sparkSession)
+    out_cols = [f.split()[0] for f in schema.split(",")]
+    ordered = df.repartition(key).sortWithinPartitions(key, *order_by)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, state, have = None, None, False
+        for pdf in batches:
+            out = []
+            for row in pdf.to_dict("records"):
+                k = row[key]
+                if not have or k != current:
+                    if have:
+                        out.append(finish(current, state))
+                    current, state, have = k, init(k), True
+                state = step(state, row)
+            if out:
+                yield pd.DataFrame(out, columns=out_cols)
+        if have:
+            yield pd.DataFrame([finish(current, state)], columns=out_cols)
+
+    return ordered.mapInPandas(run, schema)
+
+
 def pipe_rows(df: DataFrame, command: str, col: str = "line") -> DataFrame:
     """Feed ``col`` as text lines to an external program and read its output lines.
 

@@ -93,3 +93,19 @@ def test_line_offsets_and_raw_sequence(spark, scratch):
     sequence.write_long_text(df, f"{scratch}/s", "k", "v", compression="NONE")
     raw = sequence.read_raw(spark, f"{scratch}/s").first()
     assert bytes(raw.key) == (1).to_bytes(8, "big") and bytes(raw.value) == b"\x01a"
+
+
+def test_fold_groups_streams_ordered_rows(spark):
+    from recordflow.operators.udx import fold_groups
+
+    df = spark.createDataFrame([(k % 3, v) for k, v in zip(range(3000), range(3000, 0, -1))],
+                               "k long, v long").repartition(5)
+    got = fold_groups(df, "k", ["v"], init=lambda k: [],
+                      step=lambda st, row: (st + [row["v"]])[:2],
+                      finish=lambda k, st: {"k": k, "smallest": st[0], "second": st[1]},
+                      schema="k long, smallest long, second long").collect()
+    want = {}
+    for k in range(3):
+        vals = sorted(v for kk, v in zip(range(3000), range(3000, 0, -1)) if kk % 3 == k)
+        want[k] = (vals[0], vals[1])
+    assert {r.k: (r.smallest, r.second) for r in got} == want
