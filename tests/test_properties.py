@@ -121,3 +121,31 @@ def test_asof_matches_model(spark, probes, table):
         prv = [x for x in tk if x <= k]
         want[k] = (min(nxt) if nxt else None, max(prv) if prv else None)
     assert got == want
+
+
+def model_sort_key(line: str):
+    import re
+    from decimal import Decimal
+
+    fields = line.split("\t")
+    missing = len(fields) < 2
+    value = Decimal(0)
+    if not missing:
+        prefix = re.match(r"-?[0-9]*(\.[0-9]*)?", fields[1]).group(0)
+        try:
+            value = Decimal(prefix) if prefix not in ("", "-", ".", "-.") else Decimal(0)
+        except ArithmeticError:
+            value = Decimal(0)
+    return (missing, -value, fields[0].encode(), line.encode())
+
+
+NUMBERISH = st.text(alphabet=st.sampled_from(["1", "2", "9", "-", ".", "\t", "x", " ", "é"]), max_size=7)
+
+
+@SETTINGS
+@given(st.lists(NUMBERISH, min_size=1, max_size=30))
+def test_field_sort_matches_model(spark, lines):
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    keys = fieldops.sort_key_columns(F.col("line"), "-k2,2nr -k1,1")
+    got = [r.line for r in df.orderBy(*keys).collect()]
+    assert got == sorted(lines, key=model_sort_key)
