@@ -305,14 +305,21 @@ CODECS = {"gzip": ".gz", "bzip2": ".bz2", "deflate": ".deflate", "snappy": ".sna
 
 
 def compressed_text_roundtrip(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Write the log lines with each codec and read them back by file extension."""
+    """Write the log lines with each codec and read them back by file extension.
+
+    The four writes are independent jobs and are submitted concurrently, so
+    a slow codec (bzip2) does not hold up the others.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     out = out or new_run_dir(spark, "compressed_text_roundtrip")
-    log = read_table(spark, root, "traffic_log")
-    backs = []
-    for codec in CODECS:
-        path = f"{out}/{codec}"
-        write_lines(log, path, compression=codec)
-        backs.append(read_text_lines(spark, path).select(F.lit(codec).alias("codec"), "line"))
+    log = read_table(spark, root, "traffic_log").select("line")
+    with ThreadPoolExecutor(max_workers=len(CODECS)) as pool:
+        for job in [pool.submit(write_lines, log, f"{out}/{codec}", compression=codec)
+                    for codec in CODECS]:
+            job.result()
+    backs = [read_text_lines(spark, f"{out}/{codec}").select(F.lit(codec).alias("codec"), "line")
+             for codec in CODECS]
     result = backs[0]
     for b in backs[1:]:
         result = result.unionByName(b)
