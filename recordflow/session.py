@@ -43,15 +43,21 @@ _SHIPPED = "_recordflow_shipped"
 def ship_package(spark: SparkSession) -> None:
     """Make ``recordflow`` importable in Python workers (for Arrow UDFs).
 
-    The package is zipped once per SparkContext into the shared root and added
-    with ``addPyFile``, so executors on any host can import it.
+    The package is zipped once per SparkContext and added with ``addPyFile``,
+    which ships it to every executor.  The zip is written into the shared
+    folder when that is a mounted path; for remote file systems it is built
+    in the driver's working area and served to executors by Spark.
     """
     sc = spark.sparkContext
     if getattr(sc, _SHIPPED, False):
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target_dir = local_path(f"{shared_root(spark)}/recordflow-runs")
-    os.makedirs(target_dir, exist_ok=True)
+    root = shared_root(spark)
+    if "://" in root and not root.startswith("file://"):
+        target_dir = tempfile.mkdtemp(prefix="recordflow-pkg-")
+    else:
+        target_dir = local_path(f"{root}/recordflow-runs")
+        os.makedirs(target_dir, exist_ok=True)
     fd, zpath = tempfile.mkstemp(prefix="recordflow-", suffix=".zip", dir=target_dir)
     os.close(fd)
     with zipfile.ZipFile(zpath, "w", zipfile.ZIP_DEFLATED) as zf:
