@@ -29,15 +29,15 @@ def slowest_tasks(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     one = ok.groupBy("job_id", "task_id", "task_type").agg(
         F.min_by(F.struct("start_time", "shuffle_finished", "finish_time"),
                  F.struct("start_time", "attempt_id")).alias("a"))
-    phases = (one.filter(F.col("task_type") == "MAP").select(
-                  "job_id", "task_id", F.lit("map").alias("phase"),
-                  millis_between(F.col("a.start_time"), F.col("a.finish_time")).alias("duration_ms"))
-              .unionByName(one.filter(F.col("task_type") == "REDUCE").select(
-                  "job_id", "task_id", F.lit("shuffle").alias("phase"),
-                  millis_between(F.col("a.start_time"), F.col("a.shuffle_finished")).alias("duration_ms")))
-              .unionByName(one.filter(F.col("task_type") == "REDUCE").select(
-                  "job_id", "task_id", F.lit("reduce").alias("phase"),
-                  millis_between(F.col("a.shuffle_finished"), F.col("a.finish_time")).alias("duration_ms")))
+    start, shuffled, finish = F.col("a.start_time"), F.col("a.shuffle_finished"), F.col("a.finish_time")
+
+    def phase(name, a, b):
+        return F.struct(F.lit(name).alias("phase"), millis_between(a, b).alias("duration_ms"))
+
+    # One pass over the tasks: a map task gives one phase, a reduce task two.
+    per_type = (F.when(F.col("task_type") == "MAP", F.array(phase("map", start, finish)))
+                .otherwise(F.array(phase("shuffle", start, shuffled), phase("reduce", shuffled, finish))))
+    phases = (one.select("job_id", "task_id", F.inline(per_type))
               .filter(F.col("duration_ms").isNotNull()))
     stats = phases.groupBy("job_id", "phase").agg(
         F.expr("sum(duration_ms) div count(1)").cast("bigint").alias("mean_ms"),

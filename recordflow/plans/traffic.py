@@ -91,9 +91,10 @@ def totals_and_rejects(parsed: DataFrame) -> DataFrame:
         *[F.when(ok, F.col(c)).alias(c) for c in COUNTERS],
         F.when(~ok, F.concat_ws("\t", "log_file", F.col("byte_offset").cast("string"),
                                 "reason", "line")).alias("_reject"))
-    groups = keyed.groupBy("output", "_msisdn", "_file", "_offset").agg(
-        *[F.sum(c).alias(c) for c in COUNTERS], F.max("_reject").alias("_reject"),
-        F.count(F.lit(1)).alias("_n"))
+    # The reject line is part of the key (null for totals) so every aggregate
+    # buffer is fixed-width and Spark can use a hash aggregate.
+    groups = keyed.groupBy("output", "_msisdn", "_file", "_offset", "_reject").agg(
+        *[F.sum(c).alias(c) for c in COUNTERS], F.count(F.lit(1)).alias("_n"))
     total = F.concat_ws("\t", "_msisdn", *[F.col(c).cast("string") for c in COUNTERS])
     line = F.when(F.col("output") == "totals", F.array(total)).otherwise(
         F.array_repeat(F.col("_reject"), F.col("_n").cast("int")))

@@ -101,6 +101,17 @@ def test_millis_between_keeps_sign(spark):
     assert df.select(millis_between(F.col("a"), F.col("b"))).first()[0] == -1500
 
 
+def test_millis_between_ignores_daylight_saving(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        df = spark.sql("SELECT timestamp_ntz'2024-03-10 01:30:00' AS a, "
+                       "timestamp_ntz'2024-03-10 03:30:00.250' AS b")
+        assert df.select(millis_between(F.col("a"), F.col("b"))).first()[0] == 7200250
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
 def test_split_point_candidates():
     assert split_point_indexes(10, 4) == [3, 5, 8]
 
