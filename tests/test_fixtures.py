@@ -217,3 +217,28 @@ def test_total_order_partition_of_boundaries(spark):
     df = spark.createDataFrame([(9,), (10,), (19,), (20,)], "k long")
     got = [r[0] for r in df.select(range_partition_id(F.col("k"), [10, 20])).collect()]
     assert got == [0, 1, 1, 2]
+
+
+def test_sum_overflow_fails_instead_of_wrapping(spark, scratch):
+    big = "1\tX\t-\t-\t-\t-\t9000000000000000000\t1\t1\t1"
+    write_table(spark, scratch, "traffic_log", [("/l", 0, big), ("/l", 60, big)],
+                "log_file string, byte_offset long, line string")
+    with pytest.raises(Exception, match="(?i)overflow"):
+        traffic.traffic_totals(spark, scratch, out=f"{scratch}/o").collect()
+
+
+def test_string_extremes_use_utf8_byte_order(spark, scratch):
+    # U+FFFF sorts before U+10000 in UTF-8 bytes (but after it in UTF-16 units).
+    data = [("StringValueMin:k", "￿"), ("StringValueMin:k", "\U00010000"),
+            ("StringValueMax:k", "￿"), ("StringValueMax:k", "\U00010000")]
+    write_table(spark, scratch, "tagged_values", data, "tag string, value string")
+    got = {r.kind: r.text_value for r in tagged.aggregate_tagged(spark, scratch).collect()}
+    assert got == {"StringValueMin": "￿", "StringValueMax": "\U00010000"}
+
+
+def test_partition_rule_rejects_out_of_range_ids(spark):
+    from recordflow.operators.ordering import partition_by_rule
+
+    df = spark.createDataFrame([(0,), (1,), (5,)], "p int")
+    with pytest.raises(Exception, match="out of range"):
+        partition_by_rule(df, F.col("p"), 2).collect()
