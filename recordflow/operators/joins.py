@@ -34,24 +34,43 @@ def inner_join(sources: Sequence[DataFrame], key: str) -> DataFrame:
     return reduce(lambda acc, s: acc.join(s, key, "inner"), sources)
 
 
-def tag_presence(df: DataFrame, key: str, value: str, i: int) -> DataFrame:
-    """``key`` plus one struct ``_s<i>`` (has, value), so absent differs from a null value."""
-    return df.select(key, F.struct(F.lit(True).alias("has"), F.col(value).alias("value"))
-                     .alias(f"_s{i}"))
-
-
-def outer_join(sources: Sequence[DataFrame], key: str) -> DataFrame:
-    """Full outer join of tagged sources (see :func:`tag_presence`) on ``key``."""
-    return reduce(lambda acc, s: acc.join(s, key, "full_outer"), sources)
-
-
-def presence_columns(n: int, start: int = 0) -> list[Column]:
-    """``has_i`` and ``value_i`` columns from the ``_s<i>`` structs of an outer join."""
-    cols: list[Column] = []
-    for i in range(start, start + n):
-        s = F.col(f"_s{i}")
-        cols += [s.isNotNull().alias(f"has_{i}"), s["value"].alias(f"value_{i}")]
-    return cols
+def outer_join(sources: Sequence[DataFrame], key: str, value: str) -> DataFrame:
+    """Full outer join of n keyed sources recording which sources had each key.
+
+    Returns ``key`` and, per source i, ``has_i`` and ``value_i``; a source
+    without the key contributes ``has_i = false`` and a null value, and the
+    rows of the sources that have it form their cross product.  A null key
+    matches nothing: each such row appears alone.
+
+    Built from inner joins rather than full outer ones: a pre-aggregated table
+    of which sources hold each key adds one placeholder row per missing
+    (key, source), after which every source has every key.  Inner joins let
+    adaptive execution split a hot key's cross product over many tasks, which
+    it cannot do for full outer joins.
+    """
+    n = len(sources)
+    k = F.col(key)
+    present = (reduce(DataFrame.unionByName,
+                      [s.select(key, F.lit(i).alias("_src")) for i, s in enumerate(sources)])
+               .filter(k.isNotNull())
+               .groupBy(key).agg(*[F.max(F.col("_src") == i).alias(f"_in{i}") for i in range(n)]))
+    sides = []
+    for i, s in enumerate(sources):
+        real = s.filter(k.isNotNull()).select(key, F.lit(True).alias(f"has_{i}"),
+                                              F.col(value).cast("string").alias(f"value_{i}"))
+        absent = present.filter(~F.col(f"_in{i}")).select(
+            key, F.lit(False).alias(f"has_{i}"), F.lit(None).cast("string").alias(f"value_{i}"))
+        sides.append(real.unionByName(absent))
+    joined = reduce(lambda acc, side: acc.join(side, key, "inner"), sides)
+    alone = []
+    for i, s in enumerate(sources):
+        cols = []
+        for j in range(n):
+            cols += [F.lit(i == j).alias(f"has_{j}"),
+                     (F.col(value).cast("string") if i == j else F.lit(None).cast("string"))
+                     .alias(f"value_{j}")]
+        alone.append(s.filter(k.isNull()).select(key, *cols))
+    return reduce(DataFrame.unionByName, alone, joined)
 
 
 def override_join(df: DataFrame, key: str, source: str) -> DataFrame:

@@ -91,8 +91,9 @@ def inner_join_sources(spark: SparkSession, root: str) -> DataFrame:
 
 def outer_join_sources(spark: SparkSession, root: str) -> DataFrame:
     """Three-way full outer join recording which sources had each key."""
-    srcs = [joins.tag_presence(_source(spark, root, i), "rec_key", "rec_value", i) for i in range(3)]
-    return joins.outer_join(srcs, "rec_key").select("rec_key", *joins.presence_columns(3))
+    srcs = [_source(spark, root, i) for i in range(3)]
+    return joins.outer_join(srcs, "rec_key", "rec_value").select(
+        "rec_key", "has_0", "value_0", "has_1", "value_1", "has_2", "value_2")
 
 
 def override_join(spark: SparkSession, root: str) -> DataFrame:
@@ -102,11 +103,10 @@ def override_join(spark: SparkSession, root: str) -> DataFrame:
 
 def nested_join(spark: SparkSession, root: str) -> DataFrame:
     """inner(outer(source 0, source 1), source 2)."""
-    outer = joins.outer_join([joins.tag_presence(_source(spark, root, i), "rec_key", "rec_value", i)
-                              for i in range(2)], "rec_key")
+    outer = joins.outer_join([_source(spark, root, i) for i in range(2)], "rec_key", "rec_value")
     s2 = _source(spark, root, 2).withColumnRenamed("rec_value", "value_2")
     return joins.inner_join([outer, s2], "rec_key").select(
-        "rec_key", *joins.presence_columns(2), "value_2")
+        "rec_key", "has_0", "value_0", "has_1", "value_1", "value_2")
 
 
 def bucketed_join(spark: SparkSession, root: str, buckets: int = 16,

@@ -149,3 +149,28 @@ def test_field_sort_matches_model(spark, lines):
     keys = fieldops.sort_key_columns(F.col("line"), "-k2,2nr -k1,1")
     got = [r.line for r in df.orderBy(*keys).collect()]
     assert got == sorted(lines, key=model_sort_key)
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.integers(min_value=0, max_value=2), KEYS), min_size=1, max_size=25))
+def test_outer_join_matches_model(spark, rows):
+    from collections import Counter
+
+    data = [(s, k, f"v{i}") for i, (s, k) in enumerate(rows)]
+    srcs = [spark.createDataFrame([(k, v) for s, k, v in data if s == i], "k long, v string")
+            for i in range(3)]
+    got = Counter(tuple(r) for r in joins.outer_join(srcs, "k", "v").select(
+        "k", "has_0", "value_0", "has_1", "value_1", "has_2", "value_2").collect())
+    want = Counter()
+    keys = {k for _, k, _ in data if k is not None}
+    for key in keys:
+        per = [[v for s, k, v in data if s == i and k == key] or [None] for i in range(3)]
+        for a in per[0]:
+            for b in per[1]:
+                for c in per[2]:
+                    want[(key, a is not None, a, b is not None, b, c is not None, c)] += 1
+    for s, k, v in data:
+        if k is None:
+            row = [None] + [x for i in range(3) for x in ((True, v) if i == s else (False, None))]
+            want[tuple(row)] += 1
+    assert got == want
