@@ -152,6 +152,20 @@ def histogram_summary(hist: DataFrame, id_col: str = "id", freq_col: str = "freq
         F.stddev_pop(F.col(freq_col).cast("double")).alias("stddev_count"))
 
 
+def plain_decimal_text(d: Column) -> Column:
+    """A double as the shortest decimal that reads back to it, never in exponent form.
+
+    At least one fractional digit is kept (``4.0``); NaN and infinities print
+    as ``NaN``, ``Infinity`` and ``-Infinity``.
+    """
+    exact = F.regexp_replace(d.try_cast("decimal(38,18)").cast("string"), r"0+$", "")
+    plain = F.when(exact.endswith("."), F.concat(exact, F.lit("0"))).otherwise(exact)
+    special = (F.when(F.isnan(d), F.lit("NaN"))
+               .when(d == float("inf"), F.lit("Infinity"))
+               .when(d == float("-inf"), F.lit("-Infinity")))
+    return F.coalesce(special, plain, d.cast("string"))
+
+
 def report_entries(valid: DataFrame) -> DataFrame:
     """Text reports per (kind, id), as the aggregation reducer prints them.
 
@@ -167,8 +181,9 @@ def report_entries(valid: DataFrame) -> DataFrame:
     hist = valid.filter(F.col("kind") == "ValueHistogram")
     summary = histogram_summary(value_histogram(hist))
     hist_report = F.concat_ws("\t", *[F.col(c).cast("string") for c in
-                                      ["n_values", "min_count", "median_count", "max_count",
-                                       "mean_count", "stddev_count"]])
+                                      ["n_values", "min_count", "median_count", "max_count"]],
+                              plain_decimal_text(F.col("mean_count")),
+                              plain_decimal_text(F.col("stddev_count")))
     hist = summary.select(F.lit("ValueHistogram").alias("kind"), "id", hist_report.alias("report"))
     return simple.unionByName(hist)
 

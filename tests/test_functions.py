@@ -119,3 +119,12 @@ def test_split_point_candidates():
 def test_full_unicode_lower_case(spark):
     # Final sigma and dotted capital I need the full mapping, not per-character rules.
     assert one(spark, F.lower(F.col("s")), "ΟΔΟΣ İ") == "ΟΔΟΣ İ".lower()
+
+
+@pytest.mark.parametrize("value,text", [
+    (4.0, "4.0"), (3767.4, "3767.4"), (12345678.5, "12345678.5"), (1e7, "10000000.0"),
+    (0.0001, "0.0001"), (2126.351391468494, "2126.351391468494"), (float("nan"), "NaN")])
+def test_plain_decimal_text(spark, value, text):
+    from recordflow.operators.aggregates import plain_decimal_text
+
+    assert one(spark, plain_decimal_text(F.col("s")), value, "s double") == text
