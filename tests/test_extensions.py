@@ -109,3 +109,10 @@ def test_fold_groups_streams_ordered_rows(spark):
         vals = sorted(v for kk, v in zip(range(3000), range(3000, 0, -1)) if kk % 3 == k)
         want[k] = (vals[0], vals[1])
     assert {r.k: (r.smallest, r.second) for r in got} == want
+
+
+def test_command_line_runs_a_job(spark, small, scratch, capsys):
+    from recordflow.__main__ import main
+
+    main(["pairs.group_min", small, "--save", f"{scratch}/gm"])
+    assert spark.read.parquet(f"{scratch}/gm").count() > 0
