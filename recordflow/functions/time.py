@@ -10,11 +10,12 @@ _DAY_MS = 86400000
 _MAX_ABS_MS = 1 << 53
 
 
-def epoch_millis_utc_text(ms: Column, pattern: str = "yyyyMMddHHmmss") -> Column:
-    """Format epoch milliseconds as UTC wall-clock text, whatever the session zone.
+def epoch_millis_utc_text(ms: Column, pattern: str = "yyyyMMddHHmmss", zone: str = "UTC") -> Column:
+    """Format epoch milliseconds as wall-clock text in ``zone``, whatever the session zone.
 
     The day and the time of day are computed arithmetically and assembled as a
-    zone-free ``timestamp_ntz``; values outside Spark's date range give null.
+    zone-free ``timestamp_ntz`` (UTC wall clock), converted to ``zone`` when it
+    is not UTC; values outside Spark's date range give null.
     """
     ok = F.abs(ms) < F.lit(_MAX_ABS_MS)
     days = F.floor(ms / F.lit(_DAY_MS)).cast("int")
@@ -24,6 +25,8 @@ def epoch_millis_utc_text(ms: Column, pattern: str = "yyyyMMddHHmmss") -> Column
         F.dayofmonth(F.date_from_unix_date(days)),
         (in_day / 3600000).cast("int"), (F.pmod(in_day, F.lit(3600000)) / 60000).cast("int"),
         (F.pmod(in_day, F.lit(60000)) / F.lit(1000)).cast("decimal(8,3)"))
+    if zone != "UTC":
+        ntz = F.convert_timezone(F.lit("UTC"), F.lit(zone), ntz)
     return F.when(ok, F.date_format(ntz, pattern))
 
 

@@ -29,8 +29,8 @@ def trimmed_long(col):
     return parse_long_strict(_trim_blanks(col))
 
 
-def log_line_cells(log: DataFrame, line_col: str = "line") -> DataFrame:
-    """Cells from traffic log lines, keyed by subscriber and report second (UTC).
+def log_line_cells(log: DataFrame, line_col: str = "line", zone: str = "UTC") -> DataFrame:
+    """Cells from traffic log lines, keyed by subscriber and report second in ``zone``.
 
     Adds ``reason``: ``too_few_fields`` for lines with fewer than two fields,
     ``bad_timestamp`` when field 0 is not a 64-bit integer after trimming.
@@ -44,7 +44,7 @@ def log_line_cells(log: DataFrame, line_col: str = "line") -> DataFrame:
                         F.get(f, 1).alias("_msisdn"), ts.alias("_ts"))
     reason = (F.when(F.col("_n") < 2, F.lit("too_few_fields"))
               .when(F.col("_ts").isNull(), F.lit("bad_timestamp")))
-    row_key = F.concat(F.col("_msisdn"), F.lit(":"), epoch_millis_utc_text(F.col("_ts")))
+    row_key = F.concat(F.col("_msisdn"), F.lit(":"), epoch_millis_utc_text(F.col("_ts"), zone=zone))
     return parsed.select(
         "*", reason.alias("reason"), row_key.alias("row_key"),
         F.explode(F.array(

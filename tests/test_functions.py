@@ -128,3 +128,8 @@ def test_plain_decimal_text(spark, value, text):
     from recordflow.operators.aggregates import plain_decimal_text
 
     assert one(spark, plain_decimal_text(F.col("s")), value, "s double") == text
+
+
+def test_epoch_millis_in_another_zone(spark):
+    got = one(spark, epoch_millis_utc_text(F.col("s"), zone="Asia/Kolkata"), 1704067207179, "s long")
+    assert got == "20240101053007"
