@@ -1,7 +1,9 @@
 """Raw binary record files: each row's bytes written back to back, one file per partition.
 
-Spark has no writer for undelimited bytes, so this is a Python data source.
-Each task writes its partition to a private temporary file; the job commit
+Spark has no writer for undelimited bytes, so this is a Python data source
+that receives Arrow batches and writes each batch's binary values straight
+from the Arrow buffer.  Each task writes its partition to a private
+temporary file; the job commit
 moves the files of successful task attempts into place and marks the output
 with ``_SUCCESS``, so lost or retried tasks leave nothing behind.  The output
 folder must be a path every executor can open as a file (a shared mount).
@@ -13,9 +15,16 @@ import os
 import uuid
 from dataclasses import dataclass, field
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceArrowWriter,
+    DataSourceWriter,
+    WriterCommitMessage,
+)
 
 from recordflow.session import local_path, ship_package
 
@@ -37,24 +46,32 @@ class RawRecordsDataSource(DataSource):
     def schema(self) -> str:
         return "record binary"
 
-    def writer(self, schema, overwrite: bool) -> DataSourceWriter:
+    def writer(self, schema, overwrite: bool) -> DataSourceWriter | DataSourceArrowWriter:
         return _RawWriter(self.options["path"], self.options["run"])
 
 
-class _RawWriter(DataSourceWriter):
+class _RawWriter(DataSourceArrowWriter):
     def __init__(self, path: str, run: str):
         self.path = local_path(path)
         self.tmp = os.path.join(self.path, f"_temporary-{run}")
 
     def write(self, iterator) -> _Written:
+        """Append each Arrow batch's bytes: the binary column's values, back to back."""
         from pyspark import TaskContext
 
         ctx = TaskContext.get()
         os.makedirs(self.tmp, exist_ok=True)
         name = f"part-{ctx.partitionId():05d}-{ctx.attemptNumber()}-{uuid.uuid4().hex[:8]}.bin"
         with open(os.path.join(self.tmp, name), "wb") as fh:
-            for row in iterator:
-                fh.write(bytes(row[0]))
+            for batch in iterator:
+                col = batch.column(0)
+                if col.null_count:
+                    col = col.drop_null()
+                if len(col):
+                    width = np.int64 if pa.types.is_large_binary(col.type) else np.int32
+                    offsets = np.frombuffer(col.buffers()[1], dtype=width)
+                    start, end = int(offsets[col.offset]), int(offsets[col.offset + len(col)])
+                    fh.write(memoryview(col.buffers()[2])[start:end])
         return _Written([name])
 
     def commit(self, messages) -> None:
