@@ -112,11 +112,15 @@ def read_routed(spark: SparkSession, path: str) -> DataFrame:
 
     ``route`` is decoded from the folder label; it is null for long routes
     named by digest, whose text callers check against ``route_digest``.
+    Listing one folder per route is spread over as many listing tasks as the
+    cluster has cores, rather than one task per folder.
     """
-    df = (spark.read.option("lineSep", _SEP).option("recursiveFileLookup", "false")
-          .text(path)
-          .select(F.col("route").cast("string").alias("route_label"),
-                  F.col("value").alias("line")))
+    from recordflow.session import session_conf
+
+    tasks = str(max(1, spark.sparkContext.defaultParallelism))
+    with session_conf(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks):
+        found = spark.read.option("lineSep", _SEP).option("recursiveFileLookup", "false").text(path)
+    df = found.select(F.col("route").cast("string").alias("route_label"), F.col("value").alias("line"))
     return df.withColumn(
         "route", F.when(F.col("route_label").startswith("r"),
                         F.url_decode(F.substr(F.col("route_label"), F.lit(2)))))
