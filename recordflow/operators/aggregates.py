@@ -170,22 +170,40 @@ def report_entries(valid: DataFrame) -> DataFrame:
     """Text reports per (kind, id), as the aggregation reducer prints them.
 
     Histograms report ``n, min, median, max, mean, deviation`` separated by
-    tabs; other kinds report their single value.
+    tabs; other kinds report their single value.  One scan feeds two
+    aggregation levels: the first groups by (kind, id, distinct value) and so
+    also yields per-value histogram frequencies; the second groups by
+    (kind, id).  Both levels combine partial results before their shuffle.
     """
-    simple = aggregate_entries(valid.filter(F.col("kind") != "ValueHistogram"))
-    simple_report = (F.when(F.col("kind") == "DoubleValueSum", F.col("double_value").cast("string"))
-                     .when(F.col("text_value").isNotNull() | F.col("kind").startswith("String"),
-                           F.col("text_value"))
-                     .otherwise(F.col("long_value").cast("string")))
-    simple = simple.select("kind", "id", simple_report.alias("report"))
-    hist = valid.filter(F.col("kind") == "ValueHistogram")
-    summary = histogram_summary(value_histogram(hist))
-    hist_report = F.concat_ws("\t", *[F.col(c).cast("string") for c in
-                                      ["n_values", "min_count", "median_count", "max_count"]],
-                              plain_decimal_text(F.col("mean_count")),
-                              plain_decimal_text(F.col("stddev_count")))
-    hist = summary.select(F.lit("ValueHistogram").alias("kind"), "id", hist_report.alias("report"))
-    return simple.unionByName(hist)
+    kind = F.col("kind")
+    distinct_key = (F.when(kind == "UniqValueCount", F.col("value"))
+                    .when(kind == "ValueHistogram", F.col("hist_text")))
+    first = valid.groupBy("kind", "id", distinct_key.alias("_d")).agg(
+        F.sum(F.when(kind == "LongValueSum", F.col("long_in"))).alias("_lsum"),
+        F.min(F.when(kind == "LongValueMin", F.col("long_in"))).alias("_lmin"),
+        F.max(F.when(kind == "LongValueMax", F.col("long_in"))).alias("_lmax"),
+        F.sum(F.when(kind == "DoubleValueSum", F.col("double_in"))).alias("_dsum"),
+        F.min(F.when(kind == "StringValueMin", F.col("value"))).alias("_smin"),
+        F.max(F.when(kind == "StringValueMax", F.col("value"))).alias("_smax"),
+        F.sum(F.when(kind == "ValueHistogram", F.col("hist_count"))).alias("_freq"))
+    median = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY _freq DESC)")
+    second = first.groupBy("kind", "id").agg(
+        F.sum("_lsum").alias("_lsum"), F.min("_lmin").alias("_lmin"), F.max("_lmax").alias("_lmax"),
+        F.sum("_dsum").alias("_dsum"), F.min("_smin").alias("_smin"), F.max("_smax").alias("_smax"),
+        F.count("_d").alias("_n"), F.min("_freq").alias("_fmin"), median.cast("bigint").alias("_fmed"),
+        F.max("_freq").alias("_fmax"), F.avg(F.col("_freq").cast("double")).alias("_fmean"),
+        F.stddev_pop(F.col("_freq").cast("double")).alias("_fsd"))
+    hist = F.concat_ws("\t", *[F.col(c).cast("string") for c in ["_n", "_fmin", "_fmed", "_fmax"]],
+                       plain_decimal_text(F.col("_fmean")), plain_decimal_text(F.col("_fsd")))
+    report = (F.when(kind == "LongValueSum", F.col("_lsum").cast("string"))
+              .when(kind == "LongValueMin", F.col("_lmin").cast("string"))
+              .when(kind == "LongValueMax", F.col("_lmax").cast("string"))
+              .when(kind == "DoubleValueSum", F.col("_dsum").cast("string"))
+              .when(kind == "StringValueMin", F.col("_smin"))
+              .when(kind == "StringValueMax", F.col("_smax"))
+              .when(kind == "UniqValueCount", F.col("_n").cast("string"))
+              .when(kind == "ValueHistogram", hist))
+    return second.select("kind", "id", report.alias("report"))
 
 
 def record_counts(df: DataFrame, file_col: str, total_id: str = "record_count") -> DataFrame:

@@ -52,3 +52,8 @@ def test_named_outputs_read_the_log_once(spark, small):
     lines = traffic.totals_and_rejects(traffic.parse_traffic(read_table(spark, small, "traffic_log")))
     plan = plan_of(lines)
     assert plan.count("FileScan") == 1 and plan.count("Exchange") == 1
+
+
+def test_descriptor_reports_read_the_log_once(spark, small):
+    plan = plan_of(traffic.traffic_descriptor_aggregates(spark, small))
+    assert plan.count("FileScan") == 1 and "Python" not in plan
