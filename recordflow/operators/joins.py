@@ -42,34 +42,30 @@ def outer_join(sources: Sequence[DataFrame], key: str, value: str) -> DataFrame:
     rows of the sources that have it form their cross product.  A null key
     matches nothing: each such row appears alone.
 
-    Built from inner joins rather than full outer ones: a pre-aggregated table
-    of which sources hold each key adds one placeholder row per missing
-    (key, source), after which every source has every key.  Inner joins let
-    adaptive execution split a hot key's cross product over many tasks, which
-    it cannot do for full outer joins.
+    Built as left joins from the set of all keys (combined per task before
+    its shuffle) rather than as full outer joins: every source is read once,
+    and adaptive execution can split a hot key's growing left side over many
+    tasks, which it cannot do for full outer joins.
     """
-    n = len(sources)
     k = F.col(key)
-    present = (reduce(DataFrame.unionByName,
-                      [s.select(key, F.lit(i).alias("_src")) for i, s in enumerate(sources)])
-               .filter(k.isNotNull())
-               .groupBy(key).agg(*[F.max(F.col("_src") == i).alias(f"_in{i}") for i in range(n)]))
-    sides = []
+    acc = (reduce(DataFrame.unionByName, [s.select(key) for s in sources])
+           .filter(k.isNotNull()).distinct())
     for i, s in enumerate(sources):
-        real = s.filter(k.isNotNull()).select(key, F.lit(True).alias(f"has_{i}"),
+        real = s.filter(k.isNotNull()).select(key, F.lit(True).alias(f"_has{i}"),
                                               F.col(value).cast("string").alias(f"value_{i}"))
-        absent = present.filter(~F.col(f"_in{i}")).select(
-            key, F.lit(False).alias(f"has_{i}"), F.lit(None).cast("string").alias(f"value_{i}"))
-        sides.append(real.unionByName(absent))
-    joined = reduce(lambda acc, side: acc.join(side, key, "inner"), sides)
+        acc = acc.join(real, key, "left")
+    cols = []
+    for i in range(len(sources)):
+        cols += [F.coalesce(F.col(f"_has{i}"), F.lit(False)).alias(f"has_{i}"), F.col(f"value_{i}")]
+    joined = acc.select(key, *cols)
     alone = []
     for i, s in enumerate(sources):
-        cols = []
-        for j in range(n):
-            cols += [F.lit(i == j).alias(f"has_{j}"),
-                     (F.col(value).cast("string") if i == j else F.lit(None).cast("string"))
-                     .alias(f"value_{j}")]
-        alone.append(s.filter(k.isNull()).select(key, *cols))
+        per = []
+        for j in range(len(sources)):
+            per += [F.lit(i == j).alias(f"has_{j}"),
+                    (F.col(value).cast("string") if i == j else F.lit(None).cast("string"))
+                    .alias(f"value_{j}")]
+        alone.append(s.filter(k.isNull()).select(key, *per))
     return reduce(DataFrame.unionByName, alone, joined)
 
 
