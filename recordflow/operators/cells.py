@@ -81,12 +81,24 @@ def merge_mutations(mutations: DataFrame, stored: DataFrame | None = None) -> Da
 
     Stored cells take part as puts at their versions, so deletes also remove
     stored cells at or below their version, and arrival order never matters.
+    One aggregation keyed by (row key, kind, family, qualifier) yields both the
+    best put of every cell and the latest delete of every row.
     """
-    puts = mutations.filter(F.col("op") == "put").select(*CELL_COLUMNS)
+    is_put = F.col("op") == "put"
+    keyed = mutations.select("row_key", F.when(is_put, "put").otherwise("delete").alias("kind"),
+                             F.when(is_put, F.col("family")).alias("family"),
+                             F.when(is_put, F.col("qualifier")).alias("qualifier"),
+                             F.when(is_put, F.col("value")).alias("value"), "version")
     if stored is not None:
-        puts = puts.unionByName(stored.select(*CELL_COLUMNS))
-    deletes = mutations.filter(F.col("op") == "delete").select("row_key", "version")
-    return surviving(latest_cells(puts), row_tombstones(deletes))
+        keyed = keyed.unionByName(stored.select("row_key", F.lit("put").alias("kind"), "family",
+                                                "qualifier", "value", "version"))
+    best = keyed.groupBy("row_key", "kind", "family", "qualifier").agg(
+        F.max(F.struct("version", "value")).alias("_b"))
+    puts = best.filter(F.col("kind") == "put").select(
+        *CELL_KEY, F.col("_b.value").alias("value"), F.col("_b.version").alias("version"))
+    tombs = best.filter(F.col("kind") == "delete").select(
+        "row_key", F.col("_b.version").alias("delete_version"))
+    return surviving(puts, tombs)
 
 
 def scan_cells(cells: DataFrame, start_row: str | None, stop_row: str | None,

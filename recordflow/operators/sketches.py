@@ -28,6 +28,5 @@ def counting_filter_estimates(counts: DataFrame, key: str, count: str, m: int =
     slots = counts.select(key, count, F.explode(hash_positions(F.col(key), m, k)).alias("_slot"))
     counters = (slots.groupBy("_slot")
                 .agg(F.least(F.sum(count), F.lit(max_count)).cast("int").alias("_counter")))
-    est = (slots.join(counters, "_slot").groupBy(key)
-           .agg(F.min("_counter").alias("estimate")))
-    return counts.join(est, key)
+    return (slots.join(counters, "_slot").groupBy(key)
+            .agg(F.max(count).alias(count), F.min("_counter").alias("estimate")))

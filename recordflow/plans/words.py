@@ -166,15 +166,18 @@ def key_value_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mixed_source_word_count(spark: SparkSession, root: str) -> DataFrame:
-    """One count over tab key/value files and comma-separated files, each with its reader."""
+    """One count over tab key/value files and comma-separated files, each with its reader.
+
+    Comma files (paths ending in ``.csv``) split at every comma; other files
+    split each line at its first tab into key and value.  Both readers run in
+    the same scan, each word counting 1.
+    """
     lines = _lines(spark, root)
-    is_csv = F.col("file_path").endswith(".csv")
-    csv_words = lines.filter(is_csv).select(
-        F.explode(java_split(F.col("line"), ",")).alias("word"), F.lit(1).cast("bigint").alias("n"))
     key, value = split_first(F.col("line"), "\t")
-    kv_words = lines.filter(~is_csv).select(F.explode(F.array(key, value)).alias("word"),
-                                            F.lit(1).cast("bigint").alias("n"))
-    return csv_words.unionByName(kv_words).groupBy("word").agg(F.sum("n").alias("count"))
+    words = F.when(F.col("file_path").endswith(".csv"), java_split(F.col("line"), ",")) \
+        .otherwise(F.array(key, value))
+    return (lines.select(F.explode(words).alias("word"))
+            .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
 
 
 def word_count_line_tasks(spark: SparkSession, root: str, n: int = 1) -> DataFrame:
