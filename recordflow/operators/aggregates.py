@@ -86,6 +86,39 @@ def tagged_entries(df: DataFrame, tag_col: str = "tag", value_col: str = "value"
     return typed.withColumn("reason", reason)
 
 
+def _two_level(valid: DataFrame, histogram_stats: bool) -> DataFrame:
+    """Partial results per (kind, id) from two aggregation levels over one scan.
+
+    Level one groups by (kind, id, value key), where the value key is the
+    value itself for distinct counts and string extremes and the histogram
+    text for histograms, so every level-one buffer is fixed-width (a hash
+    aggregate) and each distinct value is one row.  Level two groups by
+    (kind, id) and compares strings and histogram frequencies over those
+    distinct rows only.  Both levels combine partial results per task.
+    """
+    kind = F.col("kind")
+    value_key = (F.when(kind.isin("UniqValueCount", "StringValueMin", "StringValueMax"), F.col("value"))
+                 .when(kind == "ValueHistogram", F.col("hist_text")))
+    first = valid.groupBy("kind", "id", value_key.alias("_d")).agg(
+        F.sum(F.when(kind == "LongValueSum", F.col("long_in"))).alias("_lsum"),
+        F.min(F.when(kind == "LongValueMin", F.col("long_in"))).alias("_lmin"),
+        F.max(F.when(kind == "LongValueMax", F.col("long_in"))).alias("_lmax"),
+        F.sum(F.when(kind == "DoubleValueSum", F.col("double_in"))).alias("_dsum"),
+        F.sum(F.when(kind == "ValueHistogram", F.col("hist_count"))).alias("_freq"))
+    counted = kind.isin("UniqValueCount", "ValueHistogram")
+    aggs = [F.sum("_lsum").alias("_lsum"), F.min("_lmin").alias("_lmin"), F.max("_lmax").alias("_lmax"),
+            F.sum("_dsum").alias("_dsum"),
+            F.min(F.when(kind == "StringValueMin", F.col("_d"))).alias("_smin"),
+            F.max(F.when(kind == "StringValueMax", F.col("_d"))).alias("_smax"),
+            F.count(F.when(counted, F.col("_d"))).alias("_n")]
+    if histogram_stats:
+        median = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY _freq DESC)")
+        aggs += [F.min("_freq").alias("_fmin"), median.cast("bigint").alias("_fmed"),
+                 F.max("_freq").alias("_fmax"), F.avg(F.col("_freq").cast("double")).alias("_fmean"),
+                 F.stddev_pop(F.col("_freq").cast("double")).alias("_fsd")]
+    return first.groupBy("kind", "id").agg(*aggs)
+
+
 def aggregate_entries(valid: DataFrame) -> DataFrame:
     """One row per (kind, id): long_value, double_value and text_value.
 
@@ -94,26 +127,16 @@ def aggregate_entries(valid: DataFrame) -> DataFrame:
     histogram; ``double_value`` the double sum; ``text_value`` string extremes.
     """
     kind = F.col("kind")
-    distinct_key = (F.when(kind == "UniqValueCount", F.col("value"))
-                    .when(kind == "ValueHistogram", F.col("hist_text")))
-    agg = (valid.withColumn("_distinct", distinct_key)
-           .groupBy("kind", "id")
-           .agg(F.sum(F.when(kind == "LongValueSum", F.col("long_in"))).alias("_lsum"),
-                F.min(F.when(kind == "LongValueMin", F.col("long_in"))).alias("_lmin"),
-                F.max(F.when(kind == "LongValueMax", F.col("long_in"))).alias("_lmax"),
-                F.sum(F.when(kind == "DoubleValueSum", F.col("double_in"))).alias("double_value"),
-                F.min(F.when(kind == "StringValueMin", F.col("value"))).alias("_smin"),
-                F.max(F.when(kind == "StringValueMax", F.col("value"))).alias("_smax"),
-                F.count_distinct(F.col("_distinct")).alias("_ndistinct")))
+    both = _two_level(valid, histogram_stats=False)
     long_value = (F.when(kind == "LongValueSum", F.col("_lsum"))
                   .when(kind == "LongValueMin", F.col("_lmin"))
                   .when(kind == "LongValueMax", F.col("_lmax"))
-                  .when(kind.isin("UniqValueCount", "ValueHistogram"), F.col("_ndistinct")))
+                  .when(kind.isin("UniqValueCount", "ValueHistogram"), F.col("_n")))
     text_value = (F.when(kind == "StringValueMin", F.col("_smin"))
                   .when(kind == "StringValueMax", F.col("_smax")))
-    return agg.select("kind", "id", long_value.cast("bigint").alias("long_value"),
-                      F.when(kind == "DoubleValueSum", F.col("double_value")).alias("double_value"),
-                      text_value.alias("text_value"))
+    return both.select("kind", "id", long_value.cast("bigint").alias("long_value"),
+                       F.when(kind == "DoubleValueSum", F.col("_dsum")).alias("double_value"),
+                       text_value.alias("text_value"))
 
 
 def distinct_capped(entries: DataFrame, cap: int, id_col: str = "id",
@@ -170,29 +193,10 @@ def report_entries(valid: DataFrame) -> DataFrame:
     """Text reports per (kind, id), as the aggregation reducer prints them.
 
     Histograms report ``n, min, median, max, mean, deviation`` separated by
-    tabs; other kinds report their single value.  One scan feeds two
-    aggregation levels: the first groups by (kind, id, distinct value) and so
-    also yields per-value histogram frequencies; the second groups by
-    (kind, id).  Both levels combine partial results before their shuffle.
+    tabs; other kinds report their single value.
     """
     kind = F.col("kind")
-    distinct_key = (F.when(kind == "UniqValueCount", F.col("value"))
-                    .when(kind == "ValueHistogram", F.col("hist_text")))
-    first = valid.groupBy("kind", "id", distinct_key.alias("_d")).agg(
-        F.sum(F.when(kind == "LongValueSum", F.col("long_in"))).alias("_lsum"),
-        F.min(F.when(kind == "LongValueMin", F.col("long_in"))).alias("_lmin"),
-        F.max(F.when(kind == "LongValueMax", F.col("long_in"))).alias("_lmax"),
-        F.sum(F.when(kind == "DoubleValueSum", F.col("double_in"))).alias("_dsum"),
-        F.min(F.when(kind == "StringValueMin", F.col("value"))).alias("_smin"),
-        F.max(F.when(kind == "StringValueMax", F.col("value"))).alias("_smax"),
-        F.sum(F.when(kind == "ValueHistogram", F.col("hist_count"))).alias("_freq"))
-    median = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY _freq DESC)")
-    second = first.groupBy("kind", "id").agg(
-        F.sum("_lsum").alias("_lsum"), F.min("_lmin").alias("_lmin"), F.max("_lmax").alias("_lmax"),
-        F.sum("_dsum").alias("_dsum"), F.min("_smin").alias("_smin"), F.max("_smax").alias("_smax"),
-        F.count("_d").alias("_n"), F.min("_freq").alias("_fmin"), median.cast("bigint").alias("_fmed"),
-        F.max("_freq").alias("_fmax"), F.avg(F.col("_freq").cast("double")).alias("_fmean"),
-        F.stddev_pop(F.col("_freq").cast("double")).alias("_fsd"))
+    both = _two_level(valid, histogram_stats=True)
     hist = F.concat_ws("\t", *[F.col(c).cast("string") for c in ["_n", "_fmin", "_fmed", "_fmax"]],
                        plain_decimal_text(F.col("_fmean")), plain_decimal_text(F.col("_fsd")))
     report = (F.when(kind == "LongValueSum", F.col("_lsum").cast("string"))
@@ -203,7 +207,7 @@ def report_entries(valid: DataFrame) -> DataFrame:
               .when(kind == "StringValueMax", F.col("_smax"))
               .when(kind == "UniqValueCount", F.col("_n").cast("string"))
               .when(kind == "ValueHistogram", hist))
-    return second.select("kind", "id", report.alias("report"))
+    return both.select("kind", "id", report.alias("report"))
 
 
 def record_counts(df: DataFrame, file_col: str, total_id: str = "record_count") -> DataFrame:
