@@ -7,21 +7,71 @@ key is null (a plain range split would lose them).
 
 from __future__ import annotations
 
+import datetime
+import decimal
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 
-def range_predicates(column: str, lo: int | None, hi: int | None, n: int) -> list[str]:
-    """WHERE clauses covering ``[lo, hi]`` in ``n`` integer ranges, plus ``column IS NULL``."""
+def _literal(v) -> str:
+    if isinstance(v, bool):
+        return "TRUE" if v else "FALSE"
+    if isinstance(v, (datetime.datetime,)):
+        return f"TIMESTAMP '{v.isoformat(sep=' ')}'"
+    if isinstance(v, datetime.date):
+        return f"DATE '{v.isoformat()}'"
+    if isinstance(v, str):
+        return "'" + v.replace("'", "''") + "'"
+    return repr(v) if isinstance(v, float) else str(v)
+
+
+def _bounds(lo, hi, n: int) -> list:
+    """``n + 1`` increasing split points from ``lo`` to ``hi`` (ends included)."""
+    if isinstance(lo, bool):
+        return [lo, hi]
+    if isinstance(lo, int):
+        n = max(1, min(n, hi - lo + 1))
+        return [lo + (hi - lo) * i // n for i in range(n)] + [hi]
+    if isinstance(lo, (float, decimal.Decimal)):
+        pts = [lo + (hi - lo) * i / n for i in range(n)] + [hi]
+        return sorted(set(pts))
+    if isinstance(lo, datetime.datetime):
+        step = (hi - lo) / n
+        return sorted(set([lo + step * i for i in range(n)] + [hi]))
+    if isinstance(lo, datetime.date):
+        days = (hi - lo).days
+        n = max(1, min(n, days + 1))
+        return sorted(set([lo + datetime.timedelta(days=days * i // n) for i in range(n)] + [hi]))
+    if isinstance(lo, str):
+        # Split between the first characters of the smallest and largest text.
+        a, b = ord(lo[:1] or "\0"), ord(hi[:1] or "\0")
+        n = max(1, min(n, b - a + 1))
+        inner = sorted({chr(a + (b - a) * i // n) for i in range(1, n)} - {lo[:1]})
+        return [lo] + [c for c in inner if lo < c <= hi] + [hi]
+    raise TypeError(f"cannot split on values of type {type(lo).__name__}")
+
+
+def range_predicates(column: str, lo, hi, n: int) -> list[str]:
+    """WHERE clauses that cover ``[lo, hi]`` in at most ``n`` ranges, plus ``column IS NULL``.
+
+    Works for integer, decimal and float, date and timestamp, boolean and text
+    columns.  Every non-null value between ``lo`` and ``hi`` falls in exactly
+    one clause, and rows with a null key get a clause of their own.
+    """
     quoted = f'"{column}"'
     preds: list[str] = []
     if lo is not None and hi is not None:
-        n = max(1, min(n, hi - lo + 1))
-        bounds = [lo + (hi - lo) * i // n for i in range(n)] + [hi]
-        for i in range(n):
-            upper = f"{quoted} <= {bounds[i + 1]}" if i == n - 1 else f"{quoted} < {bounds[i + 1]}"
-            preds.append(f"{quoted} >= {bounds[i]} AND {upper}")
+        if isinstance(lo, bool):
+            preds += [f"{quoted} = FALSE", f"{quoted} = TRUE"]
+        else:
+            pts = _bounds(lo, hi, n)
+            if len(pts) == 1 or pts[0] == pts[-1]:
+                preds.append(f"{quoted} = {_literal(pts[0])}")
+            else:
+                for i in range(len(pts) - 1):
+                    upper = "<=" if i == len(pts) - 2 else "<"
+                    preds.append(f"{quoted} >= {_literal(pts[i])} AND {quoted} {upper} {_literal(pts[i + 1])}")
     preds.append(f"{quoted} IS NULL")
     return preds
 
