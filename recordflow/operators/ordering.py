@@ -154,6 +154,26 @@ def text_hash_partition(text: Column, n: int, seed: int = 1) -> Column:
     return partition_of_hash(bytes_hash31(F.encode(text, "UTF-8"), seed), n)
 
 
+def long_hash_partition(key: Column, n: int) -> Column:
+    """Partition of a long key by its 32-bit hash: the high and low halves XORed."""
+    v = key.cast("bigint")
+    folded = F.pmod(v.bitwiseXOR(F.shiftrightunsigned(v, 32)), F.lit(1 << 32))
+    return partition_of_hash(folded, n)
+
+
+def hash_partition(df: DataFrame, key: str, n: int) -> DataFrame:
+    """Shard rows into ``n`` partitions by the compatible hash of ``key``, sorted inside each.
+
+    Text keys hash their UTF-8 bytes; integer keys fold their 64 bits to 32.
+    Adds ``partition_id``.
+    """
+    dtype = df.schema[key].dataType.simpleString()
+    pid = (long_hash_partition(F.col(key), n) if dtype in ("bigint", "int", "smallint", "tinyint")
+           else text_hash_partition(F.col(key).cast("string"), n))
+    return (df.withColumn("partition_id", pid)
+            .repartitionById(n, F.col("partition_id")).sortWithinPartitions(key))
+
+
 def byte_range_partition(text: Column, left: int, right: int, n: int) -> Column:
     """Partition by the hash of an inclusive byte range; negative offsets count from the end."""
     data = F.encode(text, "UTF-8")

@@ -116,3 +116,24 @@ def test_command_line_runs_a_job(spark, small, scratch, capsys):
 
     main(["pairs.group_min", small, "--save", f"{scratch}/gm"])
     assert spark.read.parquet(f"{scratch}/gm").count() > 0
+
+
+def test_hash_partition_text_and_long_keys(spark):
+    from recordflow.operators.ordering import hash_partition
+
+    def h31(data: bytes) -> int:
+        h = 1
+        for b in data:
+            h = (31 * h + (b - 256 if b >= 128 else b)) & 0xFFFFFFFF
+        return h
+
+    words = spark.createDataFrame([("hello",), ("é",), ("",), ("zz",)], "w string")
+    got = {r.w: (r.partition_id, pid) for pid, rows in
+           enumerate(hash_partition(words, "w", 3).rdd.glom().collect()) for r in rows}
+    for w, (assigned, where) in got.items():
+        assert assigned == where == (h31(w.encode()) & 0x7FFFFFFF) % 3
+    longs = spark.createDataFrame([(v,) for v in [0, 1, -1, 2**40 + 7, -(2**63)]], "k long")
+    for r in hash_partition(longs, "k", 5).collect():
+        v = r.k & 0xFFFFFFFFFFFFFFFF
+        folded = (v ^ (v >> 32)) & 0xFFFFFFFF
+        assert r.partition_id == (folded & 0x7FFFFFFF) % 5
