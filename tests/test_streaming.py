@@ -58,3 +58,17 @@ def test_late_put_after_delete_stays_deleted(spark, scratch):
     add_file(spark, src, "b3", [("s", "cf", "a", "y", 1, "put")], schema)
     got = jobs.cell_merge_stream(spark, None, out=out, source=src, max_files_per_trigger=1)
     assert bag(got.collect()) == bag([("r", "cf", "a", "new", 10), ("s", "cf", "a", "y", 1)])
+
+
+def test_change_log_compaction_keeps_latest_rows(spark, scratch):
+    from recordflow.streaming.changelog import compact, read_latest, upsert_batch
+
+    table = f"{scratch}/log"
+    upsert_batch(spark.createDataFrame([("a", 1), ("b", 2)], "k string, n long"), table, 0)
+    upsert_batch(spark.createDataFrame([("a", 5)], "k string, n long"), table, 1)
+    # Replaying batch 1 replaces its own rows instead of adding to them.
+    upsert_batch(spark.createDataFrame([("a", 6)], "k string, n long"), table, 1)
+    compact(spark, table, ["k"], "k string, n long", f"{scratch}/snap")
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/snap").collect())
+    assert got == [("a", 6), ("b", 2)]
+    assert sorted(tuple(r) for r in read_latest(spark, table, ["k"], "k string, n long").collect()) == got
