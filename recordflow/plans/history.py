@@ -114,3 +114,23 @@ def host_attempt_stats(spark: SparkSession, root: str) -> DataFrame:
         F.count("finish_time").alias("timed"),
         F.avg("_d").alias("mean_duration_ms"),
         F.max("_d").alias("max_duration_ms"))
+
+
+def job_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per job: name, user, priority, status, run time, planned tasks and attempt outcomes.
+
+    Attempts are counted per job with partial counts before the shuffle, so a
+    job with a very large share of the attempts costs one row per task.
+    Jobs without attempts report zero attempts.
+    """
+    att = _attempts(spark, root).groupBy("job_id").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.count_if(F.col("status") == "FAILED").alias("failed_attempts"),
+        F.count_if(F.col("status") == "KILLED").alias("killed_attempts"))
+    jobs = read_table(spark, root, "job_runs")
+    return jobs.join(att, "job_id", "left").select(
+        "job_id", "job_name", "user_name", "priority", "job_status",
+        millis_between(F.col("submit_time"), F.col("finish_time")).alias("runtime_ms"),
+        "total_maps", "total_reduces",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+          for c in ["attempts", "failed_attempts", "killed_attempts"]])

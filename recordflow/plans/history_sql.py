@@ -50,3 +50,11 @@ HOST_STATS_SQL = f"""SELECT host, count(*)::BIGINT AS attempts, count(*) FILTER
   avg({_MS.format(a='start_time', b='finish_time')})::DOUBLE AS mean_duration_ms,
   max({_MS.format(a='start_time', b='finish_time')})::BIGINT AS max_duration_ms
 FROM task_attempts GROUP BY host"""
+
+JOB_SUMMARY_SQL = f"""SELECT j.job_id, j.job_name, j.user_name, j.priority, j.job_status,
+  {_MS.format(a='j.submit_time', b='j.finish_time')}::BIGINT AS runtime_ms, j.total_maps, j.total_reduces,
+  coalesce(a.n, 0)::BIGINT AS attempts, coalesce(a.f, 0)::BIGINT AS failed_attempts,
+  coalesce(a.k, 0)::BIGINT AS killed_attempts
+FROM job_runs j LEFT JOIN (
+  SELECT job_id, count(*) AS n, count(*) FILTER (WHERE status = 'FAILED') AS f,
+         count(*) FILTER (WHERE status = 'KILLED') AS k FROM task_attempts GROUP BY job_id) a USING (job_id)"""
