@@ -151,7 +151,8 @@ def combine_by_key(df: DataFrame, key: str, value: str, partial: Callable[[pd.Se
 
     ``partial`` reduces the values of one key inside a task; ``merge`` reduces
     the partial results of a key after the shuffle.  Both see pandas Series
-    and may also be pandas aggregation names such as ``"sum"``.
+    and may also be pandas aggregation names such as ``"sum"``; a ``sum``,
+    ``min`` or ``max`` merge runs as Spark's built-in aggregate.
     """
     ship_package(df.sparkSession)
 
@@ -161,6 +162,10 @@ def combine_by_key(df: DataFrame, key: str, value: str, partial: Callable[[pd.Se
             yield pdf.groupby(key, dropna=False)[value].agg(partial).reset_index()
 
     partial_df = df.select(key, value).mapInPandas(pre, f"{key} {_type_of(df, key)}, {value} {out_type}")
+    native = {"sum": F.sum, "min": F.min, "max": F.max}
+    if isinstance(merge, str) and merge in native:
+        # A standard merge runs as Spark's own aggregate, itself combined per task.
+        return partial_df.groupBy(key).agg(native[merge](value).cast(out_type).alias(value))
 
     def fin(pdf: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({key: [pdf[key].iloc[0]], value: [pdf[value].agg(merge)]})

@@ -25,7 +25,7 @@ from recordflow.functions.text import (
 from recordflow.operators import sampling
 from recordflow.operators.ordering import partition_by_rule, with_ordinal
 from recordflow.operators.aggregates import canonicalize
-from recordflow.operators.udx import chain, pipe_rows, threaded_map
+from recordflow.operators.udx import chain, combine_by_key, pipe_rows, threaded_map
 from recordflow.session import new_run_dir, ship_package
 from recordflow.sinks import binary
 from recordflow.sinks.text import (
@@ -282,3 +282,14 @@ def pipe_rows_external(spark: SparkSession, root: str, command: str = "tr '\\t'
     """Word count whose mapper is an external program: ``tr`` puts each field on its own line."""
     fields = pipe_rows(_lines(spark, root), command)
     return fields.groupBy(F.col("line").alias("word")).agg(F.count(F.lit(1)).alias("count"))
+
+
+def word_count_combiner(spark: SparkSession, root: str) -> DataFrame:
+    """Tab word count whose partial sums run as user code in each task before the shuffle.
+
+    The combiner sums the ones of each word within an Arrow batch; the
+    reducer sums the partial counts of a word.  The result equals the
+    tab-separated word count.
+    """
+    ones = tab_words(_lines(spark, root)).select("word", F.lit(1).cast("bigint").alias("count"))
+    return combine_by_key(ones, "word", "count", "sum", "sum", "bigint")
