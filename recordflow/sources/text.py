@@ -79,6 +79,11 @@ def with_line_tasks(df: DataFrame, file_col: str, offset_col: str, n: int = 1) -
     from recordflow.operators.ordering import with_ordinal, with_running_sum
 
     numbered = with_ordinal(df, [F.col(file_col), F.col(offset_col)], "_line_no")
+    if n == 1:
+        # One line per task: the task number is the line's position in file order.
+        total = numbered.count()
+        tasks = numbered.withColumnRenamed("_line_no", "task_id")
+        return tasks.repartitionById(max(int(total), 1), F.col("task_id").cast("int"))
     per_file = (numbered.groupBy(file_col)
                 .agg(F.min("_line_no").alias("_first"), F.count(F.lit(1)).alias("_lines"))
                 .withColumn("_tasks", F.ceil(F.col("_lines") / F.lit(n)).cast("bigint")))

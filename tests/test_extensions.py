@@ -137,3 +137,18 @@ def test_hash_partition_text_and_long_keys(spark):
         v = r.k & 0xFFFFFFFFFFFFFFFF
         folded = (v ^ (v >> 32)) & 0xFFFFFFFF
         assert r.partition_id == (folded & 0x7FFFFFFF) % 5
+
+
+def test_line_tasks_hold_consecutive_lines(spark):
+    from recordflow.sources.text import with_line_tasks
+
+    rows = [("/a", off, f"a{off}") for off in range(0, 70, 10)] + [("/b", off, f"b{off}") for off in range(0, 30, 10)]
+    df = spark.createDataFrame(rows, "file_path string, byte_offset long, line string")
+    for n in (1, 2, 3):
+        parts = [sorted((r.file_path, r.byte_offset) for r in p)
+                 for p in with_line_tasks(df, "file_path", "byte_offset", n).rdd.glom().collect()]
+        want = []
+        for f, count in (("/a", 7), ("/b", 3)):
+            offs = list(range(0, count * 10, 10))
+            want += [[(f, o) for o in offs[i:i + n]] for i in range(0, count, n)]
+        assert sorted(parts) == sorted(want)
