@@ -68,11 +68,11 @@ def count_line(counts: DataFrame) -> DataFrame:
 
 
 def parse_count_lines(lines: DataFrame) -> DataFrame:
-    """Read ``word\\tcount`` lines back: the count follows the last tab."""
+    """Read ``word\tcount`` lines back (the count follows the last tab), keeping other columns."""
     cnt = F.substring_index(F.col("line"), "\t", -1)
     word = F.substr(F.col("line"), F.lit(1), F.length("line") - F.length(cnt) - 1)
-    return lines.select(word.alias("word"), cnt.cast("bigint").alias("count"))
-
+    rest = [c for c in lines.columns if c != "line"]
+    return lines.select(word.alias("word"), cnt.cast("bigint").alias("count"), *rest)
 
 def _write_and_read_counts(spark: SparkSession, counts: DataFrame, out: str) -> DataFrame:
     write_lines(count_line(counts), out)
@@ -120,15 +120,7 @@ def word_count_partitioned(spark: SparkSession, root: str, out: str | None = Non
     rule = F.when(F.col("word") == "hello", 0).otherwise(1)
     write_lines(count_line(partition_by_rule(counts, rule, 2).sortWithinPartitions("word")), out)
     back = read_part_lines(spark, out)
-    return _with_parsed_counts(back)
-
-
-def _with_parsed_counts(back: DataFrame) -> DataFrame:
-    """Parse ``word\tcount`` lines, keeping every other column of ``back``."""
-    cnt = F.substring_index(F.col("line"), "\t", -1)
-    word = F.substr(F.col("line"), F.lit(1), F.length("line") - F.length(cnt) - 1)
-    rest = [c for c in back.columns if c != "line"]
-    return back.select(word.alias("word"), cnt.cast("bigint").alias("count"), *rest)
+    return parse_count_lines(back)
 
 
 def word_count_routed(spark: SparkSession, root: str, out: str | None = None,
@@ -139,7 +131,7 @@ def word_count_routed(spark: SparkSession, root: str, out: str | None = None,
     route = F.when(F.col("word").startswith(prefix), F.lit(prefix)).otherwise(F.col("word"))
     write_routed(counts, out, route,
                  F.concat(F.col("word"), F.lit("\t"), F.col("count").cast("string")))
-    parsed = _with_parsed_counts(read_routed(spark, out))
+    parsed = parse_count_lines(read_routed(spark, out))
     decoded = F.coalesce(F.col("route"),
                          F.when(F.col("route_label") == route_digest(F.col("word")), F.col("word")))
     return parsed.select("word", "count", decoded.alias("route"))
