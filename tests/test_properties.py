@@ -174,3 +174,23 @@ def test_outer_join_matches_model(spark, rows):
             row = [None] + [x for i in range(3) for x in ((True, v) if i == s else (False, None))]
             want[tuple(row)] += 1
     assert got == want
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.integers(min_value=0, max_value=9), st.integers(min_value=0, max_value=100)),
+                min_size=1, max_size=40, unique_by=lambda t: t[0] * 1000 + t[1]),
+       st.integers(min_value=1, max_value=4))
+def test_running_sum_matches_prefix_sums(spark, rows, parts):
+    from recordflow.operators.ordering import with_running_sum
+
+    df = spark.createDataFrame([(a, b, b % 7 + 1) for a, b in rows], "a long, b long, w long")
+    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+    try:
+        got = {(r.a, r.b): r.before for r in with_running_sum(df, ["a", "b"], "w", "before").collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "4")
+    total, want = 0, {}
+    for a, b in sorted(rows):
+        want[(a, b)] = total
+        total += b % 7 + 1
+    assert got == want
