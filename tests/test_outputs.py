@@ -67,3 +67,28 @@ def test_grep_counts_written_by_decreasing_count(spark, small, scratch):
     for f in part_files(f"{scratch}/g"):
         counts += [int(line.rsplit("\t", 1)[1]) for line in read(f)]
     assert counts == sorted(counts, reverse=True)
+
+
+def test_codec_outputs_use_usual_extensions(spark, small, scratch):
+    traffic.compressed_text_roundtrip(spark, small, out=f"{scratch}/z")
+    for codec, ext in traffic.CODECS.items():
+        files = part_files(f"{scratch}/z/{codec}", "")
+        assert files and all(f.endswith(ext) for f in files)
+        assert os.path.exists(f"{scratch}/z/{codec}/_SUCCESS")
+
+
+def test_each_route_is_one_file(spark, small, scratch):
+    words.word_count_routed(spark, small, out=f"{scratch}/r")
+    folders = glob.glob(f"{scratch}/r/route=*")
+    assert folders
+    for folder in folders:
+        assert len(part_files(folder)) == 1
+
+
+def test_classes_and_named_outputs_are_separate_folders(spark, small, scratch):
+    traffic.traffic_by_class(spark, small, out=f"{scratch}/k")
+    assert sorted(os.path.basename(p) for p in glob.glob(f"{scratch}/k/id_class=*")) == [
+        "id_class=0", "id_class=1"]
+    traffic.traffic_named_outputs(spark, small, out=f"{scratch}/n")
+    assert sorted(os.path.basename(p) for p in glob.glob(f"{scratch}/n/output=*")) == [
+        "output=rejects", "output=totals"]
