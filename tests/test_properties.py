@@ -194,3 +194,32 @@ def test_running_sum_matches_prefix_sums(spark, rows, parts):
         want[(a, b)] = total
         total += b % 7 + 1
     assert got == want
+
+
+SEGMENT = st.sampled_from(["a", "b", "_h", ".x", "c"])
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.lists(SEGMENT, min_size=1, max_size=4), st.booleans(),
+                          st.integers(min_value=0, max_value=50)), min_size=1, max_size=20))
+def test_storage_usage_matches_model(spark, entries):
+    from recordflow.operators.files import storage_usage
+
+    listing = {}
+    for parts, is_dir, length in entries:
+        listing["/" + "/".join(parts)] = (is_dir, 0 if is_dir else length)
+    df = spark.createDataFrame([(p, d, n) for p, (d, n) in listing.items()],
+                               "path string, is_dir boolean, length long")
+
+    def ancestors(p):
+        segs = p.strip("/").split("/")
+        return ["/"] + ["/" + "/".join(segs[:i]) for i in range(1, len(segs))]
+
+    dirs = {p for p, (d, _) in listing.items() if d} | {a for p in listing for a in ancestors(p)}
+    want = {}
+    for d in dirs:
+        files = [(p, n) for p, (isdir, n) in listing.items() if not isdir and d in ancestors(p)]
+        below = [x for x in dirs if x != d and d in ancestors(x)]
+        want[d] = (len(files), len(below), sum(n for _, n in files))
+    got = {r.directory: (r.files, r.dirs, r.bytes) for r in storage_usage(df).collect()}
+    assert got == want
