@@ -223,3 +223,35 @@ def test_storage_usage_matches_model(spark, entries):
         want[d] = (len(files), len(below), sum(n for _, n in files))
     got = {r.directory: (r.files, r.dirs, r.bytes) for r in storage_usage(df).collect()}
     assert got == want
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.lists(SEGMENT, min_size=1, max_size=3), st.booleans()), min_size=1, max_size=20),
+       st.sampled_from(["/a/*", "/*/b", "/?", "/[ab]*", "/a", "/*/*"]))
+def test_glob_selection_matches_model(spark, entries, pattern):
+    from fnmatch import fnmatchcase
+
+    import pytest
+
+    from recordflow.operators.files import select_input_files
+
+    listing = {"/" + "/".join(parts): is_dir for parts, is_dir in entries}
+    df = spark.createDataFrame([(p, d, 1) for p, d in listing.items()],
+                               "path string, is_dir boolean, length long")
+
+    def matches(path):
+        ps, gs = path.strip("/").split("/"), pattern.strip("/").split("/")
+        return len(ps) == len(gs) and all(fnmatchcase(a, b) for a, b in zip(ps, gs))
+
+    matched = [p for p in listing if matches(p)]
+    if not matched:
+        with pytest.raises(FileNotFoundError):
+            select_input_files(df, pattern)
+        return
+    chosen = {p for p in matched if not listing[p]}
+    for d in (p for p in matched if listing[p]):
+        chosen |= {p for p, isdir in listing.items()
+                   if not isdir and p.rsplit("/", 1)[0] == d}
+    want = {p for p in chosen if not p.rsplit("/", 1)[1].startswith(("_", "."))}
+    got = {r.path for r in select_input_files(df, pattern).collect()}
+    assert got == want
