@@ -255,3 +255,25 @@ def test_glob_selection_matches_model(spark, entries, pattern):
     want = {p for p in chosen if not p.rsplit("/", 1)[1].startswith(("_", "."))}
     got = {r.path for r in select_input_files(df, pattern).collect()}
     assert got == want
+
+
+def h31(data: bytes, seed: int) -> int:
+    h = seed
+    for b in data:
+        h = (31 * h + (b - 256 if b >= 128 else b)) & 0xFFFFFFFF
+    return h
+
+
+@SETTINGS
+@given(st.lists(st.text(alphabet=st.sampled_from(["a", "\t", "é", "中", "\U0001F600", "0", " "]),
+                        max_size=10), min_size=1, max_size=30))
+def test_hashes_match_model(spark, texts):
+    from recordflow.operators.ordering import text_hash_partition
+
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    got = df.select(text_hash_partition(F.col("s"), 16).alias("p"),
+                    fieldops.key_field_partition(F.col("s"), 1, 1, 8).alias("k")).collect()
+    for t, r in zip(texts, got):
+        assert r.p == (h31(t.encode(), 1) & 0x7FFFFFFF) % 16
+        want_k = 0 if t == "" else (h31(t.split("\t")[0].encode(), 0) & 0x7FFFFFFF) % 8
+        assert r.k == want_k
