@@ -277,3 +277,37 @@ def test_hashes_match_model(spark, texts):
         assert r.p == (h31(t.encode(), 1) & 0x7FFFFFFF) % 16
         want_k = 0 if t == "" else (h31(t.split("\t")[0].encode(), 0) & 0x7FFFFFFF) % 8
         assert r.k == want_k
+
+
+NUMBER_TEXT = st.one_of(
+    st.text(alphabet=st.sampled_from(["0", "1", "9", "+", "-", " ", ".", "x"]), max_size=6),
+    st.integers(min_value=-(2**64), max_value=2**64).map(str))
+
+
+@SETTINGS
+@given(st.lists(NUMBER_TEXT, min_size=1, max_size=40))
+def test_strict_long_matches_model(spark, texts):
+    import re
+
+    from recordflow.functions.text import parse_long_strict
+
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    got = [r[0] for r in df.select(parse_long_strict(F.col("s"))).collect()]
+    for t, g in zip(texts, got):
+        ok = re.fullmatch(r"[+-]?[0-9]+", t) is not None and -2**63 <= int(t) < 2**63
+        assert g == (int(t) if ok else None)
+
+
+@SETTINGS
+@given(st.integers(min_value=1, max_value=60), st.sampled_from(["0.3", "0.25", "0.07", "1", "0.5"]))
+def test_interval_sample_keeps_model_rows(spark, n, freq):
+    import math
+    from decimal import Decimal
+
+    from recordflow.operators.sampling import interval_sample
+
+    df = spark.createDataFrame([(i,) for i in range(n)], "k long")
+    got = sorted(r.k for r in interval_sample(df, freq, ["k"]).collect())
+    f = Decimal(freq)
+    want = [i - 1 for i in range(1, n + 1) if math.ceil(i * f) > math.ceil((i - 1) * f)]
+    assert got == want
