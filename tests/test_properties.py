@@ -311,3 +311,27 @@ def test_interval_sample_keeps_model_rows(spark, n, freq):
     f = Decimal(freq)
     want = [i - 1 for i in range(1, n + 1) if math.ceil(i * f) > math.ceil((i - 1) * f)]
     assert got == want
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from([1, 1, 1, 2, 3]), st.integers(min_value=-5, max_value=5)),
+                min_size=1, max_size=40),
+       st.integers(min_value=1, max_value=5))
+def test_secondary_sort_positions(spark, rows, parts):
+    from collections import defaultdict
+
+    from recordflow.operators.ordering import secondary_sort
+
+    df = spark.createDataFrame(rows, "first long, second long")
+    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+    try:
+        got = secondary_sort(df, "first", ["second"]).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "4")
+    groups = defaultdict(list)
+    for r in got:
+        groups[r.first].append((r.position, r.second))
+    for first, items in groups.items():
+        items.sort()
+        assert [p for p, _ in items] == list(range(1, len(items) + 1))
+        assert [s for _, s in items] == sorted(s for f, s in rows if f == first)
