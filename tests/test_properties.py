@@ -335,3 +335,14 @@ def test_secondary_sort_positions(spark, rows, parts):
         items.sort()
         assert [p for p, _ in items] == list(range(1, len(items) + 1))
         assert [s for _, s in items] == sorted(s for f, s in rows if f == first)
+
+
+@SETTINGS
+@given(st.integers(min_value=1, max_value=50), st.integers(min_value=1, max_value=7))
+def test_every_nth_keeps_model_rows(spark, rows, n):
+    from recordflow.operators.sampling import every_nth
+
+    df = spark.createDataFrame([(f"f{i % 3}", i) for i in range(rows)], "f string, o long")
+    got = sorted((r.f, r.o) for r in every_nth(df, n, ["f", "o"]).collect())
+    ordered = sorted((f"f{i % 3}", i) for i in range(rows))
+    assert got == sorted(ordered[::n])

@@ -91,3 +91,12 @@ def test_sorted_table_scan_opens_only_candidate_files(spark, scratch):
     assert sorted(r.k for r in scan.collect()) == list(range(1000, 1010))
     files = scan.inputFiles()
     assert 1 <= len(files) < 8
+
+
+def test_range_scan_open_bounds(spark, scratch):
+    df = spark.createDataFrame([(k, str(k)) for k in [None, -3, 0, 5, 9]], "k long, v string")
+    tables.write_sorted_table(df, f"{scratch}/t", "k", files=3)
+    below = sorted(r.k for r in tables.range_scan(spark, f"{scratch}/t", "k", None, 5).collect())
+    above = sorted(r.k for r in tables.range_scan(spark, f"{scratch}/t", "k", 0, None).collect())
+    everything = sorted(r.k for r in tables.range_scan(spark, f"{scratch}/t", "k").collect())
+    assert below == [-3, 0] and above == [0, 5, 9] and everything == [-3, 0, 5, 9]
