@@ -215,3 +215,18 @@ def test_late_lines_report(spark, small):
         r = got[f]
         assert (r.lines, r.timed_lines, r.late_lines, r.max_late_ms) == (lines, timed, late, max_late)
         assert r.file_hour == datetime.datetime.fromtimestamp(starts[f] / 1000, datetime.UTC).replace(tzinfo=None)
+
+
+def test_random_sample_keeps_hot_share(spark, data_dir):
+    root = f"{data_dir}/sf0.1"
+    got = traffic.traffic_random_sample(spark, root, seed=11).collect()
+    rows = table(root, "traffic_log")
+
+    def hot(line):
+        f = java_split(line)
+        return len(f) >= 2 and f[1] == "10000000777"
+
+    share_in = sum(1 for _f, _o, line in rows if hot(line)) / len(rows)
+    k = len(got)
+    share_out = sum(1 for r in got if hot(r.line)) / k
+    assert abs(share_out - share_in) <= 4 * math.sqrt(share_in * (1 - share_in) / k)
