@@ -242,3 +242,11 @@ def test_partition_rule_rejects_out_of_range_ids(spark):
     df = spark.createDataFrame([(0,), (1,), (5,)], "p int")
     with pytest.raises(Exception, match="out of range"):
         partition_by_rule(df, F.col("p"), 2).collect()
+
+
+def test_lookup_found_with_only_null_values(spark, scratch):
+    data = [(0, 1, "p"), (0, 2, "p"), (0, 3, "p"), (0, None, "p"),
+            (3, 1, None), (3, 2, "zz"), (3, 2, "b"), (3, 2, None)]
+    write_table(spark, scratch, "keyed_records", data, KEYED)
+    got = rows(keyed.lookup_value(spark, scratch), "rec_key", "found", "value")
+    assert got == [(1, True, None), (2, True, "b"), (3, False, None)]
