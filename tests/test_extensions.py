@@ -152,3 +152,15 @@ def test_line_tasks_hold_consecutive_lines(spark):
             offs = list(range(0, count * 10, 10))
             want += [[(f, o) for o in offs[i:i + n]] for i in range(0, count, n)]
         assert sorted(parts) == sorted(want)
+
+
+def test_bloom_sizing():
+    import math
+
+    from recordflow.operators.joins import bloom_parameters
+
+    m, k = bloom_parameters(1000, 0.005, 1 << 26)
+    assert m % 64 == 0 and 11000 <= m <= 11100 and k == 8
+    assert (1 - math.exp(-k * 1000 / m)) ** k <= 0.0051
+    capped, _ = bloom_parameters(10**9, 0.005, 1 << 20)
+    assert capped == 1 << 20
