@@ -133,3 +133,15 @@ def test_plain_decimal_text(spark, value, text):
 def test_epoch_millis_in_another_zone(spark):
     got = one(spark, epoch_millis_utc_text(F.col("s"), zone="Asia/Kolkata"), 1704067207179, "s long")
     assert got == "20240101053007"
+
+
+@pytest.mark.parametrize("pattern,path,hit", [
+    ("/w/{a,b}/*", "/w/a/x", True), ("/w/{a,b}/*", "/w/c/x", False), ("/w/*", "/w/a/x", False),
+    ("/w/[ab]?", "/w/ax", True), ("/w/[!ab]x", "/w/cx", True), ("/w/[!ab]x", "/w/ax", False),
+    ("/w/a.b", "/w/aXb", False), ("/w/a.b", "/w/a.b", True)])
+def test_glob_translation(pattern, path, hit):
+    import re
+
+    from recordflow.operators.files import glob_regex
+
+    assert (re.search(glob_regex(pattern).replace("\\z", "\\Z"), path) is not None) == hit
