@@ -145,3 +145,11 @@ def test_glob_translation(pattern, path, hit):
     from recordflow.operators.files import glob_regex
 
     assert (re.search(glob_regex(pattern).replace("\\z", "\\Z"), path) is not None) == hit
+
+
+def test_split_sampler_quotas_make_up_shortfall():
+    from recordflow.operators.sampling import split_sample_quotas
+
+    assert split_sample_quotas([("a", 5), ("b", 1000)], 100) == [("a", 5), ("b", 95)]
+    assert split_sample_quotas([("a", 80), ("b", 80), ("c", 80)], 100) == [("a", 33), ("b", 33), ("c", 33)]
+    assert split_sample_quotas([], 100) == []
