@@ -76,15 +76,22 @@ def range_predicates(column: str, lo, hi, n: int) -> list[str]:
     return preds
 
 
-def read_query(spark: SparkSession, url: str, table: str, columns: Sequence[str],
-               where: str | None = None, order_by: str | None = None,
-               properties: dict | None = None, fetch_size: int = 1000) -> DataFrame:
-    """Run ``SELECT columns FROM table [WHERE ...] [ORDER BY ...]`` in the database."""
+def select_statement(table: str, columns: Sequence[str], where: str | None = None,
+                     order_by: str | None = None) -> str:
+    """``SELECT columns FROM table [WHERE ...] [ORDER BY ...]``: the query sent to the database."""
     sql = f"SELECT {', '.join(columns)} FROM {table}"
     if where:
         sql += f" WHERE {where}"
     if order_by:
         sql += f" ORDER BY {order_by}"
+    return sql
+
+
+def read_query(spark: SparkSession, url: str, table: str, columns: Sequence[str],
+               where: str | None = None, order_by: str | None = None,
+               properties: dict | None = None, fetch_size: int = 1000) -> DataFrame:
+    """Run ``SELECT columns FROM table [WHERE ...] [ORDER BY ...]`` in the database."""
+    sql = select_statement(table, columns, where, order_by)
     reader = spark.read.format("jdbc").option("url", url).option("query", sql) \
         .option("fetchsize", fetch_size)
     for k, v in (properties or {}).items():

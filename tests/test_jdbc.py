@@ -27,3 +27,11 @@ def test_predicates_partition_the_table(spark, odd, column, ranges):
 def test_null_range_always_present():
     assert range_predicates("id", None, None, 4) == ['"id" IS NULL']
     assert range_predicates("id", 5, 5, 4) == ['"id" = 5', '"id" IS NULL']
+
+
+def test_condition_columns_and_order_go_into_the_query():
+    from recordflow.sources.jdbc import select_statement
+
+    assert select_statement("db_users", ["id", "name"], "active = TRUE", "id") == \
+        "SELECT id, name FROM db_users WHERE active = TRUE ORDER BY id"
+    assert select_statement("t", ["a"]) == "SELECT a FROM t"
