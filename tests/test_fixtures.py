@@ -250,3 +250,16 @@ def test_lookup_found_with_only_null_values(spark, scratch):
     write_table(spark, scratch, "keyed_records", data, KEYED)
     got = rows(keyed.lookup_value(spark, scratch), "rec_key", "found", "value")
     assert got == [(1, True, None), (2, True, "b"), (3, False, None)]
+
+
+def test_late_lines_need_hourly_file_names(spark, scratch):
+    data = [("/logs/traffic/2024-03-01/traffic-05-c000-0000.log", 0, "1709262000000\tA"),
+            ("/logs/traffic/2024-03-01/traffic-05-c000-0000.log", 20, "1709265600000\tA"),
+            ("/logs/traffic/2024-03-01/traffic-05-c000-0000.log", 40, "oops\tA"),
+            ("/elsewhere/log.txt", 0, "1\tB")]
+    write_table(spark, scratch, "traffic_log", data, "log_file string, byte_offset long, line string")
+    got = {r.log_file: r for r in traffic.traffic_late_lines(spark, scratch).collect()}
+    hourly = got["/logs/traffic/2024-03-01/traffic-05-c000-0000.log"]
+    assert (hourly.lines, hourly.timed_lines, hourly.late_lines, hourly.max_late_ms) == (3, 2, 2, 7200000)
+    other = got["/elsewhere/log.txt"]
+    assert other.file_hour is None and other.late_lines is None and other.timed_lines == 1
