@@ -197,7 +197,8 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
     ship_package(docs.sparkSession)
     texts = docs.select("doc_id", text_of(docs).alias("text"))
     every = stored(_stretches(texts, length), "stretches")
-    again = every.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("anchor")
+    # Stored, so that both sides of the join are shuffled for it and a frequent anchor can be split.
+    again = stored(every.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("anchor"), "anchors")
     common = stored(every.join(again, "anchor"), "common-stretches")
     kinds = common.groupBy("anchor", "content").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "first", "end")).alias("at"))
