@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 
 from recordflow.session import new_run_dir
 
+T = TypeVar("T")
+
 
 def read_table(spark, root: str, name: str) -> DataFrame:
     """The table ``<root>/<name>.parquet``."""
@@ -36,6 +39,21 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+_held: dict[object, object] = {}
+
+
+def worker_cache(name: object, make: Callable[[], T]) -> T:
+    """What a Python worker keeps from one task to the next.
+
+    Workers serve one job after another, so only the latest name's object
+    stays: memory is that of one operator, not of all that ran before.
+    """
+    if name not in _held:
+        _held.clear()
+        _held[name] = make()
+    return _held[name]
+
+
 def text_of(docs: DataFrame) -> Column:
     """The text column, with null read as the empty text."""
     return F.coalesce(docs["text"].cast("string"), F.lit(""))

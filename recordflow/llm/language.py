@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from recordflow.llm.common import fold_of, slices
+from recordflow.llm.common import fold_of, slices, worker_cache
 from recordflow.session import ship_package
 
 #: Longer words are read in parts of this many bytes.
@@ -155,7 +155,32 @@ def train(docs: DataFrame, per_language: int = 120, words_each: int = 5_000) ->
     return names, model
 
 
-def identify(docs: DataFrame, names: list[str], model: ByteGru | None, max_words: int = 800_000) -> DataFrame:
+class WordLabels:
+    """The pooled probabilities of the words met so far, up to ``most`` of them."""
+
+    def __init__(self, names: list[str], model: ByteGru, most: int = 500_000):
+        self.names, self.model, self.most = names, model, most
+        self.known: dict[str, int] = {}
+        self.table = np.zeros((0, len(names)), np.float32)
+
+    def of(self, texts: list[list[str]]) -> Iterator[tuple[str, float]]:
+        """Each text's language and its share of all positions, given the text's words."""
+        if len(self.known) > self.most:
+            self.known, self.table = {}, self.table[:0].copy()
+        new = list({w for words in texts for w in words if w not in self.known})
+        if new:
+            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
+            self.table = np.concatenate([self.table, self.model.pooled(new)])
+        for words in texts:
+            if words:
+                rows = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+                total = self.table[rows].sum(0, dtype=np.float64)
+                yield self.names[total.argmax()], min(1.0, float(total.max() / total.sum()))
+            else:
+                yield "und", 0.0
+
+
+def identify(docs: DataFrame, names: list[str], model: ByteGru | None) -> DataFrame:
     """Label whole texts: ``doc_id``, ``lang_pred`` and ``score``, the language's share of all positions.
 
     A null text, one without a letter, or any text when nothing was learnt is
@@ -166,28 +191,12 @@ def identify(docs: DataFrame, names: list[str], model: ByteGru | None, max_words
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, model = shared.value
-        known: dict[str, int] = {}
-        table = np.zeros((0, len(names)), np.float32)
+        labels = worker_cache(("language", id(model)), lambda: WordLabels(names, model))
         for b in slices(batches):
-            labels, scores = [], []
-            texts = [t if t is not None and model and _LETTER.search(t) else "" for t in b.column("text").to_pylist()]
-            words = [t.lower().split() for t in texts]
-            if len(known) > max_words:
-                known, table = {}, table[:0]
-            new = list({w for ws in words for w in ws if w not in known})
-            if new:
-                known.update(zip(new, range(len(known), len(known) + len(new))))
-                table = np.concatenate([table, model.pooled(new)])
-            for ws in words:
-                if not ws:
-                    labels.append("und")
-                    scores.append(0.0)
-                    continue
-                total = table[np.fromiter(map(known.__getitem__, ws), np.int64, len(ws))].sum(0, dtype=np.float64)
-                best = int(total.argmax())
-                labels.append(names[best])
-                scores.append(min(1.0, float(total[best] / total.sum())))
-            yield pa.RecordBatch.from_arrays([b.column("doc_id"), pa.array(labels, pa.string()),
+            found = labels.of([t.lower().split() if t is not None and model and _LETTER.search(t) else []
+                               for t in b.column("text").to_pylist()])
+            languages, scores = zip(*found)
+            yield pa.RecordBatch.from_arrays([b.column("doc_id"), pa.array(languages, pa.string()),
                                               pa.array(scores, pa.float64())], ["doc_id", "lang_pred", "score"])
 
     rows = docs.select("doc_id", F.col("text").cast("string").alias("text"))

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.llm.common import slices, stored, text_of
+from recordflow.llm.common import slices, stored, text_of, worker_cache
 from recordflow.session import ship_package
 
 SHINGLE = 5
@@ -44,7 +44,7 @@ class WordHashes(dict):
     """64-bit hashes of words, kept for reuse."""
 
     def __missing__(self, word: str) -> int:
-        if len(self) > 1_000_000:
+        if len(self) > 500_000:
             self.clear()
         value = self[word] = xxhash.xxh64_intdigest(word)
         return value
@@ -111,7 +111,7 @@ def signatures(docs: DataFrame, bands: int = 32, rows: int = 8) -> DataFrame:
     ship_package(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
+        hashes = worker_cache("word hashes", WordHashes)
         for b in slices(batches, max_chars=1 << 22):
             value, text, whole = shingles(b.column("text").to_pylist(), hashes)
             found = dart_signatures(value, text, b.num_rows, bands * rows).reshape(-1, bands, rows)
@@ -133,7 +133,7 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
     ship_package(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
+        hashes = worker_cache("word hashes", WordHashes)
         for b in slices(batches, max_chars=1 << 22):
             value, text, _ = shingles(b.column("text").to_pylist(), hashes)
             ends = np.concatenate([[0], np.cumsum(np.bincount(text, minlength=b.num_rows))]).astype(np.int32)

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.llm.common import fold_of, slices, stored, text_of
+from recordflow.llm.common import fold_of, slices, stored, text_of, worker_cache
 from recordflow.session import ship_package
 
 WINDOW = 12
@@ -30,8 +30,10 @@ _EDGES = string.punctuation + string.whitespace
 class Words(dict):
     """The number of each word of a vocabulary, by the word as written; 0 for all others."""
 
-    def __init__(self, vocabulary: list[str], most: int = 1_000_000):
-        self.numbers = {w: i + 1 for i, w in enumerate(vocabulary)}
+    def __init__(self, source: list[str] | ClassModels, most: int = 500_000):
+        # Held on to, since the worker knows this object by its source.
+        self.source = source
+        self.numbers = {w: i + 1 for i, w in enumerate(getattr(source, "vocabulary", source))}
         self.most = most
 
     def __missing__(self, written: str) -> int:
@@ -82,7 +84,7 @@ def _pair_counts(rows: DataFrame, vocabulary: list[str]) -> DataFrame:
     shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, width = Words(shared.value), len(shared.value) + 1
+        words, width = worker_cache(("vocabulary", id(shared.value)), lambda: Words(shared.value)), len(shared.value) + 1
         for b in slices(batches, max_chars=1 << 25):
             keys = []
             for toxic, text in zip(b.column("toxic").to_pylist(), b.column("text").to_pylist()):
@@ -166,7 +168,7 @@ def _passages(rows: DataFrame, keep: str, models: ClassModels) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         models = shared.value
-        words = Words(models.vocabulary)
+        words = worker_cache(("vocabulary", id(models)), lambda: Words(models))
         for b in slices(batches):
             values = [models.passage(words.of(t)) for t in b.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([b.column(keep), pa.array(values, pa.float64())], [keep, "passage"])
