@@ -48,8 +48,9 @@ def fingerprint(text: Column) -> Column:
 
 def leaves(mark: Column) -> Column:
     """The different leaf digests of a fingerprint."""
-    listed = F.regexp_replace(mark, "^[^;]*;|[^;:]*:", "")
-    return F.array_distinct(F.filter(F.split(listed, "[;,.]"), lambda x: x != ""))
+    sections = F.slice(F.split(mark, ";"), F.lit(2), F.length(mark))
+    listed = F.flatten(F.transform(sections, lambda s: F.split(F.substring_index(s, ":", -1), "[,.]")))
+    return F.array_distinct(F.filter(listed, lambda x: x != ""))
 
 
 def likeness(a: Column, b: Column) -> Column:
