@@ -114,10 +114,11 @@ def asof_keys(probes: DataFrame, table: DataFrame, key: str) -> DataFrame:
     frozen = frozen_ranges(merged, ["k"])
     tkey = F.when(F.col("is_table"), F.col("k"))
     before = Window.partitionBy("_pid").orderBy("_seq").rowsBetween(Window.unboundedPreceding, 0)
-    after = Window.partitionBy("_pid").orderBy("_seq").rowsBetween(0, Window.unboundedFollowing)
+    # Looking back in descending order keeps one running value; a window to the end is recomputed for each row.
+    after = Window.partitionBy("_pid").orderBy(F.desc("_seq")).rowsBetween(Window.unboundedPreceding, 0)
     local = frozen.select("_pid", "k", "is_probe",
                           F.last(tkey, ignorenulls=True).over(before).alias("prev_local"),
-                          F.first(tkey, ignorenulls=True).over(after).alias("next_local"))
+                          F.last(tkey, ignorenulls=True).over(after).alias("next_local"))
     # One row per range partition: bounded by the partition count.
     per_range = frozen.groupBy("_pid").agg(F.max(tkey).alias("_max"), F.min(tkey).alias("_min"))
     earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
@@ -189,7 +190,8 @@ def bucketed_join(left: DataFrame, right: DataFrame, key: str, buckets: int, pat
     names = []
     for side, df in (("left", left), ("right", right)):
         name = f"bucketed_{side}_{tag}"
-        (df.write.bucketBy(buckets, key).sortBy(key).option("path", f"{path}/{side}")
+        # Dealt as the buckets are, so each bucket is one sorted file.
+        (df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key).option("path", f"{path}/{side}")
          .mode("errorifexists").format("parquet").saveAsTable(name))
         names.append(name)
     # A merge hint keeps the bucket-by-bucket sort-merge join even when one

@@ -8,6 +8,8 @@ of each row's identity, so a sample does not change with partitioning.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,9 +32,11 @@ def every_nth(df: DataFrame, n: int, order: Sequence[Column | str]) -> DataFrame
 def interval_sample(df: DataFrame, freq: str, order: Sequence[Column | str]) -> DataFrame:
     """Keep 1-based row i when ``ceil(i*f) > ceil((i-1)*f)``, with ``f`` an exact decimal."""
     numbered = with_ordinal(df, order, "_i", start=1)
-    f = F.lit(freq).cast("decimal(38,18)")
-    i = F.col("_i").cast("decimal(38,0)")
-    return numbered.filter(F.ceil(i * f) > F.ceil((i - 1) * f)).drop("_i")
+    f = Fraction(freq)
+    # Whole numbers only: what the rows before i leave over, in units of the frequency's denominator.
+    before = (F.col("_i") - 1).cast("decimal(19,0)") * F.lit(f.numerator).cast("decimal(18,0)")
+    left = before % F.lit(Decimal(f.denominator))
+    return numbered.filter((left == 0) | (left + f.numerator > f.denominator)).drop("_i")
 
 
 def hash_sample(df: DataFrame, key: Column, n: int) -> DataFrame:

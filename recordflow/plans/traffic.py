@@ -140,6 +140,8 @@ def traffic_by_class(spark: SparkSession, root: str, out: str | None = None) ->
                           .alias("value"))
     lines.write.mode("errorifexists").option("lineSep", "\n").partitionBy("id_class").text(out)
     back = spark.read.option("lineSep", "\n").text(out)
+    if "id_class" not in back.columns:  # no valid line, so no output folder
+        back = back.withColumn("id_class", F.lit(0))
     parts = F.split(F.col("value"), "\t", -1)
     return back.select(parts.getItem(0).alias("msisdn"), F.col("id_class").cast("int").alias("id_class"),
                        *[parts.getItem(i + 1).cast("bigint").alias(c) for i, c in enumerate(COUNTERS)])
@@ -352,9 +354,9 @@ def traffic_late_lines(spark: SparkSession, root: str) -> DataFrame:
     ts = cellops.trimmed_long(F.get(F.col("_f"), 0))
     day = F.regexp_extract(F.col("log_file"), FILE_HOUR_PATTERN, 1)
     hour = F.regexp_extract(F.col("log_file"), FILE_HOUR_PATTERN, 2)
-    start_ms = F.when(day != "", F.unix_date(F.to_date(day, "yyyy-MM-dd")).cast("bigint") * 86400000
+    start_ms = F.when((day != "") & (hour < "24"), F.unix_date(F.call_function("try_to_date", day, F.lit("yyyy-MM-dd"))).cast("bigint") * 86400000
                       + hour.cast("bigint") * 3600000)
-    hour_text = F.when(day != "", F.concat(day, F.lit(" "), hour, F.lit(":00:00")))
+    hour_text = F.when(start_ms.isNotNull(), F.concat(day, F.lit(" "), hour, F.lit(":00:00")))
     rows = with_derived(f, _ts=ts, _start=start_ms, _hour=F.to_timestamp_ntz(hour_text))
     delay = F.when(F.col("_ts") < F.col("_start"), F.col("_start") - F.col("_ts"))
     per_file = rows.groupBy("log_file").agg(

@@ -32,7 +32,6 @@ from recordflow.sinks.text import (
     read_part_lines,
     read_routed,
     read_text_lines,
-    route_digest,
     write_lines,
     write_routed,
 )
@@ -131,10 +130,7 @@ def word_count_routed(spark: SparkSession, root: str, out: str | None = None,
     route = F.when(F.col("word").startswith(prefix), F.lit(prefix)).otherwise(F.col("word"))
     write_routed(counts, out, route,
                  F.concat(F.col("word"), F.lit("\t"), F.col("count").cast("string")))
-    parsed = parse_count_lines(read_routed(spark, out))
-    decoded = F.coalesce(F.col("route"),
-                         F.when(F.col("route_label") == route_digest(F.col("word")), F.col("word")))
-    return parsed.select("word", "count", decoded.alias("route"))
+    return parse_count_lines(read_routed(spark, out)).select("word", "count", "route")
 
 
 def word_count_binary_records(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

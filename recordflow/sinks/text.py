@@ -71,7 +71,11 @@ def write_outputs(lines: DataFrame, path: str, names: list[str]) -> dict[str, in
     out = out.observe(obs, *[F.count_if(F.col("output") == F.lit(n)).alias(n) for n in names])
     out.write.mode("errorifexists").option("lineSep", _SEP).partitionBy("output").text(path)
     got = obs.get
-    return {n: int(got.get(n, 0) or 0) for n in names}
+    counts = {n: int(got.get(n, 0) or 0) for n in names}
+    for name in (n for n, count in counts.items() if not count):
+        # An output without records exists, too, so that it can be read.
+        lines.limit(0).select(F.col("line").cast("string")).write.mode("ignore").text(f"{path}/output={name}")
+    return counts
 
 
 def read_named(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -79,16 +83,13 @@ def read_named(spark: SparkSession, path: str, name: str) -> DataFrame:
     return read_text_lines(spark, f"{path}/output={name}")
 
 
-def route_label(route: Column, max_len: int = 180) -> Column:
-    """A reversible, file-system-safe folder label for a route.
+def route_label(route: Column) -> Column:
+    """The folder name of a route: a digest, so any route of any length has a legal one."""
+    return F.sha2(route, 256)
 
-    Short routes are URL-encoded behind an ``r`` (so empty routes and routes
-    with path separators stay distinct and legal); long ones are named by their
-    SHA-256 digest behind an ``x``.
-    """
-    enc = F.url_encode(route)
-    return (F.when(F.octet_length(enc) <= max_len, F.concat(F.lit("r"), enc))
-            .otherwise(F.concat(F.lit("x"), F.sha2(route, 256))))
+
+def _route_table(path: str) -> str:
+    return f"{path.rstrip('/')}-routes"
 
 
 def write_routed(df: DataFrame, path: str, route: Column, line: Column) -> None:
@@ -98,8 +99,11 @@ def write_routed(df: DataFrame, path: str, route: Column, line: Column) -> None:
     giving one file per route instead of one per route and task.  The
     gathering uses the session's shuffle partition count explicitly, so
     adaptive execution cannot fold a small but many-route output into one
-    writer task.
+    writer task.  The table beside the output, ``<path>-routes``, says which
+    folder belongs to which route.
     """
+    routes = df.filter(line.isNotNull()).select(route.alias("route")).distinct()
+    routes.select(route_label(F.col("route")).alias("route_label"), "route").write.parquet(_route_table(path))
     out = (df.select(route_label(route).alias("route"), line.cast("string").alias("value"))
            .filter(F.col("value").isNotNull()))
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
@@ -108,10 +112,8 @@ def write_routed(df: DataFrame, path: str, route: Column, line: Column) -> None:
 
 
 def read_routed(spark: SparkSession, path: str) -> DataFrame:
-    """Read routed output as (``route_label``, ``route``, ``line``).
+    """Read routed output as (``route``, ``line``).
 
-    ``route`` is decoded from the folder label; it is null for long routes
-    named by digest, whose text callers check against ``route_digest``.
     Listing one folder per route is spread over as many listing tasks as the
     cluster has cores, rather than one task per folder.
     """
@@ -120,15 +122,9 @@ def read_routed(spark: SparkSession, path: str) -> DataFrame:
     tasks = str(max(1, spark.sparkContext.defaultParallelism))
     with session_conf(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks):
         found = spark.read.option("lineSep", _SEP).option("recursiveFileLookup", "false").text(path)
-    df = found.select(F.col("route").cast("string").alias("route_label"), F.col("value").alias("line"))
-    return df.withColumn(
-        "route", F.when(F.col("route_label").startswith("r"),
-                        F.url_decode(F.substr(F.col("route_label"), F.lit(2)))))
-
-
-def route_digest(route: Column) -> Column:
-    """The label a long route gets, to match digests read back by :func:`read_routed`."""
-    return F.concat(F.lit("x"), F.sha2(route, 256))
+    lines = found.select(F.col("route").cast("string").alias("_label"), F.col("value").alias("line"))
+    routes = spark.read.parquet(_route_table(path))
+    return lines.join(routes, lines["_label"].eqNullSafe(routes["route_label"])).select("route", "line")
 
 
 def read_part_lines(spark: SparkSession, path: str) -> DataFrame:

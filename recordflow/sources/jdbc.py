@@ -52,14 +52,16 @@ def _bounds(lo, hi, n: int) -> list:
     raise TypeError(f"cannot split on values of type {type(lo).__name__}")
 
 
-def range_predicates(column: str, lo, hi, n: int) -> list[str]:
+def range_predicates(column: str, lo, hi, n: int, quote: str = '"') -> list[str]:
     """WHERE clauses that cover ``[lo, hi]`` in at most ``n`` ranges, plus ``column IS NULL``.
 
     Works for integer, decimal and float, date and timestamp, boolean and text
     columns.  Every non-null value between ``lo`` and ``hi`` falls in exactly
-    one clause, and rows with a null key get a clause of their own.
+    one clause, and rows with a null key get a clause of their own.  ``quote``
+    encloses the column's name: a backtick for MySQL, where double quotes mean
+    text, and double quotes for databases that follow the standard.
     """
-    quoted = f'"{column}"'
+    quoted = f"{quote}{column}{quote}"
     preds: list[str] = []
     if lo is not None and hi is not None:
         if isinstance(lo, bool):
@@ -102,10 +104,11 @@ def read_query(spark: SparkSession, url: str, table: str, columns: Sequence[str]
 def read_ranges(spark: SparkSession, url: str, table: str, column: str, n: int,
                 properties: dict | None = None) -> DataFrame:
     """Read a whole table in ``n`` parallel key ranges plus a range of null keys."""
+    quote = "`" if url.startswith(("jdbc:mysql:", "jdbc:mariadb:")) else '"'
     bounds = read_query(spark, url, table, [f"MIN({column}) AS lo", f"MAX({column}) AS hi"],
                         properties=properties).first()
     lo, hi = (bounds[0], bounds[1]) if bounds else (None, None)
-    preds = range_predicates(column, lo, hi, n)
+    preds = range_predicates(column, lo, hi, n, quote)
     return spark.read.jdbc(url, table, predicates=preds, properties=properties or {})
 
 

@@ -44,18 +44,6 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str], *, line_sep: str
     return df
 
 
-def read_lines_with_offsets(spark: SparkSession, path: str) -> DataFrame:
-    """Lines with the byte offset where each starts, as (``byte_offset``, ``line``).
-
-    Uses the line input format directly (Spark's text source has no offsets);
-    lines end at LF, CR or CRLF.  Files are split and read in parallel.
-    """
-    rdd = spark.sparkContext.newAPIHadoopFile(
-        path, "org.apache.hadoop.mapreduce.lib.input.TextInputFormat",
-        "org.apache.hadoop.io.LongWritable", "org.apache.hadoop.io.Text")
-    return rdd.toDF("byte_offset long, line string")
-
-
 def skip_long_lines(df: DataFrame, max_len: int, col: str = "line") -> DataFrame:
     """Drop rows whose ``col`` is longer than ``max_len`` UTF-8 bytes."""
     return df.filter(F.octet_length(F.col(col)) <= F.lit(max_len))

@@ -81,14 +81,9 @@ def test_compact_sorted(spark, scratch):
     assert flat == sorted(flat) == list(range(100))
 
 
-def test_line_offsets_and_raw_sequence(spark, scratch):
+def test_raw_sequence(spark, scratch):
     from recordflow.sinks import sequence
-    from recordflow.sources.text import read_lines_with_offsets
 
-    with open(f"{scratch}/w.txt", "w") as fh:
-        fh.write("hello\tyou\nhello\tme\n")
-    got = sorted(tuple(r) for r in read_lines_with_offsets(spark, f"{scratch}/w.txt").collect())
-    assert got == [(0, "hello\tyou"), (10, "hello\tme")]
     df = spark.createDataFrame([(1, "a")], "k long, v string")
     sequence.write_long_text(df, f"{scratch}/s", "k", "v", compression="NONE")
     raw = sequence.read_raw(spark, f"{scratch}/s").first()

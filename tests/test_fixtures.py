@@ -263,3 +263,54 @@ def test_late_lines_need_hourly_file_names(spark, scratch):
     assert (hourly.lines, hourly.timed_lines, hourly.late_lines, hourly.max_late_ms) == (3, 2, 2, 7200000)
     other = got["/elsewhere/log.txt"]
     assert other.file_hour is None and other.late_lines is None and other.timed_lines == 1
+
+
+def traffic_table(spark, root, lines):
+    write_table(spark, root, "traffic_log", [(f, i, line) for i, (f, line) in enumerate(lines)],
+                "log_file string, byte_offset long, line string")
+
+
+GOOD_LINE = "1709251200000\t13800000001\tAA:cmcc\t10.0.0.1\thost\tnews\t1\t2\t3\t4\t200"
+
+
+def test_a_clean_log_has_no_bad_lines(spark, scratch):
+    traffic_table(spark, scratch, [("/a", GOOD_LINE)])
+    assert traffic.traffic_bad_lines(spark, scratch, f"{scratch}/out").collect() == []
+
+
+def test_a_log_without_valid_lines_has_no_totals(spark, scratch):
+    traffic_table(spark, scratch, [("/a", "oops")])
+    assert traffic.traffic_totals(spark, scratch, f"{scratch}/totals").collect() == []
+    classes = traffic.traffic_by_class(spark, scratch, f"{scratch}/classes")
+    assert classes.collect() == [] and "id_class" in classes.columns
+
+
+def test_late_lines_survive_impossible_dates(spark, scratch):
+    traffic_table(spark, scratch, [("/logs/2024-13-45/traffic-05-c-0.log", GOOD_LINE),
+                                   ("/logs/2024-03-01/traffic-31-c-0.log", GOOD_LINE)])
+    assert [r.file_hour for r in traffic.traffic_late_lines(spark, scratch).collect()] == [None, None]
+
+
+def test_report_times_over_the_whole_range(spark):
+    from recordflow.functions.time import epoch_millis_utc_text
+
+    times = {0: "19700101000000", 1709251199999: "20240229235959", 253402300800000: "100000101000000"}
+    df = spark.createDataFrame([(t,) for t in [*times, 2 ** 53 + 1, -2 ** 63, 2 ** 63 - 1]], "t long")
+    got = {r.t: r.text for r in df.select("t", epoch_millis_utc_text(F.col("t")).alias("text")).collect()}
+    assert {t: got[t] for t in times} == times
+    assert all(text and text.isdigit() for text in got.values())
+
+
+def test_tiny_sampling_frequency_keeps_the_first_row(spark):
+    from recordflow.operators.sampling import interval_sample
+
+    df = spark.range(50)
+    assert [r.id for r in interval_sample(df, "0.0000001", ["id"]).collect()] == [0]
+    assert sorted(r.id for r in interval_sample(df, "0.3", ["id"]).collect()) == [
+        i for i in range(50) if -(-(i + 1) * 3 // 10) > -(-i * 3 // 10)]
+
+
+def test_range_conditions_quote_names_for_the_database():
+    from recordflow.sources.jdbc import range_predicates
+
+    assert range_predicates("id", 1, 1, 1, "`") == ["`id` = 1", "`id` IS NULL"]

@@ -14,7 +14,6 @@ from recordflow.sinks.text import (
     read_named,
     read_routed,
     read_text_lines,
-    route_digest,
     write_lines,
     write_named,
     write_routed,
@@ -38,18 +37,12 @@ def test_lines_keep_carriage_returns(spark, scratch):
 
 def test_routes_survive_empty_slashes_and_length(spark, scratch):
     long_route = "w" * 400
-    routes = ["", "a/b", "hello", "x%2F", long_route, "..", "é ü+"]
+    routes = ["", "a/b", "hello", "x%2F", long_route, "日志" * 60 + "/a", "日志" * 60 + "/b", "..", "é ü+"]
     df = spark.createDataFrame([(r, f"line-{i}") for i, r in enumerate(routes)], "r string, l string")
     write_routed(df, f"{scratch}/o", F.col("r"), F.col("l"))
     back = read_routed(spark, f"{scratch}/o").collect()
     got = {r.line: r.route for r in back}
-    for i, r in enumerate(routes):
-        if r == long_route:
-            label = [b.route_label for b in back if b.line == f"line-{i}"][0]
-            digest = spark.range(1).select(route_digest(F.lit(r))).first()[0]
-            assert label == digest
-        else:
-            assert got[f"line-{i}"] == r
+    assert got == {f"line-{i}": r for i, r in enumerate(routes)}
 
 
 def test_named_outputs_count_records(spark, scratch):
