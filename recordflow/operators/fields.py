@@ -13,6 +13,7 @@ Column expressions once on the driver:
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -77,17 +78,25 @@ def swap(df, key: str, value: str):
 
 @dataclass
 class SortKey:
+    """A key from a character of one field to a character (0: the end) of another field."""
+
     start_field: int
     end_field: int | None
     numeric: bool
     reverse: bool
+    start_char: int = 1
+    end_char: int = 0
 
 
-_KEY = re.compile(r"^(\d+)([nr]*)(?:,(\d+)([nr]*))?$")
+_KEY = re.compile(r"^(\d+)(?:\.(\d+))?([nr]*)(?:,(\d+)(?:\.(\d+))?([nr]*))?$")
 
 
 def parse_sort_keys(options: str) -> list[SortKey]:
-    """Parse ``-kA[flags][,B[flags]]`` options; global ``-n``/``-r`` apply to keys without flags."""
+    """Parse ``-kA[.C][flags][,B[.D][flags]]`` options.
+
+    Global ``-n`` and ``-r`` apply to keys without flags; without any ``-k``
+    they apply to the whole line.
+    """
     tokens = options.split()
     keys, global_flags, i = [], "", 0
     while i < len(tokens):
@@ -99,13 +108,15 @@ def parse_sort_keys(options: str) -> list[SortKey]:
             m = _KEY.match(tok[2:])
             if not m:
                 raise ValueError(f"unsupported sort key: {tok}")
-            flags = (m.group(2) or "") + (m.group(4) or "")
-            keys.append((int(m.group(1)), int(m.group(3)) if m.group(3) else None, flags))
-        elif tok.startswith("-"):
+            a, c, before, b, d, after = m.groups()
+            keys.append((int(a), int(b) if b else None, before + (after or ""), int(c or 1), int(d or 0)))
+        elif re.fullmatch("-[nr]+", tok):
             global_flags += tok[1:]
+        else:
+            raise ValueError(f"unsupported sort option: {tok}")
         i += 1
-    return [SortKey(a, b, "n" in (f or global_flags), "r" in (f or global_flags))
-            for a, b, f in keys]
+    return [SortKey(a, b, "n" in (f or global_flags), "r" in (f or global_flags), c, d)
+            for a, b, f, c, d in keys or [(1, None, "", 1, 0)]]
 
 
 def _key_text(parts: Column, key: SortKey, sep: str) -> Column:
@@ -114,13 +125,31 @@ def _key_text(parts: Column, key: SortKey, sep: str) -> Column:
     length = (F.greatest(F.least(F.size(parts), F.lit(key.end_field)) - (a - 1), F.lit(0))
               if key.end_field is not None else F.greatest(F.size(parts) - (a - 1), F.lit(0)))
     text = F.array_join(F.slice(parts, a, length), sep)
+    if key.start_char > 1 or key.end_char:
+        beyond = F.lit(0)
+        if key.end_char:
+            last = F.coalesce(F.length(F.get(parts, F.lit(key.end_field - 1))), F.lit(0))
+            beyond = F.greatest(last - key.end_char, F.lit(0))
+        text = F.substr(text, F.lit(key.start_char),
+                        F.greatest(F.length(text) - beyond - (key.start_char - 1), F.lit(0)))
     return F.when(F.size(parts) >= a, text)
 
 
-def numeric_prefix(text: Column) -> Column:
-    """Leading ``-?digits[.digits]`` read as a decimal; 0 when there is none."""
-    prefix = F.regexp_extract(text, r"^(-?[0-9]*(?:\.[0-9]*)?)", 1)
-    return F.coalesce(prefix.try_cast("decimal(38,10)"), F.lit(0).cast("decimal(38,10)"))
+def numeric_order(text: Column) -> Column:
+    """A value that sorts like the leading ``-?digits[.digits]`` of ``text``; no digits sort as 0.
+
+    Numbers of any length keep all their digits: they compare by sign, by how
+    many digits stand before the point, and then digit by digit.
+    """
+    text = F.coalesce(text, F.lit(""))
+    whole = F.regexp_extract(text, "^-?0*([0-9]*)", 1)
+    digits = F.concat(whole, F.rtrim(F.regexp_extract(text, r"^-?[0-9]*\.([0-9]*)", 1), F.lit("0")))
+    size = F.length(whole) + 1
+    # Below zero more digits come first; the mark at the end puts -1.5 after -1.55.
+    mirrored = F.concat(F.translate(digits, "0123456789", "9876543210"), F.lit("~"))
+    order = lambda n, d: F.struct(n.alias("size"), d.alias("digits"))
+    return (F.when(digits == "", order(F.lit(0), F.lit("")))
+            .when(text.startswith("-"), order(-size, mirrored)).otherwise(order(size, digits)))
 
 
 def sort_key_columns(line: Column, options: str, sep: str = "\t") -> list[Column]:
@@ -134,7 +163,7 @@ def sort_key_columns(line: Column, options: str, sep: str = "\t") -> list[Column
     for key in parse_sort_keys(options):
         text = _key_text(parts, key, sep)
         missing = text.isNull()
-        value = numeric_prefix(text) if key.numeric else text
+        value = numeric_order(text) if key.numeric else text
         if key.reverse:
             out += [missing.asc(), value.desc()]
         else:
@@ -144,13 +173,14 @@ def sort_key_columns(line: Column, options: str, sep: str = "\t") -> list[Column
 
 
 def key_field_partition(line: Column, start_field: int, end_field: int, n: int,
-                        sep: str = "\t") -> Column:
+                        sep: str = "\t", more: Sequence[tuple[int, int]] = ()) -> Column:
     """Partition of ``line`` by the seed-0 hash of fields ``start..end`` (1-based bytes).
 
-    An empty line goes to partition 0; a line without the start field hashes nothing.
+    ``more`` lists further field ranges that are hashed after the first.  An
+    empty line goes to partition 0; a range without its start field adds nothing.
     """
     parts = F.split(line, quote_literal(sep), -1)
-    key = SortKey(start_field, end_field, False, False)
-    text = F.coalesce(_key_text(parts, key, sep), F.lit(""))
-    h = bytes_hash31(F.encode(text, "UTF-8"), seed=0)
+    texts = [F.coalesce(_key_text(parts, SortKey(a, b, False, False), sep), F.lit(""))
+             for a, b in [(start_field, end_field), *more]]
+    h = bytes_hash31(F.encode(F.concat(*texts), "UTF-8"), seed=0)
     return F.when(line == "", F.lit(0)).otherwise(partition_of_hash(h, n))

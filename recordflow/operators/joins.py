@@ -2,8 +2,8 @@
 
 Null keys never match in a join (SQL rules) but form one group where rows are
 grouped.  Multi-way joins are folds of two-way joins, so Catalyst and AQE pick
-the strategy (sort-merge, broadcast, skew-split) per step.  Broadcasts are
-only forced for sides whose size was checked first.
+the strategy (sort-merge, broadcast, skew-split) per step.  No side is
+forced to be broadcast, but for tables with one row per partition.
 """
 
 from __future__ import annotations
@@ -24,11 +24,6 @@ from recordflow.operators.sketches import hash_positions
 from recordflow.session import ship_package
 
 
-def fits(df: DataFrame, max_rows: int) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows (reads at most ``max_rows + 1``)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
 def inner_join(sources: Sequence[DataFrame], key: str) -> DataFrame:
     """Rows for keys present in every source; repeated keys give the cross product."""
     return reduce(lambda acc, s: acc.join(s, key, "inner"), sources)
@@ -43,7 +38,7 @@ def outer_join(sources: Sequence[DataFrame], key: str, value: str) -> DataFrame:
     matches nothing: each such row appears alone.
 
     Built as left joins from the set of all keys (combined per task before
-    its shuffle) rather than as full outer joins: every source is read once,
+    its shuffle) rather than as full outer joins: every source is joined once,
     and adaptive execution can split a hot key's growing left side over many
     tasks, which it cannot do for full outer joins.
     """
@@ -76,14 +71,9 @@ def override_join(df: DataFrame, key: str, source: str) -> DataFrame:
     return df.join(top, cond, "left_semi")
 
 
-def enrich(df: DataFrame, side: DataFrame, key: str, max_side_rows: int = 2_000_000) -> DataFrame:
-    """Left join a small side table to every row, shipping it to all tasks when small.
-
-    The side is broadcast only after checking it has at most ``max_side_rows``
-    rows; a larger side falls back to a shuffle join.
-    """
-    right = F.broadcast(side) if fits(side, max_side_rows) else side
-    return df.join(right, key, "left")
+def enrich(df: DataFrame, side: DataFrame, key: str) -> DataFrame:
+    """Left join a side table to every row; Spark ships the side to all tasks if its bytes allow."""
+    return df.join(side, key, "left")
 
 
 def lookup(probes: DataFrame, table: DataFrame, key: str, value: str) -> DataFrame:

@@ -7,9 +7,10 @@ of each row's identity, so a sample does not change with partitioning.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from decimal import Decimal
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,20 +24,35 @@ def filter_keys(df: DataFrame, key: Column, pattern: str) -> DataFrame:
     return df.filter(key.rlike(f"^(?:{pattern})\\z"))
 
 
-def every_nth(df: DataFrame, n: int, order: Sequence[Column | str]) -> DataFrame:
+def _by_position(df: DataFrame, order: Sequence[str], keep: Callable[[Column], Column]) -> DataFrame:
+    """Rows whose position (from 0) in ``order`` meets ``keep``.
+
+    Only the ``order`` columns are numbered and stored; whole rows are picked
+    by them afterwards.  Of rows that share these columns, as many stay as
+    have a chosen position.
+    """
+    chosen = (with_ordinal(df.select(*order), order, "_position").filter(keep(F.col("_position")))
+              .groupBy(*(F.col(c).alias(f"_{i}") for i, c in enumerate(order))).agg(F.count(F.lit(1)).alias("_take")))
+    same = reduce(Column.__and__, (df[c].eqNullSafe(chosen[f"_{i}"]) for i, c in enumerate(order)))
+    copy = F.row_number().over(Window.partitionBy(*order).orderBy(*order))
+    return (df.join(chosen, same).withColumn("_copy", copy).filter(F.col("_copy") <= F.col("_take"))
+            .select(*df.columns))
+
+
+def every_nth(df: DataFrame, n: int, order: Sequence[str]) -> DataFrame:
     """Rows 0, n, 2n, ... in ``order``."""
-    numbered = with_ordinal(df, order, "_ord")
-    return numbered.filter(F.col("_ord") % n == 0).drop("_ord")
+    return _by_position(df, order, lambda i: i % n == 0)
 
 
-def interval_sample(df: DataFrame, freq: str, order: Sequence[Column | str]) -> DataFrame:
+def interval_sample(df: DataFrame, freq: str, order: Sequence[str]) -> DataFrame:
     """Keep 1-based row i when ``ceil(i*f) > ceil((i-1)*f)``, with ``f`` an exact decimal."""
-    numbered = with_ordinal(df, order, "_i", start=1)
     f = Fraction(freq)
-    # Whole numbers only: what the rows before i leave over, in units of the frequency's denominator.
-    before = (F.col("_i") - 1).cast("decimal(19,0)") * F.lit(f.numerator).cast("decimal(18,0)")
-    left = before % F.lit(Decimal(f.denominator))
-    return numbered.filter((left == 0) | (left + f.numerator > f.denominator)).drop("_i")
+
+    def keep(before: Column) -> Column:
+        # Whole numbers only: what the rows before leave over, in units of the frequency's denominator.
+        left = before.cast("decimal(19,0)") * F.lit(f.numerator).cast("decimal(18,0)") % F.lit(Decimal(f.denominator))
+        return (left == 0) | (left + f.numerator > f.denominator)
+    return _by_position(df, order, keep)
 
 
 def hash_sample(df: DataFrame, key: Column, n: int) -> DataFrame:

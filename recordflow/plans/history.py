@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from recordflow.functions.time import millis_between
 from recordflow.operators.joins import enrich
+from recordflow.operators.udx import fold_groups
 from recordflow.sources.tables import read_table
 
 
@@ -134,3 +135,24 @@ def job_summary(spark: SparkSession, root: str) -> DataFrame:
         "total_maps", "total_reduces",
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
           for c in ["attempts", "failed_attempts", "killed_attempts"]])
+
+
+def job_peak_attempts(spark: SparkSession, root: str) -> DataFrame:
+    """Per job: timed attempts and the most of them that ran at the same moment.
+
+    Starts and ends are folded in order of time, one row at a time, so a job
+    with very many attempts needs no more memory than a small one.  Attempts
+    without a positive duration never run; an end counts before a start at the
+    same moment.
+    """
+    timed = _attempts(spark, root).filter(F.col("finish_time") > F.col("start_time"))
+    moment = lambda at, change: F.struct(F.unix_micros(F.col(at).cast("timestamp")).alias("at"), F.lit(change).alias("change"))
+    events = timed.select("job_id", F.inline(F.array(moment("start_time", 1), moment("finish_time", -1))))
+
+    def step(state: tuple[int, int, int], row: dict) -> tuple[int, int, int]:
+        attempts, running, peak = state
+        running += row["change"]
+        return attempts + (row["change"] > 0), running, max(peak, running)
+    return fold_groups(events, "job_id", ["at", "change"], lambda job: (0, 0, 0), step,
+                       lambda job, state: {"job_id": job, "attempts": state[0], "peak_running": state[2]},
+                       "job_id string, attempts long, peak_running long")

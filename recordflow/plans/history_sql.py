@@ -58,3 +58,11 @@ JOB_SUMMARY_SQL = f"""SELECT j.job_id, j.job_name, j.user_name, j.priority, j.jo
 FROM job_runs j LEFT JOIN (
   SELECT job_id, count(*) AS n, count(*) FILTER (WHERE status = 'FAILED') AS f,
          count(*) FILTER (WHERE status = 'KILLED') AS k FROM task_attempts GROUP BY job_id) a USING (job_id)"""
+
+PEAK_ATTEMPTS_SQL = """WITH timed AS (SELECT * FROM task_attempts WHERE finish_time > start_time),
+e AS (SELECT job_id, start_time AS moment, 1 AS change FROM timed
+      UNION ALL SELECT job_id, finish_time, -1 FROM timed),
+r AS (SELECT job_id, change,
+        sum(change) OVER (PARTITION BY job_id ORDER BY moment, change ROWS UNBOUNDED PRECEDING) AS running FROM e)
+SELECT job_id, count(*) FILTER (WHERE change = 1)::BIGINT AS attempts, max(running)::BIGINT AS peak_running
+FROM r GROUP BY job_id"""

@@ -13,6 +13,7 @@ any other key.
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ from recordflow.operators.ordering import (
 )
 from recordflow.operators.parse import parse_delimited, quarantine, with_derived
 from recordflow.operators.sketches import counting_filter_estimates
+from recordflow.operators.udx import flat_map
 from recordflow.session import new_run_dir
 from recordflow.sinks.text import (
     read_named,
@@ -174,6 +176,23 @@ def host_download_totals(spark: SparkSession, root: str) -> DataFrame:
                                      F.count(F.lit(1)).alias("line_count"))
 
 
+def _parent_domains(row: dict) -> Iterator[dict]:
+    """A host's traffic once for the host and once for each domain above it."""
+    labels = row["host"].split(".")
+    for i in range(len(labels)):
+        yield {"domain": ".".join(labels[i:]), "level": len(labels) - i, "down_payload": row["down_payload"]}
+
+
+def domain_download_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Downloaded payload bytes and hosts of every domain: each host counts for all domains above it.
+
+    Lines are summed by host first, so user code sees every host only once.
+    """
+    hosts = host_download_totals(spark, root).filter(F.col("host").isNotNull())
+    rows = flat_map(hosts.select("host", "down_payload"), _parent_domains, "domain string, level int, down_payload long")
+    return rows.groupBy("domain", "level").agg(F.sum("down_payload").alias("down_payload"), F.count(F.lit(1)).alias("hosts"))
+
+
 def _valid_msisdns(spark: SparkSession, root: str) -> DataFrame:
     valid, _ = quarantine(parse_traffic(read_table(spark, root, "traffic_log")))
     return valid.select("msisdn").distinct()

@@ -42,6 +42,13 @@ HOST_DOWNLOADS_SQL = f"""WITH {_VALID}
 SELECT host, sum(down_payload)::BIGINT AS down_payload, count(*)::BIGINT AS line_count
 FROM valid GROUP BY host"""
 
+DOMAIN_DOWNLOADS_SQL = f"""WITH {_VALID},
+h AS (SELECT string_split(host, '.') AS labels, sum(down_payload) AS bytes FROM valid WHERE host IS NOT NULL GROUP BY host),
+d AS (SELECT labels, bytes, unnest(range(1, len(labels) + 1)) AS i FROM h)
+SELECT array_to_string(labels[i:], '.') AS domain, (len(labels) - i + 1)::INTEGER AS level,
+       sum(bytes)::BIGINT AS down_payload, count(*)::BIGINT AS hosts
+FROM d GROUP BY ALL"""
+
 JOB_COUNTERS_SQL = f"""WITH {_VALID}
 SELECT 'input_records' AS counter, (SELECT count(*) FROM traffic_log)::BIGINT AS value
 UNION ALL SELECT 'valid_records', (SELECT count(*) FROM valid)::BIGINT

@@ -169,7 +169,7 @@ def mixed_source_word_count(spark: SparkSession, root: str) -> DataFrame:
 
 
 def word_count_line_tasks(spark: SparkSession, root: str, n: int = 1) -> DataFrame:
-    """Tab word count where every task reads exactly ``n`` consecutive lines of a file."""
+    """Tab word count over tasks of exactly ``n`` consecutive lines of a file."""
     tasks = with_line_tasks(_lines(spark, root), "file_path", "byte_offset", n)
     return count_words(tab_words(tasks))
 

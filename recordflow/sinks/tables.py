@@ -10,9 +10,15 @@ statistics skip row groups inside them.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordflow.session import ship_package
+
 INDEX = "_ranges"
 
 
@@ -52,26 +58,36 @@ def range_scan(spark: SparkSession, path: str, key: str, start=None, stop=None)
     return spark.read.parquet(*files).filter(cond)
 
 
-def lookup_sorted(spark: SparkSession, path: str, key: str, probes: DataFrame,
-                  max_files: int = 100_000) -> DataFrame:
+def lookup_sorted(spark: SparkSession, path: str, key: str, probes: DataFrame) -> DataFrame:
     """Stored rows whose key equals a probe key, reading only files whose range can hold one.
 
-    Probe keys are matched against the per-file key ranges (one row per file,
-    at most ``max_files``, so the index is broadcast), and only the candidate
-    files are scanned and semi-joined with the probes.
+    The files are ordered by key, so each task finds its probes' files by
+    binary search in the list of ranges (one entry per file of the table).
+    Only those files are scanned and semi-joined with the probes.
     """
-    index = read_key_index(spark, path).filter(F.col("keyed_rows") > 0)
-    if index.limit(max_files + 1).count() > max_files:
-        candidates = [path]
-    else:
-        keys = probes.select(F.col(key).alias("_k")).filter(F.col("_k").isNotNull()).distinct()
-        hits = keys.join(F.broadcast(index), (F.col("_k") >= F.col("min_key"))
-                         & (F.col("_k") <= F.col("max_key")))
-        candidates = [r["file_path"] for r in hits.select("file_path").distinct().collect()]
-    if not candidates:
+    ship_package(spark)
+    index = (read_key_index(spark, path).filter(F.col("keyed_rows") > 0)
+             .orderBy("min_key", "max_key").select("min_key", "max_key", "file_path").collect())
+    wanted = probes.select(key).filter(F.col(key).isNotNull())
+    if not index:
+        return spark.read.parquet(path).limit(0)
+    ranges = spark.sparkContext.broadcast(([r.min_key for r in index], [r.max_key for r in index]))
+
+    def files_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        low, high = map(pd.Series, ranges.value)
+        change = np.zeros(len(low) + 1, np.int64)
+        for batch in batches:
+            first, end = high.searchsorted(batch[key], "left"), low.searchsorted(batch[key], "right")
+            inside = first < end
+            np.add.at(change, first[inside], 1)
+            np.add.at(change, end[inside], -1)
+        yield pd.DataFrame({"file": np.flatnonzero(np.cumsum(change) > 0)})
+
+    hits = wanted.mapInPandas(files_of, "file long").distinct().collect()
+    if not hits:
         return spark.read.parquet(path).limit(0)
-    stored = spark.read.parquet(*candidates)
-    return stored.join(probes.select(key).filter(F.col(key).isNotNull()).distinct(), key, "left_semi")
+    stored = spark.read.parquet(*(index[r.file].file_path for r in hits))
+    return stored.join(wanted.distinct(), key, "left_semi")
 
 
 def compact(df: DataFrame, path: str, files: int, sort_by: list[str] | None = None,

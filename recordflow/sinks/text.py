@@ -13,6 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from recordflow.sources.text import read_lines
+
 _SEP = "\n"
 
 
@@ -42,7 +44,7 @@ def write_lines(df: DataFrame, path: str, col: str = "line", *, compression: str
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read lines written by :func:`write_lines` (any compression) as column ``line``."""
-    return spark.read.option("lineSep", _SEP).text(path).withColumnRenamed("value", "line")
+    return read_lines(spark, [path], line_sep=_SEP)
 
 
 def write_named(outputs: dict[str, DataFrame], path: str, col: str = "line") -> dict[str, int]:

@@ -56,11 +56,12 @@ def read_key_value(df: DataFrame, col: str = "line", sep: str = "\t") -> DataFra
 
 
 def with_line_tasks(df: DataFrame, file_col: str, offset_col: str, n: int = 1) -> DataFrame:
-    """Assign every line to a task of ``n`` consecutive lines of its file.
+    """Number the tasks of ``n`` consecutive lines that every file consists of.
 
-    Adds ``task_id`` (dense, 0-based, in file then offset order) and returns
-    the rows repartitioned so that each Spark task holds exactly one such task,
-    like the N-line input format.  The last task of a file may be shorter.
+    Adds ``task_id`` (dense, 0-based, in file then offset order).  The last
+    task of a file may be shorter.  All lines of a task are in one Spark
+    partition, which holds many tasks: their number grows with the input, and
+    the scheduler need not know them.
     """
     if n < 1:
         raise ValueError("n must be at least 1")
@@ -69,20 +70,15 @@ def with_line_tasks(df: DataFrame, file_col: str, offset_col: str, n: int = 1) -
     numbered = with_ordinal(df, [F.col(file_col), F.col(offset_col)], "_line_no")
     if n == 1:
         # One line per task: the task number is the line's position in file order.
-        total = numbered.count()
-        tasks = numbered.withColumnRenamed("_line_no", "task_id")
-        return tasks.repartitionById(max(int(total), 1), F.col("task_id").cast("int"))
+        return numbered.withColumnRenamed("_line_no", "task_id")
     per_file = (numbered.groupBy(file_col)
                 .agg(F.min("_line_no").alias("_first"), F.count(F.lit(1)).alias("_lines"))
                 .withColumn("_tasks", F.ceil(F.col("_lines") / F.lit(n)).cast("bigint")))
     per_file = with_running_sum(per_file, [file_col], "_tasks", "_task_base")
-    total = per_file.agg(F.sum("_tasks")).first()[0] or 0
-    tasks = (numbered.join(per_file.select(file_col, "_first", "_task_base"), file_col)
-             .withColumn("task_id", (F.col("_task_base")
-                                     + F.floor((F.col("_line_no") - F.col("_first")) / F.lit(n)))
-                         .cast("bigint"))
-             .drop("_first", "_task_base", "_line_no"))
-    return tasks.repartitionById(max(int(total), 1), F.col("task_id").cast("int"))
+    task = F.col("_task_base") + F.floor((F.col("_line_no") - F.col("_first")) / F.lit(n))
+    return (numbered.join(per_file.select(file_col, "_first", "_task_base"), file_col)
+            .withColumn("task_id", task.cast("bigint"))
+            .drop("_first", "_task_base", "_line_no").repartition("task_id"))
 
 
 def lines_of(df: DataFrame, col: Column | str) -> DataFrame:

@@ -140,8 +140,14 @@ def test_line_tasks_hold_consecutive_lines(spark):
     rows = [("/a", off, f"a{off}") for off in range(0, 70, 10)] + [("/b", off, f"b{off}") for off in range(0, 30, 10)]
     df = spark.createDataFrame(rows, "file_path string, byte_offset long, line string")
     for n in (1, 2, 3):
-        parts = [sorted((r.file_path, r.byte_offset) for r in p)
-                 for p in with_line_tasks(df, "file_path", "byte_offset", n).rdd.glom().collect()]
+        tasks: dict[int, list] = {}
+        for p in with_line_tasks(df, "file_path", "byte_offset", n).rdd.glom().collect():
+            here = {r.task_id for r in p}
+            assert not here & set(tasks)  # no task is spread over Spark partitions
+            for r in p:
+                tasks.setdefault(r.task_id, []).append((r.file_path, r.byte_offset))
+        assert sorted(tasks) == list(range(len(tasks)))
+        parts = [sorted(t) for t in tasks.values()]
         want = []
         for f, count in (("/a", 7), ("/b", 3)):
             offs = list(range(0, count * 10, 10))

@@ -206,6 +206,8 @@ def test_field_selection_specs(spark, line, spec, key, value):
     ("-k2,2", ["z", "x,10", "y,9"]),
     ("-k2,2n", ["z", "y,9", "x,10"]),
     ("-k2,2nr", ["x,10", "y,9", "z"]),
+    ("-k2.2,2.2 -k1,1r", ["z", "y,9", "x,10"]),
+    ("-r", ["z", "y,9", "x,10"]),
 ])
 def test_sort_key_options(spark, options, expected):
     df = spark.createDataFrame([("x,10",), ("y,9",), ("z",)], "line string")
@@ -213,6 +215,12 @@ def test_sort_key_options(spark, options, expected):
     assert [r.line for r in df.orderBy(*keys).collect()] == expected
 
 
+def test_numeric_keys_keep_all_digits(spark):
+    numbers = ["-" + "9" * 30, "-1.55", "-1.5", "-0.0", "0.00000000000001", "0.00000000000002", "007", "10", "9" * 30]
+    df = spark.createDataFrame([(x,) for x in reversed(numbers)], "line string")
+    assert [r.line for r in df.orderBy(*fieldops.sort_key_columns(F.col("line"), "-n")).collect()] == numbers
+
+
 def test_total_order_partition_of_boundaries(spark):
     df = spark.createDataFrame([(9,), (10,), (19,), (20,)], "k long")
     got = [r[0] for r in df.select(range_partition_id(F.col("k"), [10, 20])).collect()]
