@@ -22,8 +22,11 @@ def _documents(docs: DataFrame, like: DataFrame) -> DataFrame:
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without any language: null texts and texts without a letter."""
-    found = language.identify(docs, *language.train(docs)).where(F.col("lang_pred") != "und")
-    return docs.join(found.select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    names, model = language.train(docs)
+    if not names:  # Nothing to learn from: no document can be judged.
+        return docs
+    unknown = language.identify(docs, names, model).where(F.col("lang_pred") == "und")
+    return docs.join(unknown.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def without_site_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -30,10 +30,11 @@ def drop_site_lines(docs: DataFrame, host: str = "source", max_ratio: float = 0.
     repeated = (counts.join(pages, "_host").where(F.col("_n") > max_ratio * F.col("_pages"))
                 .groupBy("_host").agg(F.collect_list("_key").alias("_drop")))
     joined = docs.join(repeated, docs[host] == repeated["_host"], "left")
-    kept = F.filter(lines, lambda x: (F.trim(x) == "") | ~F.array_contains("_drop", _line_key(x)))
-    text = F.when(F.col("_drop").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
+    drop = repeated["_drop"]
+    kept = F.filter(lines, lambda x: (F.trim(x) == "") | ~F.array_contains(drop, _line_key(x)))
+    text = F.when(drop.isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
     n_lines = F.coalesce(F.size(lines), F.lit(0))
-    n_kept = F.when(F.col("_drop").isNull() | F.col("text").isNull(), n_lines).otherwise(F.size(kept))
+    n_kept = F.when(drop.isNull() | F.col("text").isNull(), n_lines).otherwise(F.size(kept))
     own = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
     return joined.select(*(text.alias(c) if c == "text" else docs[c] for c in own),
                          n_lines.alias("n_lines"), (n_lines - n_kept).alias("n_dropped"))

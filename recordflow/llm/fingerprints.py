@@ -75,10 +75,12 @@ def edited_by_successor(docs: DataFrame) -> DataFrame:
     that follows in order of ``doc_id`` (after the last, the first).  Returns
     ``doc_id``, ``n_chars``, ``edited``, ``fingerprint``,
     ``edited_fingerprint``, ``near_edited`` and ``near_next``.  A null text
-    counts as empty.
+    counts as empty.  Repeated rows have one place in the order and each its
+    own result; a document without an id has no place and is left out.
     """
     texts = docs.select("doc_id", text_of(docs).alias("text"))
-    order = with_ordinal(texts.select("doc_id", F.length("text").alias("n_chars")), ["doc_id"])
+    order = with_ordinal(texts.where(F.col("doc_id").isNotNull()).groupBy("doc_id")
+                         .agg(F.max(F.length("text")).alias("n_chars")), ["doc_id"])
     total = order.count()
     before = order.select(((F.col("ordinal") + 1) % F.lit(max(total, 1))).alias("ordinal"),
                           F.col("doc_id").alias("_before"), F.floor(F.col("n_chars") / 4).cast("int").alias("_need"))
@@ -86,6 +88,7 @@ def edited_by_successor(docs: DataFrame) -> DataFrame:
     marked = texts.withColumn("fingerprint", fingerprint(F.col("text")))
     starts = marked.join(needs, "doc_id").select(
         F.col("_before").alias("doc_id"), F.expr("left(text, _need)").alias("_start"), F.col("fingerprint").alias("_next"))
+    starts = starts.groupBy("doc_id").agg(F.min(F.struct("_start", "_next")).alias("_s")).select("doc_id", "_s.*")
     n = F.length("text")
     edited = F.concat(F.substring(F.col("text"), F.lit(1), n - F.floor(n / 4).cast("int")), F.col("_start"))
     return (marked.join(starts, "doc_id").withColumn("edited", edited)

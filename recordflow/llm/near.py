@@ -252,6 +252,10 @@ def duplicate_classes(docs: DataFrame, threshold: float = 0.8, bands: int = 32,
 
 
 def keep_one(docs: DataFrame) -> DataFrame:
-    """Only the document with the smallest id of every class of near-duplicates."""
-    first = duplicate_classes(docs).where(F.col("doc_id") == F.col("class_id")).select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    """Only the document with the smallest id of every class of near-duplicates.
+
+    Repeated rows share an id, so they stay or go together; a document without
+    an id stays.
+    """
+    others = duplicate_classes(docs).where(F.col("doc_id") != F.col("class_id")).select("doc_id")
+    return docs.join(others, "doc_id", "left_anti")

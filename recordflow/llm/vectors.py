@@ -26,14 +26,14 @@ def _blocks(vectors: DataFrame, scale: float) -> DataFrame:
     """Blocks of whole-numbered vectors: ``ids`` (64-bit), ``data`` (doubles) and ``width``.
 
     A component x becomes ``floor(scale * x)``.  Vectors that are null or hold
-    a null, infinite or undefined component are left out.
+    a null, infinite or undefined component are left out, and so are empty ones.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             rows: dict[int, tuple[list[int], list[np.ndarray]]] = {}
             for i, v in zip(b.column("vec_id").to_pylist(), b.column("embedding")):
                 x = np.array(v.as_py() if v.is_valid else [None], np.float64)
-                if np.isfinite(x).all():
+                if len(x) and np.isfinite(x).all():
                     ids, data = rows.setdefault(len(x), ([], []))
                     ids.append(i)
                     data.append(np.floor(scale * x))
@@ -44,7 +44,7 @@ def _blocks(vectors: DataFrame, scale: float) -> DataFrame:
                          pa.array([np.array(data[a:a + BLOCK]).tobytes()], pa.binary()), pa.array([width], pa.int32())],
                         ["ids", "data", "width"])
 
-    return vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")).mapInArrow(
+    return vectors.where(F.col("vec_id").isNotNull()).select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")).mapInArrow(
         run, "ids binary, data binary, width int")
 
 
@@ -94,14 +94,15 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, scale: float = 256
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``; a query
     gets all others if there are fewer than ``k``.  Only vectors of equal width
-    are compared.  Blocks of queries visit the parts that hold the blocks of
+    are compared.  A vector without an id takes no part; a repeated row is one
+    query, and is found as often as it occurs.  Blocks of queries visit the parts that hold the blocks of
     vectors, so no part holds all of either.
     """
     spark = vectors.sparkSession
     ship_package(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     held = _blocks(vectors, scale).withColumn("part", F.pmod(F.xxhash64("ids"), F.lit(parts)))
-    asked = _blocks(vectors.where(is_query), scale).select(
+    asked = _blocks(vectors.where(is_query).dropDuplicates(["vec_id"]), scale).select(
         F.col("ids").alias("query_ids"), F.col("data").alias("queries"), "width",
         F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))).alias("part"))
 

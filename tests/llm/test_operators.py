@@ -182,6 +182,30 @@ def test_toxicity_of_held_out_documents(spark, data_dir):
     assert np.mean([a > b for a in toxic for b in clean]) > 0.9
 
 
+def test_rows_without_id_repeated_rows_and_clashing_columns(spark):
+    text = "The quick brown fox jumps over the lazy dog near a river bank. " * 4
+    rows = [(1, text, "en", "a"), (1, text, "en", "a"), (2, "Other text here.", "de", None), (3, None, "en", "a"),
+            (None, "no id but several words inside it", None, "b"), (None, None, None, None), (4, text, "en", "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    for name in ("_drop", "_host", "_n", "_s", "words", "class", "anchor", "first", "spans", "found", "fingerprint",
+                 "lang_pred", "score", "piece", "start", "length"):
+        docs = docs.withColumn(name, F.lit(7))
+    whole = [packing.pack_documents(docs, tokenizer_json()), bpe.encoding_digests(docs, tokenizer_json()),
+             boilerplate.drop_site_lines(docs), near.duplicate_classes(docs), personal.find_personal_data(docs),
+             personal.redact(docs), repeats.remove_repeats(docs), language.identify(docs, *language.train(docs))]
+    assert [found.count() for found in whole] == [len(rows)] * len(whole)
+    assert sorted(r.doc_id for r in fingerprints.edited_by_successor(docs).collect()) == [1, 1, 2, 3, 4]
+    kept = near.keep_one(docs)
+    assert kept.columns == docs.columns
+    assert Counter(r.doc_id for r in kept.collect())[1] == 2 and not kept.where("doc_id = 4").count()
+
+
+def test_vectors_without_id_or_components(spark):
+    rows = [(0, [1.0, 2.0]), (0, [1.0, 2.0]), (None, [9.0, 9.0]), (3, None), (4, []), (5, [2.0, 2.0])]
+    found = vectors.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 0, scale=1)
+    assert [tuple(r) for r in found.collect()] == [(0, 1, 5, 6)]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, length int, n int")
     labels = spark.createDataFrame([], "doc_id long, toxic int, text string")
