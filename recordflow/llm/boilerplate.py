@@ -14,7 +14,8 @@ def drop_site_lines(docs: DataFrame, host: str = "source", max_ratio: float = 0.
     """Drop each line found on more than ``max_ratio`` of its host's pages.
 
     Lines are compared without outer blanks; a page counts once however often
-    it repeats a line.  Lines on fewer than ``least`` pages, blank lines and
+    it repeats a line, and so do all copies of its text on the host: a text
+    that is copied often is no boilerplate.  Lines on fewer than ``least`` pages, blank lines and
     pages without a host or text stay as they are.  Returns the input's
     columns with the new ``text``, and ``n_lines`` and ``n_dropped``.
 
@@ -23,10 +24,12 @@ def drop_site_lines(docs: DataFrame, host: str = "source", max_ratio: float = 0.
     """
     lines = F.split(F.col("text").cast("string"), "\n", -1)
     written = F.filter(lines, lambda x: F.trim(x) != "")
-    counts = (docs.where(F.col(host).isNotNull())
-              .select(F.col(host).alias("_host"), F.explode(F.array_distinct(F.transform(written, _line_key))).alias("_key"))
+    pages = (docs.where(F.col(host).isNotNull())
+             .select(F.col(host).alias("_host"), F.xxhash64("text").alias("_page"),
+                     F.array_distinct(F.transform(written, _line_key)).alias("_keys")).distinct())
+    counts = (pages.select("_host", F.explode("_keys").alias("_key"))
               .groupBy("_host", "_key").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= least))
-    pages = docs.groupBy(F.col(host).alias("_host")).agg(F.count(F.lit(1)).alias("_pages"))
+    pages = pages.groupBy("_host").agg(F.count(F.lit(1)).alias("_pages"))
     repeated = (counts.join(pages, "_host").where(F.col("_n") > max_ratio * F.col("_pages"))
                 .groupBy("_host").agg(F.collect_list("_key").alias("_drop")))
     joined = docs.join(repeated, docs[host] == repeated["_host"], "left")

@@ -72,6 +72,13 @@ def test_site_lines_are_dropped(documents):
     assert (out[10].text, out[11].text, out[12].text) == ("Menu\nalone", None, "")
 
 
+def test_copies_of_a_page_count_once(documents):
+    pages = ["Menu\nA story\nin two lines"] * 8 + [f"Menu\nText {i}" for i in range(12)]
+    docs = documents(pages, source=["a"] * 20)
+    out = {r.doc_id: r.text for r in boilerplate.drop_site_lines(docs).collect()}
+    assert out == {i: t.removeprefix("Menu\n") for i, t in enumerate(pages)}
+
+
 def test_near_duplicates_equal_brute_force(documents):
     rng = random.Random(5)
     texts = list(ODD_TEXTS)
