@@ -1,21 +1,28 @@
-"""Toxicity scores from two Kneser-Ney language models, one per class.
-
-Both models are bigram models over the expressions that are common enough to
-tell the classes apart; every other word counts as one unknown word.  Their
-probabilities back off to continuation counts that the classes share, so an
-expression that is rare in both says nothing.  A document is as toxic as its
-most toxic passage: windows of ``WINDOW`` words are compared by the
-difference of the two log-likelihoods per word.
+"""Toxicity scores from two smoothed language models, one per class.
+
+Both are bigram models over all words and word pairs of the labelled texts,
+with Kneser-Ney's absolute discounts: what is taken off each count goes to
+expressions that the class has not shown.  A word pair backs off to its last
+word, so rare pairs say little more than their words do, and a word found in
+neither class says nothing.  A document is as toxic as its most toxic passage:
+windows of ``WINDOW`` words are compared by the difference of the two
+log-likelihoods per word.
+
+The counts stay in a stored table that grows with the corpus.  To look them
+up, texts are cut into chunks of bounded size; each chunk asks once for every
+word and pair in it.  Words and pairs are named by 64-bit hashes.
 """
 
 from __future__ import annotations
 
 import string
-from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,23 +31,24 @@ from recordflow.session import ship_package
 
 WINDOW = 12
 DISCOUNT = 0.75
+#: How many texts the word's own evidence weighs in that of a pair.
+BACKOFF = 5
 _EDGES = string.punctuation + string.whitespace
+_COUNTS = ("n0", "n1", "total0", "total1")
 
 
-class Words(dict):
-    """The number of each word of a vocabulary, by the word as written; 0 for all others."""
+class Names(dict):
+    """The 64-bit name of each word, by the word as written."""
 
-    def __init__(self, source: list[str] | ClassModels, most: int = 500_000):
-        # Held on to, since the worker knows this object by its source.
-        self.source = source
-        self.numbers = {w: i + 1 for i, w in enumerate(getattr(source, "vocabulary", source))}
+    def __init__(self, most: int = 500_000):
         self.most = most
 
     def __missing__(self, written: str) -> int:
         if len(self) > self.most:
             self.clear()
-        number = self[written] = self.numbers.get(written.lower().strip(_EDGES), 0)
-        return number
+        word = written.lower().strip(_EDGES).encode("utf-8", "surrogatepass")
+        name = self[written] = int.from_bytes(blake2b(word, digest_size=8).digest(), "little", signed=True) or 1
+        return name
 
     def of(self, text: str) -> np.ndarray:
         words = text.split()
@@ -51,104 +59,125 @@ def _labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Texts with a label outside the held-out fold; a document's repeated labels count once."""
     own = (labels.where(F.col("toxic").isin(0, 1) & (fold_of(F.col("doc_id")) != 1))
            .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")))
-    return docs.select("doc_id", text_of(docs).alias("text")).join(own, "doc_id").select("toxic", "text")
+    return docs.select("doc_id", text_of(docs).alias("text")).join(own, "doc_id").select("doc_id", "toxic", "text")
 
 
-def _document_counts(rows: DataFrame) -> DataFrame:
-    """In how many documents of each class a word occurs; summed within tasks first."""
+def _chunks(rows: DataFrame) -> DataFrame:
+    """Texts in stored chunks: the names of a chunk's words in order, and each text as numbers of these words."""
+    id_type = rows.schema["doc_id"].dataType.simpleString()
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = (Counter(), Counter())
-        def flush():
-            for toxic, c in enumerate(counts):
-                if c:
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(c.keys(), pa.string()), pa.array([toxic] * len(c), pa.int32()),
-                         pa.array(c.values(), pa.int64())], ["word", "toxic", "n"])
-                c.clear()
+        names, chunk = worker_cache("word names", Names), TaskContext.get().partitionId() << 32
         for b in slices(batches):
-            for toxic, text in zip(b.column("toxic").to_pylist(), b.column("text").to_pylist()):
-                counts[toxic].update({w.strip(_EDGES) for w in text.lower().split()})
-            if len(counts[0]) + len(counts[1]) > 1_000_000:
-                yield from flush()
-        yield from flush()
-
-    return rows.mapInArrow(run, "word string, toxic int, n long").groupBy("word").agg(
-        *(F.sum(F.when(F.col("toxic") == c, F.col("n")).otherwise(0)).alias(f"n{c}") for c in (0, 1)))
+            chunk += 1
+            texts = [names.of(t) for t in b.column("text").to_pylist()]
+            words, places = np.unique(np.concatenate(texts), return_inverse=True)
+            whole = [pa.ListArray.from_arrays(pa.array([0, b.num_rows], pa.int32()), c) for c in (
+                b.column("doc_id"), b.column("toxic"), pa.array([len(t) for t in texts], pa.int32()))]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([chunk]), pa.array([words.tobytes()]), pa.array([places.astype(np.int32).tobytes()]), *whole],
+                ["chunk", "words", "places", "doc_id", "toxic", "size"])
 
+    return stored(rows.select("doc_id", "toxic", "text").mapInArrow(
+        run, f"chunk long, words binary, places binary, doc_id array<{id_type}>, toxic array<int>, size array<int>"), "text-chunks")
 
-def _pair_counts(rows: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """In how many documents of each class one word follows another; 0 is any word outside the vocabulary.
 
-    Counting documents keeps a text that repeats itself from speaking for its class.
-    """
-    shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, width = worker_cache(("vocabulary", id(shared.value)), lambda: Words(shared.value)), len(shared.value) + 1
-        for b in slices(batches, max_chars=1 << 25):
-            keys = []
-            for toxic, text in zip(b.column("toxic").to_pylist(), b.column("text").to_pylist()):
-                w = words.of(text)
-                keys.append(np.unique(w[:-1] * width + w[1:]) * 2 + toxic)
-            found, n = np.unique(np.concatenate(keys), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found // 2 // width), pa.array(found // 2 % width),
-                                              pa.array((found % 2).astype(np.int32)), pa.array(n.astype(np.int64))],
-                                             ["before", "word", "toxic", "n"])
+def _pairs(places: np.ndarray, sizes: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where in a chunk a word follows another of its text, and the numbers of these pairs, from ``n_words`` on."""
+    later = np.ones(len(places), bool)
+    later[(np.cumsum(sizes) - sizes)[sizes > 0]] = False
+    at = np.flatnonzero(later)
+    return at, (places[at - 1].astype(np.int64) + 1) * n_words + places[at]
 
-    return rows.mapInArrow(run, "before long, word long, toxic int, n long").groupBy("before", "word").agg(
-        *(F.sum(F.when(F.col("toxic") == c, F.col("n")).otherwise(0)).alias(f"n{c}") for c in (0, 1)))
 
+def _terms(chunks: DataFrame, counted: bool) -> DataFrame:
+    """Each word and pair of a chunk once: its number ``at`` there and its name ``key``.
 
+    If ``counted``, also the name of a pair's first word (0 for words), and in
+    how many ordinary and toxic texts the term occurs.  Counting texts keeps
+    one that repeats itself from speaking for its class.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (r for b in batches for i in range(b.num_rows) for r in b.slice(i, 1).to_pylist()):
+            words, places = np.frombuffer(row["words"], np.int64), np.frombuffer(row["places"], np.int32)
+            sizes = np.array(row["size"])
+            at, pair = _pairs(places, sizes, len(words))
+            pairs = np.unique(pair)
+            before, word = np.divmod(pairs, max(len(words), 1))
+            first = words[before - 1]
+            numbers = np.concatenate([np.arange(len(words)), pairs])
+            keys = np.concatenate([words, first * np.int64(0x1E3779B97F4A7C15) + words[word]])
+            columns = {"chunk": np.full(len(keys), row["chunk"]), "at": numbers, "key": keys}
+            if counted:
+                columns["before"] = np.concatenate([np.zeros(len(words), np.int64), first])
+                text = np.repeat(np.arange(len(sizes)), sizes)
+                term = np.concatenate([places, len(words) + np.searchsorted(pairs, pair)])
+                found = np.unique(np.concatenate([text, text[at]]) * max(len(keys), 1) + term)
+                text, term = np.divmod(found, max(len(keys), 1))
+                for c in (0, 1):
+                    columns[f"n{c}"] = np.bincount(term[np.array(row["toxic"])[text] == c], minlength=len(keys))
+            for start in range(0, len(keys), 1 << 17):
+                yield pa.RecordBatch.from_pydict({k: pa.array(v[start:start + (1 << 17)]) for k, v in columns.items()})
+
+    return chunks.mapInArrow(run, "chunk long, at long, key long" + ", before long, n0 long, n1 long" * counted)
+
+
+def _counts(chunks: DataFrame) -> DataFrame:
+    """In how many texts of each class a term occurs; for words also the sums over the pairs they begin."""
+    none = F.lit(0).cast("long")
+    own = F.struct("key", (F.col("before") == 0).alias("is_word"), "n0", "n1", none.alias("total0"), none.alias("total1"))
+    first = F.struct(F.col("before").alias("key"), F.lit(True).alias("is_word"), none.alias("n0"), none.alias("n1"),
+                     F.col("n0").alias("total0"), F.col("n1").alias("total1"))
+    rows = _terms(chunks, True).select(F.inline(F.when(F.col("before") == 0, F.array(own)).otherwise(F.array(own, first))))
+    return stored(rows.groupBy("key", "is_word").agg(*(F.sum(c).alias(c) for c in _COUNTS)), "term-counts")
+
+
+@dataclass(frozen=True)
+class Smoothing:
+    """For each class, the sum of its words' counts, and the part of each word in what the discounts took off."""
+
+    total: tuple[float, float]
+    spare: tuple[float, float]
+
+    def words(self, n: np.ndarray, own: int | None) -> np.ndarray:
+        """Log-likelihood differences of words with the counts ``n``; a text of class ``own`` is left out."""
+        n = n[:, :2] - [own == 0, own == 1]
+        p = (np.maximum(n - DISCOUNT, 0) + self.spare) / self.total
+        return np.where(n.sum(1) > 0, np.log(p[:, 1] / p[:, 0]), 0)
+
+    def pairs(self, n: np.ndarray, first: np.ndarray, word: np.ndarray, own: int | None) -> np.ndarray:
+        """The same for pairs, from the counts of their first words and the differences of their last ones.
+
+        A class's count is compared with its share of the first word's pairs.
+        """
+        whole = np.maximum(n[:, :2].sum(1) - (own is not None) - DISCOUNT, 0)
+        share = first[:, 2:] / np.maximum(first[:, 2:].sum(1), 1)[:, None]
+        seen = np.maximum(n[:, :2] - [own == 0, own == 1] - DISCOUNT, 0)
+        p = (seen + BACKOFF * np.exp(word[:, None] * [-0.5, 0.5])) / (whole[:, None] * share + BACKOFF)
+        return np.log(p[:, 1] / p[:, 0])
+
+
+def passage(gain: np.ndarray, w: np.ndarray) -> float:
+    """The highest mean difference per word over all windows of the words ``w``; 0 for an empty text."""
+    if not len(w):
+        return 0.0
+    # An expression counts once in a window, however often it is repeated there.
+    order = np.argsort(w, kind="stable")
+    again = (w[order[1:]] == w[order[:-1]]) & (order[1:] - order[:-1] < WINDOW)
+    gain[order[1:][again]] = 0
+    sums = np.concatenate([[0], np.cumsum(gain, dtype=np.float64)])
+    size = min(WINDOW, len(w))
+    return float((sums[size:] - sums[:-size]).max() / WINDOW)
+
+
+@dataclass
 class ClassModels:
-    """Log-likelihood differences of words after words, and the scale from passages to scores."""
+    """The stored counts, their smoothing, and the scale from passages to scores."""
 
-    def __init__(self, vocabulary: list[str], words: np.ndarray, pairs: np.ndarray, follow: np.ndarray):
-        """Counts of (ordinary, toxic) documents: ``words`` by word, ``pairs`` as rows (before, word, n0, n1).
-
-        The first column of ``words`` is the number of different words found
-        before each; ``follow`` has (n0, n1, kinds0, kinds1) of the pairs that
-        begin with each word.  Row 0 of both stands for all other words.
-        """
-        self.vocabulary, self.width = vocabulary, len(vocabulary) + 1
-        self.slope, self.offset = 0.0, 0.0
-        # Shared backoff: in how many contexts a word occurs, whatever the class.
-        shared = (words[:, 0] + 1.0) / (words[:, 0] + 1.0).sum()
-        single, pair = [], []
-        before, word = pairs[:, 0], pairs[:, 1]
-        for c in (0, 1):
-            n = words[:, 1 + c].astype(float)
-            spare = DISCOUNT * (n > 0).sum() + 1
-            single.append((np.maximum(n - DISCOUNT, 0) + spare * shared) / (n.sum() + 1))
-            total, kinds = follow[before, c] + 1.0, follow[before, 2 + c]
-            pair.append((np.maximum(pairs[:, 2 + c] - DISCOUNT, 0) + (DISCOUNT * kinds + 1) * single[c][word]) / total)
-        keys = before * self.width + word
-        order = np.argsort(keys)
-        self.keys, self.gain = keys[order], np.log(pair[1] / pair[0])[order].astype(np.float32)
-        self.single = np.log(single[1] / single[0]).astype(np.float32)
-        # Words outside the vocabulary are equally likely in both classes.
-        self.single[0] = 0
-
-    def passage(self, w: np.ndarray) -> float:
-        """The highest mean difference per word over all windows; 0 for an empty text."""
-        if not len(w):
-            return 0.0
-        gain = self.single[w]
-        if len(w) > 1 and len(self.keys):
-            keys = w[:-1] * self.width + w[1:]
-            known = np.flatnonzero((w[:-1] > 0) & (w[1:] > 0))
-            at = np.minimum(np.searchsorted(self.keys, keys[known]), len(self.keys) - 1)
-            hit = self.keys[at] == keys[known]
-            gain[known[hit] + 1] = self.gain[at[hit]]
-        # An expression counts once in a window, however often it is repeated there.
-        order = np.argsort(w, kind="stable")
-        again = (w[order[1:]] == w[order[:-1]]) & (order[1:] - order[:-1] < WINDOW)
-        gain[order[1:][again]] = 0
-        sums = np.concatenate([[0], np.cumsum(gain, dtype=np.float64)])
-        size = min(WINDOW, len(w))
-        return float((sums[size:] - sums[:-size]).max() / WINDOW)
-
-    def score(self, passage: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.slope * passage + self.offset, -50, 50)))
+    counts: DataFrame | None = None
+    smoothing: Smoothing | None = None
+    slope: float = 0.0
+    offset: float = -50.0
 
     def calibrate(self, passage: np.ndarray, ordinary: np.ndarray, toxic: np.ndarray, steps: int = 60) -> None:
         """Logistic regression on counts of each class by passage value (Newton steps, small ridge)."""
@@ -162,51 +191,56 @@ class ClassModels:
         self.slope, self.offset = max(w[0], 0.0), w[1]
 
 
-def _passages(rows: DataFrame, keep: str, models: ClassModels) -> DataFrame:
-    """``keep`` and the passage value of every text."""
-    shared = rows.sparkSession.sparkContext.broadcast(models)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        models = shared.value
-        words = worker_cache(("vocabulary", id(models)), lambda: Words(models))
-        for b in slices(batches):
-            values = [models.passage(words.of(t)) for t in b.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([b.column(keep), pa.array(values, pa.float64())], [keep, "passage"])
-
-    return rows.select(keep, "text").mapInArrow(
-        run, f"{keep} {rows.schema[keep].dataType.simpleString()}, passage double")
-
-
-def train(docs: DataFrame, labels: DataFrame, share: float = 0.02, least: int = 5) -> ClassModels:
-    """Count words and word pairs over all labelled training texts and fit both models.
-
-    An expression enters the models if it occurs in at least ``least``
-    documents of a class and in ``share`` of them.  So the models have at most
-    ``2 / share`` times as many words as a document has on average, whatever
-    the size of the corpus.  Without labels of both classes every score is 0.
+def _passages(chunks: DataFrame, counts: DataFrame, smoothing: Smoothing) -> DataFrame:
+    """``doc_id``, ``toxic`` and the passage value of every text; a labelled text is left out of the counts it is judged by."""
+    known = _terms(chunks, False).join(counts, "key").select(F.col("chunk").alias("of"), "at", *_COUNTS)
+
+    def run(chunk: pa.Table, known: pa.Table) -> pa.Table:
+        row = chunk.to_pylist()[0]
+        n_words, places, sizes = len(row["words"]) // 8, np.frombuffer(row["places"], np.int32), np.array(row["size"])
+        known = known.sort_by("at")
+        at = known.column("at").to_numpy()
+        n = np.stack([known.column(c).to_numpy() for c in _COUNTS], axis=1).astype(float)
+        split = np.searchsorted(at, n_words)
+        words = np.zeros((n_words, len(_COUNTS)))
+        words[at[:split]] = n[:split]
+        keys, n = at[split:], n[split:]
+        before, word = np.divmod(keys, max(n_words, 1))
+        later, pair = _pairs(places, sizes, n_words)
+        found = np.searchsorted(keys, pair)
+        hit = np.append(keys, -1)[found] == pair
+        later, found = later[hit], found[hit]
+        gains, values = {}, []
+        for toxic, end, size in zip(row["toxic"], np.cumsum(sizes), sizes):
+            if toxic not in gains:
+                single = smoothing.words(words, toxic)
+                gains[toxic] = single[places]
+                gains[toxic][later] = smoothing.pairs(n, words[before - 1], single[word], toxic)[found]
+            values.append(passage(gains[toxic][end - size:end].copy(), places[end - size:end]))
+        return pa.table({"doc_id": chunk.column("doc_id").combine_chunks().flatten(),
+                         "toxic": pa.array(row["toxic"], pa.int32()), "passage": pa.array(values, pa.float64())})
+
+    return chunks.groupBy("chunk").cogroup(known.groupBy("of")).applyInArrow(
+        run, f"doc_id {chunks.schema['doc_id'].dataType.elementType.simpleString()}, toxic int, passage double")
+
+
+def train(docs: DataFrame, labels: DataFrame) -> ClassModels:
+    """Count all words and word pairs of the labelled training texts and fit both models.
+
+    The scale of the scores is fitted on the same texts, each judged without
+    its own share in the counts.  Without labels of both classes every score is 0.
     """
     ship_package(docs.sparkSession)
-    rows = stored(_labelled(docs, labels), "labelled")
-    sizes = {r.toxic: r.n for r in rows.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
-    if len(sizes) < 2:
-        models = ClassModels([], np.zeros((1, 3)), np.zeros((0, 4), np.int64), np.zeros((1, 4)))
-        models.offset = -50.0
-        return models
-    floor = {c: max(least, share * n) for c, n in sizes.items()}
-    common = (F.col("n0") >= floor[0]) | (F.col("n1") >= floor[1])
-    found = sorted(_document_counts(rows).where(common & (F.col("word") != "")).collect())
-    vocabulary = [r.word for r in found]
-    pairs = stored(_pair_counts(rows, vocabulary), "word-pairs")
-    words, follow = np.zeros((len(found) + 1, 3)), np.zeros((len(found) + 1, 4))
-    words[1:, 1:] = np.array([(r.n0, r.n1) for r in found]).reshape(-1, 2)
-    for word, contexts in pairs.groupBy("word").count().collect():
-        words[word, 0] = contexts
-    for word, *counts in pairs.groupBy("before").agg(
-            F.sum("n0"), F.sum("n1"), F.count_if(F.col("n0") > 0), F.count_if(F.col("n1") > 0)).collect():
-        follow[word] = counts
-    kept = pairs.where(common & (F.col("before") > 0) & (F.col("word") > 0)).collect()
-    models = ClassModels(vocabulary, words, np.array(kept, np.int64).reshape(-1, 4), follow)
-    bins = (_passages(rows, "toxic", models).groupBy(F.round("passage", 2).alias("passage"))
+    chunks = _chunks(_labelled(docs, labels))
+    if chunks.select(F.explode("toxic")).distinct().count() < 2:
+        return ClassModels()
+    counts = _counts(chunks)
+    s = counts.where("is_word").agg(
+        F.count(F.lit(1)).alias("words"), *(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("n0", "n1")),
+        *(F.count_if(F.col(f"n{c}") > 0).alias(f"kinds{c}") for c in (0, 1))).first()
+    smoothing = Smoothing((s.n0 + 1.0, s.n1 + 1.0), tuple((DISCOUNT * kinds + 1) / max(s.words, 1) for kinds in (s.kinds0, s.kinds1)))
+    models = ClassModels(counts, smoothing)
+    bins = (_passages(chunks, counts, smoothing).groupBy(F.round("passage", 2).alias("passage"))
             .agg(F.sum(1 - F.col("toxic")).alias("n0"), F.sum("toxic").alias("n1")).collect())
     models.calibrate(*np.array(bins, float).T)
     return models
@@ -215,7 +249,10 @@ def train(docs: DataFrame, labels: DataFrame, share: float = 0.02, least: int =
 def score(docs: DataFrame, models: ClassModels) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1) of every whole text; a null text counts as empty."""
     ship_package(docs.sparkSession)
-    rows = docs.select("doc_id", text_of(docs).alias("text"))
-    found = _passages(rows, "doc_id", models)
+    rows = docs.select("doc_id", F.lit(None).cast("int").alias("toxic"), text_of(docs).alias("text"))
+    if models.counts is None:
+        found = rows.select("doc_id", F.lit(0.0).alias("passage"))
+    else:
+        found = _passages(_chunks(rows), models.counts, models.smoothing)
     value = F.greatest(F.lit(-50.0), F.least(F.lit(50.0), F.lit(float(models.slope)) * F.col("passage") + F.lit(float(models.offset))))
     return found.select("doc_id", (1 / (1 + F.exp(-value))).alias("score"))

@@ -189,6 +189,19 @@ def test_toxicity_of_held_out_documents(spark, data_dir):
     assert np.mean([a > b for a in toxic for b in clean]) > 0.9
 
 
+def test_toxicity_of_rare_words(spark):
+    # Made-up words: "grolk" stands in 1% of the toxic training texts, "mirva" in as many ordinary ones.
+    rng = random.Random(6)
+    plain = [f"w{i}" for i in range(300)]
+    texts = [" ".join(rng.choices(plain, k=30) + ["vexil"] * (i % 2) * (i % 20 > 1)) for i in range(3000)]
+    texts = [f"{t} grolk" if i % 200 in (1, 61) else f"{t} mirva" if i % 200 in (0, 60) else t for i, t in enumerate(texts)]
+    new = [" ".join(plain[:20] + [w]) for w in ("grolk", "mirva", "unseen")]
+    docs = spark.createDataFrame(list(enumerate(texts + new)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(3000)], "doc_id long, toxic int")
+    found = {r.doc_id: r.score for r in toxicity.score(docs, toxicity.train(docs, labels)).collect()}
+    assert found[3000] > found[3002] + 0.1 and found[3002] >= found[3001]
+
+
 def test_rows_without_id_repeated_rows_and_clashing_columns(spark):
     text = "The quick brown fox jumps over the lazy dog near a river bank. " * 4
     rows = [(1, text, "en", "a"), (1, text, "en", "a"), (2, "Other text here.", "de", None), (3, None, "en", "a"),
