@@ -9,8 +9,9 @@ those above a threshold calibrated for their kind are added unless they
 overlap a kept span.
 
 All text work is column expressions.  The trees are fitted on how often each
-combination of features occurs among all strict matches, a table of bounded
-size, with the kind's rule as the label.
+combination of features occurs among the strict matches, a table of bounded
+size, with the kind's rule as the label.  A match that fails its rule but may
+be personal data of another format or kind has no label.
 """
 
 from __future__ import annotations
@@ -63,14 +64,16 @@ def _rule(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
-#: Yes/no questions about a span: its text and what stands before and after it.
+#: Yes/no questions about a span: its text and what stands before and after it.  They ask for what a kind's
+#: strict and looser formats have in common, since only strict matches have labels.
 FEATURES: tuple[tuple[str, Callable[[Column, Column, Column], Column]], ...] = (
     ("has an at sign", lambda v, b, a: v.rlike(r"@|[(\[]at[)\]]")),
-    ("passes the Luhn sum", lambda v, b, a: _luhn(_digits(v))),
+    ("passes the Luhn sum", lambda v, b, a: F.length(_digits(v)).between(14, 19) & _luhn(_digits(v))),
     ("four small numbers", lambda v, b, a: v.rlike(rf"^{_OCTET}(?:\.{_OCTET}){{3}}$")),
-    ("8 to 15 digits", lambda v, b, a: F.length(_digits(v)).between(8, 15)),
-    ("13 to 19 digits", lambda v, b, a: F.length(_digits(v)).between(13, 19)),
-    ("plus or bracket", lambda v, b, a: v.rlike(r"^[+(]")),
+    ("8 to 13 digits", lambda v, b, a: F.length(_digits(v)).between(8, 13)),
+    ("14 to 19 digits", lambda v, b, a: F.length(_digits(v)).between(14, 19)),
+    ("ends in three, three and four digits",
+     lambda v, b, a: v.rlike(r"(?:^|[^0-9])[0-9]{3}[)\x20.-]{1,2}[0-9]{3}[\x20.-][0-9]{4}$")),
     ("grouped digits", lambda v, b, a: v.rlike(r"[0-9][\x20().-]+[0-9]")),
     ("telling word before", lambda v, b, a: b.rlike(_CONTEXT)),
     ("stands alone", lambda v, b, a: ~b.rlike(r"[\w.-]$") & ~a.rlike(r"^\w")),
@@ -152,14 +155,31 @@ class BoostedTrees:
         return F.element_at(F.array(*map(F.lit, table.round(4).tolist())), features + 1)
 
 
+def _labelled(found: Column) -> Column:
+    """The strict matches that are valid, and those that are surely wrong.
+
+    Not sure are parts of a valid span and what a looser pattern proposes,
+    except for card numbers with a wrong Luhn sum.
+    """
+    luhn = 1 << [name for name, _ in FEATURES].index("passes the Luhn sum")
+
+    def unsure(s: Column, o: Column) -> Column:
+        wrong = (o["rank"] == KINDS.index("card")) & (o["features"].bitwiseAND(luhn) == 0)
+        return (o["valid"] | ~wrong) & (o["start"] < s["end"]) & (s["start"] < o["end"])
+
+    firm = F.filter(found, lambda s: s["valid"] | ~s["strict"])
+    return F.transform(F.array(F.struct(found.alias("all"), firm.alias("firm"))), lambda x: F.filter(
+        x["all"], lambda s: s["strict"] & (s["valid"] | ~F.exists(x["firm"], lambda o: unsure(s, o)))))[0]
+
+
 def train(spans: DataFrame, precision: float = 0.98, least: int = 50) -> BoostedTrees:
-    """Fit the trees on all strict matches in ``spans`` (``doc_id``, ``found``).
+    """Fit the trees on the strict matches in ``spans`` (``doc_id``, ``found``) that have a label.
 
     A kind's threshold is the lowest score at which its matches outside the
     training folds are valid with the given ``precision``; with fewer than
     ``least`` such matches nothing is added for the kind.
     """
-    rows = (spans.select(fold_of(F.col("doc_id")).alias("fold"), F.explode("found").alias("s")).where("s.strict")
+    rows = (spans.select(fold_of(F.col("doc_id")).alias("fold"), F.explode(_labelled(F.col("found"))).alias("s"))
             .groupBy("fold", "s.rank", "s.features").agg(F.count_if(~F.col("s.valid")), F.count_if("s.valid")).collect())
     table, trees = np.array(rows, np.int64).reshape(-1, 5), BoostedTrees()
     fitted = table[table[:, 0] != 1]
@@ -167,7 +187,7 @@ def train(spans: DataFrame, precision: float = 0.98, least: int = 50) -> Boosted
         trees.fit(fitted[:, 2], fitted[:, 3].astype(float), fitted[:, 4].astype(float))
     for rank in trees.thresholds:
         held = table[(table[:, 0] == 1) & (table[:, 1] == rank)]
-        score = trees.value(held[:, 2])
+        score = trees.value(held[:, 2]).round(4)  # as in the table of scores
         for t in sorted(set(score.tolist())):
             bad, good = held[score >= t][:, 3:].sum(0)
             if bad + good >= least and good >= precision * (bad + good) and t > 0:

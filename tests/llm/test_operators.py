@@ -127,6 +127,19 @@ def test_personal_data_equals_the_patterns(documents):
     assert clean == {0: "Mail <email> or <ip>!", 1: None}
 
 
+def test_looser_formats_of_personal_data_are_added(documents):
+    # Made-up numbers: the looser formats are more frequent than the strict ones.
+    added = {"card": "378282246310005", "phone": "555-123-4567"}
+    others = ["card 4111 1111 1111 1111", "4111111111111111", "4111111111111112", "card 4111 1111 1111 1112", "378282246310006",
+              "call +1 (443) 555-5793", "+1 443 555 5793", "on 2024-03-01", "call in 1999", "mail a@b.org"]
+    texts = [f"Text {i}, {t}, end" for i in range(900) for t in (others[i % 10], *added.values(), others[i * 3 % 10])]
+    for r in personal.find_personal_data(documents(texts)).collect():
+        for kind, value in added.items():
+            at = texts[r.doc_id].find(value)
+            assert at < 0 or r.spans == f"{kind}:{at}:{at + len(value)}"
+        assert not re.search("2024|1112|1999|0006", texts[r.doc_id]) or r.spans == ""
+
+
 def test_repeats_equal_brute_force(documents):
     rng = random.Random(8)
     shared = "".join(rng.choice("abcdef ") for _ in range(500))
