@@ -80,6 +80,29 @@ FEATURES: tuple[tuple[str, Callable[[Column, Column, Column], Column]], ...] = (
 )
 
 
+#: Typical right and wrong matches of the kinds with looser formats.  They count as ``PRIOR`` matches each, with and
+#: without a telling word, so that small inputs and rare kinds are judged as well; many matches outweigh them.
+TYPICAL = (
+    ("email", True, ("has an at sign",)),
+    ("card", True, ("passes the Luhn sum", "14 to 19 digits")),
+    ("card", True, ("passes the Luhn sum", "14 to 19 digits", "grouped digits")),
+    ("card", False, ("14 to 19 digits",)),
+    ("card", False, ("14 to 19 digits", "grouped digits")),
+    ("card", False, ("8 to 13 digits",)),
+    ("card", False, ("8 to 13 digits", "grouped digits")),
+    ("card", False, ()),
+    ("phone", True, ("8 to 13 digits", "ends in three, three and four digits", "grouped digits")),
+)
+PRIOR = 20
+
+
+def _typical() -> list[tuple[int, int, int, int]]:
+    """The typical matches as (rank, features, wrong, right)."""
+    bit = {name: 1 << i for i, (name, _) in enumerate(FEATURES)}
+    return [(KINDS.index(kind), sum(bit[n] for n in (*names, *more)), PRIOR * (not right), PRIOR * right)
+            for kind, right, names in TYPICAL for more in (("stands alone",), ("stands alone", "telling word before"))]
+
+
 def _matches(text: Column, kind: str, pattern: str, strict: bool) -> Column:
     """All matches as an array of (rank, kind, start, end, strict, valid, features)."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
@@ -172,25 +195,24 @@ def _labelled(found: Column) -> Column:
         x["all"], lambda s: s["strict"] & (s["valid"] | ~F.exists(x["firm"], lambda o: unsure(s, o)))))[0]
 
 
-def train(spans: DataFrame, precision: float = 0.98, least: int = 50) -> BoostedTrees:
+def train(spans: DataFrame, precision: float = 0.98) -> BoostedTrees:
     """Fit the trees on the strict matches in ``spans`` (``doc_id``, ``found``) that have a label.
 
     A kind's threshold is the lowest score at which its matches outside the
-    training folds are valid with the given ``precision``; with fewer than
-    ``least`` such matches nothing is added for the kind.
+    training folds, and the typical ones, are valid with the given ``precision``.
     """
     rows = (spans.select(fold_of(F.col("doc_id")).alias("fold"), F.explode(_labelled(F.col("found"))).alias("s"))
             .groupBy("fold", "s.rank", "s.features").agg(F.count_if(~F.col("s.valid")), F.count_if("s.valid")).collect())
-    table, trees = np.array(rows, np.int64).reshape(-1, 5), BoostedTrees()
+    rows += [(fold, *typical) for fold in (0, 1) for typical in _typical()]
+    table, trees = np.array(rows, np.int64), BoostedTrees()
     fitted = table[table[:, 0] != 1]
-    if len(fitted):
-        trees.fit(fitted[:, 2], fitted[:, 3].astype(float), fitted[:, 4].astype(float))
+    trees.fit(fitted[:, 2], fitted[:, 3].astype(float), fitted[:, 4].astype(float))
     for rank in trees.thresholds:
         held = table[(table[:, 0] == 1) & (table[:, 1] == rank)]
         score = trees.value(held[:, 2]).round(4)  # as in the table of scores
         for t in sorted(set(score.tolist())):
             bad, good = held[score >= t][:, 3:].sum(0)
-            if bad + good >= least and good >= precision * (bad + good) and t > 0:
+            if good >= precision * (bad + good) and t > 0:
                 trees.thresholds[rank] = t
                 break
     return trees

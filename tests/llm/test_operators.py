@@ -140,6 +140,13 @@ def test_looser_formats_of_personal_data_are_added(documents):
         assert not re.search("2024|1112|1999|0006", texts[r.doc_id]) or r.spans == ""
 
 
+def test_looser_formats_are_added_in_a_single_document(documents):
+    # Made-up contact data.
+    text = "Pay with 378282246310005, not 378282246310006, call 555-123-4567 or write to a.b (at) c.org"
+    assert personal.redact(documents([text])).first().text == (
+        "Pay with <card>, not 378282246310006, call <phone> or write to <email>")
+
+
 def test_repeats_equal_brute_force(documents):
     rng = random.Random(8)
     shared = "".join(rng.choice("abcdef ") for _ in range(500))
