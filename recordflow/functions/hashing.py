@@ -16,16 +16,16 @@ def bytes_hash31(data: Column, seed: int = 1) -> Column:
     ``pmod(h, 2^31)`` equals ``h & Integer.MAX_VALUE`` of the 32-bit result.
     Seed 1 is the text/bytes hash; seed 0 is the key-field partitioner's hash.
     """
-    hx = F.hex(data)
-    n = F.octet_length(data)
-
-    def step(acc: Column, i: Column) -> Column:
-        b = F.conv(F.substr(hx, i * 2 + 1, F.lit(2)), 16, 10).cast("int")
-        signed = F.when(b >= 128, b - 256).otherwise(b)
-        return F.pmod(acc * 31 + signed, F.lit(_TWO_32))
-
-    start = F.lit(seed % _TWO_32).cast("bigint")
-    return F.when(n > 0, F.aggregate(F.sequence(F.lit(0), n - 1), start, step)).otherwise(start)
+    def step(acc: Column, byte: Column) -> Column:
+        # In ASCII the digits start at 48 and "A" stands for 10 at 65.
+        high, low = F.ascii(byte), F.ascii(F.substring(byte, 2, 1))
+        value = lambda digit: digit - F.when(digit > 57, 55).otherwise(48)
+        b = value(high) * 16 + value(low)
+        return (acc * 31 + F.when(b >= 128, b - 256).otherwise(b)).bitwiseAND(F.lit(_TWO_32 - 1))
+
+    # Cut into bytes once; an expression named in ``step`` would be computed again for every byte.
+    digits = F.regexp_extract_all(F.hex(data), F.lit(".."), F.lit(0))
+    return F.aggregate(digits, F.lit(seed % _TWO_32).cast("bigint"), step)
 
 
 def partition_of_hash(h: Column, n: int) -> Column:

@@ -40,3 +40,10 @@ def epoch_millis_utc_text(ms: Column, pattern: str = "yyyyMMddHHmmss", zone: str
 def millis_between(start: Column, end: Column) -> Column:
     """``end - start`` in whole milliseconds (negative when end is earlier)."""
     return F.timestamp_diff("MILLISECOND", start, end)
+
+
+def utc_micros(wall_clock: Column) -> Column:
+    """Epoch microseconds of a zone-free timestamp read as UTC, whatever the session zone."""
+    seconds = F.extract(F.lit("SECOND"), wall_clock) + F.minute(wall_clock) * 60 + F.hour(wall_clock) * 3600
+    return (F.unix_date(F.to_date(wall_clock)).cast("bigint") * (_DAY_MS * 1000)
+            + (seconds.cast("decimal(11,6)") * 1000000).cast("bigint"))

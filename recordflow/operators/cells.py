@@ -76,11 +76,13 @@ def surviving(cells: DataFrame, tombstones: DataFrame) -> DataFrame:
             .select(*CELL_COLUMNS))
 
 
-def merge_mutations(mutations: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+def merge_mutations(mutations: DataFrame, stored: DataFrame | None = None, deletes: DataFrame | None = None) -> DataFrame:
     """Apply puts and row deletes (``op`` column) on top of a stored cell table.
 
     Stored cells take part as puts at their versions, so deletes also remove
-    stored cells at or below their version, and arrival order never matters.
+    stored cells at or below their version.  ``deletes`` are the markers of
+    earlier batches (:func:`merge_deletes`): with them a put that arrives
+    after a newer delete stays deleted, so the order of arrival never matters.
     One aggregation keyed by (row key, kind, family, qualifier) yields both the
     best put of every cell and the latest delete of every row.
     """
@@ -92,6 +94,11 @@ def merge_mutations(mutations: DataFrame, stored: DataFrame | None = None) -> Da
     if stored is not None:
         keyed = keyed.unionByName(stored.select("row_key", F.lit("put").alias("kind"), "family",
                                                 "qualifier", "value", "version"))
+    if deletes is not None:
+        none = F.lit(None).cast("string")
+        keyed = keyed.unionByName(deletes.select(
+            "row_key", F.lit("delete").alias("kind"), *(none.alias(c) for c in ("family", "qualifier", "value")),
+            F.col("delete_version").alias("version")))
     best = keyed.groupBy("row_key", "kind", "family", "qualifier").agg(
         F.max(F.struct("version", "value")).alias("_b"))
     puts = best.filter(F.col("kind") == "put").select(
@@ -101,6 +108,13 @@ def merge_mutations(mutations: DataFrame, stored: DataFrame | None = None) -> Da
     return surviving(puts, tombs)
 
 
+def merge_deletes(mutations: DataFrame, deletes: DataFrame | None = None) -> DataFrame:
+    """Delete markers to keep beside the cells: the highest delete version of every row key so far."""
+    new = row_tombstones(mutations.filter(F.col("op") == "delete"))
+    return new if deletes is None else row_tombstones(
+        new.unionByName(deletes).withColumnRenamed("delete_version", "version"))
+
+
 def scan_cells(cells: DataFrame, start_row: str | None, stop_row: str | None,
                columns: list[tuple[str, str]]) -> DataFrame:
     """Rows with ``start_row <= row_key < stop_row`` (byte order) and the chosen columns.

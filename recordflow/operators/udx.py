@@ -9,11 +9,13 @@ where the user's function is Python, batched through Arrow.
 from __future__ import annotations
 
 import shlex
+import subprocess
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,11 @@ from recordflow.session import ship_package
 Step = Callable[[DataFrame], DataFrame]
 
 
+def whole_columns(frame: pd.DataFrame) -> pd.DataFrame:
+    """``frame`` with text as plain objects: joined frames may hold it in pieces, which Spark does not take."""
+    return frame.astype({c: object for c in frame.columns if not pd.api.types.is_numeric_dtype(frame[c])})
+
+
 def chain(df: DataFrame, *steps: Step) -> DataFrame:
     """Run mappers, a reducer and further mappers as one job: function composition.
 
@@ -137,12 +144,29 @@ def pipe_rows(df: DataFrame, command: str, col: str = "line") -> DataFrame:
     """Feed ``col`` as text lines to an external program and read its output lines.
 
     The program runs once per partition (as a mapper, or as a reducer after the
-    caller groups and sorts the rows); a non-zero exit fails the task.
+    caller groups and sorts the rows) and gets whole Arrow batches; a non-zero
+    exit fails the task.  Null lines are empty.
     """
     args = shlex.split(command)
-    lines = df.select(F.col(col).cast("string")).rdd.map(lambda r: r[0] if r[0] is not None else "")
-    piped = lines.pipe(" ".join(shlex.quote(a) for a in args), checkCode=True)
-    return piped.map(lambda s: (s,)).toDF("line string")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with subprocess.Popen(args, stdin=subprocess.PIPE, stdout=subprocess.PIPE) as program, ThreadPoolExecutor(1) as feeder:
+            def feed() -> None:
+                try:
+                    with program.stdin as stdin:
+                        for batch in batches:
+                            stdin.write("".join(f"{line or ''}\n" for line in batch.column(0).to_pylist()).encode())
+                except BrokenPipeError:
+                    pass  # The program has read all it wants; its exit code says whether that is right.
+
+            fed = feeder.submit(feed)
+            while lines := program.stdout.readlines(1 << 20):
+                yield pa.RecordBatch.from_arrays([pa.array([x.removesuffix(b"\n").decode() for x in lines], pa.string())], ["line"])
+            fed.result()
+            if program.wait():
+                raise subprocess.CalledProcessError(program.returncode, args)
+
+    return df.select(F.col(col).cast("string").alias("line")).mapInArrow(run, "line string")
 
 
 def combine_by_key(df: DataFrame, key: str, value: str, partial: Callable[[pd.Series], object] | str,

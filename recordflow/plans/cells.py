@@ -13,13 +13,17 @@ def cell_merge(spark: SparkSession, root: str, out: str | None = None,
                stored: str | None = None) -> DataFrame:
     """Apply the mutation batch to the stored cell table and write its new version.
 
-    ``stored`` names an existing cell table to merge into (none: empty).
-    Returns the new table, read back.
+    ``stored`` names an existing cell table to merge into (none: empty).  The
+    row deletes seen so far are stored beside a table, in ``<table>-deletes``,
+    so a later batch cannot bring back what they removed.  Returns the new
+    table, read back.
     """
     out = out or new_run_dir(spark, "cell_merge")
+    puts = read_table(spark, root, "cell_puts")
     base = spark.read.parquet(stored) if stored else None
-    merged = cellops.merge_mutations(read_table(spark, root, "cell_puts"), base)
-    cellops.write_cell_table(merged, out)
+    deletes = spark.read.parquet(f"{stored}-deletes") if stored else None
+    cellops.merge_deletes(puts, deletes).write.parquet(f"{out}-deletes")
+    cellops.write_cell_table(cellops.merge_mutations(puts, base, deletes), out)
     return spark.read.parquet(out).select(*cellops.CELL_COLUMNS)
 
 

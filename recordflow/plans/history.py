@@ -8,12 +8,15 @@ the shuffle, so jobs with very many tasks stay cheap.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from recordflow.functions.time import millis_between
+from recordflow.functions.time import millis_between, utc_micros
 from recordflow.operators.joins import enrich
-from recordflow.operators.udx import fold_groups
+from recordflow.operators.ordering import with_running_sum
+from recordflow.operators.udx import flat_map
 from recordflow.sources.tables import read_table
 
 
@@ -140,19 +143,80 @@ def job_summary(spark: SparkSession, root: str) -> DataFrame:
 def job_peak_attempts(spark: SparkSession, root: str) -> DataFrame:
     """Per job: timed attempts and the most of them that ran at the same moment.
 
-    Starts and ends are folded in order of time, one row at a time, so a job
-    with very many attempts needs no more memory than a small one.  Attempts
-    without a positive duration never run; an end counts before a start at the
-    same moment.
+    All starts and ends are put in one order, in which a running sum tells how
+    many attempts run; a job's own changes add up to nothing, so the sum over
+    all jobs before it does not matter.  Attempts without a positive duration
+    never run; an end counts before a start at the same moment.
     """
     timed = _attempts(spark, root).filter(F.col("finish_time") > F.col("start_time"))
-    moment = lambda at, change: F.struct(F.unix_micros(F.col(at).cast("timestamp")).alias("at"), F.lit(change).alias("change"))
+    moment = lambda at, change: F.struct(utc_micros(F.col(at)).alias("at"), F.lit(change).cast("bigint").alias("change"))
     events = timed.select("job_id", F.inline(F.array(moment("start_time", 1), moment("finish_time", -1))))
+    running = with_running_sum(events, ["job_id", "at", "change"], "change", "before")
+    return running.groupBy("job_id").agg(
+        F.count_if(F.col("change") > 0).alias("attempts"), F.max(F.col("before") + F.col("change")).alias("peak_running"))
+
+
+_HOUR_US = 3_600_000_000
+
+
+def _hours_of_attempt(row: dict) -> Iterator[dict]:
+    """The clock hours an attempt ran in, with the time it ran in each."""
+    at = row["start_us"]
+    while at < row["finish_us"]:
+        end = min(at - at % _HOUR_US + _HOUR_US, row["finish_us"])
+        yield {"host": row["host"], "hour_us": at - at % _HOUR_US, "busy_us": end - at}
+        at = end
+
 
-    def step(state: tuple[int, int, int], row: dict) -> tuple[int, int, int]:
-        attempts, running, peak = state
-        running += row["change"]
-        return attempts + (row["change"] > 0), running, max(peak, running)
-    return fold_groups(events, "job_id", ["at", "change"], lambda job: (0, 0, 0), step,
-                       lambda job, state: {"job_id": job, "attempts": state[0], "peak_running": state[2]},
-                       "job_id string, attempts long, peak_running long")
+def host_hourly_load(spark: SparkSession, root: str) -> DataFrame:
+    """Attempts and their running time on each host in each clock hour (UTC)."""
+    attempts = _attempts(spark, root).select(
+        "host", utc_micros(F.col("start_time")).alias("start_us"), utc_micros(F.col("finish_time")).alias("finish_us"))
+    hours = flat_map(attempts.where(F.col("finish_us") > F.col("start_us")), _hours_of_attempt, "host string, hour_us long, busy_us long")
+    return hours.groupBy("host", F.timestamp_micros("hour_us").alias("hour")).agg(
+        F.count(F.lit(1)).alias("attempts"), F.sum("busy_us").alias("busy_us"))
+
+
+def user_cluster_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Cluster time of each user's jobs by submit day: map, reduce, all and wasted work, in microseconds.
+
+    Attempts are summed for each job before they meet the table of jobs.
+    """
+    time = F.coalesce(utc_micros(F.col("finish_time")) - utc_micros(F.col("start_time")), F.lit(0))
+    share = lambda condition: F.sum(F.when(condition, time).otherwise(0))
+    sums = {"attempts": F.count(F.lit(1)), "map_us": share(F.col("task_type") == "MAP"), "reduce_us": share(F.col("task_type") == "REDUCE"),
+            "total_us": F.sum(time), "wasted_us": share(F.col("status") != "SUCCESS")}
+    per_job = _attempts(spark, root).groupBy("job_id").agg(*(c.alias(n) for n, c in sums.items()))
+    jobs = read_table(spark, root, "job_runs").select("job_id", "user_name", F.to_date("submit_time").alias("submit_date"))
+    return jobs.join(per_job, "job_id", "left").groupBy("user_name", "submit_date").agg(
+        F.count(F.lit(1)).alias("jobs"), *(F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias(n) for n in sums))
+
+
+HISTORY_FIELDS = {"TASK_ATTEMPT_ID": "attempt_id", "JOBID": "job_id", "TASKID": "task_id", "TASK_TYPE": "task_type",
+                  "TASK_STATUS": "status", "HOSTNAME": "host", "START_TIME": "start_time", "SHUFFLE_FINISHED": "shuffle_finished",
+                  "SORT_FINISHED": "sort_finished", "FINISH_TIME": "finish_time", "ERROR": "error"}
+_TIMES = {"START_TIME", "SHUFFLE_FINISHED", "SORT_FINISHED", "FINISH_TIME"}
+_START_FIELDS = {"TASK_ATTEMPT_ID", "JOBID", "TASKID", "TASK_TYPE", "START_TIME"}
+
+
+def load_history_logs(spark: SparkSession, paths: str) -> DataFrame:
+    """One typed row for each task attempt from job history logs, which hold its start and end apart.
+
+    A record is a type and pairs ``KEY="value"``, and ends with a blank, a
+    full stop and a line end.  In values a backslash stands before each
+    backslash, quote, equals sign and full stop, so no value can hold the end
+    of a record.  Times are epoch milliseconds.
+    """
+    record = spark.read.option("lineSep", " .\n").text(paths).select(F.col("value").alias("record"))
+    pair = r'(?s)([A-Z_]+)="((?:[^"\\]++|\\.)*+)"'
+    found = lambda group: F.regexp_extract_all("record", F.lit(pair), F.lit(group))
+    values = record.select(F.map_from_arrays(found(1), found(2)).alias("values"))
+
+    def field(key: str) -> Column:
+        text = F.regexp_replace(F.col("values")[key], r"(?s)\\(.)", "$1")
+        return (F.timestamp_millis(text.cast("bigint")) if key in _TIMES else text).alias(HISTORY_FIELDS[key])
+
+    starts = values.where(F.col("values")["START_TIME"].isNotNull()).select(*(field(k) for k in HISTORY_FIELDS if k in _START_FIELDS))
+    ends = values.where(F.col("values")["START_TIME"].isNull()).select(
+        field("TASK_ATTEMPT_ID"), *(field(k) for k in HISTORY_FIELDS if k not in _START_FIELDS))
+    return starts.join(ends, "attempt_id", "left").select(*HISTORY_FIELDS.values())

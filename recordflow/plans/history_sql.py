@@ -66,3 +66,16 @@ r AS (SELECT job_id, change,
         sum(change) OVER (PARTITION BY job_id ORDER BY moment, change ROWS UNBOUNDED PRECEDING) AS running FROM e)
 SELECT job_id, count(*) FILTER (WHERE change = 1)::BIGINT AS attempts, max(running)::BIGINT AS peak_running
 FROM r GROUP BY job_id"""
+
+HOST_HOURS_SQL = """WITH ran AS (SELECT host, start_time, finish_time, unnest(generate_series(
+    date_trunc('hour', start_time), finish_time - INTERVAL 1 MICROSECOND, INTERVAL 1 HOUR)) AS hour
+  FROM task_attempts WHERE finish_time > start_time)
+SELECT host, hour, count(*)::BIGINT AS attempts,
+       sum(epoch_us(least(finish_time, hour + INTERVAL 1 HOUR)) - epoch_us(greatest(start_time, hour)))::BIGINT AS busy_us
+FROM ran GROUP BY host, hour"""
+
+USER_USAGE_SQL = """WITH a AS (SELECT job_id, task_type, status, coalesce(epoch_us(finish_time) - epoch_us(start_time), 0) AS us FROM task_attempts)
+SELECT user_name, submit_time::DATE AS submit_date, count(DISTINCT j.job_id)::BIGINT AS jobs, count(a.job_id)::BIGINT AS attempts,
+       coalesce(sum(us) FILTER (task_type = 'MAP'), 0)::BIGINT AS map_us, coalesce(sum(us) FILTER (task_type = 'REDUCE'), 0)::BIGINT AS reduce_us,
+       coalesce(sum(us), 0)::BIGINT AS total_us, coalesce(sum(us) FILTER (status <> 'SUCCESS'), 0)::BIGINT AS wasted_us
+FROM job_runs j LEFT JOIN a USING (job_id) GROUP BY ALL"""

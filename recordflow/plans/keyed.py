@@ -9,10 +9,13 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.operators import joins
+from recordflow.operators.join_tree import Inner, Node, Outer, Override, Source, join_tree
 from recordflow.operators.ordering import with_ordinal
 from recordflow.session import new_run_dir
 from recordflow.sinks import sequence, tables
@@ -48,21 +51,43 @@ def range_scan(spark: SparkSession, root: str, start: int | None = 1000, stop: i
 
 def ordinal_numbering(spark: SparkSession, root: str) -> DataFrame:
     """Dense 0-based position of every record in (key, source, value) order, nulls first."""
-    order = [F.col("rec_key").asc_nulls_first(), F.col("source_id").asc_nulls_first(),
-             F.col("rec_value").asc_nulls_first()]
-    return with_ordinal(_records(spark, root).select(*COLUMNS), order, "ordinal").select(
+    return with_ordinal(_records(spark, root).select(*COLUMNS), _record_order(), "ordinal").select(
         "ordinal", *COLUMNS)
 
 
-def sequence_roundtrip(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Write records as block-compressed (long, text) sequence files and read them as text."""
-    out = out or new_run_dir(spark, "sequence_roundtrip")
+def _record_order() -> list[Column]:
+    return [F.asc_nulls_first(c) for c in ("rec_key", "source_id", "rec_value")]
+
+
+def record_number_scan(spark: SparkSession, root: str, begin: int | None = None, end: int | None = None,
+                       out: str | None = None) -> DataFrame:
+    """Records numbered ``begin`` to ``end`` (exclusive) of a stored copy in key order; by default its second quarter."""
+    out = out or new_run_dir(spark, "record_number_scan")
+    tables.write_numbered_table(_records(spark, root).select(*COLUMNS), out, _record_order())
+    total = tables.count_records(spark, out)
+    return tables.scan_numbers(spark, out, total // 4 if begin is None else begin, total // 2 if end is None else end).select(
+        "ordinal", *COLUMNS)
+
+
+def _stored_pairs(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Write the records that have a key and a value as binary pairs and read these, with their bytes."""
     recs = _records(spark, root)
-    storable = recs.filter(F.col("rec_key").isNotNull() & F.col("rec_value").isNotNull())
-    set_aside = recs.filter(F.col("rec_key").isNull() | F.col("rec_value").isNull()).count()
-    log.info("sequence file: %d rows with a null key or value set aside", set_aside)
-    sequence.write_long_text(storable, out, "rec_key", "rec_value")
-    return sequence.read_as_text(spark, out)
+    storable = F.col("rec_key").isNotNull() & F.col("rec_value").isNotNull()
+    log.info("binary pairs: %d rows with a null key or value set aside", recs.filter(~storable).count())
+    sequence.write_long_text(recs.filter(storable), out, "rec_key", "rec_value")
+    return sequence.typed(sequence.read_raw(spark, out))
+
+
+def sequence_roundtrip(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write records as (long, text) sequence files and read them as text."""
+    pairs = _stored_pairs(spark, root, out or new_run_dir(spark, "sequence_roundtrip"))
+    return pairs.select(F.col("key").cast("string").alias("key_text"), F.col("value").alias("value_text"))
+
+
+def binary_pair_bytes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Records stored as sequence files, read both as typed pairs and as the bytes of their keys and values."""
+    pairs = _stored_pairs(spark, root, out or new_run_dir(spark, "binary_pair_bytes"))
+    return pairs.select(F.col("key").alias("rec_key"), F.col("value").alias("rec_value"), "key_bytes", "value_bytes")
 
 
 def keyed_text_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -155,3 +180,21 @@ def keyed_lookup_sorted(spark: SparkSession, root: str, out: str | None = None)
     tables.write_sorted_table(table, out, "rec_key")
     probes = _source(spark, root, 0).select("rec_key")
     return tables.lookup_sorted(spark, out, "rec_key", probes).select(*COLUMNS)
+
+
+def _corrected_with_details(source: Callable[[int], Node]) -> Node:
+    """Corrected records with their details, and what is known of excluded keys."""
+    return Outer(Inner(Override(source(0), source(1)), source(2)), source(3))
+
+
+def _not_excluded(found: Column) -> Column:
+    return found["part0"].isNotNull() & found["part1"].isNull()
+
+
+def join_with_tuple_rule(spark: SparkSession, root: str) -> DataFrame:
+    """Records of source 0, as corrected by source 1, with details of source 2, but for the keys in source 3."""
+    source = lambda i: Source(_records(spark, root).where(F.col("source_id") == i).select("rec_key", "source_id", "rec_value"))
+    found = join_tree(_corrected_with_details(source), "rec_key", _not_excluded)
+    record, detail = F.col("tuple.part0.part0"), F.col("tuple.part0.part1")
+    return found.select("rec_key", record["source_id"].alias("origin"), record["rec_value"].alias("value"),
+                        detail["rec_value"].alias("detail"))

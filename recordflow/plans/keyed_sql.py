@@ -66,3 +66,13 @@ WHERE rec_key IN (SELECT rec_key FROM {_S.format(i=1)} WHERE rec_key IS NOT NULL
 
 PROBED_RECORDS_SQL = """SELECT source_id, rec_key, rec_value FROM keyed_records
 WHERE source_id = 3 AND rec_key IN (SELECT rec_key FROM keyed_records WHERE source_id = 0 AND rec_key IS NOT NULL)"""
+
+SECOND_QUARTER_SQL = f"""WITH numbered AS ({ORDINALS_SQL}), n AS (SELECT count(*) AS n FROM keyed_records)
+SELECT ordinal, source_id, rec_key, rec_value FROM numbered, n WHERE ordinal >= n // 4 AND ordinal < n // 2"""
+
+CORRECTED_WITH_DETAILS_SQL = """WITH corrected AS (
+  SELECT * FROM keyed_records WHERE source_id = 1 OR (source_id = 0 AND rec_key NOT IN (
+    SELECT rec_key FROM keyed_records WHERE source_id = 1 AND rec_key IS NOT NULL)))
+SELECT c.rec_key, c.source_id AS origin, c.rec_value AS value, d.rec_value AS detail
+FROM corrected c JOIN keyed_records d ON c.rec_key = d.rec_key AND d.source_id = 2
+WHERE NOT EXISTS (SELECT 1 FROM keyed_records x WHERE x.source_id = 3 AND x.rec_key = c.rec_key)"""

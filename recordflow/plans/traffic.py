@@ -15,22 +15,29 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordflow.functions.hashing import bytes_hash31, partition_of_hash
 from recordflow.functions.text import java_split
 from recordflow.operators import cells as cellops
 from recordflow.operators import sampling
 from recordflow.operators.aggregates import aggregate_with, record_counts
+from recordflow.operators.fields import numeric_order
 from recordflow.operators.ordering import (
     byte_range_partition,
     secondary_sort,
     text_hash_partition,
 )
 from recordflow.operators.parse import parse_delimited, quarantine, with_derived
-from recordflow.operators.sketches import counting_filter_estimates
+from recordflow.operators.runs import reduce_runs
+from recordflow.operators.sketches import change_counters, counting_filter_estimates, read_counters
+from recordflow.operators.summaries import HeavyHitters, summarise
 from recordflow.operators.udx import flat_map
 from recordflow.session import new_run_dir
+from recordflow.sinks.checked import load_table, read_loaded
 from recordflow.sinks.text import (
     read_named,
     read_part_lines,
@@ -164,7 +171,8 @@ def traffic_counters(spark: SparkSession, root: str) -> DataFrame:
     totals.write.format("noop").mode("overwrite").save()
     got = dict(seen.get)
     got.update(emitted.get)
-    rows = [(k, int(got[k])) for k in ["input_records", "valid_records", "invalid_records",
+    # An empty log leaves nothing to observe.
+    rows = [(k, int(got.get(k) or 0)) for k in ["input_records", "valid_records", "invalid_records",
                                        "output_records"]]
     return spark.createDataFrame(rows, "counter string, value bigint")
 
@@ -389,3 +397,140 @@ def traffic_late_lines(spark: SparkSession, root: str) -> DataFrame:
         "log_file", "file_hour", "lines", "timed_lines",
         F.when(F.col("_start").isNotNull(), F.col("late_lines")).alias("late_lines"),
         "max_late_ms")
+
+
+def parse_timed_traffic(log: DataFrame) -> DataFrame:
+    """As :func:`parse_traffic`, with field 0 as a number ``ms`` that a valid line needs, too."""
+    return parse_delimited(log, TEXT_FIELDS, {"ms": 0, **LONG_FIELDS}, sep="\t", min_fields=10)
+
+
+# Epoch milliseconds of the years 1 to 9999.
+FIRST_MS, LAST_MS = -62135596800000, 253402300799999
+
+
+def traffic_table_load(spark: SparkSession, root: str, out: str | None = None, max_bad: int | None = None) -> DataFrame:
+    """Load the log into a typed table stored by report day; fail if more than ``max_bad`` lines are bad.
+
+    Bad lines are written as text with their file, offset and reason.
+    """
+    out = out or new_run_dir(spark, "traffic_table_load")
+    parsed = parse_timed_traffic(read_table(spark, root, "traffic_log"))
+    reason = F.coalesce("reason", F.when(~F.col("ms").between(FIRST_MS, LAST_MS), "bad_time"))
+    good = reason.isNull()
+    ms = F.when(good, F.col("ms"))
+    rows = parsed.select(
+        "log_file", "byte_offset", F.date_from_unix_date(F.floor(ms / 86400000).cast("int")).alias("report_date"),
+        F.timestamp_millis(ms).alias("report_time"), "msisdn", "access_point", "client_ip", "host", "category", *COUNTERS, "status",
+        F.when(~good, F.concat_ws("\t", "log_file", F.col("byte_offset").cast("string"), reason, "line")).alias("bad_line"))
+    counts = load_table(rows, out, "bad_line", "report_date", max_bad)
+    log.info("traffic table: %d lines loaded, %d set aside in %s/rejects", counts["table"], counts["rejects"], out)
+    return read_loaded(rows, out, "bad_line").select(*(c for c in rows.columns if c != "bad_line"))
+
+
+SESSION_GAP_MS = 1_800_000
+
+
+def cut_sessions(lines: pd.DataFrame) -> pd.DataFrame:
+    """Sessions of consecutive lines: a new one starts after a gap of more than half an hour."""
+    ms = lines["ms"].to_numpy()
+    # Times may lie a whole 64-bit range apart, which only unsigned numbers hold.
+    gap = ms[1:].astype(np.uint64) - ms[:-1].astype(np.uint64)
+    starts = np.append(True, (lines["msisdn"].to_numpy()[1:] != lines["msisdn"].to_numpy()[:-1]) | (gap > SESSION_GAP_MS))
+    return lines.groupby(np.cumsum(starts), sort=False).agg(
+        msisdn=("msisdn", "first"), start_ms=("ms", "first"), end_ms=("ms", "last"), lines=("ms", "size"), payload=("payload", "sum"))
+
+
+def join_sessions(earlier: dict, later: dict) -> dict | None:
+    """One session of two parts, or None if the gap between them parts them."""
+    if later["start_ms"] - earlier["end_ms"] > SESSION_GAP_MS:
+        return None
+    return earlier | {"end_ms": later["end_ms"], "lines": earlier["lines"] + later["lines"],
+                      "payload": earlier["payload"] + later["payload"]}
+
+
+def traffic_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions of activity of each subscriber: first and last time, lines and payload bytes."""
+    valid, _ = quarantine(parse_timed_traffic(read_table(spark, root, "traffic_log")))
+    lines = valid.select("msisdn", "ms", (F.col("up_payload") + F.col("down_payload")).alias("payload"))
+    return reduce_runs(lines, "msisdn", ["ms"], cut_sessions, join_sessions,
+                       "msisdn string, start_ms long, end_ms long, lines long, payload long")
+
+
+def traffic_hourly_report(spark: SparkSession, root: str) -> DataFrame:
+    """Lines, subscribers and payload of each report hour, for every category and (category null) in all.
+
+    Lines are first counted for each hour, category and subscriber, so a busy
+    subscriber costs one row for each task.
+    """
+    valid, _ = quarantine(parse_timed_traffic(read_table(spark, root, "traffic_log")))
+    hour = F.timestamp_millis(F.floor(F.col("ms") / 3600000) * 3600000)
+    sums = {"lines": F.count(F.lit(1)), "up_payload": F.sum("up_payload"), "down_payload": F.sum("down_payload")}
+    users = (valid.where(F.col("ms").between(FIRST_MS, LAST_MS)).groupBy(hour.alias("hour"), "category", "msisdn")
+             .agg(*(c.alias(n) for n, c in sums.items())))
+    again = [F.sum(n).alias(n) for n in sums]
+    whole = users.groupBy("hour", "msisdn").agg(*again).withColumn("category", F.lit(None).cast("string"))
+    report = lambda rows: rows.groupBy("hour", "category").agg(F.count(F.lit(1)).alias("subscribers"), *again)
+    return report(users).unionByName(report(whole)).select("hour", "category", "lines", "subscribers", "up_payload", "down_payload")
+
+
+def _with_sort_keys(lines: DataFrame) -> DataFrame:
+    """Add what decides the shard of a line (``access``) and its place there (``address``, ``download``).
+
+    Step by step, as each step is computed once however often the next one names it.
+    """
+    rows = with_derived(lines, fields=F.split("line", "\t", -1))
+    size, fields = F.size("fields"), F.col("fields")
+    rest = lambda field: F.array_join(F.slice(fields, field, F.greatest(size - field + 1, F.lit(0))), "\t")
+    field = lambda i: F.coalesce(F.get(fields, F.lit(i - 1)), F.lit(""))
+    rows = with_derived(rows, address=F.substring(F.encode(rest(3), "UTF-8"), 1, 8), access=F.encode(F.concat(field(2), field(5)), "UTF-8"),
+                        tenth=F.when((size > 10) | (field(10) != ""), field(10)))
+    number = F.when(F.col("tenth").isNotNull(), numeric_order(F.col("tenth")))
+    return rows.withColumn("download", number).drop("fields", "tenth")
+
+
+def traffic_shard_sort(spark: SparkSession, root: str, out: str | None = None, shards: int = 16) -> DataFrame:
+    """Lines in ``shards`` outputs by client access (fields 2 and 5), ordered by address and download.
+
+    Each output is sorted like ``sort -k3.1,3.8 -k10,10nr``: by the 8 bytes
+    from the start of field 3, then by field 10 as a number, largest first; a
+    line without the field comes first by the one and last by the other.
+    """
+    out = out or new_run_dir(spark, "traffic_shard_sort")
+    order = [F.asc("address"), F.desc_nulls_last("download"), F.asc("line")]
+    shard = partition_of_hash(bytes_hash31(F.col("access"), seed=0), shards)
+    lines = with_derived(_with_sort_keys(read_table(spark, root, "traffic_log").select("line")), partition_id=shard)
+    write_lines(lines.repartitionById(shards, F.col("partition_id")).sortWithinPartitions(*order), out)
+    return secondary_sort(_with_sort_keys(read_part_lines(spark, out)), "partition_id", order).select("partition_id", "position", "line")
+
+
+def category_heavy_subscribers(spark: SparkSession, root: str, share: float = 0.01) -> DataFrame:
+    """Subscribers that cause about ``share`` of a category's lines or more, with nearly exact counts.
+
+    Counts fall short by a twentieth of the share at most, so a subscriber
+    with the whole share is always found.
+    """
+    valid, _ = quarantine(parse_traffic(read_table(spark, root, "traffic_log")))
+    found = summarise(valid.select("category", "msisdn"), "category", HeavyHitters("msisdn", round(20 / share)))
+    sizes = found.groupBy("category").agg(F.sum("rows").alias("all_lines"))
+    return (found.where(F.col("item").isNotNull()).join(sizes, "category").where(F.col("count") >= F.col("all_lines") * (share * 0.95))
+            .select("category", F.col("item").alias("msisdn"), F.col("count").alias("lines")))
+
+
+def traffic_recent_frequency(spark: SparkSession, root: str, out: str | None = None, window_ms: int = 86_400_000) -> DataFrame:
+    """Estimated lines of each subscriber in the latest day, from stored counters.
+
+    All lines are added first; then the lines that have left the window are
+    deleted, which reads the counters but not the lines that stay.
+    """
+    out = out or new_run_dir(spark, "traffic_recent_frequency")
+    lines = (parse_delimited(read_table(spark, root, "traffic_log"), {"msisdn": 1}, {"ms": 0}, min_fields=2)
+             .where(F.col("reason").isNull()).select("msisdn", "ms"))
+    latest = lines.agg(F.max("ms")).first()[0]
+    expired = F.lit(False) if latest is None else F.col("ms") <= latest - window_ms
+    counts = lines.groupBy("msisdn").agg(F.count(F.lit(1)).alias("added"), F.count_if(expired).alias("expired"))
+    counts.write.parquet(f"{out}/batches")
+    counts = spark.read.parquet(f"{out}/batches")
+    change_counters(None, counts, "msisdn", "added").write.parquet(f"{out}/added")
+    change_counters(spark.read.parquet(f"{out}/added"), counts.where("expired > 0"), "msisdn", "expired",
+                    delete=True).write.parquet(f"{out}/current")
+    return read_counters(spark.read.parquet(f"{out}/current"), counts, "msisdn")

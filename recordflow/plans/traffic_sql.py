@@ -98,3 +98,30 @@ c AS (
   UNION ALL SELECT row_key, 'cf', 'phonenum', msisdn, ts FROM k)
 SELECT row_key, family, qualifier, arg_max(value, (version, value)) AS value, max(version) AS version
 FROM c GROUP BY row_key, family, qualifier"""
+
+_TIMED = f"""{_FIELDS},
+timed AS (
+  SELECT log_file, byte_offset, f, TRY_CAST(f[1] AS BIGINT) AS ms,
+         f[9]::BIGINT AS up_payload, f[10]::BIGINT AS down_payload
+  FROM traffic_f WHERE len(f) >= 10 AND {_LONG_OK}
+    AND regexp_full_match(f[1], '[+-]?[0-9]+') AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL),
+dated AS (SELECT * FROM timed WHERE ms BETWEEN -62135596800000 AND 253402300799999)"""
+
+LOADED_LINES_SQL = f"""WITH {_TIMED}
+SELECT log_file, byte_offset, make_timestamp(ms * 1000)::DATE AS report_date, make_timestamp(ms * 1000) AS report_time,
+       f[2] AS msisdn, f[3] AS access_point, f[4] AS client_ip, f[5] AS host, f[6] AS category,
+       f[7]::BIGINT AS up_packets, f[8]::BIGINT AS down_packets, up_payload, down_payload, f[11] AS status
+FROM dated"""
+
+HOURLY_REPORT_SQL = f"""WITH {_TIMED},
+hours AS (SELECT date_trunc('hour', make_timestamp(ms * 1000)) AS hour, f[6] AS category, f[2] AS msisdn, * EXCLUDE f FROM dated)
+SELECT hour, category, count(*)::BIGINT AS lines, count(DISTINCT msisdn)::BIGINT AS subscribers,
+       sum(up_payload)::BIGINT AS up_payload, sum(down_payload)::BIGINT AS down_payload
+FROM hours GROUP BY GROUPING SETS ((hour, category), (hour))"""
+
+SESSIONS_SQL = f"""WITH {_TIMED},
+gaps AS (SELECT f[2] AS msisdn, ms, up_payload + down_payload AS payload,
+                ms::HUGEINT - lag(ms) OVER (PARTITION BY f[2] ORDER BY ms) > 1800000 AS starts FROM timed),
+numbered AS (SELECT *, count_if(coalesce(starts, false)) OVER (PARTITION BY msisdn ORDER BY ms) AS session FROM gaps)
+SELECT msisdn, min(ms) AS start_ms, max(ms) AS end_ms, count(*)::BIGINT AS lines, sum(payload)::BIGINT AS payload
+FROM numbered GROUP BY msisdn, session"""

@@ -26,7 +26,7 @@ from recordflow.operators import sampling
 from recordflow.operators.ordering import partition_by_rule, with_ordinal
 from recordflow.operators.aggregates import canonicalize
 from recordflow.operators.udx import chain, combine_by_key, pipe_rows, threaded_map
-from recordflow.session import new_run_dir, ship_package
+from recordflow.session import new_run_dir
 from recordflow.sinks import binary
 from recordflow.sinks.text import (
     read_part_lines,
@@ -105,7 +105,8 @@ def word_count_counters(spark: SparkSession, root: str, out: str | None = None,
     write_lines(count_line(counts), out)
     got = dict(seen.get)
     got.update(done.get)
-    rows = [(k, int(got[k])) for k in ["lines_with_hello", "input_lines", "output_words",
+    # An empty table leaves nothing to observe.
+    rows = [(k, int(got.get(k) or 0)) for k in ["lines_with_hello", "input_lines", "output_words",
                                        "distinct_words"]]
     return spark.createDataFrame(rows, "counter string, value bigint")
 
@@ -140,9 +141,9 @@ def word_count_binary_records(spark: SparkSession, root: str, out: str | None =
     record = F.concat(F.encode(F.col("word"), "UTF-8"), F.unhex(F.lit("09")),
                       F.unhex(F.lpad(F.hex(F.col("count")), 16, "0")))
     binary.write_records(counts.select(record.alias("record")), out)
-    ship_package(spark)
-    return binary.read_record_files(spark, out).select("content").mapInPandas(
-        binary.split_tab_count_records, "word string, record binary")
+    found = binary.read_records(spark, out, binary.split_tab_count_records)
+    word = F.substring(F.col("record"), F.lit(1), F.octet_length("record") - 9)
+    return found.select(F.decode(word, "UTF-8").alias("word"), "record")
 
 
 def key_value_pairs(spark: SparkSession, root: str) -> DataFrame:
@@ -168,7 +169,7 @@ def mixed_source_word_count(spark: SparkSession, root: str) -> DataFrame:
             .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
 
 
-def word_count_line_tasks(spark: SparkSession, root: str, n: int = 1) -> DataFrame:
+def word_count_line_tasks(spark: SparkSession, root: str, n: int = 2) -> DataFrame:
     """Tab word count over tasks of exactly ``n`` consecutive lines of a file."""
     tasks = with_line_tasks(_lines(spark, root), "file_path", "byte_offset", n)
     return count_words(tab_words(tasks))
@@ -281,3 +282,14 @@ def word_count_combiner(spark: SparkSession, root: str) -> DataFrame:
     """
     ones = tab_words(_lines(spark, root)).select("word", F.lit(1).cast("bigint").alias("count"))
     return combine_by_key(ones, "word", "count", "sum", "sum", "bigint")
+
+
+def word_file_index(spark: SparkSession, root: str) -> DataFrame:
+    """Inverted index: for every lower-cased word the files that hold it, and how often.
+
+    Words are counted for each file first, so a word's entries are its files, not its occurrences.
+    """
+    words = _lines(spark, root).select("file_path", F.explode(tokens(F.lower("line"))).alias("word"))
+    counts = words.groupBy("word", "file_path").agg(F.count(F.lit(1)).alias("occurrences"))
+    return counts.groupBy("word").agg(
+        F.count(F.lit(1)).alias("files"), F.sort_array(F.collect_list(F.struct("file_path", "occurrences"))).alias("postings"))

@@ -1,129 +1,62 @@
 """Raw binary record files: each row's bytes written back to back, one file per partition.
 
-Spark has no writer for undelimited bytes, so this is a Python data source
-that receives Arrow batches and writes each batch's binary values straight
-from the Arrow buffer.  Each task writes its partition to a private
-temporary file; the job commit
-moves the files of successful task attempts into place and marks the output
-with ``_SUCCESS``, so lost or retried tasks leave nothing behind.  The output
-folder must be a path every executor can open as a file (a shared mount).
+Files are written and read through pyarrow's file systems, so the folder may
+lie on any of them.
 """
 
 from __future__ import annotations
 
-import os
-import uuid
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterator
 
-import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.datasource import (
-    DataSource,
-    DataSourceArrowWriter,
-    DataSourceWriter,
-    WriterCommitMessage,
-)
+from pyspark.sql import functions as F
 
-from recordflow.session import local_path, ship_package
+from recordflow.session import ship_package
+from recordflow.sinks.files import write_files
+from recordflow.sources.files import CHUNK, file_system, list_tree
 
-FORMAT = "recordflow_raw_records"
 
+def write_records(df: DataFrame, path: str, col: str = "record") -> int:
+    """Write the bytes of ``col`` back to back into files ``path/part-NNNNN.bin``; returns their number."""
+    fs, target = file_system(path)
+    if fs.get_file_info(target).type.name != "NotFound":
+        raise FileExistsError(path)
+    name = F.format_string("part-%05d.bin", F.spark_partition_id())
+    return write_files(df.select(name.alias("file"), F.col(col).alias("record")), path, "file", [], "record")
 
-@dataclass
-class _Written(WriterCommitMessage):
-    files: list = field(default_factory=list)
 
+def read_records(spark: SparkSession, path: str, split: Callable[[bytes], tuple[list[bytes], int]],
+                 chunk: int = CHUNK) -> DataFrame:
+    """The records (column ``record``) of the ``.bin`` files below ``path``, read a chunk at a time.
 
-class RawRecordsDataSource(DataSource):
-    """Data source ``recordflow_raw_records``: write a binary column ``record``."""
-
-    @classmethod
-    def name(cls) -> str:
-        return FORMAT
-
-    def schema(self) -> str:
-        return "record binary"
-
-    def writer(self, schema, overwrite: bool) -> DataSourceWriter | DataSourceArrowWriter:
-        return _RawWriter(self.options["path"], self.options["run"])
-
-
-class _RawWriter(DataSourceArrowWriter):
-    def __init__(self, path: str, run: str):
-        self.path = local_path(path)
-        self.tmp = os.path.join(self.path, f"_temporary-{run}")
-
-    def write(self, iterator) -> _Written:
-        """Append each Arrow batch's bytes: the binary column's values, back to back."""
-        from pyspark import TaskContext
-
-        ctx = TaskContext.get()
-        os.makedirs(self.tmp, exist_ok=True)
-        name = f"part-{ctx.partitionId():05d}-{ctx.attemptNumber()}-{uuid.uuid4().hex[:8]}.bin"
-        with open(os.path.join(self.tmp, name), "wb") as fh:
-            for batch in iterator:
-                col = batch.column(0)
-                if col.null_count:
-                    col = col.drop_null()
-                if len(col):
-                    width = np.int64 if pa.types.is_large_binary(col.type) else np.int32
-                    offsets = np.frombuffer(col.buffers()[1], dtype=width)
-                    start, end = int(offsets[col.offset]), int(offsets[col.offset + len(col)])
-                    fh.write(memoryview(col.buffers()[2])[start:end])
-        return _Written([name])
-
-    def commit(self, messages) -> None:
-        for msg in messages:
-            for name in msg.files:
-                final = name.split("-")[0] + "-" + name.split("-")[1] + ".bin"
-                os.replace(os.path.join(self.tmp, name), os.path.join(self.path, final))
-        self._drop_tmp()
-        open(os.path.join(self.path, "_SUCCESS"), "w").close()
-
-    def abort(self, messages) -> None:
-        self._drop_tmp()
-
-    def _drop_tmp(self) -> None:
-        # Only the temporary folder this job created is removed.
-        if os.path.isdir(self.tmp):
-            for name in os.listdir(self.tmp):
-                os.remove(os.path.join(self.tmp, name))
-            os.rmdir(self.tmp)
-
-
-def write_records(df: DataFrame, path: str, col: str = "record") -> None:
-    """Write the bytes of ``col`` back to back into ``path/part-NNNNN.bin`` files."""
-    spark = df.sparkSession
+    ``split`` gets some bytes that begin with a record and returns the whole
+    records in them and the number of bytes that these take up.
+    """
     ship_package(spark)
-    spark.dataSource.register(RawRecordsDataSource)
-    os.makedirs(local_path(path), exist_ok=False)
-    (df.select(df[col].alias("record")).write.format(FORMAT).mode("append")
-     .option("path", path).option("run", uuid.uuid4().hex).save())
-
 
-def read_record_files(spark: SparkSession, path: str) -> DataFrame:
-    """The record files under ``path`` as (``file_path``, ``content``) rows."""
-    return (spark.read.format("binaryFile").option("pathGlobFilter", "*.bin").load(path)
-            .select("path", "content").withColumnRenamed("path", "file_path"))
-
-
-def split_tab_count_records(batches):
-    """Parse ``word, 0x09, 8-byte big-endian count`` records back into rows.
-
-    Words never contain a tab, so the first tab after a record start ends the
-    word; the count is the next eight bytes, whatever their values.
-    """
-    for pdf in batches:
-        words, records = [], []
-        for blob in pdf["content"]:
-            data = bytes(blob)
-            pos = 0
-            while pos < len(data):
-                tab = data.index(b"\t", pos)
-                end = tab + 9
-                words.append(data[pos:tab].decode("utf-8"))
-                records.append(data[pos:end])
-                pos = end
-        yield pd.DataFrame({"word": words, "record": records})
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fs, root = file_system(path)
+        for batch in batches:
+            for file in batch.column("path").to_pylist():
+                held = b""
+                with fs.open_input_stream(f"{root}/{file}") as stream:
+                    while data := stream.read(chunk):
+                        held += data
+                        records, used = split(held)
+                        held = held[used:]
+                        yield pa.RecordBatch.from_arrays([pa.array(records, pa.binary())], ["record"])
+                if held:
+                    raise EOFError(f"{file} ends within a record")
+
+    return list_tree(spark, path).where(F.col("path").endswith(".bin")).select("path").repartition("path").mapInArrow(
+        run, "record binary")
+
+
+def split_tab_count_records(data: bytes) -> tuple[list[bytes], int]:
+    """Records of a word, a tab and an 8-byte count; words never hold a tab."""
+    records, at = [], 0
+    while (tab := data.find(b"\t", at)) >= 0 and tab + 9 <= len(data):
+        records.append(data[at:tab + 9])
+        at = tab + 9
+    return records, at

@@ -1,9 +1,8 @@
-"""Binary key/value (sequence) files with one key class and one value class.
+"""Binary key/value (sequence) files of 64-bit keys and text values.
 
-Keys and values are serialized in Spark SQL to the Writable layouts (a long as
-8 big-endian bytes; text as a variable-length size then UTF-8 bytes) and
-handed to the raw output format with the declared classes, so a 64-bit key
-column is never narrowed to an int.
+A key is stored as its 8 big-endian bytes and a value as its size, in a
+variable-length number, and its UTF-8 bytes.  Both are encoded and decoded by
+Spark expressions; Python only hands the pairs to the file writer.
 """
 
 from __future__ import annotations
@@ -11,15 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-RAW_OUTPUT = "org.apache.hadoop.mapreduce.lib.output.SequenceFileAsBinaryOutputFormat"
-TEXT_INPUT = "org.apache.hadoop.mapreduce.lib.input.SequenceFileAsTextInputFormat"
-BYTES = "org.apache.hadoop.io.BytesWritable"
-TEXT = "org.apache.hadoop.io.Text"
-LONG = "org.apache.hadoop.io.LongWritable"
-CODECS = {"deflate": "org.apache.hadoop.io.compress.DefaultCodec",
-          "gzip": "org.apache.hadoop.io.compress.GzipCodec",
-          "bzip2": "org.apache.hadoop.io.compress.BZip2Codec"}
-
 
 def long_bytes(col: Column) -> Column:
     """A long as 8 big-endian bytes (two's complement)."""
@@ -40,37 +30,21 @@ def text_bytes(col: Column) -> Column:
     return F.concat(vint_bytes(F.octet_length(data)), data)
 
 
-def write_long_text(df: DataFrame, path: str, key: str, value: str, *,
-                    compression: str = "BLOCK", codec: str = "deflate") -> None:
+def write_long_text(df: DataFrame, path: str, key: str, value: str) -> None:
     """Write (long key, text value) pairs as a sequence file; null keys or values must be removed first."""
-    raw = df.select(long_bytes(F.col(key)).alias("k"), text_bytes(F.col(value)).alias("v"))
-    conf = {
-        "mapreduce.output.seqbinaryoutputformat.key.class": LONG,
-        "mapreduce.output.seqbinaryoutputformat.value.class": TEXT,
-        "mapreduce.output.fileoutputformat.compress": "true" if compression != "NONE" else "false",
-        "mapreduce.output.fileoutputformat.compress.type": compression,
-        "mapreduce.output.fileoutputformat.compress.codec": CODECS[codec],
-    }
-    (raw.rdd.map(lambda r: (bytearray(r[0]), bytearray(r[1])))
-     .saveAsNewAPIHadoopFile(path, RAW_OUTPUT, keyClass=BYTES, valueClass=BYTES, conf=conf))
-
-
-def read_as_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read any sequence file with keys and values rendered as text."""
-    rdd = spark.sparkContext.newAPIHadoopFile(path, TEXT_INPUT, TEXT, TEXT)
-    return rdd.toDF("key_text string, value_text string")
-
+    raw = df.select(long_bytes(F.col(key)), text_bytes(F.col(value)))
+    raw.rdd.map(lambda r: (bytearray(r[0]), bytearray(r[1]))).saveAsSequenceFile(path)
 
-def read_typed(spark: SparkSession, path: str, key_class: str = LONG,
-               value_class: str = TEXT, schema: str = "key long, value string") -> DataFrame:
-    """Read a sequence file with its declared classes into typed columns."""
-    return spark.sparkContext.sequenceFile(path, key_class, value_class).toDF(schema)
 
-
-RAW_INPUT = "org.apache.hadoop.mapreduce.lib.input.SequenceFileAsBinaryInputFormat"
+def read_raw(spark: SparkSession, path: str) -> DataFrame:
+    """The stored bytes of every pair: ``key_bytes`` and ``value_bytes``."""
+    pairs = spark.sparkContext.sequenceFile(path)
+    return pairs.map(lambda kv: (bytes(kv[0]), bytes(kv[1]))).toDF("key_bytes binary, value_bytes binary")
 
 
-def read_raw(spark: SparkSession, path: str) -> DataFrame:
-    """Read any sequence file with keys and values as their undecoded serialized bytes."""
-    rdd = spark.sparkContext.newAPIHadoopFile(path, RAW_INPUT, BYTES, BYTES)
-    return rdd.map(lambda kv: (bytes(kv[0]), bytes(kv[1]))).toDF("key binary, value binary")
+def typed(raw: DataFrame) -> DataFrame:
+    """Add the pair that the stored bytes stand for: ``key`` (long) and ``value`` (text)."""
+    first = F.ascii(F.substring(F.hex("value_bytes"), 1, 1))
+    size = F.when(first < 56, 1).otherwise(F.lit(145) - F.conv(F.substring(F.hex("value_bytes"), 1, 2), 16, 10).cast("int"))
+    value = F.substring(F.col("value_bytes"), size + 1, F.octet_length("value_bytes"))
+    return raw.select("*", F.conv(F.hex("key_bytes"), 16, -10).cast("bigint").alias("key"), F.decode(value, "UTF-8").alias("value"))

@@ -10,13 +10,14 @@ statistics skip row groups inside them.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordflow.operators.ordering import with_ordinal
 from recordflow.session import ship_package
 
 INDEX = "_ranges"
@@ -29,6 +30,10 @@ def write_sorted_table(df: DataFrame, path: str, key: str, files: int | None = N
     order = F.col(key).asc_nulls_first()
     (df.repartitionByRange(n, order, F.rand(11)).sortWithinPartitions(order)
      .write.mode("errorifexists").parquet(path))
+    _write_key_index(spark, path, key)
+
+
+def _write_key_index(spark: SparkSession, path: str, key: str) -> None:
     index = (spark.read.parquet(path)
              .groupBy(F.col("_metadata.file_path").alias("file_path"))
              .agg(F.min(key).alias("min_key"), F.max(key).alias("max_key"),
@@ -36,6 +41,25 @@ def write_sorted_table(df: DataFrame, path: str, key: str, files: int | None = N
     index.coalesce(1).write.mode("errorifexists").parquet(f"{path}/{INDEX}")
 
 
+def write_numbered_table(df: DataFrame, path: str, order: Sequence[Column | str], number: str = "ordinal") -> None:
+    """Write ``df`` in ``order`` with each record's number (from 0), and record each file's range of numbers."""
+    with_ordinal(df, order, number).write.mode("errorifexists").parquet(path)
+    _write_key_index(df.sparkSession, path, number)
+
+
+def scan_numbers(spark: SparkSession, path: str, begin: int, end: int, number: str = "ordinal") -> DataFrame:
+    """Records numbered from ``begin`` up to but not including ``end``, reading only files that hold some.
+
+    A negative ``begin`` means 0; a negative ``end``, or one beyond the last record, means all that follow.
+    """
+    return range_scan(spark, path, number, max(begin, 0), end if end >= 0 else None)
+
+
+def count_records(spark: SparkSession, path: str) -> int:
+    """Number of records of a table with an index, without reading it."""
+    return read_key_index(spark, path).agg(F.sum("rows")).first()[0] or 0
+
+
 def read_key_index(spark: SparkSession, path: str) -> DataFrame:
     """The per-file key ranges of a table written by :func:`write_sorted_table`."""
     return spark.read.parquet(f"{path}/{INDEX}")

@@ -94,22 +94,28 @@ def _route_table(path: str) -> str:
     return f"{path.rstrip('/')}-routes"
 
 
-def write_routed(df: DataFrame, path: str, route: Column, line: Column) -> None:
+def write_routed(df: DataFrame, path: str, route: Column, line: Column, rows_per_file: int = 5_000_000) -> None:
     """Write ``line`` into one output folder per distinct ``route``.
 
-    Rows are first gathered by route so each route is written by one task,
-    giving one file per route instead of one per route and task.  The
-    gathering uses the session's shuffle partition count explicitly, so
+    The rows of a route are gathered in one task, which writes one file; a
+    route of more than ``rows_per_file`` rows is dealt out to several tasks.
+    The gathering uses the session's shuffle partition count explicitly, so
     adaptive execution cannot fold a small but many-route output into one
     writer task.  The table beside the output, ``<path>-routes``, says which
     folder belongs to which route.
     """
-    routes = df.filter(line.isNotNull()).select(route.alias("route")).distinct()
-    routes.select(route_label(F.col("route")).alias("route_label"), "route").write.parquet(_route_table(path))
-    out = (df.select(route_label(route).alias("route"), line.cast("string").alias("value"))
-           .filter(F.col("value").isNotNull()))
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    (out.repartition(n, "route").write.mode("errorifexists").option("lineSep", _SEP)
+    spark = df.sparkSession
+    rows = df.select(route.alias("route"), line.cast("string").alias("value")).filter(F.col("value").isNotNull())
+    files = F.ceil(F.count(F.lit(1)) / rows_per_file).cast("int")
+    rows.groupBy("route").agg(files.alias("files")).select(
+        route_label(F.col("route")).alias("route_label"), "route", "files").write.parquet(_route_table(path))
+    # As many routes at most as there are full files.
+    large = spark.read.parquet(_route_table(path)).filter("files > 1").select("route_label", "files")
+    out = rows.select(route_label(F.col("route")).alias("route"), "value").join(
+        large, F.col("route") == F.col("route_label"), "left").withColumn(
+        "file", F.when(F.col("files") > 1, F.pmod(F.xxhash64("value"), F.col("files"))).otherwise(0))
+    n = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    (out.repartition(n, "route", "file").select("route", "value").write.mode("errorifexists").option("lineSep", _SEP)
      .partitionBy("route").text(path))
 
 
@@ -123,8 +129,9 @@ def read_routed(spark: SparkSession, path: str) -> DataFrame:
 
     tasks = str(max(1, spark.sparkContext.defaultParallelism))
     with session_conf(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks):
-        found = spark.read.option("lineSep", _SEP).option("recursiveFileLookup", "false").text(path)
-    lines = found.select(F.col("route").cast("string").alias("_label"), F.col("value").alias("line"))
+        found = (spark.read.schema("value string, route string").option("lineSep", _SEP)
+                 .option("recursiveFileLookup", "false").text(path))
+    lines = found.select(F.col("route").alias("_label"), F.col("value").alias("line"))
     routes = spark.read.parquet(_route_table(path))
     return lines.join(routes, lines["_label"].eqNullSafe(routes["route_label"])).select("route", "line")
 

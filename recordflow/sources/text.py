@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.functions.text import split_first
@@ -55,7 +55,7 @@ def read_key_value(df: DataFrame, col: str = "line", sep: str = "\t") -> DataFra
     return df.withColumn("key", key).withColumn("value", value)
 
 
-def with_line_tasks(df: DataFrame, file_col: str, offset_col: str, n: int = 1) -> DataFrame:
+def with_line_tasks(df: DataFrame, file_col: str, offset_col: str, n: int = 2) -> DataFrame:
     """Number the tasks of ``n`` consecutive lines that every file consists of.
 
     Adds ``task_id`` (dense, 0-based, in file then offset order).  The last
@@ -68,9 +68,6 @@ def with_line_tasks(df: DataFrame, file_col: str, offset_col: str, n: int = 1) -
     from recordflow.operators.ordering import with_ordinal, with_running_sum
 
     numbered = with_ordinal(df, [F.col(file_col), F.col(offset_col)], "_line_no")
-    if n == 1:
-        # One line per task: the task number is the line's position in file order.
-        return numbered.withColumnRenamed("_line_no", "task_id")
     per_file = (numbered.groupBy(file_col)
                 .agg(F.min("_line_no").alias("_first"), F.count(F.lit(1)).alias("_lines"))
                 .withColumn("_tasks", F.ceil(F.col("_lines") / F.lit(n)).cast("bigint")))
@@ -80,8 +77,3 @@ def with_line_tasks(df: DataFrame, file_col: str, offset_col: str, n: int = 1) -
             .withColumn("task_id", task.cast("bigint"))
             .drop("_first", "_task_base", "_line_no").repartition("task_id"))
 
-
-def lines_of(df: DataFrame, col: Column | str) -> DataFrame:
-    """Project a single string column named ``line``."""
-    c = F.col(col) if isinstance(col, str) else col
-    return df.select(c.cast("string").alias("line"))

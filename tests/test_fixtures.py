@@ -322,3 +322,23 @@ def test_range_conditions_quote_names_for_the_database():
     from recordflow.sources.jdbc import range_predicates
 
     assert range_predicates("id", 1, 1, 1, "`") == ["`id` = 1", "`id` IS NULL"]
+
+
+def test_later_puts_do_not_bring_back_deleted_cells(spark, scratch):
+    schema = "row_key string, family string, qualifier string, value string, version long, op string"
+    write_table(spark, scratch, "cell_puts", [("r", "f", "q", "old", 1, "put"), ("r", None, None, None, 5, "delete")], schema)
+    assert cells.cell_merge(spark, scratch, out=f"{scratch}/one").count() == 0
+    write_table(spark, scratch, "cell_puts", [("r", "f", "q", "late", 4, "put"), ("r", "f", "p", "new", 6, "put")], schema)
+    found = cells.cell_merge(spark, scratch, out=f"{scratch}/two", stored=f"{scratch}/one").collect()
+    assert [(r.qualifier, r.value) for r in found] == [("p", "new")]
+
+
+def test_jobs_report_empty_tables(spark, scratch):
+    write_table(spark, scratch, "traffic_log", [], "log_file string, byte_offset long, line string")
+    write_table(spark, scratch, "word_lines", [], "file_path string, byte_offset long, line string")
+    for job in (traffic.traffic_counters, words.word_count_counters):
+        rows = job(spark, scratch).collect()
+        assert len(rows) == 4 and all(r.value == 0 for r in rows)
+    for job in (words.word_count_routed, words.route_by_source_file, words.word_count_line_tasks, words.word_file_index,
+                words.word_count_binary_records):
+        assert job(spark, scratch).count() == 0

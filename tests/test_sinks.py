@@ -5,10 +5,11 @@ from __future__ import annotations
 import glob
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from recordflow.sinks import sequence, tables
-from recordflow.sinks.binary import read_record_files, write_records
+from recordflow.sinks.binary import read_records, split_tab_count_records, write_records
 from recordflow.sinks.text import (
     key_value_line,
     read_named,
@@ -54,22 +55,36 @@ def test_named_outputs_count_records(spark, scratch):
 
 
 def test_raw_records_back_to_back(spark, scratch):
-    df = spark.createDataFrame([(bytearray(b"ab\t\x00"),), (bytearray(b"\n\r"),)], "record binary")
+    records = [b"ab\t" + bytes(8), b"c\t" + b"\n\r\t\t\x00\xff12", b"\t" + b"x" * 8] * 50
+    df = spark.createDataFrame([(bytearray(r),) for r in records], "record binary")
     write_records(df.repartition(2), f"{scratch}/o")
-    files = read_record_files(spark, f"{scratch}/o").collect()
-    data = b"".join(bytes(r.content) for r in files)
-    assert sorted([data]) and len(data) == 6 and b"ab\t\x00" in data and b"\n\r" in data
-    assert os.path.exists(f"{scratch}/o/_SUCCESS")
-    assert not glob.glob(f"{scratch}/o/_temporary*")
-
-
-def test_sequence_file_typed_and_text(spark, scratch):
-    df = spark.createDataFrame([(-5, "é"), (2**40, ""), (7, "x" * 300)], "k long, v string")
-    sequence.write_long_text(df, f"{scratch}/seq", "k", "v")
-    typed = sorted(tuple(r) for r in sequence.read_typed(spark, f"{scratch}/seq").collect())
-    assert typed == sorted([(-5, "é"), (2**40, ""), (7, "x" * 300)])
-    text = sorted(tuple(r) for r in sequence.read_as_text(spark, f"{scratch}/seq").collect())
-    assert text == sorted([("-5", "é"), (str(2**40), ""), ("7", "x" * 300)])
+    assert sorted(os.listdir(f"{scratch}/o")) == ["part-00000.bin", "part-00001.bin"]
+    for chunk in (1, 10, 1 << 20):
+        found = read_records(spark, f"{scratch}/o", split_tab_count_records, chunk)
+        assert sorted(bytes(r.record) for r in found.collect()) == sorted(records)
+    with pytest.raises(FileExistsError):
+        write_records(df, f"{scratch}/o")
+
+
+def test_sequence_file_bytes_and_pairs(spark, scratch):
+    rows = [(-5, "é"), (2**40, ""), (7, "x" * 127), (8, "x" * 128), (9, "y" * 300), (1, "z" * 70_000)]
+    sequence.write_long_text(spark.createDataFrame(rows, "k long, v string"), f"{scratch}/seq", "k", "v")
+    found = sequence.typed(sequence.read_raw(spark, f"{scratch}/seq")).collect()
+    assert sorted((r.key, r.value) for r in found) == sorted(rows)
+    sizes = {127: b"\x7f", 128: b"\x8f\x80", 300: b"\x8e\x01\x2c", 70_000: b"\x8d\x01\x11\x70"}
+    for r in found:
+        text = r.value.encode()
+        assert bytes(r.key_bytes) == r.key.to_bytes(8, "big", signed=True)
+        assert bytes(r.value_bytes) == sizes.get(len(text), bytes([len(text) % 128])) + text
+
+
+def test_large_routes_have_several_files(spark, scratch):
+    df = spark.range(100).select(F.when(F.col("id") < 90, "big").otherwise("small").alias("r"), F.col("id").cast("string").alias("l"))
+    write_routed(df, f"{scratch}/o", F.col("r"), F.col("l"), rows_per_file=20)
+    files = sorted(len(glob.glob(f"{d}/*.txt")) for d in glob.glob(f"{scratch}/o/route=*"))
+    assert files[0] == 1 and files[1] > 2 and read_routed(spark, f"{scratch}/o").count() == 100
+    write_routed(df.limit(0), f"{scratch}/none", F.col("r"), F.col("l"))
+    assert read_routed(spark, f"{scratch}/none").count() == 0
 
 
 def test_sorted_table_scan_opens_only_candidate_files(spark, scratch):
