@@ -9,6 +9,7 @@ offset by the cumulative size of earlier ranges.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -110,23 +111,24 @@ def split_points(sample: DataFrame, key: str, partitions: int) -> list:
     ``round(i*m/p)``, moved past the previous boundary's index while the two
     values are equal.  The sorted sample is never materialized: values are
     counted per distinct key, a running count gives each value's index range,
-    and only the values at the candidate indexes reach the driver.
+    and only the values next to the candidate indexes reach the driver.
     """
     counts = sample.groupBy(key).agg(F.count(F.lit(1)).alias("_c"))
     ranges = with_running_sum(counts, [key], "_c", "_before")
     m = ranges.agg(F.sum("_c")).first()[0] or 0
     if m == 0:
         return []
-    cands = split_point_indexes(m, partitions)
-    cache: dict[int, object] = {}
+    # A boundary may move past those before it, by less than there are partitions.
+    # So only values near a multiple of m / partitions are wanted: one job fetches them all.
+    step = F.lit(partitions) / F.lit(float(m))
+    first, end = F.col("_before") - partitions - 1, F.col("_before") + F.col("_c") + 1
+    near = ranges.filter(F.floor(end * step) > F.floor(first * step)).select("_before", key).orderBy("_before").collect()
+    starts = [r["_before"] for r in near]
 
     def value_at(k: int):
-        if k not in cache:
-            row = ranges.filter((F.col("_before") <= k) & (F.col("_before") + F.col("_c") > k)) \
-                .select(key).first()
-            cache[k] = row[0] if row else None
-        return cache[k]
+        return near[bisect_right(starts, k) - 1][key]
 
+    cands = split_point_indexes(m, partitions)
     out, last = [], -1
     for k in cands:
         k = min(k, m - 1)

@@ -41,7 +41,7 @@ def summarise(df: DataFrame, key: str, summary: Summary, fan_in: int = 64) -> Da
     values = [c.split()[0] for c in summary.columns.split(",")]
 
     def each(rows: pd.DataFrame, step: Callable[[pd.DataFrame], pd.DataFrame]) -> pd.DataFrame:
-        found = [step(part).assign(**{key: k}) for k, part in rows.groupby(key, dropna=False, sort=False)]
+        found = [step(part).assign(**{key: None if pd.isna(k) else k}) for k, part in rows.groupby(key, dropna=False, sort=False)]
         return whole_columns(pd.concat(found, ignore_index=True)[[key, *values]])
 
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

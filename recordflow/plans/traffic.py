@@ -36,7 +36,7 @@ from recordflow.operators.runs import reduce_runs
 from recordflow.operators.sketches import change_counters, counting_filter_estimates, read_counters
 from recordflow.operators.summaries import HeavyHitters, summarise
 from recordflow.operators.udx import flat_map
-from recordflow.session import new_run_dir
+from recordflow.session import new_run_dir, observed
 from recordflow.sinks.checked import load_table, read_loaded
 from recordflow.sinks.text import (
     read_named,
@@ -169,11 +169,8 @@ def traffic_counters(spark: SparkSession, root: str) -> DataFrame:
     emitted = Observation("traffic_output")
     totals = subscriber_totals(valid).observe(emitted, F.count(F.lit(1)).alias("output_records"))
     totals.write.format("noop").mode("overwrite").save()
-    got = dict(seen.get)
-    got.update(emitted.get)
-    # An empty log leaves nothing to observe.
-    rows = [(k, int(got.get(k) or 0)) for k in ["input_records", "valid_records", "invalid_records",
-                                       "output_records"]]
+    counts = (observed(seen, "input_records", "valid_records", "invalid_records") | observed(emitted, "output_records"))
+    rows = list(counts.items())
     return spark.createDataFrame(rows, "counter string, value bigint")
 
 
@@ -325,9 +322,8 @@ def traffic_import_cells(spark: SparkSession, root: str, out: str | None = None,
     if stored:
         good = good.unionByName(spark.read.parquet(stored).select(*cellops.CELL_COLUMNS))
     cellops.write_cell_table(cellops.latest_cells(good), out)
-    counts = obs.get
-    log.info("cell import: %d format errors, %d short lines set aside",
-             counts.get("format_errors", 0), counts.get("set_aside", 0))
+    counts = observed(obs, "format_errors", "set_aside")
+    log.info("cell import: %d format errors, %d short lines set aside", counts["format_errors"], counts["set_aside"])
     return spark.read.parquet(out).select(*cellops.CELL_COLUMNS)
 
 

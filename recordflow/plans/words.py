@@ -26,7 +26,7 @@ from recordflow.operators import sampling
 from recordflow.operators.ordering import partition_by_rule, with_ordinal
 from recordflow.operators.aggregates import canonicalize
 from recordflow.operators.udx import chain, combine_by_key, pipe_rows, threaded_map
-from recordflow.session import new_run_dir
+from recordflow.session import new_run_dir, observed
 from recordflow.sinks import binary
 from recordflow.sinks.text import (
     read_part_lines,
@@ -103,11 +103,8 @@ def word_count_counters(spark: SparkSession, root: str, out: str | None = None,
         done, F.count(F.lit(1)).alias("distinct_words"),
         F.coalesce(F.sum("count"), F.lit(0)).alias("output_words"))
     write_lines(count_line(counts), out)
-    got = dict(seen.get)
-    got.update(done.get)
-    # An empty table leaves nothing to observe.
-    rows = [(k, int(got.get(k) or 0)) for k in ["lines_with_hello", "input_lines", "output_words",
-                                       "distinct_words"]]
+    counts = observed(seen, "lines_with_hello", "input_lines") | observed(done, "output_words", "distinct_words")
+    rows = list(counts.items())
     return spark.createDataFrame(rows, "counter string, value bigint")
 
 

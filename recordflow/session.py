@@ -9,7 +9,8 @@ import zipfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Observation, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -86,3 +87,15 @@ def session_conf(spark: SparkSession, key: str, value: str) -> Iterator[None]:
             spark.conf.unset(key)
         else:
             spark.conf.set(key, old)
+
+
+def observed(seen: Observation, *names: str) -> dict[str, int]:
+    """Counts that an observation took while its rows were written.
+
+    Spark skips the work, and the observation, where it knows that there are no rows; then all are 0.
+    """
+    try:
+        got = seen.get
+    except Py4JJavaError:
+        got = {}
+    return {name: int(got.get(name) or 0) for name in names}

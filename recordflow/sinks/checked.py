@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from recordflow.session import observed
 from recordflow.sinks.text import write_lines
 from recordflow.sources.files import file_system
 
@@ -33,8 +34,7 @@ def load_table(records: DataFrame, path: str, bad_line: str, partition_by: str,
     try:
         (rows.withColumn("_kind", F.when(bad, "rejects").otherwise("table"))
          .write.partitionBy("_kind", partition_by).parquet(f"{aside}/rows"))
-        got = seen.get
-        counts = {name: int(got.get(name) or 0) for name in ("table", "rejects")}
+        counts = observed(seen, "table", "rejects")
         if max_bad is not None and counts["rejects"] > max_bad:
             raise TooManyBadRecords(f"{counts['rejects']} bad records, {max_bad} are accepted")
         stored = spark.read.schema(records.schema)

@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from recordflow.session import observed
 from recordflow.sources.text import read_lines
 
 _SEP = "\n"
@@ -72,8 +73,7 @@ def write_outputs(lines: DataFrame, path: str, names: list[str]) -> dict[str, in
     obs = Observation("named_outputs")
     out = out.observe(obs, *[F.count_if(F.col("output") == F.lit(n)).alias(n) for n in names])
     out.write.mode("errorifexists").option("lineSep", _SEP).partitionBy("output").text(path)
-    got = obs.get
-    counts = {n: int(got.get(n, 0) or 0) for n in names}
+    counts = observed(obs, *names)
     for name in (n for n, count in counts.items() if not count):
         # An output without records exists, too, so that it can be read.
         lines.limit(0).select(F.col("line").cast("string")).write.mode("ignore").text(f"{path}/output={name}")
