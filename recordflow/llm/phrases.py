@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from recordflow.llm.common import slices, stored, text_of
 from recordflow.session import ship_package
 
-SHARD = 1 << 21
-"""Words after which a shard is closed."""
+SHARD = 5 << 20
+"""Words after which a shard is closed; fewer and larger shards report fewer counts of their own."""
 CHUNK = 1 << 20
 """Characters of a long text that are split into words at a time."""
 PLACE_BITS = 28
@@ -52,31 +52,29 @@ class _Numbers(dict):
 
 def suffix_order(words: np.ndarray, depth: int) -> np.ndarray:
     """All suffixes of ``words`` sorted by at least their first ``depth`` words."""
-    rank, width = words.astype(np.int64), 1
+    rank, width = words, 1
     while True:
-        after = np.zeros_like(rank)
-        after[:-width] = rank[width:] + 1
-        key = rank * (int(rank.max()) + 2) + after
+        key = rank * (np.int64(rank.max()) + 2)
+        key[:-width] += rank[width:] + 1
         order = np.argsort(key, kind="stable")
         width *= 2
         if width >= depth:
             return order
-        new = np.zeros(len(key), np.int64)
-        new[1:] = np.cumsum(key[order][1:] != key[order][:-1])
-        rank = np.empty_like(new)
-        rank[order] = new
+        key = key[order]
+        rank = np.zeros(len(key), np.int32)
+        rank[order[1:]] = np.cumsum(key[1:] != key[:-1], dtype=np.int32)
 
 
 class _Shard:
     def __init__(self) -> None:
-        self.parts, self.size = [np.zeros(1, np.int64)], 1
+        self.parts, self.size = [np.zeros(1, np.int32)], 1
         self.following = count(2)
         self.numbers: dict[str, _Numbers] = {}
 
     def add(self, lang: str, text: str) -> None:
         numbers = self.numbers.setdefault(lang, _Numbers(self.following))
-        found = np.fromiter(map(numbers.__getitem__, text.replace("\n", " \n ").split(" ")), np.int64)
-        found = np.append(found[found != _NOTHING], _END)
+        found = np.fromiter(map(numbers.__getitem__, text.replace("\n", " \n ").split(" ")), np.int32)
+        found = np.append(found[found != _NOTHING], np.int32(_END))
         self.parts.append(found)
         self.size += len(found)
 
@@ -138,8 +136,9 @@ def longer_phrases(before: np.ndarray, place: np.ndarray, n: np.ndarray, phrase:
     Returns the first suffix and the size of the longer ones, and the phrases
     without their last and without their first word.
     """
-    head = np.full(len(before), -1, np.int64)
-    head[np.repeat(place - np.cumsum(n) + n, n) + np.arange(n.sum())] = np.repeat(phrase, n)
+    head = np.full(len(before), -1, np.int32)
+    for i, (a, b) in enumerate(zip(place.tolist(), (place + n).tolist())):
+        head[a:b] = i
     # Suffixes in order are the stored words in order, each put before the suffix it was stored with.
     rest = head[np.argsort(before, kind="stable")]
     known = np.flatnonzero((head >= 0) & (rest >= 0))
@@ -149,7 +148,7 @@ def longer_phrases(before: np.ndarray, place: np.ndarray, n: np.ndarray, phrase:
     starts[1:] = ((head[known[1:]] != head[known[:-1]]) | (rest[known[1:]] != rest[known[:-1]]))
     at = np.flatnonzero(starts)
     first = known[at]
-    return first, np.diff(np.append(at, len(known))), head[first], rest[first]
+    return first, np.diff(np.append(at, len(known))), phrase[head[first]], phrase[rest[first]]
 
 
 def _extended(index: DataFrame, found: DataFrame) -> DataFrame:
