@@ -35,7 +35,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     lost executor costs a read instead of the whole computation.
     """
     path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -64,6 +64,11 @@ def fold_of(doc_id: Column) -> Column:
     return F.pmod(F.crc32(doc_id.cast("string")), F.lit(3)).cast("int")
 
 
+def is_held_out(doc_id: Column) -> Column:
+    """Whether a document is in the held-out fold; one without an id is not."""
+    return F.coalesce(fold_of(doc_id) == 1, F.lit(False))
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text",
            max_chars: int = 1 << 23) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that each holds about ``max_chars`` bytes of text, or one row."""

@@ -11,12 +11,9 @@ semicolons part sections, commas paragraphs and dots leaves.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from recordflow.llm.common import text_of
-from recordflow.operators.ordering import with_ordinal
-
 SECTION = 8
 LEAF = 64
 _LEAVES = "[^.!?]{1,%d}+[.!?]*+|[.!?]++" % LEAF
@@ -27,7 +24,7 @@ def fingerprint(text: Column) -> Column:
     digests = lambda p: F.transform(F.regexp_extract_all(p, F.lit(_LEAVES), F.lit(0)), F.md5)
     paragraph = lambda d: F.struct(
         F.md5(F.array_join(d, "")).alias("digest"),
-        F.array_join(F.transform(d, lambda x: F.substring(x, 1, 6)), ".").alias("leaves"))
+        F.array_join(F.transform(d, lambda x: F.substring(x, 1, 16)), ".").alias("leaves"))
     paragraphs = F.transform(F.transform(F.split(text, "\n", -1), digests), paragraph)
 
     def sections(ps: Column) -> Column:
@@ -67,32 +64,3 @@ def changed_sections(a: Column, b: Column) -> Column:
     pairs = F.transform(branch(a), lambda s, i: F.when(~s.eqNullSafe(F.get(branch(b), i)), i - 1))
     return F.filter(pairs, lambda i: i >= 0)
 
-
-def edited_by_successor(docs: DataFrame) -> DataFrame:
-    """Compare each document with an edited copy of itself and with the next document.
-
-    The edit replaces the last quarter of a text by the start of the document
-    that follows in order of ``doc_id`` (after the last, the first).  Returns
-    ``doc_id``, ``n_chars``, ``edited``, ``fingerprint``,
-    ``edited_fingerprint``, ``near_edited`` and ``near_next``.  A null text
-    counts as empty.  Repeated rows have one place in the order and each its
-    own result; a document without an id has no place and is left out.
-    """
-    texts = docs.select("doc_id", text_of(docs).alias("text"))
-    order = with_ordinal(texts.where(F.col("doc_id").isNotNull()).groupBy("doc_id")
-                         .agg(F.max(F.length("text")).alias("n_chars")), ["doc_id"])
-    total = order.count()
-    before = order.select(((F.col("ordinal") + 1) % F.lit(max(total, 1))).alias("ordinal"),
-                          F.col("doc_id").alias("_before"), F.floor(F.col("n_chars") / 4).cast("int").alias("_need"))
-    needs = order.select("doc_id", "ordinal").join(before, "ordinal").drop("ordinal")
-    marked = texts.withColumn("fingerprint", fingerprint(F.col("text")))
-    starts = marked.join(needs, "doc_id").select(
-        F.col("_before").alias("doc_id"), F.expr("left(text, _need)").alias("_start"), F.col("fingerprint").alias("_next"))
-    starts = starts.groupBy("doc_id").agg(F.min(F.struct("_start", "_next")).alias("_s")).select("doc_id", "_s.*")
-    n = F.length("text")
-    edited = F.concat(F.substring(F.col("text"), F.lit(1), n - F.floor(n / 4).cast("int")), F.col("_start"))
-    return (marked.join(starts, "doc_id").withColumn("edited", edited)
-            .withColumn("edited_fingerprint", fingerprint(F.col("edited")))
-            .select("doc_id", n.cast("long").alias("n_chars"), "edited", "fingerprint", "edited_fingerprint",
-                    likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
-                    likeness(F.col("fingerprint"), F.col("_next")).alias("near_next")))

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from recordflow.llm import (
     boilerplate,
     bpe,
-    fingerprints,
     language,
     near,
     neighbours,
@@ -22,7 +21,7 @@ from recordflow.llm import (
     toxicity,
     vectors,
 )
-from recordflow.llm.common import fold_of, read_table, tokenizer_json
+from recordflow.llm.common import is_held_out, read_table, tokenizer_json
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -39,7 +38,7 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """How likely each document is toxic, learnt from the labels outside the held-out fold."""
     docs = read_table(spark, root, "documents")
     found = toxicity.score(docs, toxicity.train(docs, read_table(spark, root, "labels")))
-    return found.select("doc_id", (fold_of(F.col("doc_id")) == 1).alias("held_out"), "score",
+    return found.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score",
                         (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
 
@@ -47,7 +46,7 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """The language of each document, learnt from the labelled texts outside the held-out fold."""
     docs = read_table(spark, root, "documents")
     found = language.identify(docs, *language.train(docs))
-    return found.select("doc_id", (fold_of(F.col("doc_id")) == 1).alias("held_out"), "lang_pred", "score")
+    return found.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
 
 
 def pages_without_site_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -72,13 +71,6 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
-def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
-    """Merkle fingerprints of each document and of an edited copy, and how alike they are."""
-    found = fingerprints.edited_by_successor(read_table(spark, root, "documents"))
-    return found.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint",
-                        "edited_fingerprint", "near_edited", "near_next")
-
-
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The five vectors nearest to every fiftieth one, by integer inner product."""
     return vectors.nearest(read_table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)

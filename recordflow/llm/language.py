@@ -8,7 +8,6 @@ a word's positions are labelled once per task and then reused.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,17 +20,26 @@ from recordflow.session import ship_package
 
 #: Longer words are read in parts of this many bytes.
 SPAN = 24
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * (np.tanh(0.5 * x) + 1)
 
 
+def _parts(word: bytes) -> Iterator[bytes]:
+    """A word in parts of up to ``SPAN`` bytes, cut between characters."""
+    while len(word) > SPAN:
+        end = next(i for i in range(SPAN, 0, -1) if word[i] & 0xC0 != 0x80)
+        yield word[:end]
+        word = word[end:]
+    if word:
+        yield word
+
+
 def _rows(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The words' bytes plus one as rows padded with 0, their lengths, and the word of each row."""
     data = [w.encode("utf-8", "replace") for w in words]
-    parts = [(i, d[a:a + SPAN]) for i, d in enumerate(data) for a in range(0, len(d), SPAN)]
+    parts = [(i, part) for i, d in enumerate(data) for part in _parts(d)]
     size = np.array([len(p) for _, p in parts], np.int64)
     flat = np.frombuffer(b"".join([p.ljust(SPAN, b"\0") for _, p in parts]), np.uint8).reshape(-1, SPAN)
     inside = np.arange(SPAN) < size[:, None]
@@ -193,7 +201,7 @@ def identify(docs: DataFrame, names: list[str], model: ByteGru | None) -> DataFr
         names, model = shared.value
         labels = worker_cache(("language", id(model)), lambda: WordLabels(names, model))
         for b in slices(batches):
-            found = labels.of([t.lower().split() if t is not None and model and _LETTER.search(t) else []
+            found = labels.of([t.lower().split() if t is not None and model and any(map(str.isalpha, t)) else []
                                for t in b.column("text").to_pylist()])
             languages, scores = zip(*found)
             yield pa.RecordBatch.from_arrays([b.column("doc_id"), pa.array(languages, pa.string()),

@@ -129,7 +129,12 @@ def signatures(docs: DataFrame, bands: int = 32, rows: int = 8) -> DataFrame:
 
 
 def shingle_sets(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and all shingles of its text, as 64-bit hashes."""
+    """``doc_id`` and all shingles of its text, as 32-bit hashes.
+
+    The lists are sent around to be compared, so they are kept short.  Two
+    different shingles share a number once in four billion times, which moves
+    the similarity of texts of a million shingles by a few ten-thousandths.
+    """
     ship_package(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,11 +143,11 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
             value, text, _ = shingles(b.column("text").to_pylist(), hashes)
             ends = np.concatenate([[0], np.cumsum(np.bincount(text, minlength=b.num_rows))]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [b.column("doc_id"), pa.ListArray.from_arrays(pa.array(ends), pa.array(value.view(np.int64)))],
+                [b.column("doc_id"), pa.ListArray.from_arrays(pa.array(ends), pa.array((value >> np.uint64(32)).astype(np.uint32).view(np.int32)))],
                 ["doc_id", "shingles"])
 
     texts = docs.select("doc_id", text_of(docs).alias("text"))
-    return texts.mapInArrow(run, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, shingles array<long>")
+    return texts.mapInArrow(run, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, shingles array<int>")
 
 
 def merge_classes(classes: DataFrame, links: DataFrame) -> DataFrame:

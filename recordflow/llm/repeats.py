@@ -135,8 +135,22 @@ def repeated_windows(strings: list[bytes], length: int) -> list[np.ndarray]:
     return [starts[slice(*np.searchsorted(owner, [i, i + 1]))] - first[i] for i in range(len(strings))]
 
 
+_ROW = ["doc_id", "twin"]
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    text = text_of(docs)
+    return docs.select("doc_id", F.xxhash64(text).alias("twin"), text.alias("text"))
+
+
+def _join_rows(texts: DataFrame, found: DataFrame, how: str) -> DataFrame:
+    """Join what was found to its texts, those without an id, too."""
+    same = texts["doc_id"].eqNullSafe(found["doc_id"]) & (texts["twin"] == found["twin"])
+    return texts.join(found, same, how).drop(found["doc_id"], found["twin"])
+
+
 def _stretches(texts: DataFrame, length: int) -> DataFrame:
-    """One row per stretch of every text: ``doc_id``, ``first``, ``end``, ``anchor``, ``content``."""
+    """One row per stretch of every text: ``doc_id``, ``twin``, ``first``, ``end``, ``anchor``, ``content``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         up, down = _powers(_BASE, 1 << 16), _powers(_INVERSE, 1 << 16)
         for b in slices(batches):
@@ -151,12 +165,12 @@ def _stretches(texts: DataFrame, length: int) -> DataFrame:
             if rows:
                 first, end, anchor, content = map(np.concatenate, zip(*rows))
                 yield pa.RecordBatch.from_arrays(
-                    [b.column("doc_id").take(pa.array(np.concatenate(owner))), pa.array(first.astype(np.int32)),
+                    [*(b.column(c).take(pa.array(np.concatenate(owner))) for c in _ROW), pa.array(first.astype(np.int32)),
                      pa.array(end.astype(np.int32)), pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64))],
-                    ["doc_id", "first", "end", "anchor", "content"])
+                    [*_ROW, "first", "end", "anchor", "content"])
 
     kind = texts.schema["doc_id"].dataType.simpleString()
-    return texts.mapInArrow(run, f"doc_id {kind}, first int, end int, anchor long, content long")
+    return texts.mapInArrow(run, f"doc_id {kind}, twin long, first int, end int, anchor long, content long")
 
 
 def _runs(starts: np.ndarray, length: int) -> list[dict[str, int]]:
@@ -193,28 +207,31 @@ def _sorted_repeats(strings: DataFrame, length: int, batch: int = 1 << 21) -> Da
 
 
 def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
-    """``doc_id`` and ``spans``: the byte ranges of its text covered by repeated passages, unmerged."""
+    """``doc_id``, ``twin`` and ``spans``: the byte ranges of its text covered by repeated passages, unmerged.
+
+    ``twin``, a hash of the text, tells different texts with one id apart.
+    """
     ship_package(docs.sparkSession)
-    texts = docs.select("doc_id", text_of(docs).alias("text"))
+    texts = _texts(docs)
     every = stored(_stretches(texts, length), "stretches")
     # Stored, so that both sides of the join are shuffled for it and a frequent anchor can be split.
     again = stored(every.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("anchor"), "anchors")
     common = stored(every.join(again, "anchor"), "common-stretches")
     kinds = common.groupBy("anchor", "content").agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "first", "end")).alias("at"))
+        F.count(F.lit(1)).alias("n"), F.min(F.struct(*_ROW, "first", "end")).alias("at"))
     varied = (common.groupBy("anchor").agg(F.min("content").alias("a"), F.max("content").alias("b"))
               .where(F.col("a") != F.col("b")).select("anchor"))
-    spots = kinds.join(varied, "anchor", "left_semi").groupBy("at.doc_id").agg(
+    spots = kinds.join(varied, "anchor", "left_semi").groupBy("at.doc_id", "at.twin").agg(
         F.collect_list(F.struct("anchor", "content", "at.first", "at.end")).alias("spots"))
-    strings = (texts.join(spots, "doc_id").select(F.col("text").cast("binary").alias("text"), F.explode("spots").alias("s"))
+    strings = (_join_rows(texts.distinct(), spots, "inner").select(F.col("text").cast("binary").alias("text"), F.explode("spots").alias("s"))
                .select("s.anchor", "s.content", F.expr("substring(text, s.first + 1, s.end - s.first)").alias("string")))
     parts = stored(_sorted_repeats(strings, length), "sorted").where(F.size("parts") > 0)
     whole = kinds.where(F.col("n") > 1).select("anchor", "content")
     covered = common.join(whole, ["anchor", "content"], "left_semi").select(
-        "doc_id", F.col("first").alias("a"), F.col("end").alias("b"))
-    partly = (common.join(parts, ["anchor", "content"]).select("doc_id", "first", F.inline("parts"))
-              .select("doc_id", (F.col("first") + F.col("a")).alias("a"), (F.col("first") + F.col("b")).alias("b")))
-    return covered.unionByName(partly).groupBy("doc_id").agg(F.collect_list(F.struct("a", "b")).alias("spans"))
+        *_ROW, F.col("first").alias("a"), F.col("end").alias("b"))
+    partly = (common.join(parts, ["anchor", "content"]).select(*_ROW, "first", F.inline("parts"))
+              .select(*_ROW, (F.col("first") + F.col("a")).alias("a"), (F.col("first") + F.col("b")).alias("b")))
+    return covered.unionByName(partly).groupBy(*_ROW).agg(F.collect_list(F.struct("a", "b")).alias("spans"))
 
 
 def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
@@ -222,9 +239,10 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
 
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal cut
     ranges) and ``kept`` (binary, since a cut may fall inside a character).
-    No copy of a passage is spared; a null text counts as empty.
+    No copy of a passage is spared; a null text counts as empty.  Repeated
+    rows repeat each other's passages, and so do texts that share an id or have none.
     """
-    texts = docs.select("doc_id", text_of(docs).alias("text"))
+    texts = _texts(docs)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in slices(batches):
@@ -242,5 +260,5 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
                                              ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     kind = texts.schema["doc_id"].dataType.simpleString()
-    return texts.join(repeated_spans(docs, length), "doc_id", "left").mapInArrow(
+    return _join_rows(texts, repeated_spans(docs, length), "left").mapInArrow(
         run, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary")

@@ -1,7 +1,7 @@
 """Toxicity scores from two smoothed language models, one per class.
 
 Both are bigram models over all words and word pairs of the labelled texts,
-with Kneser-Ney's absolute discounts: what is taken off each count goes to
+with absolute discounts as Kneser-Ney takes them: what is taken off each count goes to
 expressions that the class has not shown.  A word pair backs off to its last
 word, so rare pairs say little more than their words do, and a word found in
 neither class says nothing.  A document is as toxic as its most toxic passage:
@@ -224,14 +224,16 @@ def _passages(chunks: DataFrame, counts: DataFrame, smoothing: Smoothing) -> Dat
         run, f"doc_id {chunks.schema['doc_id'].dataType.elementType.simpleString()}, toxic int, passage double")
 
 
-def train(docs: DataFrame, labels: DataFrame) -> ClassModels:
+def train(docs: DataFrame, labels: DataFrame, sample: int = 4_000) -> ClassModels:
     """Count all words and word pairs of the labelled training texts and fit both models.
 
-    The scale of the scores is fitted on the same texts, each judged without
-    its own share in the counts.  Without labels of both classes every score is 0.
+    The counts are of all these texts.  The scale of the scores, two numbers,
+    is fitted on ``sample`` of them at most, each judged without its own share
+    in the counts.  Without labels of both classes every score is 0.
     """
     ship_package(docs.sparkSession)
-    chunks = _chunks(_labelled(docs, labels))
+    labelled = _labelled(docs, labels)
+    chunks = _chunks(labelled)
     if chunks.select(F.explode("toxic")).distinct().count() < 2:
         return ClassModels()
     counts = _counts(chunks)
@@ -240,7 +242,8 @@ def train(docs: DataFrame, labels: DataFrame) -> ClassModels:
         *(F.count_if(F.col(f"n{c}") > 0).alias(f"kinds{c}") for c in (0, 1))).first()
     smoothing = Smoothing((s.n0 + 1.0, s.n1 + 1.0), tuple((DISCOUNT * kinds + 1) / max(s.words, 1) for kinds in (s.kinds0, s.kinds1)))
     models = ClassModels(counts, smoothing)
-    bins = (_passages(chunks, counts, smoothing).groupBy(F.round("passage", 2).alias("passage"))
+    drawn = labelled.join(labelled.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample), "doc_id")
+    bins = (_passages(_chunks(drawn), counts, smoothing).groupBy(F.round("passage", 2).alias("passage"))
             .agg(F.sum(1 - F.col("toxic")).alias("n0"), F.sum("toxic").alias("n1")).collect())
     models.calibrate(*np.array(bins, float).T)
     return models

@@ -163,11 +163,8 @@ def test_repeats_equal_brute_force(documents):
 
 def test_fingerprints_find_edits(documents, spark):
     texts = ODD_TEXTS + ["\n".join(f"Paragraph {i}. It has two sentences." for i in range(30))]
-    rows = fingerprints.edited_by_successor(documents(texts)).collect()
-    for r in rows:
-        text, after = texts[r.doc_id] or "", texts[(r.doc_id + 1) % len(texts)] or ""
-        assert r.edited == text[:len(text) - len(text) // 4] + after[:len(text) // 4]
-    marks = {r.doc_id: r.fingerprint for r in rows}
+    marks = {r.doc_id: r.mark for r in documents(texts).select(
+        "doc_id", fingerprints.fingerprint(F.coalesce("text", F.lit(""))).alias("mark")).collect()}
     assert marks[4] == marks[5] and marks[0] == marks[1] and len(set(marks.values())) == len(texts) - 2
     changed = texts[-1].replace("Paragraph 9.", "Another 9.")
     a, b = (fingerprints.fingerprint(F.lit(t)) for t in (texts[-1], changed))
@@ -234,7 +231,6 @@ def test_rows_without_id_repeated_rows_and_clashing_columns(spark):
              boilerplate.drop_site_lines(docs), near.duplicate_classes(docs), personal.find_personal_data(docs),
              personal.redact(docs), repeats.remove_repeats(docs), language.identify(docs, *language.train(docs))]
     assert [found.count() for found in whole] == [len(rows)] * len(whole)
-    assert sorted(r.doc_id for r in fingerprints.edited_by_successor(docs).collect()) == [1, 1, 2, 3, 4]
     kept = near.keep_one(docs)
     assert kept.columns == docs.columns
     assert Counter(r.doc_id for r in kept.collect())[1] == 2 and not kept.where("doc_id = 4").count()
@@ -252,5 +248,22 @@ def test_empty_tables(spark):
     for found in (packing.pack_documents(docs, tokenizer_json()), bpe.encoding_digests(docs, tokenizer_json()),
                   boilerplate.drop_site_lines(docs), near.duplicate_classes(docs), personal.find_personal_data(docs),
                   personal.redact(docs), toxicity.score(docs, toxicity.train(docs, labels)), repeats.remove_repeats(docs),
-                  fingerprints.edited_by_successor(docs), language.identify(docs, *language.train(docs))):
+                  language.identify(docs, *language.train(docs))):
         assert found.count() == 0
+
+
+def test_repeats_of_texts_without_ids_of_their_own(spark):
+    shared, single = "".join(chr(97 + i * i % 23) for i in range(300)), "".join(chr(65 + i * 7 % 26 + i // 26 % 6) for i in range(300))
+    rows = [(1, shared), (1, single), (None, shared), (2, "short"), (2, "short")]
+    cut = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter((r.doc_id, r.n_bytes, r.n_removed) for r in cut) == Counter(
+        [(1, 300, 300), (1, 300, 0), (None, 300, 300), (2, 5, 0), (2, 5, 0)])
+
+
+def test_numbers_and_signs_are_no_language(documents):
+    texts = ["the cat sat on the mat " * 5, "le chat est sur la table " * 5, "½ ² ①", "12 _ 5", "漢" * 30, None]
+    docs = documents(texts, lang=["en", "fr", None, None, None, None])
+    found = {r.doc_id: r.lang_pred for r in language.identify(docs, *language.train(docs)).collect()}
+    assert [found[i] for i in (2, 3, 5)] == ["und"] * 3
+    parts = list(language._parts(("漢" * 30).encode()))
+    assert "".join(p.decode() for p in parts) == "漢" * 30 and max(map(len, parts)) <= language.SPAN
