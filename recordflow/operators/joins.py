@@ -132,12 +132,12 @@ def bloom_parameters(n: int, fpp: float, max_bits: int) -> tuple[int, int]:
 
 
 def bloom_semi_join(df: DataFrame, keys: DataFrame, key: str, fpp: float = 0.005,
-                    max_bits: int = 1 << 26, seed: int = 0) -> DataFrame:
+                    max_bits: int = 1 << 30, seed: int = 0) -> DataFrame:
     """Rows of ``df`` whose non-null key occurs in ``keys``, pre-filtered by a Bloom filter.
 
     The filter's bit table is built with a grouped bitwise OR over the key
-    set and shipped to every task (at most ``max_bits`` bits; a larger key set
-    only raises the false-positive rate).  Rows the filter rejects never reach
+    set and shipped to every task.  It has at most ``max_bits`` bits: 128 MB
+    hold the rate for 97 million keys, and more keys only raise it.  Rows the filter rejects never reach
     the shuffle; the exact semi join then removes the false positives.
     """
     spark = df.sparkSession
@@ -150,8 +150,8 @@ def bloom_semi_join(df: DataFrame, keys: DataFrame, key: str, fpp: float = 0.005
              .groupBy((F.col("_pos") / 64).cast("long").alias("_w"))
              .agg(F.bit_or(F.expr("shiftleft(1L, CAST(_pos % 64 AS INT))")).alias("_bits")))
     table = np.zeros(m // 64, dtype=np.uint64)
-    for w, bits in words.toLocalIterator():
-        table[w] = np.uint64(bits & 0xFFFFFFFFFFFFFFFF)
+    found = words.toArrow()
+    table[found.column("_w").to_numpy()] = found.column("_bits").to_numpy().view(np.uint64)
     shared = spark.sparkContext.broadcast(table)
 
     @F.pandas_udf("boolean")

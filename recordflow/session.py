@@ -89,6 +89,20 @@ def session_conf(spark: SparkSession, key: str, value: str) -> Iterator[None]:
             spark.conf.set(key, old)
 
 
+@contextmanager
+def early_join_filter(spark: SparkSession) -> Iterator[None]:
+    """Let Spark drop rows without a partner before a join's shuffle, whatever the size of both sides.
+
+    It tests them with a Bloom filter of the other side, which never exceeds
+    ``spark.sql.optimizer.runtime.bloomFilter.maxNumBits`` (8 MB).  The other
+    side must be selected by a condition.
+    """
+    prefix = "spark.sql.optimizer.runtime.bloomFilter"
+    with (session_conf(spark, f"{prefix}.applicationSideScanSizeThreshold", "0"),
+          session_conf(spark, f"{prefix}.creationSideThreshold", "1TB")):
+        yield
+
+
 def observed(seen: Observation, *names: str) -> dict[str, int]:
     """Counts that an observation took while its rows were written.
 
