@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.llm.common import slices, stored, text_of, worker_cache
-from recordflow.session import ship_package
+from recordflow.session import early_join_filter, ship_package
 
 SHINGLE = 5
 _WORD = re.compile(r"\w+")
@@ -235,10 +235,11 @@ def duplicate_classes(docs: DataFrame, threshold: float = 0.8, bands: int = 32,
     keyed = (marks.join(copies, ["words", "doc_id"], "left_semi")
              .select("doc_id", F.posexplode("bands").alias("band", "key")))
     shared = keyed.groupBy("band", "key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-    members = stored(keyed.join(shared, ["band", "key"]).select("doc_id", "band", "key"), "buckets")
-    busy = members.select("doc_id").distinct()
-    classes = stored(busy.withColumn("class", F.col("doc_id")), "classes")
-    sets = stored(shingle_sets(docs.join(busy, "doc_id", "left_semi")), "shingles")
+    members = stored(keyed.join(shared, ["band", "key"]).select("doc_id", "band", "key", "n"), "buckets")
+    classes = stored(members.select("doc_id").distinct().withColumn("class", F.col("doc_id")), "classes")
+    with early_join_filter(docs.sparkSession):
+        sets = stored(shingle_sets(docs.join(members.where(F.col("n") > 1), "doc_id", "left_semi")), "shingles")
+    members = members.drop("n")
 
     # First the bucket's text with the smallest hash faces the others: this joins large groups of copies.
     centre = members.groupBy("band", "key").agg(
