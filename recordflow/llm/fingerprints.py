@@ -19,12 +19,17 @@ LEAF = 64
 _LEAVES = "[^.!?]{1,%d}+[.!?]*+|[.!?]++" % LEAF
 
 
+def _short(digest: Column) -> Column:
+    """The first 64 bits of a digest in 11 characters."""
+    return F.substring(F.base64(F.unhex(F.substring(digest, 1, 16))), 1, 11)
+
+
 def fingerprint(text: Column) -> Column:
     """The fingerprint of a text; the empty text has one paragraph without leaves."""
     digests = lambda p: F.transform(F.regexp_extract_all(p, F.lit(_LEAVES), F.lit(0)), F.md5)
     paragraph = lambda d: F.struct(
         F.md5(F.array_join(d, "")).alias("digest"),
-        F.array_join(F.transform(d, lambda x: F.substring(x, 1, 16)), ".").alias("leaves"))
+        F.array_join(F.transform(d, _short), ".").alias("leaves"))
     paragraphs = F.transform(F.transform(F.split(text, "\n", -1), digests), paragraph)
 
     def sections(ps: Column) -> Column:

@@ -223,8 +223,9 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
               .where(F.col("a") != F.col("b")).select("anchor"))
     spots = kinds.join(varied, "anchor", "left_semi").groupBy("at.doc_id", "at.twin").agg(
         F.collect_list(F.struct("anchor", "content", "at.first", "at.end")).alias("spots"))
-    strings = (_join_rows(texts.distinct(), spots, "inner").select(F.col("text").cast("binary").alias("text"), F.explode("spots").alias("s"))
-               .select("s.anchor", "s.content", F.expr("substring(text, s.first + 1, s.end - s.first)").alias("string")))
+    strings = (_join_rows(texts, spots, "inner").select(F.col("text").cast("binary").alias("text"), F.explode("spots").alias("s"))
+               .select("s.anchor", "s.content", F.expr("substring(text, s.first + 1, s.end - s.first)").alias("string"))
+               .dropDuplicates(["anchor", "content"]))  # Repeated rows give the same strings again.
     parts = stored(_sorted_repeats(strings, length), "sorted").where(F.size("parts") > 0)
     whole = kinds.where(F.col("n") > 1).select("anchor", "content")
     covered = common.join(whole, ["anchor", "content"], "left_semi").select(
