@@ -37,7 +37,7 @@ def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """How likely each document is toxic, learnt from the labels outside the held-out fold."""
     docs = read_table(spark, root, "documents")
-    found = toxicity.score(docs, toxicity.train(docs, read_table(spark, root, "labels")))
+    found = toxicity.score(docs, read_table(spark, root, "labels"))
     return found.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score",
                         (F.col("score") >= 0.7).cast("int").alias("predicted"))
 

@@ -8,9 +8,10 @@ neither class says nothing.  A document is as toxic as its most toxic passage:
 windows of ``WINDOW`` words are compared by the difference of the two
 log-likelihoods per word.
 
-The counts stay in a stored table that grows with the corpus.  To look them
-up, texts are cut into chunks of bounded size; each chunk asks once for every
-word and pair in it.  Words and pairs are named by 64-bit hashes.
+Texts are cut into chunks of bounded size.  A chunk sends each of its words
+and pairs once, with its own counts, to the part of the vocabulary they belong
+to; the part adds up the counts of all chunks and answers with the sums.  Parts
+hold a bounded number of words each, so their number grows with the corpus.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from __future__ import annotations
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from hashlib import blake2b
 
 import numpy as np
@@ -33,8 +35,11 @@ WINDOW = 12
 DISCOUNT = 0.75
 #: How many texts the word's own evidence weighs in that of a pair.
 BACKOFF = 5
+#: Words of text for each part of the vocabulary.
+PART_WORDS = 1 << 21
+#: Bytes that name a term within its part: about one in 500,000 shares its name with another.
+NAME_BYTES = 5
 _EDGES = string.punctuation + string.whitespace
-_COUNTS = ("n0", "n1", "total0", "total1")
 
 
 class Names(dict):
@@ -47,7 +52,7 @@ class Names(dict):
         if len(self) > self.most:
             self.clear()
         word = written.lower().strip(_EDGES).encode("utf-8", "surrogatepass")
-        name = self[written] = int.from_bytes(blake2b(word, digest_size=8).digest(), "little", signed=True) or 1
+        name = self[written] = int.from_bytes(blake2b(word, digest_size=8).digest(), "little", signed=True)
         return name
 
     def of(self, text: str) -> np.ndarray:
@@ -55,11 +60,21 @@ class Names(dict):
         return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
 
 
+def _narrow(numbers: np.ndarray) -> np.ndarray:
+    """The same numbers, none negative, in as few bytes each as the largest needs."""
+    return numbers.astype(np.min_scalar_type(int(numbers.max(initial=0))))
+
+
+def _numbers(data: bytes, count: int) -> np.ndarray:
+    """``count`` numbers written by ``_narrow``."""
+    return np.frombuffer(data, f"<u{len(data) // max(count, 1) or 1}").astype(np.int64)
+
+
 def _labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts with a label outside the held-out fold; a document's repeated labels count once."""
+    """All texts, with their label if it may be learnt from; a document's repeated labels count once."""
     own = (labels.where(F.col("toxic").isin(0, 1) & (fold_of(F.col("doc_id")) != 1))
            .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")))
-    return docs.select("doc_id", text_of(docs).alias("text")).join(own, "doc_id").select("doc_id", "toxic", "text")
+    return docs.select("doc_id", text_of(docs).alias("text")).join(own, "doc_id", "left")
 
 
 def _chunks(rows: DataFrame) -> DataFrame:
@@ -75,61 +90,90 @@ def _chunks(rows: DataFrame) -> DataFrame:
             whole = [pa.ListArray.from_arrays(pa.array([0, b.num_rows], pa.int32()), c) for c in (
                 b.column("doc_id"), b.column("toxic"), pa.array([len(t) for t in texts], pa.int32()))]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([chunk]), pa.array([words.tobytes()]), pa.array([places.astype(np.int32).tobytes()]), *whole],
-                ["chunk", "words", "places", "doc_id", "toxic", "size"])
+                [pa.array([chunk]), pa.array([len(places)]), pa.array([words.tobytes()]), pa.array([_narrow(places).tobytes()]), *whole],
+                ["chunk", "n_words", "words", "places", "doc_id", "toxic", "size"])
 
     return stored(rows.select("doc_id", "toxic", "text").mapInArrow(
-        run, f"chunk long, words binary, places binary, doc_id array<{id_type}>, toxic array<int>, size array<int>"), "text-chunks")
-
+        run, f"chunk long, n_words long, words binary, places binary, doc_id array<{id_type}>, toxic array<int>, size array<int>"),
+        "text-chunks")
 
-def _pairs(places: np.ndarray, sizes: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where in a chunk a word follows another of its text, and the numbers of these pairs, from ``n_words`` on."""
-    later = np.ones(len(places), bool)
-    later[(np.cumsum(sizes) - sizes)[sizes > 0]] = False
-    at = np.flatnonzero(later)
-    return at, (places[at - 1].astype(np.int64) + 1) * n_words + places[at]
 
+class Terms:
+    """The distinct words and word pairs of a chunk: first the words, then the pairs.
 
-def _terms(chunks: DataFrame, counted: bool) -> DataFrame:
-    """Each word and pair of a chunk once: its number ``at`` there and its name ``key``.
+    ``later`` are the places where a word follows another of its text, and
+    ``pair`` the numbers of the pairs found there.
+    """
 
-    If ``counted``, also the name of a pair's first word (0 for words), and in
-    how many ordinary and toxic texts the term occurs.  Counting texts keeps
-    one that repeats itself from speaking for its class.
+    def __init__(self, chunk: dict, parts: int):
+        self.words = np.frombuffer(chunk["words"], np.int64)
+        self.places = _numbers(chunk["places"], chunk["n_words"])
+        self.sizes = np.array(chunk["size"], np.int64)
+        self.toxic = np.array([-1 if t is None else t for t in chunk["toxic"]])
+        follows = np.ones(len(self.places), bool)
+        follows[(np.cumsum(self.sizes) - self.sizes)[self.sizes > 0]] = False
+        self.later = np.flatnonzero(follows)
+        pairs, self.pair = np.unique(self.places[self.later - 1] * len(self.words) + self.places[self.later], return_inverse=True)
+        self.first, self.last = np.divmod(pairs, max(len(self.words), 1))
+        # The lowest bit tells words from pairs.
+        names = np.concatenate([self.words | 1, (self.words[self.first] * np.int64(0x1E3779B97F4A7C15) + self.words[self.last]) & ~1])
+        part = (names.view(np.uint64) >> np.uint64(8 * NAME_BYTES)) % np.uint64(parts)
+        self.order = np.argsort(part, kind="stable")
+        self.parts, starts = np.unique(part[self.order], return_index=True)
+        self.cuts = [*starts.tolist(), len(names)]
+        self.names = names[self.order].view(np.uint8).reshape(-1, 8)[:, :NAME_BYTES]
+
+    def counts(self) -> np.ndarray:
+        """For each term, in how many ordinary and toxic texts it occurs; for words also the sums over the pairs they begin.
+
+        Counting texts keeps one that repeats itself from speaking for its class.
+        """
+        n_words, n_terms = len(self.words), len(self.names)
+        text = np.repeat(np.arange(len(self.sizes)), self.sizes)
+        term = np.concatenate([self.places, n_words + self.pair])
+        text = np.concatenate([text, text[self.later]])
+        known = self.toxic[text] >= 0
+        text, term = np.divmod(np.unique(text[known] * n_terms + term[known]), max(n_terms, 1))
+        n = np.zeros((4, n_terms), np.int64)
+        for c in (0, 1):
+            n[c] = np.bincount(term[self.toxic[text] == c], minlength=n_terms)
+            n[2 + c, :n_words] = np.bincount(self.first, n[c, n_words:], n_words)
+        return n
+
+
+def _sums(chunks: DataFrame, parts: int) -> DataFrame:
+    """For each chunk and part of the vocabulary, the counts of its terms over the whole corpus.
+
+    One row of each part also holds what the part adds to the totals of the models.
     """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (r for b in batches for i in range(b.num_rows) for r in b.slice(i, 1).to_pylist()):
-            words, places = np.frombuffer(row["words"], np.int64), np.frombuffer(row["places"], np.int32)
-            sizes = np.array(row["size"])
-            at, pair = _pairs(places, sizes, len(words))
-            pairs = np.unique(pair)
-            before, word = np.divmod(pairs, max(len(words), 1))
-            first = words[before - 1]
-            numbers = np.concatenate([np.arange(len(words)), pairs])
-            keys = np.concatenate([words, first * np.int64(0x1E3779B97F4A7C15) + words[word]])
-            columns = {"chunk": np.full(len(keys), row["chunk"]), "at": numbers, "key": keys}
-            if counted:
-                columns["before"] = np.concatenate([np.zeros(len(words), np.int64), first])
-                text = np.repeat(np.arange(len(sizes)), sizes)
-                term = np.concatenate([places, len(words) + np.searchsorted(pairs, pair)])
-                found = np.unique(np.concatenate([text, text[at]]) * max(len(keys), 1) + term)
-                text, term = np.divmod(found, max(len(keys), 1))
-                for c in (0, 1):
-                    columns[f"n{c}"] = np.bincount(term[np.array(row["toxic"])[text] == c], minlength=len(keys))
-            for start in range(0, len(keys), 1 << 17):
-                yield pa.RecordBatch.from_pydict({k: pa.array(v[start:start + (1 << 17)]) for k, v in columns.items()})
-
-    return chunks.mapInArrow(run, "chunk long, at long, key long" + ", before long, n0 long, n1 long" * counted)
-
-
-def _counts(chunks: DataFrame) -> DataFrame:
-    """In how many texts of each class a term occurs; for words also the sums over the pairs they begin."""
-    none = F.lit(0).cast("long")
-    own = F.struct("key", (F.col("before") == 0).alias("is_word"), "n0", "n1", none.alias("total0"), none.alias("total1"))
-    first = F.struct(F.col("before").alias("key"), F.lit(True).alias("is_word"), none.alias("n0"), none.alias("n1"),
-                     F.col("n0").alias("total0"), F.col("n1").alias("total1"))
-    rows = _terms(chunks, True).select(F.inline(F.when(F.col("before") == 0, F.array(own)).otherwise(F.array(own, first))))
-    return stored(rows.groupBy("key", "is_word").agg(*(F.sum(c).alias(c) for c in _COUNTS)), "term-counts")
+            terms = Terms(row, parts)
+            n, cuts = terms.counts()[:, terms.order], list(zip(terms.cuts, terms.cuts[1:]))
+            yield pa.RecordBatch.from_pydict({
+                "part": pa.array(terms.parts.astype(np.int64)), "chunk": pa.array([row["chunk"]] * len(cuts), pa.int64()),
+                "names": pa.array([terms.names[a:b].tobytes() for a, b in cuts], pa.binary()),
+                "counts": pa.array([_narrow(n[:, a:b]).tobytes() for a, b in cuts], pa.binary())})
+
+    def add(part: pa.Table) -> pa.Table:
+        names = np.frombuffer(b"".join(part.column("names").to_pylist()), np.uint8).reshape(-1, NAME_BYTES)
+        sizes = [len(x) // NAME_BYTES for x in part.column("names").to_pylist()]
+        n = np.concatenate([_numbers(x, 4 * s).reshape(4, s) for x, s in zip(part.column("counts").to_pylist(), sizes)], axis=1)
+        whole = np.zeros((len(names), 8), np.uint8)
+        whole[:, :NAME_BYTES] = names
+        kinds, found = np.unique(whole.view(np.int64).ravel(), return_inverse=True)
+        total = np.stack([np.bincount(found, row, len(kinds)) for row in n]).astype(np.int64)
+        words = total[:2, (kinds & 1 == 1) & (total[:2].sum(0) > 0)]
+        own = [words.shape[1], *words.sum(1).tolist(), *(words > 0).sum(1).tolist()]
+        ends = np.cumsum(sizes).tolist()
+        return pa.table({
+            "part": part.column("part"), "chunk": part.column("chunk"),
+            "counts": pa.array([_narrow(total[:, found[a:b]]).tobytes() for a, b in zip([0, *ends], ends)], pa.binary()),
+            **{c: pa.array([x] + [0] * (len(sizes) - 1), pa.int64()) for c, x in zip(("words", "n0", "n1", "kinds0", "kinds1"), own)}})
+
+    sent = chunks.mapInArrow(send, "part long, chunk long, names binary, counts binary")
+    return stored(sent.groupBy("part").applyInArrow(
+        add, "part long, chunk long, counts binary, words long, n0 long, n1 long, kinds0 long, kinds1 long"), "term-counts")
 
 
 @dataclass(frozen=True)
@@ -170,92 +214,62 @@ def passage(gain: np.ndarray, w: np.ndarray) -> float:
     return float((sums[size:] - sums[:-size]).max() / WINDOW)
 
 
-@dataclass
-class ClassModels:
-    """The stored counts, their smoothing, and the scale from passages to scores."""
-
-    counts: DataFrame | None = None
-    smoothing: Smoothing | None = None
-    slope: float = 0.0
-    offset: float = -50.0
-
-    def calibrate(self, passage: np.ndarray, ordinary: np.ndarray, toxic: np.ndarray, steps: int = 60) -> None:
-        """Logistic regression on counts of each class by passage value (Newton steps, small ridge)."""
-        x = np.stack([passage, np.ones_like(passage)])
-        weight, w = ordinary + toxic, np.zeros(2)
-        for _ in range(steps):
-            p = 1 / (1 + np.exp(-np.clip(w @ x, -50, 50)))
-            slope = x @ (toxic - weight * p) - 0.01 * w
-            curve = (x * (weight * p * (1 - p))) @ x.T + 0.01 * np.eye(2)
-            w = w + np.clip(np.linalg.solve(curve, slope), -5, 5)
-        self.slope, self.offset = max(w[0], 0.0), w[1]
-
-
-def _passages(chunks: DataFrame, counts: DataFrame, smoothing: Smoothing) -> DataFrame:
-    """``doc_id``, ``toxic`` and the passage value of every text; a labelled text is left out of the counts it is judged by."""
-    known = _terms(chunks, False).join(counts, "key").select(F.col("chunk").alias("of"), "at", *_COUNTS)
-
-    def run(chunk: pa.Table, known: pa.Table) -> pa.Table:
-        row = chunk.to_pylist()[0]
-        n_words, places, sizes = len(row["words"]) // 8, np.frombuffer(row["places"], np.int32), np.array(row["size"])
-        known = known.sort_by("at")
-        at = known.column("at").to_numpy()
-        n = np.stack([known.column(c).to_numpy() for c in _COUNTS], axis=1).astype(float)
-        split = np.searchsorted(at, n_words)
-        words = np.zeros((n_words, len(_COUNTS)))
-        words[at[:split]] = n[:split]
-        keys, n = at[split:], n[split:]
-        before, word = np.divmod(keys, max(n_words, 1))
-        later, pair = _pairs(places, sizes, n_words)
-        found = np.searchsorted(keys, pair)
-        hit = np.append(keys, -1)[found] == pair
-        later, found = later[hit], found[hit]
-        gains, values = {}, []
-        for toxic, end, size in zip(row["toxic"], np.cumsum(sizes), sizes):
-            if toxic not in gains:
-                single = smoothing.words(words, toxic)
-                gains[toxic] = single[places]
-                gains[toxic][later] = smoothing.pairs(n, words[before - 1], single[word], toxic)[found]
-            values.append(passage(gains[toxic][end - size:end].copy(), places[end - size:end]))
-        return pa.table({"doc_id": chunk.column("doc_id").combine_chunks().flatten(),
-                         "toxic": pa.array(row["toxic"], pa.int32()), "passage": pa.array(values, pa.float64())})
-
-    return chunks.groupBy("chunk").cogroup(known.groupBy("of")).applyInArrow(
-        run, f"doc_id {chunks.schema['doc_id'].dataType.elementType.simpleString()}, toxic int, passage double")
-
-
-def train(docs: DataFrame, labels: DataFrame, sample: int = 4_000) -> ClassModels:
-    """Count all words and word pairs of the labelled training texts and fit both models.
-
-    The counts are of all these texts.  The scale of the scores, two numbers,
-    is fitted on ``sample`` of them at most, each judged without its own share
-    in the counts.  Without labels of both classes every score is 0.
+def _scale(value: np.ndarray, ordinary: np.ndarray, toxic: np.ndarray, steps: int = 60) -> tuple[float, float]:
+    """Slope and offset of a logistic regression on counts of each class by passage value (Newton steps, small ridge)."""
+    x = np.stack([value, np.ones_like(value)])
+    weight, w = ordinary + toxic, np.zeros(2)
+    for _ in range(steps):
+        p = 1 / (1 + np.exp(-np.clip(w @ x, -50, 50)))
+        slope = x @ (toxic - weight * p) - 0.01 * w
+        curve = (x * (weight * p * (1 - p))) @ x.T + 0.01 * np.eye(2)
+        w = w + np.clip(np.linalg.solve(curve, slope), -5, 5)
+    return float(max(w[0], 0.0)), float(w[1])
+
+
+def _passages(parts: int, smoothing: Smoothing, chunk: pa.Table, sums: pa.Table) -> pa.Table:
+    """The passage value of every text of a chunk, for labelled texts also without their own share in the counts."""
+    terms = Terms(chunk.to_pylist()[0], parts)
+    n, n_words = np.zeros((len(terms.names), 4)), len(terms.words)
+    for a, b, counts in zip(terms.cuts, terms.cuts[1:], sums.sort_by("part").column("counts").to_pylist()):
+        n[terms.order[a:b]] = _numbers(counts, 4 * (b - a)).reshape(4, b - a).T
+
+    def gains(own: int | None) -> np.ndarray:
+        single = smoothing.words(n[:n_words], own)
+        found = single[terms.places]
+        found[terms.later] = smoothing.pairs(n[n_words:], n[terms.first], single[terms.last], own)[terms.pair]
+        return found
+
+    by_class = {c: gains(None if c < 0 else c) for c in {-1, *terms.toxic.tolist()}}
+    ends = np.cumsum(terms.sizes).tolist()
+    value = lambda c, a, b: passage(by_class[c][a:b].copy(), terms.places[a:b])
+    spans = list(zip(terms.toxic.tolist(), [0, *ends], ends))
+    return pa.table({"doc_id": chunk.column("doc_id").combine_chunks().flatten(),
+                     "toxic": chunk.column("toxic").combine_chunks().flatten(),
+                     "passage": pa.array([value(-1, a, b) for _, a, b in spans], pa.float64()),
+                     "left_out": pa.array([None if c < 0 else value(c, a, b) for c, a, b in spans], pa.float64())})
+
+
+def score(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``doc_id`` and ``score`` (0 to 1) of every whole text, learnt from the labelled ones outside the held-out fold.
+
+    The scale of the scores is fitted on all labelled texts, each judged
+    without its own share in the counts.  A null text counts as empty, each
+    repeated row and each row without an id gets a score of its own, and
+    without words of both classes every score is 0.
     """
     ship_package(docs.sparkSession)
-    labelled = _labelled(docs, labels)
-    chunks = _chunks(labelled)
-    if chunks.select(F.explode("toxic")).distinct().count() < 2:
-        return ClassModels()
-    counts = _counts(chunks)
-    s = counts.where("is_word").agg(
-        F.count(F.lit(1)).alias("words"), *(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("n0", "n1")),
-        *(F.count_if(F.col(f"n{c}") > 0).alias(f"kinds{c}") for c in (0, 1))).first()
-    smoothing = Smoothing((s.n0 + 1.0, s.n1 + 1.0), tuple((DISCOUNT * kinds + 1) / max(s.words, 1) for kinds in (s.kinds0, s.kinds1)))
-    models = ClassModels(counts, smoothing)
-    drawn = labelled.join(labelled.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample), "doc_id")
-    bins = (_passages(_chunks(drawn), counts, smoothing).groupBy(F.round("passage", 2).alias("passage"))
+    chunks = _chunks(_labelled(docs, labels))
+    parts = (chunks.agg(F.sum("n_words")).first()[0] or 0) // PART_WORDS + 1
+    sums = _sums(chunks, parts)
+    s = sums.agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("words", "n0", "n1", "kinds0", "kinds1"))).first()
+    if not (s.n0 and s.n1):
+        return docs.select("doc_id", F.lit(0.0).alias("score"))
+    smoothing = Smoothing((s.n0 + 1.0, s.n1 + 1.0), tuple((DISCOUNT * kinds + 1) / s.words for kinds in (s.kinds0, s.kinds1)))
+    found = stored(chunks.groupBy("chunk").cogroup(sums.select("part", "chunk", "counts").groupBy("chunk")).applyInArrow(
+        partial(_passages, parts, smoothing),
+        f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, toxic int, passage double, left_out double"), "passages")
+    bins = (found.where("toxic is not null").groupBy(F.round("left_out", 2).alias("value"))
             .agg(F.sum(1 - F.col("toxic")).alias("n0"), F.sum("toxic").alias("n1")).collect())
-    models.calibrate(*np.array(bins, float).T)
-    return models
-
-
-def score(docs: DataFrame, models: ClassModels) -> DataFrame:
-    """``doc_id`` and ``score`` (0 to 1) of every whole text; a null text counts as empty."""
-    ship_package(docs.sparkSession)
-    rows = docs.select("doc_id", F.lit(None).cast("int").alias("toxic"), text_of(docs).alias("text"))
-    if models.counts is None:
-        found = rows.select("doc_id", F.lit(0.0).alias("passage"))
-    else:
-        found = _passages(_chunks(rows), models.counts, models.smoothing)
-    value = F.greatest(F.lit(-50.0), F.least(F.lit(50.0), F.lit(float(models.slope)) * F.col("passage") + F.lit(float(models.offset))))
+    slope, offset = _scale(*np.array(bins, float).T)
+    value = F.greatest(F.lit(-50.0), F.least(F.lit(50.0), F.lit(slope) * F.col("passage") + F.lit(offset)))
     return found.select("doc_id", (1 / (1 + F.exp(-value))).alias("score"))

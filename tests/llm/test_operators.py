@@ -200,7 +200,7 @@ def test_languages_of_held_out_documents(stored_documents):
 
 def test_toxicity_of_held_out_documents(spark, data_dir):
     docs, labels = (spark.read.parquet(f"{data_dir}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
-    rows = toxicity.score(docs, toxicity.train(docs, labels)).join(
+    rows = toxicity.score(docs, labels).join(
         labels.where("crc32(string(doc_id)) % 3 = 1"), "doc_id").select("toxic", "score").collect()
     toxic, clean = ([r.score for r in rows if r.toxic == c] for c in (1, 0))
     assert np.mean([a > b for a in toxic for b in clean]) > 0.9
@@ -215,7 +215,7 @@ def test_toxicity_of_rare_words(spark):
     new = [" ".join(plain[:20] + [w]) for w in ("grolk", "mirva", "unseen")]
     docs = spark.createDataFrame(list(enumerate(texts + new)), "doc_id long, text string")
     labels = spark.createDataFrame([(i, i % 2) for i in range(3000)], "doc_id long, toxic int")
-    found = {r.doc_id: r.score for r in toxicity.score(docs, toxicity.train(docs, labels)).collect()}
+    found = {r.doc_id: r.score for r in toxicity.score(docs, labels).collect()}
     assert found[3000] > found[3002] + 0.1 and found[3002] >= found[3001]
 
 
@@ -247,7 +247,7 @@ def test_empty_tables(spark):
     labels = spark.createDataFrame([], "doc_id long, toxic int, text string")
     for found in (packing.pack_documents(docs, tokenizer_json()), bpe.encoding_digests(docs, tokenizer_json()),
                   boilerplate.drop_site_lines(docs), near.duplicate_classes(docs), personal.find_personal_data(docs),
-                  personal.redact(docs), toxicity.score(docs, toxicity.train(docs, labels)), repeats.remove_repeats(docs),
+                  personal.redact(docs), toxicity.score(docs, labels), repeats.remove_repeats(docs),
                   language.identify(docs, *language.train(docs))):
         assert found.count() == 0
 
