@@ -17,6 +17,7 @@ hold a bounded number of words each, so their number grows with the corpus.
 from __future__ import annotations
 
 import string
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -29,21 +30,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.llm.common import fold_of, slices, stored, text_of, worker_cache
-from recordflow.session import ship_package
+from recordflow.session import new_run_dir, ship_package
 
 WINDOW = 12
 DISCOUNT = 0.75
 #: How many texts the word's own evidence weighs in that of a pair.
 BACKOFF = 5
 #: Words of text for each part of the vocabulary.
-PART_WORDS = 1 << 21
-#: Bytes that name a term within its part: about one in 500,000 shares its name with another.
-NAME_BYTES = 5
+PART_WORDS = 1 << 22
+#: Bits that name a term within its part: about one pair in 5,000 shares its name with a pair of a labelled text.
+NAME_BITS = 32
+#: An odd number, the golden ratio of the 64-bit range, that spreads names over all bits.
+_SPREAD = np.int64(-0x61C8864680B583EB)
 _EDGES = string.punctuation + string.whitespace
 
 
 class Names(dict):
-    """The 64-bit name of each word, by the word as written."""
+    """The 48-bit name of each word, by the word as written."""
 
     def __init__(self, most: int = 500_000):
         self.most = most
@@ -52,7 +55,7 @@ class Names(dict):
         if len(self) > self.most:
             self.clear()
         word = written.lower().strip(_EDGES).encode("utf-8", "surrogatepass")
-        name = self[written] = int.from_bytes(blake2b(word, digest_size=8).digest(), "little", signed=True)
+        name = self[written] = int.from_bytes(blake2b(word, digest_size=6).digest(), "little")
         return name
 
     def of(self, text: str) -> np.ndarray:
@@ -60,25 +63,33 @@ class Names(dict):
         return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
 
 
-def _narrow(numbers: np.ndarray) -> np.ndarray:
-    """The same numbers, none negative, in as few bytes each as the largest needs."""
-    return numbers.astype(np.min_scalar_type(int(numbers.max(initial=0))))
+def _packed(numbers: np.ndarray) -> bytes:
+    """Numbers from 0 in as few bytes each as the largest needs, compressed byte by byte: first all lowest bytes."""
+    narrow = numbers.astype(np.min_scalar_type(int(numbers.max(initial=0))))
+    width = narrow.itemsize
+    planes = narrow.view(np.uint8).reshape(-1, width).T.tobytes()
+    return bytes([width]) + pa.compress(planes, "zstd", asbytes=True)
 
 
-def _numbers(data: bytes, count: int) -> np.ndarray:
-    """``count`` numbers written by ``_narrow``."""
-    return np.frombuffer(data, f"<u{len(data) // max(count, 1) or 1}").astype(np.int64)
+def _unpacked(data: bytes, count: int) -> np.ndarray:
+    """The ``count`` numbers that ``_packed`` wrote."""
+    whole = np.zeros((count, 8), np.uint8)
+    if count:
+        planes = pa.decompress(data[1:], data[0] * count, "zstd", asbytes=True)
+        whole[:, :data[0]] = np.frombuffer(planes, np.uint8).reshape(data[0], count).T
+    return whole.view(np.int64).ravel()
 
 
 def _labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """All texts, with their label if it may be learnt from; a document's repeated labels count once."""
-    own = (labels.where(F.col("toxic").isin(0, 1) & (fold_of(F.col("doc_id")) != 1))
-           .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")))
+    # Once stored, their size is known: few labels then go to the texts, not the texts to the labels.
+    own = stored(labels.where(F.col("toxic").isin(0, 1) & (fold_of(F.col("doc_id")) != 1))
+                 .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")), "labels")
     return docs.select("doc_id", text_of(docs).alias("text")).join(own, "doc_id", "left")
 
 
-def _chunks(rows: DataFrame) -> DataFrame:
-    """Texts in stored chunks: the names of a chunk's words in order, and each text as numbers of these words."""
+def _chunks(rows: DataFrame) -> str:
+    """The name of a table of texts in chunks: the names of a chunk's words in order, and each text as numbers of these words."""
     id_type = rows.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,16 +97,24 @@ def _chunks(rows: DataFrame) -> DataFrame:
         for b in slices(batches):
             chunk += 1
             texts = [names.of(t) for t in b.column("text").to_pylist()]
-            words, places = np.unique(np.concatenate(texts), return_inverse=True)
+            words, places, found = np.unique(np.concatenate(texts), return_inverse=True, return_counts=True)
+            order = np.argsort(-found)  # Frequent words get small numbers.
+            rank = np.empty_like(order)
+            rank[order] = np.arange(len(order))
             whole = [pa.ListArray.from_arrays(pa.array([0, b.num_rows], pa.int32()), c) for c in (
                 b.column("doc_id"), b.column("toxic"), pa.array([len(t) for t in texts], pa.int32()))]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([chunk]), pa.array([len(places)]), pa.array([words.tobytes()]), pa.array([_narrow(places).tobytes()]), *whole],
-                ["chunk", "n_words", "words", "places", "doc_id", "toxic", "size"])
+                [pa.array([chunk]), pa.array([len(places)]), pa.array([len(words)]),
+                 pa.array([_packed(words[order])]), pa.array([_packed(rank[places])]), *whole],
+                ["chunk", "n_words", "kinds", "words", "places", "doc_id", "toxic", "size"])
 
-    return stored(rows.select("doc_id", "toxic", "text").mapInArrow(
-        run, f"chunk long, n_words long, words binary, places binary, doc_id array<{id_type}>, toxic array<int>, size array<int>"),
-        "text-chunks")
+    found = rows.select("doc_id", "toxic", "text").mapInArrow(
+        run, f"chunk long, n_words long, kinds long, words binary, places binary, doc_id array<{id_type}>, toxic array<int>, size array<int>")
+    # In buckets by chunk, so that the counts come to the chunks and these stay where they are.
+    spark, table = rows.sparkSession, f"text_chunks_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    found.write.bucketBy(buckets, "chunk").option("compression", "zstd").option("path", new_run_dir(spark, table)).saveAsTable(table)
+    return table
 
 
 class Terms:
@@ -106,8 +125,8 @@ class Terms:
     """
 
     def __init__(self, chunk: dict, parts: int):
-        self.words = np.frombuffer(chunk["words"], np.int64)
-        self.places = _numbers(chunk["places"], chunk["n_words"])
+        self.words = _unpacked(chunk["words"], chunk["kinds"])
+        self.places = _unpacked(chunk["places"], chunk["n_words"])
         self.sizes = np.array(chunk["size"], np.int64)
         self.toxic = np.array([-1 if t is None else t for t in chunk["toxic"]])
         follows = np.ones(len(self.places), bool)
@@ -115,13 +134,16 @@ class Terms:
         self.later = np.flatnonzero(follows)
         pairs, self.pair = np.unique(self.places[self.later - 1] * len(self.words) + self.places[self.later], return_inverse=True)
         self.first, self.last = np.divmod(pairs, max(len(self.words), 1))
+        names = np.concatenate([self.words, self.words[self.first] * _SPREAD + self.words[self.last]]) * _SPREAD
         # The lowest bit tells words from pairs.
-        names = np.concatenate([self.words | 1, (self.words[self.first] * np.int64(0x1E3779B97F4A7C15) + self.words[self.last]) & ~1])
-        part = (names.view(np.uint64) >> np.uint64(8 * NAME_BYTES)) % np.uint64(parts)
-        self.order = np.argsort(part, kind="stable")
-        self.parts, starts = np.unique(part[self.order], return_index=True)
+        names = names & ~1 | (np.arange(len(names)) < len(self.words))
+        # The upper bits choose the part, the lower ones are the name there.
+        part, name = np.divmod(names.view(np.uint64), np.uint64(1 << NAME_BITS))
+        place = part % np.uint64(parts) << np.uint64(NAME_BITS) | name
+        self.order = np.argsort(place)
+        part, self.names = np.divmod(place[self.order].view(np.int64), 1 << NAME_BITS)
+        self.parts, starts = np.unique(part, return_index=True)
         self.cuts = [*starts.tolist(), len(names)]
-        self.names = names[self.order].view(np.uint8).reshape(-1, 8)[:, :NAME_BYTES]
 
     def counts(self) -> np.ndarray:
         """For each term, in how many ordinary and toxic texts it occurs; for words also the sums over the pairs they begin.
@@ -151,27 +173,26 @@ def _sums(chunks: DataFrame, parts: int) -> DataFrame:
             terms = Terms(row, parts)
             n, cuts = terms.counts()[:, terms.order], list(zip(terms.cuts, terms.cuts[1:]))
             yield pa.RecordBatch.from_pydict({
-                "part": pa.array(terms.parts.astype(np.int64)), "chunk": pa.array([row["chunk"]] * len(cuts), pa.int64()),
-                "names": pa.array([terms.names[a:b].tobytes() for a, b in cuts], pa.binary()),
-                "counts": pa.array([_narrow(n[:, a:b]).tobytes() for a, b in cuts], pa.binary())})
+                "part": pa.array(terms.parts), "chunk": pa.array([row["chunk"]] * len(cuts), pa.int64()),
+                "size": pa.array([b - a for a, b in cuts], pa.int64()),
+                "steps": pa.array([_packed(np.diff(terms.names[a:b], prepend=0)) for a, b in cuts], pa.binary()),
+                "counts": pa.array([_packed(n[:, a:b].ravel()) for a, b in cuts], pa.binary())})
 
     def add(part: pa.Table) -> pa.Table:
-        names = np.frombuffer(b"".join(part.column("names").to_pylist()), np.uint8).reshape(-1, NAME_BYTES)
-        sizes = [len(x) // NAME_BYTES for x in part.column("names").to_pylist()]
-        n = np.concatenate([_numbers(x, 4 * s).reshape(4, s) for x, s in zip(part.column("counts").to_pylist(), sizes)], axis=1)
-        whole = np.zeros((len(names), 8), np.uint8)
-        whole[:, :NAME_BYTES] = names
-        kinds, found = np.unique(whole.view(np.int64).ravel(), return_inverse=True)
+        sizes = part.column("size").to_pylist()
+        names = np.concatenate([np.cumsum(_unpacked(x, s)) for x, s in zip(part.column("steps").to_pylist(), sizes)])
+        n = np.concatenate([_unpacked(x, 4 * s).reshape(4, s) for x, s in zip(part.column("counts").to_pylist(), sizes)], axis=1)
+        kinds, found = np.unique(names, return_inverse=True)
         total = np.stack([np.bincount(found, row, len(kinds)) for row in n]).astype(np.int64)
         words = total[:2, (kinds & 1 == 1) & (total[:2].sum(0) > 0)]
         own = [words.shape[1], *words.sum(1).tolist(), *(words > 0).sum(1).tolist()]
         ends = np.cumsum(sizes).tolist()
         return pa.table({
             "part": part.column("part"), "chunk": part.column("chunk"),
-            "counts": pa.array([_narrow(total[:, found[a:b]]).tobytes() for a, b in zip([0, *ends], ends)], pa.binary()),
+            "counts": pa.array([_packed(total[:, found[a:b]].ravel()) for a, b in zip([0, *ends], ends)], pa.binary()),
             **{c: pa.array([x] + [0] * (len(sizes) - 1), pa.int64()) for c, x in zip(("words", "n0", "n1", "kinds0", "kinds1"), own)}})
 
-    sent = chunks.mapInArrow(send, "part long, chunk long, names binary, counts binary")
+    sent = chunks.mapInArrow(send, "part long, chunk long, size long, steps binary, counts binary")
     return stored(sent.groupBy("part").applyInArrow(
         add, "part long, chunk long, counts binary, words long, n0 long, n1 long, kinds0 long, kinds1 long"), "term-counts")
 
@@ -231,7 +252,7 @@ def _passages(parts: int, smoothing: Smoothing, chunk: pa.Table, sums: pa.Table)
     terms = Terms(chunk.to_pylist()[0], parts)
     n, n_words = np.zeros((len(terms.names), 4)), len(terms.words)
     for a, b, counts in zip(terms.cuts, terms.cuts[1:], sums.sort_by("part").column("counts").to_pylist()):
-        n[terms.order[a:b]] = _numbers(counts, 4 * (b - a)).reshape(4, b - a).T
+        n[terms.order[a:b]] = _unpacked(counts, 4 * (b - a)).reshape(4, b - a).T
 
     def gains(own: int | None) -> np.ndarray:
         single = smoothing.words(n[:n_words], own)
@@ -258,16 +279,19 @@ def score(docs: DataFrame, labels: DataFrame) -> DataFrame:
     without words of both classes every score is 0.
     """
     ship_package(docs.sparkSession)
-    chunks = _chunks(_labelled(docs, labels))
+    table = _chunks(_labelled(docs, labels))
+    chunks = docs.sparkSession.table(table)
     parts = (chunks.agg(F.sum("n_words")).first()[0] or 0) // PART_WORDS + 1
     sums = _sums(chunks, parts)
     s = sums.agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("words", "n0", "n1", "kinds0", "kinds1"))).first()
     if not (s.n0 and s.n1):
+        docs.sparkSession.sql(f"DROP TABLE {table}")
         return docs.select("doc_id", F.lit(0.0).alias("score"))
     smoothing = Smoothing((s.n0 + 1.0, s.n1 + 1.0), tuple((DISCOUNT * kinds + 1) / s.words for kinds in (s.kinds0, s.kinds1)))
     found = stored(chunks.groupBy("chunk").cogroup(sums.select("part", "chunk", "counts").groupBy("chunk")).applyInArrow(
         partial(_passages, parts, smoothing),
         f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, toxic int, passage double, left_out double"), "passages")
+    docs.sparkSession.sql(f"DROP TABLE {table}")
     bins = (found.where("toxic is not null").groupBy(F.round("left_out", 2).alias("value"))
             .agg(F.sum(1 - F.col("toxic")).alias("n0"), F.sum("toxic").alias("n1")).collect())
     slope, offset = _scale(*np.array(bins, float).T)
