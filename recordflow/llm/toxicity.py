@@ -40,6 +40,8 @@ BACKOFF = 5
 PART_WORDS = 1 << 22
 #: Bits that name a term within its part: about one pair in 5,000 shares its name with a pair of a labelled text.
 NAME_BITS = 32
+#: The highest of these bits tells pairs from words.
+PAIR = 1 << (NAME_BITS - 1)
 #: An odd number, the golden ratio of the 64-bit range, that spreads names over all bits.
 _SPREAD = np.int64(-0x61C8864680B583EB)
 _EDGES = string.punctuation + string.whitespace
@@ -135,8 +137,8 @@ class Terms:
         pairs, self.pair = np.unique(self.places[self.later - 1] * len(self.words) + self.places[self.later], return_inverse=True)
         self.first, self.last = np.divmod(pairs, max(len(self.words), 1))
         names = np.concatenate([self.words, self.words[self.first] * _SPREAD + self.words[self.last]]) * _SPREAD
-        # The lowest bit tells words from pairs.
-        names = names & ~1 | (np.arange(len(names)) < len(self.words))
+        # Within a part, words sort before pairs: their larger counts then stand together and pack well.
+        names = names & ~PAIR | np.where(np.arange(len(names)) < len(self.words), 0, PAIR)
         # The upper bits choose the part, the lower ones are the name there.
         part, name = np.divmod(names.view(np.uint64), np.uint64(1 << NAME_BITS))
         place = part % np.uint64(parts) << np.uint64(NAME_BITS) | name
@@ -184,7 +186,7 @@ def _sums(chunks: DataFrame, parts: int) -> DataFrame:
         n = np.concatenate([_unpacked(x, 4 * s).reshape(4, s) for x, s in zip(part.column("counts").to_pylist(), sizes)], axis=1)
         kinds, found = np.unique(names, return_inverse=True)
         total = np.stack([np.bincount(found, row, len(kinds)) for row in n]).astype(np.int64)
-        words = total[:2, (kinds & 1 == 1) & (total[:2].sum(0) > 0)]
+        words = total[:2, (kinds < PAIR) & (total[:2].sum(0) > 0)]
         own = [words.shape[1], *words.sum(1).tolist(), *(words > 0).sum(1).tolist()]
         ends = np.cumsum(sizes).tolist()
         return pa.table({
