@@ -219,6 +219,19 @@ def test_toxicity_of_rare_words(spark):
     assert found[3000] > found[3002] + 0.1 and found[3002] >= found[3001]
 
 
+def test_toxicity_of_odd_rows(spark):
+    # Made-up words; both classes have texts outside the held-out fold.
+    texts = [(i, "kind words for all" if i % 2 else "vexil grolk for all") for i in range(40)]
+    odd = [(50, None), (50, None), (None, ""), (None, "vexil grolk"), (51, "all " * 50_000)]
+    docs = spark.createDataFrame(texts + odd, "doc_id long, text string").withColumn("toxic", F.lit("x")).withColumn("chunk", F.lit(1))
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(40)] + [(None, 1), (50, None)], "doc_id long, toxic int")
+    found = toxicity.score(docs, labels).collect()
+    assert Counter(r.doc_id for r in found) == Counter(i for i, _ in texts + odd)
+    assert all(0 <= r.score <= 1 for r in found)
+    empty, toxic = sorted(r.score for r in found if r.doc_id is None)
+    assert toxic > empty
+
+
 def test_rows_without_id_repeated_rows_and_clashing_columns(spark):
     text = "The quick brown fox jumps over the lazy dog near a river bank. " * 4
     rows = [(1, text, "en", "a"), (1, text, "en", "a"), (2, "Other text here.", "de", None), (3, None, "en", "a"),
