@@ -184,6 +184,8 @@ def test_nearest_vectors_equal_brute_force(spark):
             best = sorted((-sum(a * b for a, b in zip(x, y)), i) for i, y in whole if i != q)[:5]
             expected |= {(q, n + 1, i, -s) for n, (s, i) in enumerate(best)}
     assert {tuple(r) for r in found.collect()} == expected
+    # The queries' copies for all parts must not pass through the driver.
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
 
 
 @pytest.fixture
