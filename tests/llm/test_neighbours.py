@@ -30,6 +30,8 @@ def test_without_relaxing_all_neighbours_are_found(spark):
     vectors = spark.createDataFrame([(*r, "x") for r in rows], SCHEMA).repartition(3)
     found = neighbours.search(neighbours.build_trees(vectors, 700), vectors.where("vec_id % 20 = 0"), 20)
     assert {tuple(r) for r in found.collect()} == all_compared(rows, 20)
+    # The queries' copies for all parts must not pass through the driver.
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
 
 
 def test_trees_lose_nothing_unless_relaxed():
