@@ -122,6 +122,7 @@ def test_personal_data_equals_the_patterns(documents):
         expected = [f"{k}:{m.start()}:{m.end()}" for k, p in plain.items()
                     for m in re.finditer(p, texts[r.doc_id] or "") if right(k, m[0])]
         assert r.base == ",".join(expected)
+        assert [r[f"n_{k}"] for k in plain] == [sum(s.startswith(f"{k}:") for s in expected) for k in plain]
         assert set(expected) <= set(r.spans.split(",")) | {""}
     clean = {r.doc_id: r.text for r in personal.redact(documents(["Mail a@b.org or 1.2.3.4!", None])).collect()}
     assert clean == {0: "Mail <email> or <ip>!", 1: None}
