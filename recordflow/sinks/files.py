@@ -19,12 +19,15 @@ from recordflow.session import ship_package
 from recordflow.sources.files import file_system
 
 
-def write_files(blocks: DataFrame, path: str, name: str, order: Sequence[str | Column], data: str) -> int:
+def write_files(blocks: DataFrame, path: str, name: str, order: Sequence[str | Column], data: str,
+                tasks: int | None = None) -> int:
     """Write one file below ``path`` for each ``name``: its ``data`` values joined in ``order``.
 
     Names are relative paths; one with an empty, ``.`` or ``..`` part is an
     error, as another name could stand for the same file.  Null data add
-    nothing, so a file may be empty.  Returns the number of files.
+    nothing, so a file may be empty.  Many small files are little data, which
+    Spark would give to few tasks; ``tasks`` sets their number.  Returns the
+    number of files.
     """
     ship_package(blocks.sparkSession)
     parts = f"{path.rstrip('/')}-parts-{uuid.uuid4().hex[:12]}"
@@ -57,7 +60,7 @@ def write_files(blocks: DataFrame, path: str, name: str, order: Sequence[str | C
 
     keys = [F.col(c) if isinstance(c, str) else c for c in order]
     dealt = (blocks.select(F.col(name).alias("name"), *(k.alias(f"_{i}") for i, k in enumerate(keys)), F.col(data).alias("data"))
-             .repartition("name").sortWithinPartitions("name", *(f"_{i}" for i in range(len(keys)))))
+             .repartition(*([tasks] if tasks else []), "name").sortWithinPartitions("name", *(f"_{i}" for i in range(len(keys)))))
     files = dealt.select("name", "data").mapInArrow(run, "files long").agg(F.sum("files")).first()[0] or 0
     fs, parts_root = file_system(parts)
     fs.create_dir(parts_root, recursive=True)

@@ -2,18 +2,23 @@
 
 Lines are written with LF endings and read back splitting at LF only, so the
 text between two line feeds (carriage returns included) survives unchanged.
-Writes fail if the output exists, unless a mode is given, and Spark's file
-committer marks every finished output with ``_SUCCESS``.
+Writes fail if the output exists, unless a mode is given, and every finished
+output is marked with ``_SUCCESS``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
+import pyarrow as pa
+from pyarrow.fs import FileType
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.session import observed
+from recordflow.session import observed, ship_package
+from recordflow.sinks.files import write_files
+from recordflow.sources.files import CHUNK, file_system
 from recordflow.sources.text import read_lines
 
 _SEP = "\n"
@@ -86,54 +91,86 @@ def read_named(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def route_label(route: Column) -> Column:
-    """The folder name of a route: a digest, so any route of any length has a legal one."""
-    return F.sha2(route, 256)
+    """The folder name of a route: a digest, so any route of any length, and none, has a legal one."""
+    return F.coalesce(F.sha2(route, 256), F.lit("none"))
 
 
 def _route_table(path: str) -> str:
     return f"{path.rstrip('/')}-routes"
 
 
+def _route_file(label: str, file: str) -> Column:
+    return F.format_string("route=%s/part-%05d.txt", F.col(label), F.col(file))
+
+
 def write_routed(df: DataFrame, path: str, route: Column, line: Column, rows_per_file: int = 5_000_000) -> None:
     """Write ``line`` into one output folder per distinct ``route``.
 
     The rows of a route are gathered in one task, which writes one file; a
-    route of more than ``rows_per_file`` rows is dealt out to several tasks.
-    The gathering uses the session's shuffle partition count explicitly, so
-    adaptive execution cannot fold a small but many-route output into one
-    writer task.  The table beside the output, ``<path>-routes``, says which
-    folder belongs to which route.
+    route of more than ``rows_per_file`` rows is dealt out to several files.
+    The table beside the output, ``<path>-routes``, says which folder belongs
+    to which route, and how many files it has.
+
+    Most routes may be tiny, so the time goes to making files.  They are made
+    through pyarrow: on local and mounted folders Spark's own writer starts a
+    process for each to set its permissions.
     """
     spark = df.sparkSession
+    fs, root = file_system(path)
+    if fs.get_file_info(root).type != FileType.NotFound:
+        raise FileExistsError(path)
     rows = df.select(route.alias("route"), line.cast("string").alias("value")).filter(F.col("value").isNotNull())
     files = F.ceil(F.count(F.lit(1)) / rows_per_file).cast("int")
     rows.groupBy("route").agg(files.alias("files")).select(
         route_label(F.col("route")).alias("route_label"), "route", "files").write.parquet(_route_table(path))
     # As many routes at most as there are full files.
     large = spark.read.parquet(_route_table(path)).filter("files > 1").select("route_label", "files")
-    out = rows.select(route_label(F.col("route")).alias("route"), "value").join(
-        large, F.col("route") == F.col("route_label"), "left").withColumn(
-        "file", F.when(F.col("files") > 1, F.pmod(F.xxhash64("value"), F.col("files"))).otherwise(0))
-    n = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    (out.repartition(n, "route", "file").select("route", "value").write.mode("errorifexists").option("lineSep", _SEP)
-     .partitionBy("route").text(path))
+    dealt = rows.select(route_label(F.col("route")).alias("route_label"), "value").join(large, "route_label", "left").select(
+        "route_label", F.when(F.col("files") > 1, F.pmod(F.xxhash64("value"), F.col("files"))).otherwise(0).cast("int").alias("file"),
+        F.concat("value", F.lit(_SEP)).cast("binary").alias("data"))
+    # Files of large routes exist even if no line falls to them.
+    empty = large.select("route_label", F.explode(F.sequence(F.lit(0), F.col("files") - 1)).alias("file"),
+                         F.lit(None).cast("binary").alias("data"))
+    write_files(dealt.union(empty).select(_route_file("route_label", "file").alias("name"), "data"), path, "name", [], "data",
+                tasks=int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+    fs.open_output_stream(f"{root}/_SUCCESS").close()
 
 
 def read_routed(spark: SparkSession, path: str) -> DataFrame:
     """Read routed output as (``route``, ``line``).
 
-    Listing one folder per route is spread over as many listing tasks as the
-    cluster has cores, rather than one task per folder.
+    The table of routes names every file, so no folder is listed.
     """
-    from recordflow.session import session_conf
-
-    tasks = str(max(1, spark.sparkContext.defaultParallelism))
-    with session_conf(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks):
-        found = (spark.read.schema("value string, route string").option("lineSep", _SEP)
-                 .option("recursiveFileLookup", "false").text(path))
-    lines = found.select(F.col("route").alias("_label"), F.col("value").alias("line"))
-    routes = spark.read.parquet(_route_table(path))
-    return lines.join(routes, lines["_label"].eqNullSafe(routes["route_label"])).select("route", "line")
+    ship_package(spark)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fs, root = file_system(path)
+        routes, lines, size = [], [], 0
+
+        def rows() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(routes, pa.string()), pa.array(lines, pa.binary())], ["route", "line"])
+
+        for batch in batches:
+            for route, name in zip(batch.column("route").to_pylist(), batch.column("name").to_pylist()):
+                with fs.open_input_stream(f"{root}/{name}") as stream:
+                    held = b""
+                    while data := stream.read(CHUNK):
+                        *whole, held = (held + data).split(b"\n")
+                        routes += [route] * len(whole)
+                        lines += whole
+                        size += len(data) + 64 * len(whole)
+                        if size > 8 * CHUNK:
+                            yield rows()
+                            routes, lines, size = [], [], 0
+                if held:
+                    raise EOFError(f"{name} ends within a line")
+        yield rows()
+
+    files = spark.read.parquet(_route_table(path)).select(
+        "route", "route_label", F.explode(F.sequence(F.lit(0), F.col("files") - 1)).alias("file"))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return (files.select("route", _route_file("route_label", "file").alias("name")).repartition(tasks, "name")
+            .mapInArrow(run, "route string, line binary").select("route", F.col("line").cast("string")))
 
 
 def read_part_lines(spark: SparkSession, path: str) -> DataFrame:

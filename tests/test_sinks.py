@@ -87,6 +87,17 @@ def test_large_routes_have_several_files(spark, scratch):
     assert read_routed(spark, f"{scratch}/none").count() == 0
 
 
+def test_a_route_costs_one_file_and_no_more(spark, scratch):
+    df = spark.createDataFrame([(r, "same") for r in ["a", "b", None] * 30], "r string, l string")
+    write_routed(df, f"{scratch}/o", F.col("r"), F.col("l"))
+    assert [os.listdir(d) for d in glob.glob(f"{scratch}/o/route=*")] == [["part-00000.txt"]] * 3
+    write_routed(df, f"{scratch}/dealt", F.col("r"), F.col("l"), rows_per_file=10)
+    for out in ("o", "dealt"):
+        assert sorted(map(str, read_routed(spark, f"{scratch}/{out}").collect())) == sorted(map(str, df.toDF("route", "line").collect()))
+    with pytest.raises(FileExistsError):
+        write_routed(df, f"{scratch}/o", F.col("r"), F.col("l"))
+
+
 def test_sorted_table_scan_opens_only_candidate_files(spark, scratch):
     df = spark.range(0, 4000).select(F.col("id").alias("k"), F.col("id").cast("string").alias("v"))
     df = df.unionByName(spark.createDataFrame([(None, "n")], "k long, v string"))
