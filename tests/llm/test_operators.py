@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -40,6 +41,26 @@ def test_encoding_equals_the_library(documents):
         assert found[i].decoded == library.decode(ids, skip_special_tokens=False)
 
 
+def test_encoding_equals_the_library_for_any_character():
+    texts = [f"ab{c}Cd -{c}- {c}{c} 1{c} '{c}s {c}" for c in map(chr, range(0x3100))]
+    texts += ["=" * 500, "a" * 62, "a" * 63, "ab" * 31 + " " + "ab" * 32, "don't'll 'S 're", "\u201cquoted\u201d\u2014x", "\U0001f600 b ", "\n"]
+    library = Tokenizer.from_str(tokenizer_json())
+    found = bpe.WordBpe(tokenizer_json()).encode(texts)
+    assert [np.frombuffer(x, "<u4").tolist() for x in found] == [library.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_encoder_does_not_grow_with_the_words_it_meets():
+    rng = random.Random(8)
+    encoder = bpe.WordBpe(tokenizer_json())
+    encoder.encode(["one text"])
+    tracemalloc.start()
+    for _ in range(4):
+        encoder.encode([" ".join("".join(rng.choices("abcdeinrst", k=9)) for _ in range(5000))])
+    kept, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert kept < 500_000
+
+
 def test_packing_places_every_piece_once(documents):
     texts = ODD_TEXTS + ["some more words here " * n for n in range(0, 90, 3)]
     pieces = packing.token_pieces(documents(texts), tokenizer_json(), 64, with_ids=True).cache()
