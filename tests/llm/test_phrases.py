@@ -60,6 +60,24 @@ def test_no_texts_no_phrases(spark):
     assert phrases.mine_phrases(spark.createDataFrame([], "lang string, text string")).count() == 0
 
 
+def test_phrases_are_counted_in_groups(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "GROUP", 50)
+    rng = random.Random(2)
+    rows = [("en", " ".join(rng.choice("abcdefgh") for _ in range(40))) for _ in range(60)]
+    found = phrases.mine_phrases(spark.createDataFrame(rows, "lang string, text string").repartition(2), 4, 5, 80, 90, 300)
+    assert sorted(map(tuple, found.collect())) == counted(rows, 4, 5, 80, 90)
+
+
+def test_counts_travel_packed():
+    rng = np.random.default_rng(1)
+    n = 20_000
+    rows = np.stack([np.cumsum(rng.integers(1, 100, n)) + (3 << phrases.PLACE_BITS), rng.geometric(0.8, n),
+                     np.sort(rng.integers(0, 1 << 28, 500)[rng.integers(0, 500, n)]), rng.integers(0, 1 << 28, 9000)[rng.integers(0, 9000, n)]])
+    packed = phrases.pack_counts(rows)
+    assert (phrases.unpack_counts(packed, n) == rows).all()
+    assert len(packed) < 8 * n
+
+
 def test_suffixes_are_in_order():
     words = np.random.default_rng(0).integers(0, 4, 500)
     order = phrases.suffix_order(words, 6)
