@@ -68,6 +68,35 @@ def test_phrases_are_counted_in_groups(spark, monkeypatch):
     assert sorted(map(tuple, found.collect())) == counted(rows, 4, 5, 80, 90)
 
 
+def test_each_frequent_phrase_is_one_row_however_many_shards(spark, monkeypatch):
+    made, stored = {}, phrases.stored
+
+    def counted_rows(df, name):
+        table = stored(df, name)
+        made[name] = table.count()
+        return table
+
+    monkeypatch.setattr(phrases, "stored", counted_rows)
+    rng = random.Random(3)
+    docs = spark.createDataFrame([("en", " ".join(rng.choice("abcdefgh") for _ in range(40))) for _ in range(100)],
+                                 "lang string, text string").coalesce(1)
+    sizes = []
+    for shard_words in (10 ** 6, 200):
+        made.clear()
+        phrases.mine_phrases(docs, 4, 5, 80, 90, shard_words)
+        sizes.append((made.pop("phrase-index"), made.pop("phrase-words"), dict(made)))
+    assert sizes[0][0] == 1 and sizes[1][0] > 10
+    assert sizes[0][2] == sizes[1][2] and all(sizes[0][2].values())
+
+
+def test_a_full_table_of_frequent_phrases_changes_no_result(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "TABLE_BITS", 6)
+    rng = random.Random(4)
+    rows = [("en", " ".join(rng.choice("abcdefghij") for _ in range(40))) for _ in range(60)]
+    found = phrases.mine_phrases(spark.createDataFrame(rows, "lang string, text string").repartition(2), 5, 3, 80, 90, 300)
+    assert sorted(map(tuple, found.collect())) == counted(rows, 5, 3, 80, 90)
+
+
 def test_counts_travel_packed():
     rng = np.random.default_rng(1)
     n = 20_000
