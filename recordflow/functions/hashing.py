Byte hash: read each byte of a key once

Symptom: traffic_shard_sort spent most of its CPU time in the stage that hashes the keys of each line.
Evidence: that stage took 83 of about 125 task seconds for 1.9 million lines; every byte went through hexadecimal text and was decoded again in each place that named it.
Fix: the hash splits the bytes into characters once and reads each of them once; hashes are unchanged, also for null and empty keys.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1239 -> 550 s, shuffle 5.54 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 4.74 -> 2.76 GB, longest task 57 -> 22 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 6538 -> 2376 s, shuffle 33.06 -> 10.73 GB, spill 6.50 -> 6.52 GB, read 28.50 -> 16.58 GB, longest task 88 -> 28 s, peak JVM execution memory of a task 1577 -> 906 MB; with hot keys, at 1 GB of input CPU 1243 -> 497 s, shuffle 5.54 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 4.74 -> 2.76 GB, longest task 58 -> 21 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -16,16 +16,14 @@ def bytes_hash31(data: Column, seed: int = 1) -> Column:
     ``pmod(h, 2^31)`` equals ``h & Integer.MAX_VALUE`` of the 32-bit result.
     Seed 1 is the text/bytes hash; seed 0 is the key-field partitioner's hash.
     """
-    def step(acc: Column, byte: Column) -> Column:
-        # In ASCII the digits start at 48 and "A" stands for 10 at 65.
-        high, low = F.ascii(byte), F.ascii(F.substring(byte, 2, 1))
-        value = lambda digit: digit - F.when(digit > 57, 55).otherwise(48)
-        b = value(high) * 16 + value(low)
-        return (acc * 31 + F.when(b >= 128, b - 256).otherwise(b)).bitwiseAND(F.lit(_TWO_32 - 1))
-
-    # Cut into bytes once; an expression named in ``step`` would be computed again for every byte.
-    digits = F.regexp_extract_all(F.hex(data), F.lit(".."), F.lit(0))
-    return F.aggregate(digits, F.lit(seed % _TWO_32).cast("bigint"), step)
+    def step(acc: Column, char: Column) -> Column:
+        # 0 to 127 stay, 128 to 255 become -128 to -1; the byte is read once.
+        byte = F.ascii(char).bitwiseXOR(F.lit(128)) - 128
+        return (acc * 31 + byte).bitwiseAND(F.lit(_TWO_32 - 1))
+
+    # Latin-1 has one character for each byte.  Splitting no bytes gives one empty text, which is no byte.
+    chars = F.array_remove(F.split(F.decode(data, "ISO-8859-1"), ""), "")
+    return F.aggregate(chars, F.lit(seed % _TWO_32).cast("bigint"), step)
 
 
 def partition_of_hash(h: Column, n: int) -> Column:

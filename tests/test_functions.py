@@ -78,6 +78,22 @@ def test_text_hash_matches_reference_values(spark, text, expected):
     assert one(spark, partition_of_hash(h, 2147483647 + 1).cast("long"), text) == expected
 
 
+def test_hash_reads_each_byte_once(spark):
+    data = [bytes([b]) for b in range(256)] + [b"", b"\x00", bytes(range(255, -1, -1)), None]
+
+    def hashed(data, h):
+        for b in data:
+            h = (31 * h + (b - 256 if b > 127 else b)) & 0xFFFFFFFF
+        return h
+
+    rows = spark.createDataFrame([(d,) for d in data], "d binary")
+    for seed in (0, 1):
+        found = rows.select(bytes_hash31(F.col("d"), seed).alias("h"))
+        assert [r.h for r in found.collect()] == [None if d is None else hashed(d, seed) for d in data]
+    # Reading the byte again in each place that needs it takes most of the time of long keys.
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("ascii(") == 1
+
+
 @pytest.mark.parametrize("text,expected", [
     ("hello", 6719722671305337462), ("me", -6086999854587781127)])
 def test_md5_prefix(spark, text, expected):
