Sharded sort: count the lines of sorted outputs, don't sort them again

Symptom: traffic_shard_sort read its written outputs twice and sorted all lines a second time to number them.
Evidence: 5.7 million rows read for 1.9 million lines; 553 MB shuffled, of which 180 MB make the outputs and the rest only served the positions.
Fix: secondary_sort can take rows that are sorted already, as the lines of each output are, and counts them piece by piece. Pieces may be read by any task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1239 -> 550 s, shuffle 5.54 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 4.74 -> 2.76 GB, longest task 57 -> 22 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 6538 -> 2376 s, shuffle 33.06 -> 10.73 GB, spill 6.50 -> 6.52 GB, read 28.50 -> 16.58 GB, longest task 88 -> 28 s, peak JVM execution memory of a task 1577 -> 906 MB; with hot keys, at 1 GB of input CPU 1243 -> 497 s, shuffle 5.54 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 4.74 -> 2.76 GB, longest task 58 -> 21 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -84,13 +84,33 @@ def sort_pairs(df: DataFrame, first: str = "first", second: str = "second",
     return with_ordinal(pairs, [first, second], name, start=1)
 
 
+def _count_in_place(df: DataFrame, group: str, runs: Sequence[str], name: str) -> DataFrame:
+    """Positions of rows that stand in order in each of the ``runs`` of their ``group``."""
+    # Frozen, as reading a file again may cut it into other pieces.
+    frozen = df.withColumn("_seq", F.monotonically_increasing_id()).checkpoint(eager=True)
+    keys = [group, *runs]
+    earlier = Window.partitionBy(group).orderBy(*runs).rowsBetween(Window.unboundedPreceding, -1)
+    starts = (frozen.groupBy(*keys).agg(F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_rows"))
+              .select(F.struct(*keys).alias("_run"), (F.col("_first") - F.coalesce(F.sum("_rows").over(earlier), F.lit(0))).alias("_start")))
+    # One row per run: bounded by the pieces that the files are read in.
+    return (frozen.withColumn("_run", F.struct(*keys)).join(F.broadcast(starts), "_run")
+            .withColumn(name, F.col("_seq") - F.col("_start") + 1)
+            .drop("_run", "_seq", "_start", *runs))
+
+
 def secondary_sort(df: DataFrame, group: str, order: Sequence[Column | str],
-                   name: str = "position") -> DataFrame:
+                   name: str = "position", in_place: bool = False) -> DataFrame:
     """1-based position of each row inside its ``group`` under ``order``.
 
     Computed from a global ordinal and each group's first ordinal, so a hot
     group is spread over many tasks instead of one window partition.
+
+    With ``in_place`` the rows are sorted already, as those of a sorted file
+    are.  ``order`` then names the columns that tell apart the few runs of
+    rows that stand together, and the rows are counted instead of sorted again.
     """
+    if in_place:
+        return _count_in_place(df, group, order, name)
     numbered = with_ordinal(df, [F.col(group)] + _cols(order), "_ord")
     firsts = numbered.groupBy(group).agg(F.min("_ord").alias("_first"))
     return (numbered.join(firsts, numbered[group].eqNullSafe(firsts[group]))

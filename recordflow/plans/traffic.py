@@ -496,7 +496,9 @@ def traffic_shard_sort(spark: SparkSession, root: str, out: str | None = None, s
     shard = partition_of_hash(bytes_hash31(F.col("access"), seed=0), shards)
     lines = with_derived(_with_sort_keys(read_table(spark, root, "traffic_log").select("line")), partition_id=shard)
     write_lines(lines.repartitionById(shards, F.col("partition_id")).sortWithinPartitions(*order), out)
-    return secondary_sort(_with_sort_keys(read_part_lines(spark, out)), "partition_id", order).select("partition_id", "position", "line")
+    # The outputs are sorted, so their lines only need counting.
+    back = read_part_lines(spark, out, with_piece=True)
+    return secondary_sort(back, "partition_id", ["piece"], in_place=True).select("partition_id", "position", "line")
 
 
 def category_heavy_subscribers(spark: SparkSession, root: str, share: float = 0.01) -> DataFrame:

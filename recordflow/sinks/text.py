@@ -173,9 +173,16 @@ def read_routed(spark: SparkSession, path: str) -> DataFrame:
             .mapInArrow(run, "route string, line binary").select("route", F.col("line").cast("string")))
 
 
-def read_part_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read text output as (``partition_id``, ``line``), the id taken from ``part-NNNNN``."""
+def read_part_lines(spark: SparkSession, path: str, with_piece: bool = False) -> DataFrame:
+    """Read text output as (``partition_id``, ``line``), the id taken from ``part-NNNNN``.
+
+    ``with_piece`` adds ``piece``: the file of the part, and the place in it,
+    from which a task read the line together with those around it.  Pieces
+    ascend in the order in which the lines were written.
+    """
+    name = F.col("_metadata.file_name")
+    piece = F.struct(F.regexp_extract(name, r"-c(\d+)\.[^-]*$", 1).cast("int").alias("file"),
+                     F.col("_metadata.file_block_start").alias("start"))
     return (spark.read.option("lineSep", _SEP).text(path)
-            .select(F.regexp_extract(F.col("_metadata.file_name"), r"^part-(\d+)", 1)
-                    .cast("int").alias("partition_id"),
-                    F.col("value").alias("line")))
+            .select(F.regexp_extract(name, r"^part-(\d+)", 1).cast("int").alias("partition_id"),
+                    F.col("value").alias("line"), *([piece.alias("piece")] if with_piece else [])))

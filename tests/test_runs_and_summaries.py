@@ -10,10 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from recordflow.operators.join_tree import Inner, Outer, Override, Source, join_tree
+from recordflow.operators.ordering import secondary_sort
 from recordflow.operators.runs import reduce_runs
 from recordflow.operators.sketches import change_counters, read_counters
 from recordflow.operators.summaries import HeavyHitters, summarise
 from recordflow.plans import traffic, words
+from recordflow.session import session_conf
 from recordflow.sinks import tables
 from recordflow.sinks.checked import TooManyBadRecords
 from tests.helpers import write_table
@@ -129,6 +131,23 @@ def test_shard_order(spark, odd):
         shards[hashed((f[1] + f[4]).encode())].append(line)
     expected = {(p, i, line) for p, rows in shards.items() for i, line in enumerate(sorted(rows, key=place), 1)}
     assert {tuple(r) for r in traffic.traffic_shard_sort(spark, odd).collect()} == expected
+    # Files read in many pieces, several of them by one task, and outputs that consist of several files.
+    with session_conf(spark, "spark.sql.files.maxPartitionBytes", "50000"), session_conf(spark, "spark.sql.files.openCostInBytes", "0"):
+        with session_conf(spark, "spark.sql.files.maxRecordsPerFile", "700"):
+            found = traffic.traffic_shard_sort(spark, odd)
+        assert {tuple(r) for r in found.collect()} == expected
+    # Sorted lines are not dealt out again to find their positions.
+    assert "SortMergeJoin" not in found._jdf.queryExecution().toString()
+
+
+def test_positions_of_rows_in_place(spark):
+    rows = [(g, run, i) for g in (None, 1, 2) for run in (None, 5, 7) for i in range(3)]
+    df = spark.createDataFrame(rows, "g int, run int, i int").coalesce(1)
+    found = secondary_sort(df, "g", ["run"], in_place=True)
+    assert found.columns == ["g", "i", "position"]
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(
+        ((g, i, 3 * k + i + 1) for g in (None, 1, 2) for k in range(3) for i in range(3)), key=str)
+    assert secondary_sort(df.limit(0), "g", ["run"], in_place=True).count() == 0
 
 
 def test_word_index_adds_up(spark, odd):
