@@ -107,6 +107,27 @@ def test_counts_travel_packed():
     assert len(packed) < 8 * n
 
 
+def test_counts_of_a_group_are_in_order_of_the_first_word(spark, monkeypatch):
+    # Only then do they pack well, as most of what a large corpus shuffles are these counts.
+    seen, frequent_phrases = [], phrases._frequent_phrases
+
+    def look(counts, length, least):
+        seen.extend((length, phrases.unpack_counts(r.packed, r["size"], length + 1)) for r in counts.collect())
+        return frequent_phrases(counts, length, least)
+
+    monkeypatch.setattr(phrases, "_frequent_phrases", look)
+    monkeypatch.setattr(phrases, "GROUP", 500)
+    rng = random.Random(5)
+    docs = spark.createDataFrame([("en", " ".join(rng.choice("abcdefghijkl") for _ in range(40))) for _ in range(60)],
+                                 "lang string, text string").coalesce(1)
+    phrases.mine_phrases(docs, 3, 3, 80, 90, 600)
+    assert {length for length, _ in seen} == {2, 3} and len(seen) > 20
+    for _, rows in seen:
+        assert (np.diff(rows[0]) >= 0).all()
+        # A shard's words are numbered one after the other.
+        assert (rows[:-1] % (1 << phrases.PLACE_BITS) < 2 + 12).all()
+
+
 def test_suffixes_are_in_order():
     words = np.random.default_rng(0).integers(0, 4, 500)
     order = phrases.suffix_order(words, 6)
